@@ -1,0 +1,5 @@
+SELECT dimension, entity_id, count(*) AS approx_interactions,
+       (sum(count(*)) OVER (PARTITION BY dimension))::BIGINT AS total_interactions
+FROM (SELECT 'user' AS dimension, user_id AS entity_id FROM user_activity
+      UNION ALL SELECT 'product', product_id FROM user_activity)
+WHERE entity_id IS NOT NULL GROUP BY dimension, entity_id QUALIFY approx_interactions >= 0.002 * total_interactions
