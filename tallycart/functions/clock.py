@@ -1,46 +1,42 @@
 """Wall-clock arithmetic on zoneless timestamps.
 
 ``date_trunc``, ``unix_timestamp`` and ``timestampdiff`` pass through the session's time zone and go wrong around
-daylight saving changes. These expressions never leave the wall clock.
+daylight saving changes. These expressions never leave the wall clock, and neither does adding a ``timedelta``.
 """
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE = 60
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
+def midnight(day: date) -> Column:
+    """The start of a day."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
-def interval(seconds: int) -> str:
-    """SQL for a fixed length of time."""
-    return f"INTERVAL '{seconds:d}' SECOND"
 
+def whole_units(duration: Column, unit: timedelta) -> Column:
+    """How many times ``unit`` fits into a difference of two times."""
+    return F.call_function("div", duration, F.lit(unit))
 
-def midnight(day: date) -> str:
-    """SQL for the start of a day."""
-    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
 
-
-def time_slot(time: str, seconds: int) -> Column:
+def time_slot(time: Column, length: timedelta) -> Column:
     """The number of the slot that holds ``time`` when all time is cut into slots of the given length."""
-    return F.expr(f"(({time}) - {midnight(date.min)}) DIV {interval(seconds)}")
+    return whole_units(time - midnight(date.min), length)
 
 
-def hour_start(time: str) -> Column:
+def hour_start(time: Column | str) -> Column:
     """The start of the clock hour."""
-    return F.expr(f"CAST(to_date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))")
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def week_start(time: str) -> Column:
+def week_start(time: Column | str) -> Column:
     """The date of the week's Monday."""
-    return F.expr(f"trunc(to_date({time}), 'week')")
+    return F.trunc(F.to_date(time), "week")
 
 
-def month_start(time: str) -> Column:
+def month_start(time: Column | str) -> Column:
     """The date of the month's first day."""
-    return F.expr(f"trunc(to_date({time}), 'month')")
+    return F.trunc(F.to_date(time), "month")

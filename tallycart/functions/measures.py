@@ -5,24 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
 
+def or_zero(value: Column | str) -> Column:
+    """``value`` with 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
+
+
 def row_count(name: str) -> Column:
     """The number of rows in a group."""
-    return F.expr(f"count(*) AS {name}")
+    return F.count("*").alias(name)
 
 
 def sums(*columns: str) -> list[Column]:
     """The sum of each column under its own name, 0 where there is nothing to add."""
-    return [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]
+    return [or_zero(F.sum(column)).alias(column) for column in columns]
+
+
+def money_total(amount: str = "revenue") -> Column:
+    """The exact sum of an amount as ``total_revenue``, 0 where there is nothing to add."""
+    return or_zero(F.sum(amount)).cast(MONEY_TOTAL).alias("total_revenue")
+
+
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """The unrounded quotient, 0 where the denominator is 0."""
+    return or_zero(F.try_divide(_as_double(numerator), _as_double(denominator)))
 
 
-def money_total(amount: str = "revenue", name: str = "total_revenue") -> Column:
-    """The exact sum of an amount, 0 where there is nothing to add."""
-    return F.expr(f"CAST(coalesce(sum({amount}), 0) AS {MONEY_TOTAL}) AS {name}")
+def best_by(label: str, measure: str) -> Column:
+    """The ``label`` of a group's row with the highest ``measure``; the lowest label wins a tie."""
+    return F.min_by(label, F.struct(-F.col(measure), label))
 
 
-def ratio(numerator: str, denominator: str) -> Column:
-    """The unrounded quotient of two SQL expressions, 0 where the denominator is 0."""
-    return F.expr(f"coalesce(try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE)), 0D)")
+def _as_double(value: Column | str) -> Column:
+    return (F.col(value) if isinstance(value, str) else value).cast("double")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import MONEY
+
 # One CSV field and its comma; the group is the field without its surrounding quotes. Possessive quantifiers keep
 # the match linear and off the stack for fields of any length.
 _CSV_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
@@ -36,7 +38,7 @@ def csv_field(fields: str, index: int) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """Money as decimal(18,2), with halves of a cent rounded away from zero."""
-    amount = text.try_cast("decimal(18,2)")
+    amount = text.try_cast(MONEY)
     # Rounding 1e-999999999 as a decimal would compute a power of ten with that many digits.
     vanishing = F.abs(text.try_cast("double")) < 0.001
     scientific = F.when(vanishing, 0).otherwise(amount)

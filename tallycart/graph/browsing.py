@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.measures import ratio, row_count, sums
 from tallycart.graph.propagation import propagate
-from tallycart.operators.navigation import count_moves, user_steps
+from tallycart.operators.facts import BROWSE, PURCHASE, has_type, known
+from tallycart.operators.navigation import user_steps
 from tallycart.plans.joins import lookup
-from tallycart.sources.tables import BROWSE, PURCHASE
 from tallycart.storage.scratch import materialize
 
 ITERATIONS = 20
@@ -17,67 +17,86 @@ DAMPING = 0.85
 
 
 def product_pagerank(activity: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """The PageRank of every viewed product, weighted by moves. Dead ends pass their score to all products equally."""
-    views = user_steps(activity)
-    moves = materialize(count_moves(views))
+    """The PageRank ``score`` of every viewed product, and the ``moves_out`` that start at it.
+
+    Products pass their score to their successors in proportion to the moves, and dead ends pass it to all products
+    equally. The scores start out equal and always add up to 1.
+    """
+    came_from = F.nullif(F.col("origin.product_id"), F.col("product_id"))
+    arrivals = materialize(
+        user_steps(activity)
+        .groupBy(came_from.alias("source"), F.col("product_id").alias("target"))
+        .agg(row_count("steps"))
+    )
+    moves = arrivals.where(known("source"))
     products = materialize(
-        views.select("product_id")
-        .unionByName(moves.selectExpr("product_id", "moves AS moves_out"), allowMissingColumns=True)
-        .groupBy("product_id")
+        arrivals.selectExpr("target AS node")
+        .unionByName(moves.selectExpr("source AS node", "steps AS moves_out"), allowMissingColumns=True)
+        .groupBy("node")
         .agg(*sums("moves_out"))
     )
     scores = propagate(*_pagerank_system(products, moves, damping), iterations)
-    return products.join(scores.selectExpr("node AS product_id", "value AS score"), "product_id")
+    return products.join(scores, "node").withColumnsRenamed({"node": "product_id", "value": "score"})
 
 
 def purchase_path_probability(activity: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """The chance that a view of each product is followed by a purchase at once, and within ``iterations`` steps."""
+    """The chance that a view of each product leads to a purchase, of any product, within the same visit.
+
+    A view is followed by a purchase, another view or nothing. ``direct_probability`` is the share of the product's
+    ``views`` that a purchase follows at once; ``purchase_probability`` also counts paths of up to ``iterations`` views.
+    """
+    viewed_before = F.when(F.col("origin.activity_type") == BROWSE, F.col("origin.product_id"))
+    viewed = F.when(has_type(BROWSE), F.col("product_id"))
+    # A transition without a source begins a path, and one without a target ends in a purchase.
     transitions = materialize(
         user_steps(activity, (BROWSE, PURCHASE))
-        .groupBy(
-            F.expr(f"IF(origin.activity_type = '{BROWSE}', origin.product_id, NULL) AS source"),
-            F.expr(f"IF(activity_type = '{BROWSE}', product_id, NULL) AS target"),
-        )
+        .groupBy(viewed_before.alias("source"), viewed.alias("target"))
         .agg(row_count("steps"))
     )
-    arrivals = transitions.selectExpr("target AS product_id", "steps AS views")
-    sales = transitions.where("target IS NULL").selectExpr("source AS product_id", "steps AS sales")
-    products = (
-        arrivals.unionByName(sales, allowMissingColumns=True)
-        .where("product_id IS NOT NULL")
-        .groupBy("product_id")
-        .agg(*sums("views"), ratio("sum(sales)", "sum(views)").alias("direct_probability"))
+    sales = transitions.where("target IS NULL").selectExpr("source AS node", "steps AS sales")
+    products = materialize(
+        transitions.selectExpr("target AS node", "steps AS views")
+        .unionByName(sales, allowMissingColumns=True)
+        .where(known("node"))
+        .groupBy("node")
+        .agg(*sums("views"), ratio(F.sum("sales"), F.sum("views")).alias("base"))
     )
-    nodes = products.selectExpr("product_id AS node", "direct_probability AS base", "0D AS value")
-    edges = lookup(transitions.dropna(), products.selectExpr("product_id AS source", "views"), ["source"])
-    chances = propagate(nodes, edges.selectExpr("source", "target", "steps / views AS weight"), iterations)
-    return products.join(
-        chances.selectExpr("node AS product_id", "least(value, 1D) AS purchase_probability"), "product_id"
+    edges = lookup(transitions.where(known("source", "target")), products.withColumnRenamed("node", "source"), ["source"])
+    edges = edges.select("source", "target", ratio("steps", "views").alias("weight"))
+    chances = propagate(products.withColumn("value", F.lit(0.0)), edges, iterations)
+    return products.join(chances, "node").select(
+        F.col("node").alias("product_id"),
+        "views",
+        F.col("base").alias("direct_probability"),
+        F.least("value", F.lit(1.0)).alias("purchase_probability"),
     )
 
 
 def _pagerank_system(products: DataFrame, moves: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges for ``propagate``.
 
-    An extra *pool* node, with an id below all products, receives a copy of everything that a dead end receives. It
-    therefore always holds the dead ends' total score, and hands that out without a separate job in every iteration.
+    The dead ends are lumped into an extra *pool* node with an id below all products (Ipsen and Selee, SIMAX 2007). It
+    receives a copy of everything that they receive, so it always holds their total score, and hands that out along
+    ordinary edges. Summing that total separately would take another job in every iteration.
     """
-    count, pool = products.selectExpr("greatest(count(*), 1)", "coalesce(min(product_id), 0) - 1").first()
-    dead_ends = products.where("moves_out = 0").selectExpr("product_id AS target")
+    count, lowest_id = products.agg(F.count("*"), F.min("node")).first()
+    count, pool = count or 1, F.lit((lowest_id or 0) - 1).cast("bigint")
+    dead_ends = products.where("moves_out = 0")
 
-    followed = lookup(moves, products, ["product_id"]).selectExpr(
-        "product_id AS source", "next_product_id AS target", f"{damping}D * moves / moves_out AS weight"
+    followed = lookup(moves, products.withColumnRenamed("node", "source"), ["source"]).select(
+        "source", "target", (damping * ratio("steps", "moves_out")).alias("weight")
     )
-    handed_out = products.selectExpr(f"{pool}L AS source", "product_id AS target", f"{damping}D / {count} AS weight")
-    edges = followed.union(handed_out)
+    edges = followed.union(products.select(pool, "node", F.lit(damping / count)))
     into_pool = (
-        lookup(edges, dead_ends, ["target"], "left_semi")
+        lookup(edges, dead_ends.selectExpr("node AS target"), ["target"], "left_semi")
         .groupBy("source")
-        .agg(F.expr(f"{pool}L AS target"), *sums("weight"))
+        .agg(pool.alias("target"), *sums("weight"))
     )
+    share = F.count("*") / count
     nodes = (
-        products.selectExpr(f"explode(IF(moves_out = 0, array(product_id, {pool}L), array(product_id))) AS node")
+        products.select("node")
+        .union(dead_ends.select(pool))
         .groupBy("node")
-        .agg(F.expr(f"count(*) * (1 - {damping}D) / {count} AS base"), F.expr(f"count(*) / {count} AS value"))
+        .agg(((1 - damping) * share).alias("base"), share.alias("value"))
     )
     return nodes, edges.union(into_pool)

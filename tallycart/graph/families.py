@@ -6,52 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import row_count
+from tallycart.graph.components import connected_components
 from tallycart.operators.baskets import basket_items, repeated_pairs
 from tallycart.plans.joins import lookup
-from tallycart.storage.scratch import materialize
-
-
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each ``node`` a ``component`` that it shares with exactly the nodes it is connected to.
-
-    ``links`` has the columns ``a`` and ``b``. This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020):
-    each node merges into whichever of itself and its neighbours has the lowest hash. The graph shrinks by a constant
-    factor each time, so even a long chain takes a logarithmic number of passes.
-    """
-    merges = []
-    links = materialize(links.where("a <> b").select("a", "b"))
-    while not links.isEmpty():
-        neighbours = links.selectExpr(
-            "explode(array(a, b)) AS node", f"IF(xxhash64({len(merges)}, a) < xxhash64({len(merges)}, b), a, b) AS best"
-        )
-        merge = materialize(neighbours.groupBy("node").agg(F.expr(f"min_by(best, xxhash64({len(merges)}, best)) AS to")))
-        merges.append(merge)
-        merged = _relabel(_relabel(links, "a", merge).distinct(), "b", merge).where("a <> b")
-        links = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-
-    # Composing from the last and smallest merge backwards touches the full node list only once.
-    final = None
-    for merge in reversed([nodes.selectExpr("node", "node AS to"), *merges]):
-        final = merge if final is None else materialize(_relabel(merge, "to", final))
-    return final.selectExpr("node", "to AS component")
 
 
 def product_families(transactions: DataFrame, min_percent: int = 5) -> DataFrame:
-    """Each product's family, named after its lowest product id, and the family's size.
+    """Each bought product's ``family_id``, which is the family's lowest product id, and the ``family_size``.
 
     Two products are linked if they share at least two baskets that make up ``min_percent`` of the baskets of each, so
-    that a best seller does not link everything.
+    that a best seller does not link everything. An unlinked product is a family of one.
     """
     items = basket_items(transactions)
-    links = repeated_pairs(items).where(f"100 * baskets >= {min_percent:d} * greatest(baskets_a, baskets_b)")
+    links = repeated_pairs(items).where(100 * F.col("baskets") >= min_percent * F.col("common_baskets"))
     members = connected_components(
-        items.selectExpr("product_id AS node").distinct(), links.selectExpr("product_a AS a", "product_b AS b")
+        items.selectExpr("product_id AS node").distinct(), links.selectExpr("rare_id AS a", "common_id AS b")
     )
-    families = members.groupBy("component").agg(F.expr("min(node) AS family_id"), row_count("family_size"))
+    families = members.groupBy("component").agg(F.min("node").alias("family_id"), row_count("family_size"))
     return lookup(members, families, ["component"]).selectExpr("node AS product_id", "family_id", "family_size")
-
-
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those that they merged into."""
-    found = lookup(rows, merge.selectExpr(f"node AS {column}", "to AS merged"), [column], "left")
-    return found.withColumn(column, F.coalesce("merged", column)).drop("merged")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.plans.joins import SALT, fits_broadcast, hot_keys, replicate, salt
+from tallycart.functions.measures import or_zero
+from tallycart.plans.skew import LANES, HotKeys, find_hot_keys
 from tallycart.session import shuffle_partitions
 from tallycart.storage.scratch import materialize
 
@@ -16,33 +17,39 @@ def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     """Repeat ``value[target] = base[target] + sum(weight * value[source])`` for all nodes at once.
 
     ``nodes`` has ``node``, ``base`` and the starting ``value``; ``edges`` has ``source``, ``target`` and ``weight``.
-    The result has ``node`` and ``value``. The edges stay in place throughout: the values are broadcast if they are few
-    enough, and otherwise sent to edges that were partitioned once, with those of hubs split over several tasks.
+    The result has ``node`` and ``value``.
+
+    The edges are partitioned by source once and stay in place, so a step shuffles only sums per target. The edges of a
+    hub are salted over several lanes, and its value is copied into each.
     """
-    nodes = materialize(nodes)
-    edges = materialize(edges)
-    bases = nodes.selectExpr("node", "base AS value")
-    hubs = None if fits_broadcast(nodes) else materialize(hot_keys(edges, ["source"]))
-    if hubs is not None:
-        edges = salt(edges, hubs, ["source"], ["target"])
-        edges = edges.repartition(shuffle_partitions(edges.sparkSession), "source", SALT)
-
-    def advance(values: DataFrame) -> DataFrame:
-        sent = values.selectExpr("node AS source", "value")
-        if hubs is None:
-            flows = edges.join(F.broadcast(sent), "source")
-        else:
-            flows = edges.join(replicate(sent, hubs, ["source"]).hint("shuffle_hash"), ["source", SALT])
-        received = flows.selectExpr("target AS node", "weight * value AS value")
-        return received.union(bases).groupBy("node").agg(F.expr("sum(value) AS value"))
-
-    values = nodes.select("node", "value")
-    edges.persist()
+    # A node's base travels on a loop of weight 0, which also keeps nodes without incoming edges alive.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"), "base")
+    edges = materialize(edges.unionByName(loops, allowMissingColumns=True))
+    hubs = find_hot_keys(edges, ["source"])
+    if hubs:
+        edges = hubs.with_lanes(edges).withColumn("lane", F.pmod(F.hash("target"), LANES)).drop(LANES)
+    edges = edges.repartition(shuffle_partitions(edges.sparkSession), *_meeting_key(hubs)).persist()
     try:
+        values = nodes.select("node", "value")
         for step in range(1, steps + 1):
-            values = advance(values)
+            values = _advance(values, edges, hubs)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 values = materialize(values)
+        return values
     finally:
         edges.unpersist()
-    return values
+
+
+def _meeting_key(hubs: HotKeys | None) -> list[str]:
+    return ["source", "lane"] if hubs else ["source"]
+
+
+def _advance(values: DataFrame, edges: DataFrame, hubs: HotKeys | None) -> DataFrame:
+    sent = values.withColumnRenamed("node", "source")
+    if hubs:
+        sent = hubs.with_lanes(sent).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col(LANES) - 1)))
+    return (
+        edges.join(sent.hint("shuffle_hash"), _meeting_key(hubs))
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.sum(F.col("weight") * F.col("value") + or_zero("base")).alias("value"))
+    )

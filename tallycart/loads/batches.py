@@ -2,32 +2,34 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallycart.storage.store import Change, Store
+from tallycart.storage.store import Merge, Store, distinct_labels
 
-Merge = Callable[[Change, DataFrame], object]
+logger = logging.getLogger(__name__)
 
 
 def apply_loads(store: Store, loads: DataFrame, merge: Merge, batches: int = 1) -> list[str]:
     """Merge the load days that the store has not seen, oldest first, in up to ``batches`` commits; return those days.
 
-    A load is all rows of one ``load_day``. The store records the days that it holds with every commit, so after a stop
-    the same call goes on with the first missing batch, and a load that is offered again is ignored.
+    A load is all rows of one ``load_day``, so offer a day only once it is complete. The store records the days that it
+    holds with every commit. After a stop the same call goes on with the first missing batch, and a load that is offered
+    again is ignored.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     applied = store.snapshot().progress or []
-    offered = {day for (day,) in loads.select("load_day").distinct().selectExpr("CAST(load_day AS STRING)").collect()}
-    pending = sorted(offered - set(applied))
+    pending = sorted(set(distinct_labels(loads, F.col("load_day"))) - set(applied))
     days_per_batch = max(1, math.ceil(len(pending) / batches))
     for start in range(0, len(pending), days_per_batch):
         days = pending[start : start + days_per_batch]
         applied = sorted([*applied, *days])
-        listed = ", ".join(f"DATE '{day}'" for day in days)
         with store.change(progress=applied) as change:
-            merge(change, loads.where(f"load_day IN ({listed})"))
+            merge(change, loads.where(F.col("load_day").isin([date.fromisoformat(day) for day in days])))
+        logger.info("merged the loads from %s to %s into %s", days[0], days[-1], store.path)
     return pending

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.operators.catalog import latest_products
+from tallycart.operators.facts import known
 from tallycart.storage.store import Change, Table
 
 OPEN = "open"
 
-# Closed versions never change, so a merge appends to them and rewrites only the open ones.
+# ``valid_to`` is exclusive, and null for a product's one open version. Closed versions never change, so a merge appends
+# to them and rewrites only the open ones.
 CATALOG_HISTORY = Table(
     "catalog_history",
     "product_id bigint, version_no int, product_name string, category string, price decimal(18,2), "
     "valid_from date, valid_to date",
-    partition=f"IF(valid_to IS NULL, '{OPEN}', 'closed')",
+    partition=lambda: F.when(known("valid_to"), "closed").otherwise(OPEN),
 )
 
 
@@ -30,14 +32,14 @@ def merge_catalog_history(change: Change, batch: DataFrame) -> None:
     # The window holds at most one row per load day.
     in_time = Window.partitionBy("product_id").orderBy("valid_from", "version_no")
     values = F.struct("product_name", "category", "price")
-    opens_version = """CASE WHEN version_no IS NOT NULL AND previous IS NOT NULL
-                            THEN raise_error('catalogue loads must be merged in the order of their load days')
-                            ELSE NOT current <=> previous END"""
+    out_of_order = F.raise_error("catalogue loads must be merged in the order of their load days")
+    opens_version = F.when(known("version_no", "previous"), out_of_order).otherwise(~values.eqNullSafe(F.col("previous")))
+    first_no = F.coalesce(F.first("version_no").over(in_time), F.lit(1))
     versions = (
-        timeline.withColumns({"current": values, "previous": F.lag(values).over(in_time)})
+        timeline.withColumn("previous", F.lag(values).over(in_time))
         .where(opens_version)
-        .withColumns({"first_no": F.first("version_no").over(in_time), "position": F.row_number().over(in_time)})
-        .withColumn("valid_to", F.lead("valid_from").over(in_time))
-        .withColumn("version_no", F.expr("coalesce(first_no, 1) + position - 1"))
+        .withColumns(
+            {"version_no": first_no + F.row_number().over(in_time) - 1, "valid_to": F.lead("valid_from").over(in_time)}
+        )
     )
     change.replace(CATALOG_HISTORY, versions, [OPEN])

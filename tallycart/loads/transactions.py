@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.clock import week_start
 from tallycart.functions.measures import money_total, row_count, sums
 from tallycart.operators.facts import current_transactions, priced, timed
 from tallycart.sources.tables import TRANSACTION_SCHEMA
@@ -12,24 +13,28 @@ from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Table
 
 # A transaction stays in the week of its first delivery. Corrections follow soon, so old weeks are not rewritten.
-LEDGER = Table("ledger", f"{TRANSACTION_SCHEMA}, first_load_day date", partition="trunc(first_load_day, 'week')")
+LEDGER = Table("ledger", f"{TRANSACTION_SCHEMA}, first_load_day date", partition=lambda: week_start("first_load_day"))
 PRODUCT_TOTALS = Table("product_totals", "product_id bigint, purchases bigint, total_revenue decimal(38,2)")
 DAILY_REVENUE = Table(
     "daily_revenue",
     "sale_date date, category string, purchases bigint, total_revenue decimal(38,2), late_purchases bigint, "
     "last_load_day date",
-    partition="sale_date",
+    partition=lambda: F.col("sale_date"),
     summary=True,
 )
 
 
 def upsert_transactions(change: Change, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the last version of each transaction in the ledger; return the batch's ledger rows before and after.
+    """Keep the last version of each transaction in the ``LEDGER``; return the batch's ledger rows before and after.
 
-    Only the weeks that hold one of the batch's ids are rewritten. An older version never replaces a newer one.
+    A newer version replaces an older one entirely, nulls included, and never the reverse. Only the weeks that hold one
+    of the batch's ids are rewritten.
     """
-    ids = batch.select("transaction_id").distinct()
-    before = materialize(change.read(LEDGER).join(ids, "transaction_id", "left_semi"))
+    # Ids mostly rise with time, so the batch's range lets Parquet skip most of the ledger.
+    lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    nearby = change.read(LEDGER).where(F.col("transaction_id").between(lowest, highest))
+    before = materialize(nearby.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi"))
+
     versions = before.unionByName(batch.withColumn("first_load_day", F.col("load_day")))
     after = current_transactions(versions, first_load_day=F.min("first_load_day"))
     weeks = LEDGER.partitions_of(before)
@@ -39,7 +44,7 @@ def upsert_transactions(change: Change, batch: DataFrame) -> tuple[DataFrame, Da
 
 
 def update_product_totals(change: Change, batch: DataFrame) -> None:
-    """Upsert the batch and move the product totals by the difference, taking back what corrected rows had added."""
+    """Upsert the batch and move the ``PRODUCT_TOTALS`` by the difference, taking back what corrected rows had added."""
     before, after = upsert_transactions(change, batch)
     withdrawn = priced(before).selectExpr("product_id", "-1 AS purchases", "-revenue AS total_revenue")
     added = priced(after).selectExpr("product_id", "1 AS purchases", "revenue AS total_revenue")
@@ -54,7 +59,7 @@ def update_product_totals(change: Change, batch: DataFrame) -> None:
 
 
 def restate_daily_revenue(change: Change, batch: DataFrame) -> None:
-    """Add the batch to the daily category revenue, rewriting only the sale dates that it touches."""
+    """Add the batch's rows with a time and a revenue to ``DAILY_REVENUE``, rewriting only the dates that they touch."""
     additions = materialize(
         timed(priced(batch))
         .withColumn("sale_date", F.to_date("transaction_ts"))
@@ -62,8 +67,8 @@ def restate_daily_revenue(change: Change, batch: DataFrame) -> None:
         .agg(
             row_count("purchases"),
             money_total(),
-            F.expr("count_if(load_day > sale_date) AS late_purchases"),
-            F.expr("max(load_day) AS last_load_day"),
+            F.count_if(F.col("load_day") > F.col("sale_date")).alias("late_purchases"),
+            F.max("load_day").alias("last_load_day"),
         )
     )
     dates = DAILY_REVENUE.partitions_of(additions)
@@ -71,6 +76,6 @@ def restate_daily_revenue(change: Change, batch: DataFrame) -> None:
         change.read(DAILY_REVENUE, dates)
         .unionByName(additions)
         .groupBy("sale_date", "category")
-        .agg(*sums("purchases", "total_revenue", "late_purchases"), F.expr("max(last_load_day) AS last_load_day"))
+        .agg(*sums("purchases", "total_revenue", "late_purchases"), F.max("last_load_day").alias("last_load_day"))
     )
     change.replace(DAILY_REVENUE, restated, dates)

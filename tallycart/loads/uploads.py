@@ -32,12 +32,13 @@ class GatedUploads:
 def gate_uploads(upload_lines: DataFrame, quarantine_folder: str) -> GatedUploads:
     """Accept the files in which every data line has a valid price, and write all lines of the others aside."""
     parsed = parse_lines(upload_lines, PRODUCTS)
-    is_bad = "NOT is_header AND price IS NULL"
+    is_data = ~F.col("is_header")
+    is_bad = is_data & F.isnull("price")
     files = materialize(
         parsed.groupBy("file_name").agg(
-            F.expr("count_if(NOT is_header) AS data_lines"),
-            F.expr(f"count_if({is_bad}) AS bad_lines"),
-            F.expr(f"min(line_id) FILTER (WHERE {is_bad}) AS first_bad_id"),
+            F.count_if(is_data).alias("data_lines"),
+            F.count_if(is_bad).alias("bad_lines"),
+            F.min(F.when(is_bad, F.col("line_id"))).alias("first_bad_id"),
         )
     )
     refused = files.where("bad_lines > 0").select("file_name", "first_bad_id")
@@ -46,7 +47,7 @@ def gate_uploads(upload_lines: DataFrame, quarantine_folder: str) -> GatedUpload
     verdicts = files.join(positions, "file_name", "left").selectExpr(
         "file_name", "data_lines", "bad_lines", "first_bad_line", "bad_lines = 0 AS accepted"
     )
-    accepted = lookup(parsed.where("NOT is_header"), refused, ["file_name"], "left_anti")
+    accepted = lookup(parsed.where(is_data), refused, ["file_name"], "left_anti")
     return GatedUploads(verdicts, accepted, quarantine)
 
 
@@ -59,15 +60,15 @@ def store_catalog(store: Store, catalog_lines: DataFrame) -> None:
 def merge_uploads(store: Store, upload_lines: DataFrame, quarantine_folder: str) -> GatedUploads:
     """Upsert the accepted uploads into the stored catalogue in one commit; a product's last line wins."""
     gated = gate_uploads(upload_lines, quarantine_folder)
-    values = "struct(product_name, category, price)"
-    status = "CASE WHEN stored IS NULL THEN 'inserted' WHEN uploaded <> stored THEN 'updated' ELSE 'unchanged' END"
-    uploaded = last_entries(gated.accepted).selectExpr("product_id", f"{values} AS uploaded")
+    values = F.struct("product_name", "category", "price")
+    status = F.when(F.isnull("stored"), "inserted").when(F.col("uploaded") != F.col("stored"), "updated")
+    uploaded = last_entries(gated.accepted).select("product_id", values.alias("uploaded"))
     with store.change() as change:
         merged = (
             change.read(STORED_CATALOG)
-            .selectExpr("product_id", f"{values} AS stored")
+            .select("product_id", values.alias("stored"))
             .join(uploaded, "product_id", "full")
-            .selectExpr("product_id", "coalesce(uploaded, stored) AS final", f"{status} AS status")
+            .withColumns({"final": F.coalesce("uploaded", "stored"), "status": status.otherwise("unchanged")})
         )
         change.replace(STORED_CATALOG, merged.select("product_id", "final.*", "status"))
     return gated

@@ -5,31 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import best_by
+from tallycart.operators.facts import known
 from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
 from tallycart.storage.scratch import materialize
 
+# Votes are whole numbers of this many parts, so that their sum is the same in any order.
+VOTE_PARTS = 1e6
+
 
 def infer_product_category(activity: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product in the log with its listed category and the one that its neighbours vote for.
+    """Every product in the log with its distinct ``users``, its ``listed_category`` and a ``predicted_category``.
 
-    A neighbour votes with its own listed category, once per move, and counts the less the more users it has. Votes
-    travel a single step, so a product's own entry never comes back to it.
+    The products viewed just before or after it vote with their own listed category, once per move, and count the less
+    the more users they have. Votes travel a single step, so a product's own entry never comes back to it. Without a
+    listed neighbour there is no prediction.
     """
+    listings = products.select("product_id", F.nullif("category", F.lit("")).alias("listed_category"))
     described = materialize(
-        activity.where("product_id IS NOT NULL")
+        activity.where(known("product_id"))
         .groupBy("product_id")
-        .agg(F.expr("count(DISTINCT user_id) AS users"))
-        .join(products.selectExpr("product_id", "nullif(category, '') AS listed_category"), "product_id", "left")
+        .agg(F.count_distinct("user_id").alias("users"))
+        .join(listings, "product_id", "left")
     )
-    voters = described.where("listed_category IS NOT NULL AND users > 0").selectExpr(
-        "product_id AS neighbour_id", "listed_category AS vote", "ceil(1e6 / sqrt(users)) AS weight"
+    voters = described.where("listed_category IS NOT NULL AND users > 0").select(
+        F.col("product_id").alias("neighbour_id"),
+        F.col("listed_category").alias("vote"),
+        F.ceil(VOTE_PARTS / F.sqrt("users")).alias("weight"),
     )
     predictions = (
         lookup(viewed_together(activity), voters, ["neighbour_id"])
         .groupBy("product_id", "vote")
-        .agg(F.expr("sum(moves * weight) AS support"))
+        .agg(F.sum(F.col("moves") * F.col("weight")).alias("support"))
         .groupBy("product_id")
-        .agg(F.expr("min_by(vote, struct(-support, vote)) AS predicted_category"))
+        .agg(best_by("vote", "support").alias("predicted_category"))
     )
     return described.join(predictions, "product_id", "left")

@@ -2,42 +2,59 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.models.logistic import fit_probability
+from tallycart.operators.facts import known
 from tallycart.storage.scratch import materialize
 
 SILENT_DAYS = 28
 
-# Active days per day while the user was coming; two weeks are added so that a single visit is no daily habit.
-_PACE = "active_days / (datediff(to_date(last_seen), first_day) + 14)"
-_ABSENCE = "datediff(as_of, to_date(last_seen))"
-_FEATURES = (f"ln(1 + {_ABSENCE})", "ln(1 + recent_days)", f"ln({_PACE})", f"least(10, {_ABSENCE} * {_PACE})")
+# Added to the days over which a user was coming, so that a single visit is no daily habit.
+HABIT_PRIOR_DAYS = 14
+
+# Beyond this many missed visits, more of them say nothing new.
+MAX_MISSED_VISITS = 10
 
 
 def user_churn_risk(activity: DataFrame, cutoff: date, silent_days: int = SILENT_DAYS) -> DataFrame:
     """Every user seen before ``cutoff``, whether they then ``churned`` for ``silent_days``, and the predicted ``risk``.
 
     The model learns from the same question asked ``silent_days`` earlier, whose answers were all known by the cutoff.
+    It weighs how long a user has been away against how often they used to come.
     """
     rehearsal = cutoff - timedelta(days=silent_days)
-    standings = materialize(
-        activity.where("user_id IS NOT NULL AND activity_ts IS NOT NULL")
-        .groupBy("user_id", F.expr("to_date(activity_ts) AS day"))
-        .agg(F.expr("max(activity_ts) AS last_ts"))
-        .withColumn("as_of", F.expr(f"explode(array(DATE '{rehearsal}', DATE '{cutoff}'))"))
+    standings = materialize(_standings(activity, [rehearsal, cutoff], silent_days))
+    risk = fit_probability(standings.where(F.col("as_of") == rehearsal), "churned", _features())
+    return standings.where(F.col("as_of") == cutoff).select("user_id", "last_seen", "churned", risk.alias("risk"))
+
+
+def _standings(activity: DataFrame, dates: Sequence[date], silent_days: int) -> DataFrame:
+    """What was known about each user ``as_of`` each date, and whether they fell silent then."""
+    days_ago = F.datediff("as_of", "day")
+    return (
+        activity.where(known("user_id", "activity_ts"))
+        .groupBy("user_id", F.to_date("activity_ts").alias("day"))
+        .agg(F.max("activity_ts").alias("last_ts"))
+        .withColumn("as_of", F.explode(F.lit(list(dates))))
         .groupBy("user_id", "as_of")
         .agg(
-            F.expr("max(last_ts) FILTER (WHERE day < as_of) AS last_seen"),
-            F.expr("min(day) AS first_day"),
-            F.expr("count_if(day < as_of) AS active_days"),
-            F.expr(f"count_if(datediff(as_of, day) BETWEEN 1 AND {silent_days:d}) AS recent_days"),
-            F.expr(f"NOT bool_or(day >= as_of AND datediff(day, as_of) < {silent_days:d}) AS churned"),
+            F.max(F.when(days_ago > 0, F.col("last_ts"))).alias("last_seen"),
+            F.min("day").alias("first_day"),
+            F.count_if(days_ago > 0).alias("active_days"),
+            F.count_if(days_ago.between(1, silent_days)).alias("recent_days"),
+            (~F.bool_or(days_ago.between(1 - silent_days, 0))).alias("churned"),
         )
         .where("active_days > 0")
     )
-    risk = fit_probability(standings.where(f"as_of = DATE '{rehearsal}'"), "churned", _FEATURES)
-    return standings.where(f"as_of = DATE '{cutoff}'").select("user_id", "last_seen", "churned", risk.alias("risk"))
+
+
+def _features() -> list[Column]:
+    last_day = F.to_date("last_seen")
+    absence = F.datediff("as_of", last_day)
+    pace = F.col("active_days") / (F.datediff(last_day, "first_day") + HABIT_PRIOR_DAYS)
+    return [F.log1p(absence), F.log1p("recent_days"), F.log(pace), F.least(absence * pace, F.lit(MAX_MISSED_VISITS))]

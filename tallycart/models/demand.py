@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.clock import hour_start, midnight
-from tallycart.functions.measures import row_count
+from tallycart.functions.measures import or_zero, row_count
 from tallycart.operators.facts import timed
 
 LEVEL_DAYS = 28
@@ -21,35 +22,47 @@ WEEKDAY_PRIOR = 10
 def hourly_demand_forecast(transactions: DataFrame, cutoff: date, days: int = 14) -> DataFrame:
     """The ``forecast`` and ``actual`` purchases of each category for every hour of the ``days`` from ``cutoff``.
 
-    A forecast is the category's daily level over the last four weeks, times its weight for the weekday, times its share
-    for the hour. Weekdays are weighed over whole weeks only, so that none is counted more often than another.
+    A forecast is the category's weekly level over the last four weeks, times its share for the weekday, times its share
+    for the hour. Categories without a purchase before the cutoff get none.
     """
     hourly = (
         timed(transactions)
         .groupBy("category", hour_start("transaction_ts").alias("hour_start"))
         .agg(row_count("actual"))
     )
-    history = hourly.withColumn("age", F.expr(f"datediff(DATE '{cutoff}', to_date(hour_start))")).where("age > 0")
-    history = history.withColumn("span", history.agg(F.max("age")).scalar())
-
-    def profile(conditions: list[str], prior: int) -> str:
-        return "array(" + ", ".join(f"{prior} + sum(IF({condition}, actual, 0))" for condition in conditions) + ")"
-
-    whole_weeks = "age <= span - span % 7"
-    by_hour = profile([f"hour(hour_start) = {hour}" for hour in range(24)], HOUR_PRIOR)
-    by_weekday = profile([f"weekday(hour_start) = {day} AND {whole_weeks}" for day in range(7)], WEEKDAY_PRIOR)
-    models = history.groupBy("category").agg(
-        F.expr(f"sum(IF(age <= {LEVEL_DAYS}, actual, 0)) / least({LEVEL_DAYS}, max(span)) AS level"),
-        F.expr(f"{by_hour} AS by_hour"),
-        F.expr(f"{24 * HOUR_PRIOR} + sum(actual) AS all_hours"),
-        F.expr(f"{by_weekday} AS by_weekday"),
-        F.expr(f"{WEEKDAY_PRIOR} + sum(IF({whole_weeks}, actual, 0)) / 7 AS mean_weekday"),
-    )
-    forecast = "level * by_weekday[weekday(hour_start)] / mean_weekday * by_hour[hour(hour_start)] / all_hours"
+    forecast = F.col("level") * _share("by_weekday", F.weekday("hour_start")) * _share("by_hour", F.hour("hour_start"))
     return (
-        models.withColumn("ahead", F.expr(f"explode(sequence(0, {24 * days - 1:d}))"))
-        .withColumn("hour_start", F.expr(f"{midnight(cutoff)} + make_dt_interval(0, ahead)"))
-        .selectExpr("category", "hour_start", f"{forecast} AS forecast")
+        _fit_rhythms(hourly, cutoff)
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1))))
+        .withColumn("hour_start", midnight(cutoff) + F.make_dt_interval(hours="ahead"))
+        .select("category", "hour_start", forecast.alias("forecast"))
         .join(hourly, ["category", "hour_start"], "left")
-        .selectExpr("category", "hour_start", "coalesce(actual, 0) AS actual", "forecast")
+        .select("category", "hour_start", or_zero("actual").alias("actual"), "forecast")
+    )
+
+
+def _fit_rhythms(hourly: DataFrame, cutoff: date) -> DataFrame:
+    """Each category's weekly ``level`` and its purchases ``by_hour`` and ``by_weekday``, from before the cutoff."""
+    history = hourly.withColumn("age", F.datediff(F.lit(cutoff), F.to_date("hour_start"))).where("age > 0")
+    history = history.withColumn("span", history.agg(F.max("age")).scalar())
+    age, span = F.col("age"), F.col("span")
+    # Weekdays are counted over whole weeks only, so that none comes more often than another.
+    in_whole_week = age <= span - span % 7
+    weekdays = (in_whole_week & (F.weekday("hour_start") == weekday) for weekday in range(7))
+    return history.groupBy("category").agg(
+        (7 * _purchases_if(age <= LEVEL_DAYS) / F.least(F.max(span), F.lit(LEVEL_DAYS))).alias("level"),
+        _profile((F.hour("hour_start") == hour for hour in range(24)), HOUR_PRIOR).alias("by_hour"),
+        _profile(weekdays, WEEKDAY_PRIOR).alias("by_weekday"),
     )
+
+
+def _purchases_if(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("actual")).otherwise(0))
+
+
+def _profile(cells: Iterable[Column], prior: int) -> Column:
+    return F.array(*(_purchases_if(cell) + prior for cell in cells))
+
+
+def _share(profile: str, cell: Column) -> Column:
+    return F.col(profile)[cell] / F.aggregate(profile, F.lit(0.0), lambda total, purchases: total + purchases)

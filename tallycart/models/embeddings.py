@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.operators.facts import known
 from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import with_position
@@ -20,24 +21,24 @@ def product_embeddings(activity: DataFrame, dimensions: int = 32, iterations: in
     Implicit ALS factorises the matrix of moves between products. Unlike Word2Vec, it keeps the vectors partitioned, so
     no machine has to hold the whole catalogue.
     """
-    products = activity.select("product_id").dropna().distinct()
-    index = with_position(products, [], ["product_id"], "id").selectExpr("product_id", "CAST(id AS INT) AS id")
+    products = activity.where(known("product_id")).select("product_id").distinct()
+    index = materialize(with_position(products, [], ["product_id"], "id").withColumn("id", F.col("id").cast("int")))
     if index.isEmpty():
-        return index.selectExpr("product_id", "CAST(NULL AS ARRAY<FLOAT>) AS embedding")
+        return index.select("product_id", F.lit(None).cast("array<float>").alias("embedding"))
 
     links = lookup(viewed_together(activity), index, ["product_id"])
     links = lookup(links, index.selectExpr("product_id AS neighbour_id", "id AS user"), ["neighbour_id"])
     # Every product is its own neighbour, which also gives a vector to those that were never browsed with another.
-    ratings = links.selectExpr("user", "id AS item", "ln(1 + moves) AS rating").union(index.selectExpr("id", "id", "1D"))
+    ratings = links.selectExpr("user", "id AS item", "ln(1 + moves) AS rating").union(index.select("id", "id", F.lit(1.0)))
 
     blocks = shuffle_partitions(activity.sparkSession)
     als = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed)
     factors = als.setNumBlocks(blocks).fit(materialize(ratings)).itemFactors
-    length = "sqrt(aggregate(features, 0D, (total, value) -> total + value * value))"
+    unit_length = F.transform("features", lambda value: (value / F.col("length")).cast("float"))
     return (
         index.join(factors, "id")
-        .withColumn("length", F.expr(f"greatest({length}, 1e-30)"))
-        .selectExpr("product_id", "transform(features, value -> CAST(value / length AS FLOAT)) AS embedding")
+        .withColumn("length", F.greatest(F.sqrt(_dot("features", "features")), F.lit(1e-30)))
+        .select("product_id", unit_length.alias("embedding"))
     )
 
 
@@ -47,10 +48,11 @@ def similar_products(embeddings: DataFrame, product_id: int, k: int = 10) -> Dat
     scored = (
         embeddings.where(~is_anchor)
         .withColumn("anchor", embeddings.where(is_anchor).select("embedding").scalar())
-        .where("anchor IS NOT NULL")
-        .selectExpr(
-            "product_id",
-            "aggregate(zip_with(embedding, anchor, (a, b) -> a * b), 0D, (total, term) -> total + term) AS similarity",
-        )
+        .where(known("anchor"))
+        .select("product_id", _dot("embedding", "anchor").alias("similarity"))
     )
     return top_k(scored, "similarity", "product_id", k, "similarity_rank")
+
+
+def _dot(first: str, second: str) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 
 RIDGE_PENALTY = 0.001
 
+# Further digits depend on the order in which tasks were summed; without them the same examples give the same scores.
+WEIGHT_DIGITS = 6
 
-def fit_probability(examples: DataFrame, label: str, features: Sequence[str]) -> Column:
-    """Learn the chance of the boolean ``label`` from the SQL expressions ``features``.
+
+def fit_probability(examples: DataFrame, label: str, features: Sequence[Column]) -> Column:
+    """Learn the chance of the boolean ``label`` from the ``features``; return the expression that predicts it.
 
     Without examples of both outcomes there is nothing to separate, and the chance is their smoothed share.
     """
-    total, positive = examples.selectExpr("count(*)", f"count_if({label})").first()
+    total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
     if positive in (0, total):
         return F.lit((positive + 1) / (total + 2))
-    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)"))
-    model = LogisticRegression(regParam=RIDGE_PENALTY).fit(
-        examples.select(vector.alias("features"), F.expr(f"CAST({label} AS DOUBLE) AS label"))
-    )
-    # Rounding hides the order in which tasks were summed, so the same examples give the same scores.
-    terms = [f"{weight:.6f}D * ({feature})" for weight, feature in zip(model.coefficients, features)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    training = examples.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+    model = LogisticRegression(regParam=RIDGE_PENALTY).fit(training)
+    intercept, *weights = (round(float(weight), WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
+    return 1 / (1 + F.exp(-log_odds))

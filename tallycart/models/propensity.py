@@ -7,44 +7,48 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import interval, midnight
-from tallycart.functions.measures import row_count
+from tallycart.functions.clock import midnight
+from tallycart.functions.measures import or_zero, row_count
 from tallycart.models.logistic import fit_probability
 from tallycart.operators.carts import CART_LIFETIME, cart_additions, cart_outcomes, settling_purchases
+from tallycart.operators.facts import USER_PRODUCT, known
 from tallycart.plans.joins import lookup
 from tallycart.storage.scratch import materialize
 
 # How many average carts are blended into the record of a user and of a product.
-PRIOR_CARTS = {"user_id": 5, "product_id": 10}
+USER_PRIOR_CARTS = 5
+PRODUCT_PRIOR_CARTS = 10
 
 
 def cart_purchase_propensity(activity: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:
     """Every cart from ``cutoff`` on, whether it was ``bought`` within a day, and the predicted ``probability``.
 
-    The model weighs how often the user's and the product's carts were bought before. It learns from the carts whose
-    day had run out by the cutoff, each judged by a record that leaves the cart itself out.
+    The model weighs how often the user's and the product's carts were bought before, so new users and products start
+    from the shop's average. It learns from the carts whose day had run out by the cutoff.
     """
     carts = materialize(
-        cart_outcomes(cart_additions(activity), settling_purchases(transactions)).selectExpr(
-            "user_id",
-            "product_id",
+        cart_outcomes(cart_additions(activity), settling_purchases(transactions)).select(
+            *USER_PRODUCT,
             "cart_ts",
-            "transaction_id IS NOT NULL AS bought",
-            f"cart_ts + {interval(CART_LIFETIME)} < {midnight(cutoff)} AS is_history",
+            known("transaction_id").alias("bought"),
+            (F.col("cart_ts") + CART_LIFETIME < midnight(cutoff)).alias("is_history"),
         )
     )
     history = carts.where("is_history")
-    (base_rate,) = history.selectExpr("(count_if(bought) + 1) / (count(*) + 2)").first()
-
-    features = []
-    for key, prior in PRIOR_CARTS.items():
-        record = history.groupBy(key).agg(row_count(f"{key}_carts"), F.expr(f"count_if(bought) AS {key}_bought"))
-        carts = lookup(carts, record, [key], "left")
-        bought = f"coalesce({key}_bought, 0) - int(is_history AND bought) + {prior * base_rate}D"
-        added = f"coalesce({key}_carts, 0) - int(is_history) + {prior}"
-        features.append(f"ln(({bought}) / ({added} - ({bought})))")
-
-    probability = fit_probability(materialize(carts.where("is_history")), "bought", features)
-    return carts.where(f"cart_ts >= {midnight(cutoff)}").select(
-        "user_id", "product_id", "cart_ts", "bought", probability.alias("probability")
-    )
+    (base_rate,) = history.agg((F.count_if("bought") + 1) / (F.count("*") + 2)).first()
+    carts = _with_record(carts, history, "user", base_rate, USER_PRIOR_CARTS)
+    carts = materialize(_with_record(carts, history, "product", base_rate, PRODUCT_PRIOR_CARTS))
+
+    probability = fit_probability(carts.where("is_history"), "bought", [F.col("user_odds"), F.col("product_odds")])
+    recent = carts.where(F.col("cart_ts") >= midnight(cutoff))
+    return recent.select(*USER_PRODUCT, "cart_ts", "bought", probability.alias("probability"))
+
+
+def _with_record(carts: DataFrame, history: DataFrame, owner: str, base_rate: float, prior_carts: int) -> DataFrame:
+    """Add the log odds that a past cart of the same user or product was bought. A cart is left out of its own record."""
+    key = f"{owner}_id"
+    record = history.groupBy(key).agg(row_count("past_carts"), F.count_if("bought").alias("past_sales"))
+    own = F.col("is_history").cast("int")
+    others = or_zero("past_carts") - own + prior_carts
+    sold = or_zero("past_sales") - own * F.col("bought").cast("int") + prior_carts * base_rate
+    return lookup(carts, record, [key], "left").select(*carts.columns, F.log(sold / (others - sold)).alias(f"{owner}_odds"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.clock import midnight
 from tallycart.functions.measures import row_count
-from tallycart.operators.facts import traceable
+from tallycart.operators.facts import USER_PRODUCT, traceable
 from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import with_position
@@ -22,55 +22,62 @@ NOISE_SHARE = 0.01
 # Moves added to every product's total, so that a rarely viewed product does not vouch fully for its one neighbour.
 PRIOR_MOVES = 5
 
+# Votes are whole numbers of this many parts, so that their sum is the same in any order.
+VOTE_PARTS = 1e9
+
 _RANKS_PER_BLOCK = 1000
 
 
 def product_recommendations(activity: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     """For every user seen before ``cutoff``, the ``k`` best products that they have not touched by then.
 
-    Products score above 0 by being browsed next to those that the user engaged with. All others score 0 or less in the
-    order of their popularity, so every user gets a full list.
+    Products get a ``score`` above 0 by being browsed next to those that the user engaged with. All others score 0 or
+    less in the order of their popularity, so every user gets a full list.
     """
-    history = traceable(activity, "activity_ts").where(f"activity_ts < {midnight(cutoff)}")
-    seen = materialize(history.groupBy("user_id", "product_id").agg(F.expr("ln(1 + count(*)) AS interest")))
+    history = traceable(activity, "activity_ts").where(F.col("activity_ts") < midnight(cutoff))
+    seen = materialize(history.groupBy(*USER_PRODUCT).agg(F.log1p(F.count("*")).alias("interest")))
+    score = F.coalesce(F.sum("votes") / VOTE_PARTS, 1 / F.min("rank") - 1)
     candidates = (
         seen.unionByName(_related_products(seen, history), allowMissingColumns=True)
         .unionByName(_popular_products(seen, k), allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(F.expr("count(interest) AS seen"), F.expr("coalesce(sum(votes) / 1e9, 1 / min(rank) - 1) AS score"))
-        .where("seen = 0")
+        .groupBy(*USER_PRODUCT)
+        .agg((F.count("interest") == 0).alias("is_new"), score.alias("score"))
+        .where("is_new")
     )
     best = top_k_per_group(candidates, ["user_id"], "score", "product_id", k, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
 def _related_products(seen: DataFrame, history: DataFrame) -> DataFrame:
-    """Votes for the neighbours of each user's products, as whole numbers so that their sum is the same in any order."""
-    links = materialize(viewed_together(history))
-    totals = links.groupBy("product_id").agg(F.expr(f"sum(moves) + {PRIOR_MOVES} AS total"))
+    """The ``votes`` of each user's products for their neighbours."""
+    links = viewed_together(history)
+    totals = links.groupBy("product_id").agg((F.sum("moves") + PRIOR_MOVES).alias("total"))
     # Shares add up to less than 1, so a product has fewer than 1 / NOISE_SHARE neighbours.
     neighbours = (
         lookup(links, totals, ["product_id"])
-        .withColumn("weight", F.expr(f"moves / total - {NOISE_SHARE}D"))
+        .withColumn("weight", F.col("moves") / F.col("total") - NOISE_SHARE)
         .where("weight > 0")
         .groupBy("product_id")
-        .agg(F.expr("collect_list(struct(neighbour_id, weight)) AS neighbours"))
+        .agg(F.collect_list(F.struct("neighbour_id", "weight")).alias("neighbours"))
     )
+    votes = F.ceil(VOTE_PARTS * F.col("interest") * F.col("weight"))
     return (
-        lookup(seen, neighbours, ["product_id"])
-        .selectExpr("user_id", "interest", "inline(neighbours)")
-        .selectExpr("user_id", "neighbour_id AS product_id", "ceil(1e9 * interest * weight) AS votes")
+        lookup(seen, materialize(neighbours), ["product_id"])
+        .select("user_id", "interest", F.inline("neighbours"))
+        .select("user_id", F.col("neighbour_id").alias("product_id"), votes.alias("votes"))
     )
 
 
 def _popular_products(seen: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most popular products to contain the first ``k`` that are new to them."""
-    audiences = seen.groupBy("product_id").agg(F.expr("-count(*) AS most_users_first"))
-    chart = with_position(audiences, [], ["most_users_first", "product_id"], "rank").select("rank", "product_id")
+    """For each user, enough of the most popular products, with their ``rank``, to hold ``k`` that are new to them."""
+    audiences = seen.groupBy("product_id").agg(row_count("users"))
+    chart = with_position(audiences, [], [F.desc("users"), "product_id"], "rank").select("rank", "product_id")
+    first, last = F.col("first"), F.col("last")
+    # Ranks are listed block by block, so that a user who has seen everything needs no long array.
     ranks = (
         seen.groupBy("user_id")
-        .agg(row_count("known"))
-        .selectExpr("user_id", "known", f"explode(sequence(1L, known + {k:d}, {_RANKS_PER_BLOCK}L)) AS first")
-        .selectExpr("user_id", f"explode(sequence(first, least(first + {_RANKS_PER_BLOCK - 1}, known + {k:d}))) AS rank")
+        .agg((F.count("*") + k).alias("last"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
+        .select("user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))).alias("rank"))
     )
-    return lookup(ranks, chart, ["rank"])
+    return lookup(ranks, materialize(chart), ["rank"])

@@ -10,25 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import money_total
-from tallycart.operators.facts import priced
+from tallycart.operators.facts import known, priced
 from tallycart.storage.scratch import materialize
 
 MEASURES = ("interactions", "purchases", "total_revenue")
 
+# A point whose squared distance to a centre is below this lies on it, but for floating-point error.
+_ON_CENTRE = 1e-20
+
 Point = Sequence[float]
 
 
 def user_segments(activity: DataFrame, transactions: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Every known user's k-means ``segment`` over the standardised logarithms of the three measures.
+    """Every known user's k-means ``segment`` over the standardised logarithms of the three ``MEASURES``.
 
-    Segments are numbered from 0, from the lightest users to the heaviest.
+    Segments are numbered from 0, from the lightest users to the heaviest. All are used if enough users differ.
     """
     users = materialize(
         activity.select("user_id")
         .unionByName(priced(transactions).select("user_id", "revenue"), allowMissingColumns=True)
-        .where("user_id IS NOT NULL")
+        .where(known("user_id"))
         .groupBy("user_id")
-        .agg(F.expr("count(*) - count(revenue) AS interactions"), F.expr("count(revenue) AS purchases"), money_total())
+        .agg(
+            F.count_if(F.isnull("revenue")).alias("interactions"),
+            F.count("revenue").alias("purchases"),
+            money_total(),
+        )
     )
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
@@ -36,32 +43,32 @@ def user_segments(activity: DataFrame, transactions: DataFrame, segments: int =
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(
         points.select(array_to_vector(F.col("point")).alias("features"))
     )
-    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
-    centres = _fill_empty_segments(points, centres, segments)
+    fitted = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
+    centres = _fill_empty_segments(points, [centre.tolist() for centre, size in fitted if size], segments)
     return _assign(points, sorted(centres, key=sum)).select(*users.columns, "segment")
 
 
 def _with_points(users: DataFrame) -> DataFrame:
-    logs = [f"ln(1 + greatest({measure}, 0))" for measure in MEASURES]
-    scales = users.selectExpr(*(f"array(avg({log}), stddev_pop({log}))" for log in logs)).first()
-    coordinates = [f"({log} - {mean}D) / {spread or 1}D" for log, (mean, spread) in zip(logs, scales)]
-    return users.withColumn("point", F.expr(f"array({', '.join(coordinates)})"))
+    logs = [F.log1p(F.greatest(measure, F.lit(0))) for measure in MEASURES]
+    scales = users.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    coordinates = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales, strict=True)]
+    return users.withColumn("point", F.array(*coordinates))
 
 
 def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add the ``segment`` of the nearest centre and the squared ``distance`` to it."""
     options = []
     for segment, centre in enumerate(centres):
-        distance = " + ".join(f"pow(point[{axis}] - ({value}D), 2)" for axis, value in enumerate(centre))
-        options.append(f"struct({distance} AS distance, {segment} AS segment)")
-    return points.withColumn("nearest", F.expr(f"array_min(array({', '.join(options)}))")).select("*", "nearest.*")
+        distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return points.withColumn("nearest", F.array_min(F.array(*options))).select("*", "nearest.*")
 
 
 def _fill_empty_segments(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
     """k-means can leave segments unused when most users are alike. Give those to the users served worst."""
     while len(centres) < segments:
         worst = _assign(points, centres).orderBy(F.desc("distance"), "point").first()
-        if worst.distance < 1e-20:
+        if worst.distance < _ON_CENTRE:
             break
         centres = [*centres, worst.point]
         centres = [centres[used] for (used,) in _assign(points, centres).select("segment").distinct().collect()]

@@ -5,139 +5,162 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import MONEY_TOTAL, money_total, ratio, row_count, sums
+from tallycart.functions.measures import MONEY_TOTAL, money_total, or_zero, ratio, row_count, sums
 from tallycart.operators.conversion import funnel_tallies
-from tallycart.operators.facts import current_transactions, traceable
+from tallycart.operators.facts import PURCHASE, USER_PRODUCT, current_transactions, has_type, known, traceable
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import with_position
-from tallycart.sources.tables import PURCHASE
+from tallycart.storage.scratch import materialize
 
 
 def load_quality_profile(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Missing values, late rows and repeated ids in every daily load of both fact tables."""
+    """Missing values, late rows and repeated ids in every daily load of both fact tables.
+
+    An id is new in the first load that has it, and every further row with it is a repeat. A row is late if it was
+    loaded after the date on which it happened.
+    """
     return _profile_loads(activity, "user_activity", "log_id", "activity_ts").unionByName(
         _profile_loads(transactions, "shop_transactions", "transaction_id", "transaction_ts")
     )
 
 
 def catalog_coverage_audit(activity: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per product and finding: unlisted, unsold, sold under several categories, or under a wrong one."""
+    """The products that the reports drop or misfile, one row per product and ``finding``, with what is at stake.
+
+    A product is ``unlisted`` without a catalogue entry and ``unsold`` without a purchase. It has a ``split_category``
+    if it was sold under several, and a ``category_mismatch`` if it was sold under another than it is listed in.
+    """
+    sold_as = F.when(F.col("purchases") > 0, F.col("category"))
     traded = (
         funnel_tallies(activity, transactions)
-        .where("product_id IS NOT NULL")
+        .where(known("product_id"))
         .groupBy("product_id")
         .agg(
             *sums("interactions", "purchases"),
             money_total("total_revenue"),
-            F.expr("min(category) FILTER (WHERE purchases > 0) AS lowest"),
-            F.expr("max(category) FILTER (WHERE purchases > 0) AS highest"),
+            F.min(sold_as).alias("lowest"),
+            F.max(sold_as).alias("highest"),
         )
     )
-    findings = """array(IF(category IS NULL, 'unlisted', NULL),
-                        IF(lowest IS NULL, 'unsold', NULL),
-                        IF(lowest <> highest, 'split_category', NULL),
-                        IF(lowest <> category OR highest <> category, 'category_mismatch', NULL))"""
+    listed, lowest, highest = F.col("category"), F.col("lowest"), F.col("highest")
+    findings = F.array(
+        F.when(listed.isNull(), "unlisted"),
+        F.when(lowest.isNull(), "unsold"),
+        F.when(lowest != highest, "split_category"),
+        F.when((lowest != listed) | (highest != listed), "category_mismatch"),
+    )
     return (
         traded.join(products.select("product_id", "category"), "product_id", "full")
-        .selectExpr(
+        .select(
             "product_id",
-            f"explode({findings}) AS finding",
-            *(f"coalesce({measure}, 0) AS {measure}" for measure in ("interactions", "purchases", "total_revenue")),
+            F.explode(findings).alias("finding"),
+            *(or_zero(measure).alias(measure) for measure in ("interactions", "purchases", "total_revenue")),
         )
-        .where("finding IS NOT NULL")
+        .where(known("finding"))
     )
 
 
 def purchase_log_reconciliation(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The users, products and dates for which the log and the till count different numbers of purchases."""
+    """The users, products and dates for which the log and the till count different numbers of purchases.
+
+    ``logged`` counts the distinct purchase records of the log, ``booked`` the transactions in their last version.
+    """
     logged = (
         traceable(activity, "activity_ts")
-        .where(f"activity_type = '{PURCHASE}'")
-        .selectExpr("user_id", "product_id", "to_date(activity_ts) AS purchase_date", "log_id")
+        .where(has_type(PURCHASE))
+        .select(*USER_PRODUCT, F.to_date("activity_ts").alias("purchase_date"), "log_id")
         .distinct()
     )
-    booked = traceable(current_transactions(transactions), "transaction_ts").selectExpr(
-        "user_id", "product_id", "to_date(transaction_ts) AS purchase_date", "transaction_id"
+    booked = traceable(current_transactions(transactions), "transaction_ts").select(
+        *USER_PRODUCT, F.to_date("transaction_ts").alias("purchase_date"), "transaction_id"
     )
-    status = "CASE WHEN booked = 0 THEN 'log_only' WHEN logged = 0 THEN 'transaction_only' ELSE 'count_differs' END"
+    status = F.when(F.col("booked") == 0, "log_only").when(F.col("logged") == 0, "transaction_only")
     return (
         logged.unionByName(booked, allowMissingColumns=True)
-        .groupBy("user_id", "product_id", "purchase_date")
-        .agg(F.expr("count(log_id) AS logged"), F.expr("count(transaction_id) AS booked"))
+        .groupBy(*USER_PRODUCT, "purchase_date")
+        .agg(F.count("log_id").alias("logged"), F.count("transaction_id").alias("booked"))
         .where("logged <> booked")
-        .withColumn("status", F.expr(status))
+        .withColumn("status", status.otherwise("count_differs"))
     )
 
 
 def list_price_gap(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each transaction against the list price in force on its date. A discount makes a positive gap."""
-    # A product's price list has at most one entry per day.
+    """Each transaction, in its last version, against the ``list_price`` that was in force on its date.
+
+    ``list_value`` is the quantity at that price, and ``price_gap`` what the revenue falls short of it, so a discount is
+    positive. Each is null where something that it needs is missing.
+    """
+    # A product's price list has at most one entry per calendar day.
     price_lists = (
         catalog.groupBy("product_id", "load_day")
-        .agg(F.expr("max_by(price, entry_no) AS price"))
+        .agg(F.max_by("price", "entry_no").alias("price"))
         .groupBy("product_id")
-        .agg(F.expr("collect_list(struct(load_day, price)) AS prices"))
+        .agg(F.collect_list(F.struct("load_day", "price")).alias("prices"))
     )
-    sales = current_transactions(transactions).selectExpr(
-        "transaction_id", "product_id", "quantity", "revenue", "to_date(transaction_ts) AS sale_date"
+    sales = current_transactions(transactions).select(
+        "transaction_id", "product_id", "quantity", "revenue", F.to_date("transaction_ts").alias("sale_date")
     )
+    in_force = F.array_max(F.filter("prices", lambda entry: entry["load_day"] <= F.col("sale_date")))
+    list_value = F.col("quantity") * F.col("list_price")
     return (
         lookup(sales, price_lists, ["product_id"], "left")
-        .withColumn("list_price", F.expr("array_max(filter(prices, entry -> entry.load_day <= sale_date)).price"))
-        .selectExpr(
+        .withColumn("list_price", in_force["price"])
+        .select(
             "transaction_id",
             "product_id",
             "revenue",
             "list_price",
-            f"CAST(quantity * list_price AS {MONEY_TOTAL}) AS list_value",
-            f"CAST(quantity * list_price - revenue AS {MONEY_TOTAL}) AS price_gap",
+            list_value.cast(MONEY_TOTAL).alias("list_value"),
+            (list_value - F.col("revenue")).cast(MONEY_TOTAL).alias("price_gap"),
         )
     )
 
 
 def revenue_outliers(transactions: DataFrame, factor: int = 10) -> DataFrame:
-    """The transactions whose revenue exceeds ``factor`` times the exact median of their product's positive revenues."""
-    sales = (
+    """The transactions whose revenue exceeds ``factor`` times the median of their product's positive revenues.
+
+    Transactions count in their last version. The median is exact: the lower middle value where there are two.
+    """
+    sales = materialize(
         current_transactions(transactions)
         .where("product_id IS NOT NULL AND revenue > 0")
         .select("transaction_id", "product_id", "quantity", "revenue")
     )
-    # Only products whose revenues spread that widely can have an outlier, so only theirs are sorted.
-    suspects = (
+    # Only a product whose revenues spread that widely can have an outlier.
+    middles = (
         sales.groupBy("product_id")
-        .agg(F.expr("(count(*) + 1) DIV 2 AS middle"), F.expr(f"max(revenue) > {factor} * min(revenue) AS is_wide"))
-        .where("is_wide")
-        .drop("is_wide")
+        .agg(F.ceil(F.count("*") / 2).alias("position"), (F.max("revenue") > factor * F.min("revenue")).alias("wide"))
+        .where("wide")
     )
-    ordered = with_position(
-        lookup(sales, suspects, ["product_id"]), ["product_id"], ["revenue", "transaction_id"], "position"
+    medians = (
+        with_position(sales, ["product_id"], ["revenue", "transaction_id"], "position")
+        .join(middles, ["product_id", "position"], "left_semi")
+        .select("product_id", F.col("revenue").alias("median_revenue"))
     )
-    medians = ordered.where("position = middle").selectExpr("product_id", "revenue AS median_revenue")
     return (
-        lookup(ordered, medians, ["product_id"])
-        .where(f"revenue > {factor} * median_revenue")
+        lookup(sales, medians, ["product_id"])
+        .where(F.col("revenue") > factor * F.col("median_revenue"))
         .select(*sales.columns, "median_revenue", ratio("revenue", "median_revenue").alias("ratio"))
     )
 
 
 def _profile_loads(rows: DataFrame, source: str, row_id: str, time: str) -> DataFrame:
-    delay = f"datediff(load_day, to_date({time}))"
+    delay = F.datediff("load_day", F.to_date(time))
     defects = {
-        "null_users": "count_if(user_id IS NULL)",
-        "null_products": "count_if(product_id IS NULL)",
-        "null_times": f"count_if({time} IS NULL)",
-        "late_rows": f"count_if({delay} > 0)",
-        "max_delay_days": f"max({delay})",
+        "null_users": F.count_if(F.isnull("user_id")),
+        "null_products": F.count_if(F.isnull("product_id")),
+        "null_times": F.count_if(F.isnull(time)),
+        "late_rows": F.count_if(delay > 0),
+        "max_delay_days": F.max(delay),
     }
-    loads = rows.groupBy("load_day").agg(
-        row_count("n_rows"), *(F.expr(f"{measure} AS {name}") for name, measure in defects.items())
-    )
-    first_seen = rows.groupBy(row_id).agg(F.expr("min(load_day) AS load_day"))
+    loads = rows.groupBy("load_day").agg(row_count("n_rows"), *(value.alias(name) for name, value in defects.items()))
+    first_seen = rows.groupBy(row_id).agg(F.min("load_day").alias("load_day"))
     arrivals = first_seen.groupBy("load_day").agg(row_count("new_ids"))
-    return (
-        loads.join(arrivals, "load_day", "left")
-        .fillna({"new_ids": 0})
-        .selectExpr(
-            f"'{source}' AS source", "load_day", "n_rows", "new_ids", "n_rows - new_ids AS repeated_rows", *defects
-        )
+    return loads.join(arrivals, "load_day", "left").select(
+        F.lit(source).alias("source"),
+        "load_day",
+        "n_rows",
+        or_zero("new_ids").alias("new_ids"),
+        (F.col("n_rows") - or_zero("new_ids")).alias("repeated_rows"),
+        *defects,
     )

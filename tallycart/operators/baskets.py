@@ -1,8 +1,12 @@
-"""Products that are bought together. A basket holds the distinct products that one user buys on one date."""
+"""Pairs of products that are bought together.
 
-from __future__ import annotations
+A basket holds the distinct products that one user buys on one date, whatever their revenue. Only pairs that share at
+least two baskets are of interest, and that keeps a bulk order from being expanded into all its pairs: as in
+degree-ordered butterfly counting (Wang et al., VLDB 2019), each item is matched on its cheaper side. It is compared
+with the other products of its basket if those are few, and otherwise with the other baskets of its product.
+"""
 
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,115 +17,93 @@ from tallycart.plans.joins import lookup
 from tallycart.plans.pairs import tiled_join
 from tallycart.storage.scratch import materialize
 
-BASKET = ["user_id", "day"]
-PRODUCT_PAIR = ["product_a", "product_b"]
+BASKET = ("user_id", "day")
+
+# A pair names its rarer and its more common product, each with the number of baskets that hold it.
+PAIR = ("rare_id", "rare_baskets", "common_id", "common_baskets")
+
+# Up to this many products, a basket is always the cheaper side.
+ORDINARY_BASKET = 32
 
 
 def basket_items(transactions: DataFrame) -> DataFrame:
     """One row per basket and product."""
-    items = traceable(transactions, "transaction_ts").selectExpr(
-        "user_id", "to_date(transaction_ts) AS day", "product_id"
-    )
-    return materialize(items.distinct())
+    dated = traceable(transactions, "transaction_ts").withColumn("day", F.to_date("transaction_ts"))
+    return materialize(dated.select(*BASKET, "product_id").distinct())
 
 
-def shared_baskets(items: DataFrame) -> DataFrame:
-    """Every basket of every pair ``product_a < product_b`` that shares two or more, among those of some other pairs.
+def shared_baskets(items: DataFrame, ordinary_basket: int = ORDINARY_BASKET) -> DataFrame:
+    """One row per ``PAIR`` and basket that holds it: all of a pair's baskets if it has several, else perhaps its one."""
+    sizes = items.groupBy(*BASKET).agg(row_count("size")).where("size > 1")
+    popularity = items.groupBy("product_id").agg(row_count("baskets")).where("baskets > 1")
+    items = materialize(lookup(lookup(items, sizes, BASKET), popularity, ["product_id"]))
 
-    ``baskets_a`` and ``baskets_b`` count the baskets of each product.
-
-    Two products that share two baskets share one that is the largest basket of neither. So every product is taken out
-    of its largest basket before pairs are formed, which empties a bulk order of all but what was also in a larger one.
-    The one basket that a pair can lose this way, the smaller of its two largest, is looked up afterwards.
-    """
-    sizes = items.groupBy(*BASKET).agg(row_count("size"))
-    sized = lookup(items, sizes, BASKET).withColumn("basket", F.struct("size", *BASKET))
-    products = sized.groupBy("product_id").agg(row_count("baskets"), F.expr("max(basket) AS largest"))
-    members = materialize(lookup(sized.where("size > 1"), products, ["product_id"]).where("basket < largest"))
-
-    def side(suffix: str) -> DataFrame:
-        renamed = (f"product_id AS product_{suffix}", f"baskets AS baskets_{suffix}", f"largest AS largest_{suffix}")
-        return members.selectExpr(*BASKET, "size", *renamed)
-
-    pair = [*PRODUCT_PAIR, "baskets_a", "baskets_b"]
-    found = tiled_join(side("a"), side("b"), BASKET, "size", ("product_a", "product_b")).where("product_a < product_b")
-    doubtful = found.selectExpr(
-        *pair,
-        *(f"least(largest_a, largest_b).{column} AS {column}" for column in BASKET),
-        "IF(largest_a < largest_b, product_b, product_a) AS product_id",
-    ).distinct()
-    recovered = lookup(doubtful, items, [*BASKET, "product_id"], "left_semi")
-    return found.select(*pair, *BASKET).union(recovered.select(*pair, *BASKET))
+    is_bulk_item = F.col("size") > F.greatest("baskets", F.lit(ordinary_basket))
+    bulk_items = items.where(is_bulk_item)
+    direct = _pair_up(items, items.where(~is_bulk_item), BASKET, "size")
+    if bulk_items.isEmpty():
+        return direct
+    overlaps = _overlaps(bulk_items, items)
+    return direct.union(_pair_up(overlaps, overlaps, (*BASKET, "other"), "overlap").distinct())
 
 
 def repeated_pairs(items: DataFrame) -> DataFrame:
-    """The product pairs that share at least two ``baskets``, with the number of baskets of each product."""
-    pairs = shared_baskets(items).groupBy(*PRODUCT_PAIR, "baskets_a", "baskets_b").agg(row_count("baskets"))
-    return pairs.where("baskets >= 2")
+    """Every ``PAIR`` that shares at least two ``baskets``."""
+    return shared_baskets(items).groupBy(*PAIR).agg(row_count("baskets")).where("baskets >= 2")
 
 
 def bought_together(transactions: DataFrame) -> DataFrame:
-    """The product pairs found in at least two baskets, with confidence in both directions and lift."""
+    """The pairs ``product_a < product_b`` that are found in at least two baskets.
+
+    ``confidence_ab`` is the share of a's baskets that hold b too, and ``confidence_ba`` the reverse. ``lift`` says how
+    many times more often they meet than they would by chance.
+    """
     items = basket_items(transactions)
     all_baskets = items.agg(F.count_distinct(*BASKET)).scalar()
-    return repeated_pairs(items).select(
-        *PRODUCT_PAIR,
-        "baskets",
-        ratio("baskets", "baskets_a").alias("confidence_ab"),
-        ratio("baskets", "baskets_b").alias("confidence_ba"),
-        (F.expr("baskets / baskets_a / baskets_b") * all_baskets).alias("lift"),
+    rare = F.struct(F.col("rare_id").alias("id"), F.col("rare_baskets").alias("baskets"))
+    common = F.struct(F.col("common_id").alias("id"), F.col("common_baskets").alias("baskets"))
+    return (
+        repeated_pairs(items)
+        .withColumns({"a": F.least(rare, common), "b": F.greatest(rare, common)})
+        .select(
+            F.col("a.id").alias("product_a"),
+            F.col("b.id").alias("product_b"),
+            "baskets",
+            ratio("baskets", "a.baskets").alias("confidence_ab"),
+            ratio("baskets", "b.baskets").alias("confidence_ba"),
+            (ratio("baskets", "a.baskets") * ratio(all_baskets, "b.baskets")).alias("lift"),
+        )
     )
 
 
-def frequent_product_sets(transactions: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """All sets of two or more products that at least ``min_baskets`` baskets contain, and whether each is maximal.
+def _pair_up(rare: DataFrame, common: DataFrame, group: tuple[str, ...], size: str) -> DataFrame:
+    """Match each item of ``common`` with the items of ``rare`` in its group that rank lower in popularity."""
+
+    def side(items: DataFrame, name: str) -> DataFrame:
+        return items.select(*group, size, "product_id", "baskets").withColumnsRenamed(
+            {"product_id": f"{name}_id", "baskets": f"{name}_baskets"}
+        )
 
-    Sets grow one product at a time from the baskets of the frequent smaller sets, so neither a basket nor the list of
-    products is ever gathered in one place. Within a set the rarest product comes first, which keeps best sellers out
-    of the prefixes that sets are joined on.
-    """
-    if min_baskets < 2:
-        raise ValueError(f"min_baskets must be at least 2, not {min_baskets}")
-    occurrences = shared_baskets(basket_items(transactions)).selectExpr(
-        *BASKET,
-        """sort_array(array(struct(baskets_a AS popularity, product_a AS product_id),
-                            struct(baskets_b AS popularity, product_b AS product_id))) AS members""",
-    )
-    levels = []
-    while True:
-        occurrences = materialize(occurrences)
-        frequent = occurrences.groupBy("members").agg(row_count("baskets")).where(f"baskets >= {min_baskets:d}")
-        levels.append(frequent)
-        if occurrences.isEmpty():
-            return _describe_sets(reduce(DataFrame.union, levels))
-        occurrences = _extend_sets(lookup(occurrences, frequent, ["members"], "left_semi"))
-
-
-def _extend_sets(occurrences: DataFrame) -> DataFrame:
-    """Unite the sets of a basket that differ only in their last product."""
-    branch = [*BASKET, "prefix"]
-    split = occurrences.selectExpr(
-        *BASKET, "slice(members, 1, size(members) - 1) AS prefix", "element_at(members, -1) AS last"
-    )
-    forks = split.groupBy(*branch).agg(row_count("siblings")).where("siblings > 1")
-    siblings = lookup(split, forks, branch)
     return (
-        tiled_join(siblings, siblings.withColumnRenamed("last", "added"), branch, "siblings", ("last", "added"))
-        .where("last < added")
-        .selectExpr(*BASKET, "concat(prefix, array(last, added)) AS members")
+        tiled_join(side(rare, "rare"), side(common, "common"), group, size, ("rare_id", "common_id"))
+        .where("(rare_baskets, rare_id) < (common_baskets, common_id)")
+        .select(*PAIR, *BASKET)
     )
 
 
-def _describe_sets(frequent: DataFrame) -> DataFrame:
-    sets = frequent.selectExpr("sort_array(members.product_id) AS ids", "baskets")
-    contained = (
-        sets.where("size(ids) > 2")
-        .selectExpr("explode(transform(ids, id -> array_remove(ids, id))) AS ids", "false AS is_maximal")
-        .distinct()
-    )
-    return sets.join(contained, "ids", "left").selectExpr(
-        "array_join(CAST(ids AS ARRAY<STRING>), ',') AS product_ids",
-        "size(ids) AS set_size",
-        "baskets",
-        "coalesce(is_maximal, true) AS is_maximal",
+def _overlaps(bulk_items: DataFrame, items: DataFrame) -> DataFrame:
+    """The bulk items of each basket, grouped by the ``other`` baskets that hold two or more of them.
+
+    Any two products of such a group share two baskets, so pairing them yields only results. An order that others repeat
+    so often that its groups would list more pairs than it has stays one group.
+    """
+    elsewhere = items.select("product_id", "baskets", F.struct(*BASKET).alias("other"))
+    met = tiled_join(bulk_items.withColumn("own", F.struct(*BASKET)), elsewhere, ["product_id"], "baskets", ("own", "other"))
+    met = materialize(met.where("own <> other").drop("own"))
+    groups = materialize(met.groupBy(*BASKET, "size", "other").agg(row_count("overlap")).where("overlap > 1"))
+    standing_orders = (
+        groups.groupBy(*BASKET, "size").agg(F.sum(F.pow("overlap", 2)).alias("listed")).where("listed > pow(size, 2)")
     )
+    apart = lookup(met, lookup(groups, standing_orders, BASKET, "left_anti").drop("size"), [*BASKET, "other"])
+    whole = lookup(bulk_items, standing_orders, BASKET, "left_semi")
+    return materialize(apart.unionByName(whole.withColumns({"other": F.struct(*BASKET), "overlap": F.col("size")})))

@@ -1,115 +1,127 @@
-"""What becomes of cart additions, and which view led to a purchase."""
+"""What becomes of cart additions, and which view led to a purchase.
+
+Activity and transactions are never paired. They are merged into one timeline per user and product, which is scanned
+once, so a shopper with many views and many purchases of one product costs their sum and not their product.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import DAY, interval, time_slot
+from tallycart.functions.clock import whole_units
 from tallycart.functions.measures import MONEY_TOTAL, ratio, row_count
-from tallycart.operators.facts import current_transactions, traceable
-from tallycart.plans.joins import lookup
-from tallycart.plans.ordered import with_preceding
-from tallycart.sources.tables import ADD_TO_CART, BROWSE
+from tallycart.operators.facts import (
+    ADD_TO_CART,
+    BROWSE,
+    USER_PRODUCT,
+    current_transactions,
+    has_type,
+    known,
+    traceable,
+)
+from tallycart.plans.ordered import LastBefore, Scan, SumBefore, analyse_by_key
 
-CART_LIFETIME = DAY
-PAIR = ["user_id", "product_id"]
+CART_LIFETIME = timedelta(hours=24)
 
 
 def cart_additions(activity: DataFrame) -> DataFrame:
     """The user, product and ``cart_ts`` of every cart addition, repeats included."""
-    additions = traceable(activity, "activity_ts").where(f"activity_type = '{ADD_TO_CART}'")
-    return additions.selectExpr(*PAIR, "activity_ts AS cart_ts")
+    additions = traceable(activity, "activity_ts").where(has_type(ADD_TO_CART))
+    return additions.select(*USER_PRODUCT, F.col("activity_ts").alias("cart_ts"))
 
 
 def settling_purchases(transactions: DataFrame) -> DataFrame:
     """The transaction rows that can settle a cart, whatever their revenue or version."""
-    return traceable(transactions, "transaction_ts").select(*PAIR, "transaction_id", "transaction_ts")
+    return traceable(transactions, "transaction_ts").select(*USER_PRODUCT, "transaction_id", "transaction_ts")
 
 
-def cart_outcomes(carts: DataFrame, purchases: DataFrame, lifetime: int = CART_LIFETIME) -> DataFrame:
-    """Each distinct cart with the first purchase of the same user and product within ``lifetime`` seconds, if any.
+def cart_outcomes(carts: DataFrame, purchases: DataFrame, lifetime: timedelta = CART_LIFETIME) -> DataFrame:
+    """Each distinct cart with the first purchase of the same user and product from then until ``lifetime`` later.
 
-    Carts and purchases are never paired. They share a timeline of one row per instant, which is scanned backwards in
-    slots of one lifetime; a purchase is also shown to the slot before its own.
+    ``transaction_id`` and ``purchase_ts`` are null if there is none; the lowest id wins among equal times. One
+    purchase may settle several carts.
     """
-    instants = (
-        carts.selectExpr(*PAIR, "cart_ts AS instant", "true AS is_cart")
-        .unionByName(purchases.withColumnRenamed("transaction_ts", "instant"), allowMissingColumns=True)
-        .groupBy(*PAIR, "instant")
-        .agg(F.expr("bool_or(is_cart) AS is_cart"), F.expr("min(transaction_id) AS transaction_id"))
-        .withColumn("home", time_slot("instant", lifetime))
-        .withColumn("slot", F.expr("explode(IF(transaction_id IS NULL, array(home), array(home, home - 1)))"))
-    )
-    from_here_on = Window.partitionBy(*PAIR, "slot").orderBy(F.desc("instant"))
-    purchase = "IF(transaction_id IS NULL, NULL, struct(transaction_id, instant AS purchase_ts))"
-    return (
-        instants.withColumn("next", F.expr(f"last({purchase}, true)").over(from_here_on))
-        .where("is_cart AND slot = home")
-        .withColumn("match", F.expr(f"IF(next.purchase_ts <= instant + {interval(lifetime)}, next, NULL)"))
-        .selectExpr(*PAIR, "instant AS cart_ts", "match.*")
+    purchase = F.when(known("transaction_id"), F.struct("transaction_id", F.col("instant").alias("purchase_ts")))
+    in_time = F.col("next_purchase.purchase_ts") <= F.col("instant") + lifetime
+
+    def outcomes(rows: DataFrame, scan: Scan) -> DataFrame:
+        instants = rows.groupBy(*USER_PRODUCT, "instant").agg(
+            F.bool_or(F.isnull("transaction_id")).alias("has_cart"), F.min("transaction_id").alias("transaction_id")
+        )
+        return (
+            scan(instants, USER_PRODUCT, [F.desc("instant")], later_purchase=LastBefore(purchase))
+            .where("has_cart")
+            .withColumn("next_purchase", F.coalesce(purchase, "later_purchase"))
+            .withColumn("match", F.when(in_time, F.col("next_purchase")))
+            .select(*USER_PRODUCT, F.col("instant").alias("cart_ts"), "match.*")
+        )
+
+    timeline = carts.withColumnRenamed("cart_ts", "instant").unionByName(
+        purchases.withColumnRenamed("transaction_ts", "instant"), allowMissingColumns=True
     )
+    return analyse_by_key(timeline, ["user_id"], outcomes)
 
 
 def cart_abandonment(
-    activity: DataFrame, transactions: DataFrame, products: DataFrame, lifetime: int = CART_LIFETIME
+    activity: DataFrame, transactions: DataFrame, products: DataFrame, lifetime: timedelta = CART_LIFETIME
 ) -> DataFrame:
-    """Per product: the carts that were not bought in time, and their value at list price.
+    """Per product: its ``carts``, those ``abandoned`` for lack of a purchase in time, and their value at list price.
 
-    Carts younger than ``lifetime`` at the last recorded transaction are undecided and left out.
+    Carts younger than ``lifetime`` at the last recorded transaction are undecided and left out. The value is null for
+    an unlisted product.
     """
-    last_sale = transactions.agg(F.max("transaction_ts")).scalar()
-    decided = cart_additions(activity).where(F.expr(f"cart_ts + {interval(lifetime)}") <= last_sale)
+    (last_sale,) = transactions.agg(F.max("transaction_ts").cast("string")).first()
+    decided = cart_additions(activity).where(F.col("cart_ts") <= F.lit(last_sale).cast("timestamp_ntz") - lifetime)
     return (
         cart_outcomes(decided, settling_purchases(transactions), lifetime)
         .groupBy("product_id")
-        .agg(row_count("carts"), F.expr("count_if(transaction_id IS NULL) AS abandoned"))
+        .agg(row_count("carts"), F.count_if(F.isnull("transaction_id")).alias("abandoned"))
         .join(products, "product_id", "left")
         .select(
             "product_id",
             "carts",
             "abandoned",
             ratio("abandoned", "carts").alias("abandon_rate"),
-            F.expr(f"CAST(abandoned * price AS {MONEY_TOTAL}) AS abandoned_value"),
+            (F.col("abandoned") * F.col("price")).cast(MONEY_TOTAL).alias("abandoned_value"),
         )
     )
 
 
 def last_touch_attribution(transactions: DataFrame, activity: DataFrame) -> DataFrame:
-    """Each transaction with the number of the buyer's earlier views of the product, and the last of them.
+    """Each transaction, in its last version, with the buyer's views of the product up to that moment.
 
-    Views and transactions are scanned in one timeline per user and product; they are never paired.
+    ``touches`` counts the distinct log records of those views. ``touch_log_id``, ``touch_ts`` and
+    ``seconds_to_purchase`` describe the last one, the greatest id among equal times, and are null without a view.
     """
-    sales = current_transactions(transactions).selectExpr(
-        *PAIR, "transaction_ts AS instant", "transaction_id", "revenue"
-    )
-    # A log id comes at most once per load day, and counts from the earliest time that it was delivered with.
-    views = (
-        traceable(activity, "activity_ts")
-        .where(f"activity_type = '{BROWSE}'")
-        .select(*PAIR, "log_id", "activity_ts")
-        .distinct()
-    )
-    bought = traceable(transactions, "transaction_ts").select(*PAIR).distinct()
-    touches = (
-        lookup(views, bought, PAIR, "left_semi")
-        .groupBy(*PAIR, "log_id")
-        .agg(F.expr("sort_array(collect_list(activity_ts)) AS times"))
-        .selectExpr(*PAIR, "log_id", "posexplode(times) AS (delivery, instant)")
+    sales = current_transactions(transactions).select(
+        *USER_PRODUCT, F.col("transaction_ts").alias("instant"), "transaction_id", "revenue"
     )
+    views = traceable(activity, "activity_ts").where(has_type(BROWSE))
+    views = views.select(*USER_PRODUCT, F.col("activity_ts").alias("instant"), "log_id")
+    return analyse_by_key(views.unionByName(sales, allowMissingColumns=True), ["user_id"], _attribute_sales)
+
+
+def _attribute_sales(timeline: DataFrame, scan: Scan) -> DataFrame:
+    # A record has at most one distinct row per load day, and counts from the earliest time that it came with.
+    deliveries = Window.partitionBy(*USER_PRODUCT, "log_id", "transaction_id").orderBy("instant")
+    is_view = known("log_id")
+    timeline = timeline.distinct().withColumn("is_new_view", is_view & (F.row_number().over(deliveries) == 1))
     # Views have no transaction id, so they sort before the transactions of the same instant.
-    timeline = with_preceding(
-        touches.unionByName(sales, allowMissingColumns=True),
-        PAIR,
+    scanned = scan(
+        timeline,
+        USER_PRODUCT,
         ["instant", "transaction_id", "log_id"],
-        sums={"touches": "IF(delivery = 0, 1, 0)"},
-        latest={"touch": "IF(delivery IS NULL, NULL, struct(log_id, instant))"},
+        touches=SumBefore(F.col("is_new_view").cast("int")),
+        touch=LastBefore(F.when(is_view, F.struct("log_id", "instant"))),
     )
-    return timeline.where("delivery IS NULL").selectExpr(
+    return scanned.where(~is_view).select(
         "transaction_id",
         "revenue",
         "touches",
-        "touch.log_id AS touch_log_id",
-        "touch.instant AS touch_ts",
-        f"(instant - touch.instant) DIV {interval(1)} AS seconds_to_purchase",
+        F.col("touch.log_id").alias("touch_log_id"),
+        F.col("touch.instant").alias("touch_ts"),
+        whole_units(F.col("instant") - F.col("touch.instant"), timedelta(seconds=1)).alias("seconds_to_purchase"),
     )

@@ -12,10 +12,9 @@ from tallycart.plans.joins import lookup
 def latest_products(catalog: DataFrame, *also_by: str) -> DataFrame:
     """Each product's entry with the greatest ``entry_no``. Missing text is empty, never taken from an older entry."""
     return catalog.groupBy("product_id", *also_by).agg(
-        F.expr("max(entry_no) AS entry_no"),
-        F.expr("coalesce(max_by(product_name, entry_no), '') AS product_name"),
-        F.expr("coalesce(max_by(category, entry_no), '') AS category"),
-        F.expr("max_by(price, entry_no) AS price"),
+        F.max("entry_no").alias("entry_no"),
+        *(F.coalesce(F.max_by(text, "entry_no"), F.lit("")).alias(text) for text in ("product_name", "category")),
+        F.max_by("price", "entry_no").alias("price"),
     )
 
 

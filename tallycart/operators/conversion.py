@@ -1,7 +1,8 @@
 """How interest turns into sales.
 
-The activity log names no category. A product, with all its interactions, therefore belongs to the greatest category
-that it was sold under, or to the empty category if it never sold.
+An interaction is any activity row, and a purchase is a transaction row with a revenue, whatever its quantity. The
+activity log names no category. A product, with all its interactions, therefore belongs to the greatest category that
+it was sold under, or to the empty category if it never sold. Rows without a product count as one product.
 """
 
 from __future__ import annotations
@@ -10,10 +11,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import money_total, ratio, row_count, sums
-from tallycart.operators.catalog import with_listed_category
-from tallycart.operators.facts import priced, timed, traceable
-from tallycart.plans.joins import lookup
-from tallycart.sources.tables import ADD_TO_CART, BROWSE
+from tallycart.operators.facts import (
+    ADD_TO_CART,
+    BROWSE,
+    USER_PRODUCT,
+    categorised,
+    has_type,
+    known,
+    priced,
+    timed,
+    traceable,
+)
+from tallycart.plans.ordered import LastBefore, Scan, analyse_by_key
 
 
 def funnel_tallies(activity: DataFrame, transactions: DataFrame, *also_by: str) -> DataFrame:
@@ -21,19 +30,23 @@ def funnel_tallies(activity: DataFrame, transactions: DataFrame, *also_by: str)
 
     Both tables go through one hash aggregation, so a popular product costs one row per task and nothing is joined.
     """
-    seen = activity.selectExpr("product_id", *also_by, "'' AS category")
+    seen = activity.select("product_id", *also_by, F.lit("").alias("category"))
     sold = priced(transactions).select("product_id", *also_by, "category", "revenue")
     return (
         seen.unionByName(sold, allowMissingColumns=True)
         .groupBy("product_id", *also_by, "category")
-        .agg(F.expr("count(*) - count(revenue) AS interactions"), F.expr("count(revenue) AS purchases"), money_total())
+        .agg(
+            F.count_if(F.isnull("revenue")).alias("interactions"),
+            F.count("revenue").alias("purchases"),
+            money_total(),
+        )
     )
 
 
 def funnel_from_tallies(tallies: DataFrame) -> DataFrame:
     """One row per product, under the category that it belongs to."""
     return tallies.groupBy("product_id").agg(
-        F.expr("max(category) AS category"), *sums("interactions", "purchases"), money_total("total_revenue")
+        F.max("category").alias("category"), *sums("interactions", "purchases"), money_total("total_revenue")
     )
 
 
@@ -41,7 +54,7 @@ def conversion_from_funnel(funnel: DataFrame) -> DataFrame:
     """Products rolled up to categories. The rate is a ratio of sums, may exceed 1, and is 0 without interactions."""
     return funnel.groupBy("category").agg(
         *sums("interactions", "purchases"),
-        ratio("sum(purchases)", "sum(interactions)").alias("conversion_rate"),
+        ratio(F.sum("purchases"), F.sum("interactions")).alias("conversion_rate"),
         money_total("total_revenue"),
     )
 
@@ -57,51 +70,74 @@ def category_conversion(activity: DataFrame, transactions: DataFrame) -> DataFra
 
 
 def daily_category_conversion(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each category's conversion rate by day and over the seven days that end with it."""
+    """Each category's ``conversion_rate`` by day, and its ``rate_7d`` over the seven calendar days that end with it.
+
+    Rows without a time are left out. A product belongs to the same category on all dates.
+    """
     tallies = funnel_tallies(
-        activity.where("activity_ts IS NOT NULL").withColumn("report_date", F.to_date("activity_ts")),
+        activity.where(known("activity_ts")).withColumn("report_date", F.to_date("activity_ts")),
         timed(transactions).withColumn("report_date", F.to_date("transaction_ts")),
         "report_date",
     )
-    # The window holds one row per date of a product.
+    # Both windows hold one row per calendar day.
     daily = (
         tallies.groupBy("product_id", "report_date")
-        .agg(F.expr("max(category) AS category"), *sums("interactions", "purchases"))
+        .agg(F.max("category").alias("category"), *sums("interactions", "purchases"))
         .withColumn("category", F.max("category").over(Window.partitionBy("product_id")))
         .groupBy("category", "report_date")
         .agg(*sums("interactions", "purchases"))
     )
     week = Window.partitionBy("category").orderBy(F.unix_date("report_date")).rangeBetween(-6, 0)
-    trailing = {f"{count}_7d": F.sum(count).over(week) for count in ("interactions", "purchases")}
-    return daily.withColumns(trailing).select(
+    return daily.select(
         *daily.columns,
         ratio("purchases", "interactions").alias("conversion_rate"),
-        ratio("purchases_7d", "interactions_7d").alias("rate_7d"),
+        ratio(F.sum("purchases").over(week), F.sum("interactions").over(week)).alias("rate_7d"),
     )
 
 
 def category_step_funnel(activity: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category, the pairs of user and product that were browsed, then put in a cart, then bought."""
-    pair = ["user_id", "product_id"]
-    steps = traceable(activity, "activity_ts")
-    browsed = steps.where(f"activity_type = '{BROWSE}'").groupBy(*pair).agg(F.expr("min(activity_ts) AS browse_ts"))
-    carts = steps.where(f"activity_type = '{ADD_TO_CART}'").select(*pair, "activity_ts").distinct()
-    carted = lookup(carts, browsed, pair).where("activity_ts >= browse_ts").selectExpr(*pair, "activity_ts AS cart_ts")
-    sold = traceable(transactions, "transaction_ts").select(*pair, "transaction_ts")
-    journeys = (
-        browsed.unionByName(carted, allowMissingColumns=True)
-        .unionByName(sold, allowMissingColumns=True)
-        .groupBy(*pair)
+    """Per catalogue category, the pairs of user and product that were ``browsed``, then ``carted``, then ``bought``.
+
+    Each step must come at or after the earliest valid step before it, however much later. ``cart_rate`` and
+    ``buy_rate`` are the shares that took the second and the third step.
+    """
+    steps = traceable(activity, "activity_ts").where(has_type(BROWSE, ADD_TO_CART))
+    steps = steps.select(
+        *USER_PRODUCT,
+        F.when(has_type(BROWSE), F.col("activity_ts")).alias("browse_ts"),
+        F.when(has_type(ADD_TO_CART), F.col("activity_ts")).alias("cart_ts"),
+    )
+    sales = traceable(transactions, "transaction_ts").select(*USER_PRODUCT, "transaction_ts")
+    per_product = (
+        analyse_by_key(steps.unionByName(sales, allowMissingColumns=True), ["user_id"], _browsed_pairs)
+        .groupBy("product_id")
         .agg(
-            F.expr("count(browse_ts) > 0 AS was_browsed"),
-            F.expr("count(cart_ts) > 0 AS was_carted"),
-            F.expr("max(transaction_ts) >= min(cart_ts) AS was_bought"),
+            row_count("browsed"),
+            F.count("first_cart").alias("carted"),
+            F.count_if(F.col("last_sale") >= F.col("first_cart")).alias("bought"),
         )
-        .where("was_browsed")
     )
     return (
-        with_listed_category(journeys, products)
+        categorised(per_product.join(products, "product_id", "left"))
         .groupBy("category")
-        .agg(row_count("browsed"), F.expr("count_if(was_carted) AS carted"), F.expr("count_if(was_bought) AS bought"))
+        .agg(*sums("browsed", "carted", "bought"))
         .withColumns({"cart_rate": ratio("carted", "browsed"), "buy_rate": ratio("bought", "carted")})
     )
+
+
+def _browsed_pairs(steps: DataFrame, scan: Scan) -> DataFrame:
+    """Each browsed pair of user and product with its ``first_cart`` since the first view, and its ``last_sale``."""
+    # All views and sales of a pair fold into the one row without a cart time, which sorts before the carts.
+    folded = steps.groupBy(*USER_PRODUCT, "cart_ts").agg(
+        F.min("browse_ts").alias("browse_ts"), F.max("transaction_ts").alias("transaction_ts")
+    )
+    return (
+        scan(folded, USER_PRODUCT, ["cart_ts"], first_view=LastBefore(F.col("browse_ts")))
+        .groupBy(*USER_PRODUCT)
+        .agg(
+            F.bool_or(known("browse_ts")).alias("was_browsed"),
+            F.min(F.when(F.col("cart_ts") >= F.col("first_view"), F.col("cart_ts"))).alias("first_cart"),
+            F.max("transaction_ts").alias("last_sale"),
+        )
+        .where("was_browsed")
+    )

@@ -1,111 +1,122 @@
-"""What each shopper is worth and how often they come back."""
+"""What each shopper is worth and how often they come back. Guests are left out."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import money_total, row_count, sums
-from tallycart.operators.facts import current_transactions, priced, timed
+from tallycart.functions.measures import MONEY_TOTAL, best_by, money_total, or_zero, row_count, sums
+from tallycart.operators.facts import ADD_TO_CART, BROWSE, current_transactions, has_type, known, priced, timed
 from tallycart.operators.peak_hours import busiest_hour, hour_counts
-from tallycart.plans.ordered import with_preceding
-from tallycart.sources.tables import ADD_TO_CART, BROWSE
+from tallycart.plans.ordered import SumBefore, scan_in_slices
 from tallycart.storage.scratch import materialize
 
 RFM_GRADES = 5
 
-# Each score and the number that it grades.
-_RFM_MEASURES = {
-    "recency_score": "unix_date(last_purchase_date)",
-    "frequency_score": "purchases",
-    "monetary_score": "total_revenue",
-}
-
 
 def user_profiles(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each known user's engagement, spending, usual buying hour and favourite category."""
+    """Each user's engagement and spending, with the time they were ``last_seen``.
+
+    ``peak_hour`` is the hour of the day with most of their purchases, and ``top_category`` the category that they spent
+    most on; the lowest wins a tie. Counts and sums are 0 without rows, the other columns null.
+    """
     engagement = (
-        activity.where("user_id IS NOT NULL")
+        activity.where(known("user_id"))
         .groupBy("user_id")
         .agg(
             row_count("interactions"),
-            F.expr(f"count_if(activity_type = '{BROWSE}') AS browses"),
-            F.expr(f"count_if(activity_type = '{ADD_TO_CART}') AS carts"),
-            F.expr("count(DISTINCT product_id) AS products_seen"),
-            F.expr("max(activity_ts) AS last_seen"),
+            F.count_if(has_type(BROWSE)).alias("browses"),
+            F.count_if(has_type(ADD_TO_CART)).alias("carts"),
+            F.count_distinct("product_id").alias("products_seen"),
+            F.max("activity_ts").alias("last_seen"),
         )
     )
-    bought = priced(transactions).where("user_id IS NOT NULL")
+    bought = priced(transactions).where(known("user_id"))
     spending = (
         bought.groupBy("user_id", "category")
-        .agg(row_count("purchases"), F.expr("sum(revenue) AS revenue"))
+        .agg(row_count("purchases"), *sums("revenue"))
         .groupBy("user_id")
-        .agg(*sums("purchases"), money_total(), F.expr("min_by(category, struct(-revenue, category)) AS top_category"))
+        .agg(*sums("purchases"), money_total(), best_by("category", "revenue").alias("top_category"))
     )
     hours = busiest_hour(hour_counts(bought, "user_id"), "user_id").select("user_id", "peak_hour")
     counts = ("interactions", "browses", "carts", "products_seen", "purchases", "total_revenue")
-    return engagement.join(spending.join(hours, "user_id", "left"), "user_id", "full").selectExpr(
-        "user_id", *(f"coalesce({count}, 0) AS {count}" for count in counts), "last_seen", "peak_hour", "top_category"
+    return engagement.join(spending.join(hours, "user_id", "left"), "user_id", "full").select(
+        "user_id", *(or_zero(count).alias(count) for count in counts), "last_seen", "peak_hour", "top_category"
     )
 
 
 def rfm_scores(transactions: DataFrame) -> DataFrame:
-    """Grades from 1 to 5 for each buyer's recency, frequency and spending. Equal values get equal grades.
+    """Grades from 1 to 5 for each buyer's recency, frequency and spending, from their transactions' last versions.
 
-    The grade boundaries come from a distributed scan of the three value histograms; buyers are never sorted.
+    A grade says in which fifth of all buyers a value begins, so equal values get equal grades.
     """
     buyers = materialize(
         timed(priced(current_transactions(transactions)))
-        .where("user_id IS NOT NULL")
+        .where(known("user_id"))
         .groupBy("user_id")
-        .agg(F.expr("to_date(max(transaction_ts)) AS last_purchase_date"), row_count("purchases"), money_total())
+        .agg(F.to_date(F.max("transaction_ts")).alias("last_purchase_date"), row_count("purchases"), money_total())
     )
-    values = buyers.selectExpr(f"posexplode(array({', '.join(_RFM_MEASURES.values())})) AS (measure, value)")
-    histograms = with_preceding(
-        values.groupBy("measure", "value").agg(row_count("users")), ["measure"], ["value"], sums={"below": "users"}
+    return _with_grades(
+        buyers,
+        recency_score=F.unix_date("last_purchase_date"),
+        frequency_score=F.col("purchases"),
+        monetary_score=F.col("total_revenue"),
     )
-    boundaries = (
-        histograms.withColumn("everyone", buyers.agg(row_count("users")).scalar())
-        .groupBy("measure", F.expr(f"{RFM_GRADES} * below DIV everyone + 1 AS grade"))
-        .agg(F.expr("min(value) AS lowest"))
-        .collect()
-    )
-    scores = dict.fromkeys(_RFM_MEASURES, F.lit(1))
-    for measure, grade, lowest in sorted(boundaries):
-        name = list(_RFM_MEASURES)[measure]
-        scores[name] = F.when(F.expr(f"{_RFM_MEASURES[name]} >= {lowest:f}"), grade).otherwise(scores[name])
-    return buyers.withColumns(scores)
 
 
 def repeat_purchase_gaps(transactions: DataFrame) -> DataFrame:
     """Per category: buyers, repeat buyers, and the exact median and 90th percentile of the days between purchases.
 
-    Both windows hold at most one row per calendar day.
+    A gap lies between two consecutive dates on which a user bought in the category.
     """
     days = (
         timed(transactions)
-        .where("user_id IS NOT NULL")
-        .selectExpr("category", "user_id", "to_date(transaction_ts) AS day")
+        .where(known("user_id"))
+        .select("category", "user_id", F.to_date("transaction_ts").alias("day"))
         .distinct()
     )
+    # Both windows hold at most one row per calendar day.
     visits = Window.partitionBy("category", "user_id").orderBy("day")
-    gaps = (
+    category = Window.partitionBy("category")
+    histogram = (
         days.withColumns({"gap": F.datediff("day", F.lag("day").over(visits)), "visit": F.row_number().over(visits)})
         .groupBy("category", "gap")
         .agg(
-            F.expr("count_if(visit = 1) AS buyers"),
-            F.expr("count_if(visit = 2) AS repeat_buyers"),
-            F.expr("count(gap) AS n_gaps"),
+            F.count_if(F.col("visit") == 1).alias("buyers"),
+            F.count_if(F.col("visit") == 2).alias("repeat_buyers"),
+            F.count("gap").alias("n_gaps"),
         )
+        .withColumn("reached", F.sum("n_gaps").over(category.orderBy("gap")))
+        .withColumn("total", F.sum("n_gaps").over(category))
     )
-    category = Window.partitionBy("category")
-    positions = {"reached": F.sum("n_gaps").over(category.orderBy("gap")), "total": F.sum("n_gaps").over(category)}
-    return (
-        gaps.withColumns(positions)
-        .groupBy("category")
-        .agg(
-            *sums("buyers", "repeat_buyers", "n_gaps"),
-            F.expr("min(gap) FILTER (WHERE 2 * reached >= total) AS median_gap_days"),
-            F.expr("min(gap) FILTER (WHERE 10 * reached >= 9 * total) AS p90_gap_days"),
-        )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("reached") >= percent * F.col("total"), F.col("gap")))
+
+    return histogram.groupBy("category").agg(
+        *sums("buyers", "repeat_buyers", "n_gaps"),
+        percentile(50).alias("median_gap_days"),
+        percentile(90).alias("p90_gap_days"),
+    )
+
+
+def _with_grades(buyers: DataFrame, **measures: Column) -> DataFrame:
+    """Add a grade for each measure. The boundaries come from histograms of the values; buyers are never sorted."""
+    values = F.array(
+        *(F.struct(F.lit(name).alias("name"), value.cast(MONEY_TOTAL).alias("value")) for name, value in measures.items())
+    )
+    histograms = buyers.select(F.inline(values)).groupBy("name", "value").agg(row_count("users"))
+    everyone = buyers.agg(F.count("*")).scalar()
+    # One row per measure and grade above the first: the lowest value that reaches it.
+    boundaries = (
+        scan_in_slices(histograms, ["name"], ["value"], below=SumBefore(F.col("users")))
+        .withColumn("grade", F.call_function("div", RFM_GRADES * F.col("below"), everyone) + 1)
+        .where("grade > 1")
+        .groupBy("name", "grade")
+        .agg(F.min("value"))
+        .collect()
     )
+    grades = dict.fromkeys(measures, F.lit(1))
+    for name, grade, lowest in sorted(boundaries):
+        grades[name] = F.when(measures[name] >= lowest, grade).otherwise(grades[name])
+    return buyers.withColumns(grades)

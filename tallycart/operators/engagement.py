@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import MINUTE, interval, time_slot, week_start
-from tallycart.functions.measures import row_count, sums
+from tallycart.functions.clock import week_start
+from tallycart.functions.measures import best_by, row_count
 from tallycart.operators.catalog import with_listed_category
-from tallycart.plans.ordered import with_preceding
+from tallycart.operators.facts import known
+from tallycart.plans.ordered import Scan, SumBefore, analyse_by_key, scan_in_slices
 from tallycart.plans.ranking import top_k, top_k_per_group
+from tallycart.storage.scratch import materialize
 
 TOP_USERS = 10
+BURST_SPAN = timedelta(seconds=60)
 
 
 def user_activity_counts(activity: DataFrame) -> DataFrame:
-    """The interactions of every user. Guests, who have no id, count as one user."""
+    """The ``interactions`` of every user. Guests, who have no id, count as one user."""
     return activity.groupBy("user_id").agg(row_count("interactions"))
 
 
 def rank_users(counts: DataFrame, k: int = TOP_USERS) -> DataFrame:
-    """Of per-user counts, the ``k`` highest with their ``user_rank``; the lowest id wins a tie."""
+    """Of per-user counts, the ``k`` highest with their ``user_rank``; the lowest id wins a tie, and guests lose it."""
     return top_k(counts, "interactions", "user_id", k, "user_rank")
 
 
@@ -31,39 +36,40 @@ def top_engaged_users(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
 
 def top_engagement_levels(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """The ``k`` highest distinct interaction counts, each with its lowest user, so that tied users take one place."""
-    levels = user_activity_counts(activity).groupBy("interactions").agg(F.expr("min(user_id) AS user_id"))
+    levels = user_activity_counts(activity).groupBy("interactions").agg(F.min("user_id").alias("user_id"))
     return top_k(levels.select("user_id", "interactions"), "interactions", "user_id", k, "level_rank")
 
 
 def top_users_per_category(activity: DataFrame, products: DataFrame, k: int = TOP_USERS) -> DataFrame:
-    """The ``k`` known users with the most interactions in each catalogue category."""
-    per_product = activity.where("user_id IS NOT NULL").groupBy("user_id", "product_id").agg(row_count("interactions"))
-    counts = with_listed_category(per_product, products).groupBy("category", "user_id").agg(*sums("interactions"))
+    """The ``k`` known users with the most interactions in each catalogue category; the lowest id wins a tie."""
+    visits = with_listed_category(activity.where(known("user_id")).select("user_id", "product_id"), products)
+    counts = visits.groupBy("category", "user_id").agg(row_count("interactions"))
     leaders = top_k_per_group(counts, ["category"], "interactions", "user_id", k, "user_rank")
     return leaders.select("category", "user_rank", "user_id", "interactions")
 
 
 def weekly_engagement_leaders(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
-    """Each week's ``k`` most engaged users, with their rank among all users of the week before.
+    """Each week's ``k`` most engaged known users, with their ``previous_rank`` among all users of the week before.
 
-    A previous rank is the number of users who stood at least as high, so no week is ever sorted as a whole.
+    A previous rank is the number of users who stood at least as high, so no week is ever sorted as a whole. It is null
+    for a user who was not active then.
     """
-    weekly = (
-        activity.where("user_id IS NOT NULL AND activity_ts IS NOT NULL")
+    weekly = materialize(
+        activity.where(known("user_id", "activity_ts"))
         .groupBy(week_start("activity_ts").alias("week_start"), "user_id")
         .agg(row_count("interactions"))
     )
     leaders = top_k_per_group(weekly, ["week_start"], "interactions", "user_id", k, "user_rank")
+    week_before = weekly.withColumn("week_start", F.date_add("week_start", 7))
 
     # Both broadcasts hold at most k rows per calendar week.
-    week_before = leaders.selectExpr("date_sub(week_start, 7) AS week_start", "user_id")
-    marks = weekly.join(F.broadcast(week_before), ["week_start", "user_id"]).selectExpr(
-        "week_start", "user_id AS leader", "interactions AS mark"
+    marks = week_before.join(F.broadcast(leaders), ["week_start", "user_id"], "left_semi").withColumnsRenamed(
+        {"user_id": "leader", "interactions": "mark"}
     )
     previous = (
-        weekly.join(F.broadcast(marks), "week_start")
+        week_before.join(F.broadcast(marks), "week_start")
         .where("interactions > mark OR (interactions = mark AND user_id <= leader)")
-        .groupBy(F.expr("date_add(week_start, 7) AS week_start"), F.expr("leader AS user_id"))
+        .groupBy("week_start", F.col("leader").alias("user_id"))
         .agg(row_count("previous_rank"))
     )
     return leaders.join(previous, ["week_start", "user_id"], "left").select(
@@ -72,50 +78,54 @@ def weekly_engagement_leaders(activity: DataFrame, k: int = TOP_USERS) -> DataFr
 
 
 def engagement_distribution(activity: DataFrame) -> DataFrame:
-    """For each interaction count: its users, and the shares of users and interactions at or above it."""
+    """For each interaction count: its known ``users``, and the shares of users and interactions at or above it."""
     levels = (
-        user_activity_counts(activity.where("user_id IS NOT NULL"))
+        user_activity_counts(activity.where(known("user_id")))
         .groupBy("interactions")
-        .agg(row_count("users"))
-        .withColumn("held", F.expr("interactions * users"))
+        .agg(row_count("users"), F.sum("interactions").alias("held"))
+    )
+    levels = scan_in_slices(
+        levels, [], [F.desc("interactions")], users_above=SumBefore(F.col("users")), held_above=SumBefore(F.col("held"))
     )
-    levels = with_preceding(levels, [], ["interactions"], sums={"users_below": "users", "held_below": "held"})
 
-    def share_from_here(measure: str) -> Column:
-        total = levels.agg(F.sum(measure)).scalar()
-        return (total - F.col(f"{measure}_below")) / total
+    def share(measure: str, above: str) -> Column:
+        return (F.col(measure) + F.col(above)) / levels.agg(F.sum(measure)).scalar()
 
     return levels.select(
         "interactions",
         "users",
-        share_from_here("users").alias("user_share"),
-        share_from_here("held").alias("interaction_share"),
+        share("users", "users_above").alias("user_share"),
+        share("held", "held_above").alias("interaction_share"),
     )
 
 
-def user_peak_rates(activity: DataFrame, seconds: int = MINUTE) -> DataFrame:
-    """Each user's highest number of events within ``seconds``, and when it was first reached. Robots stand out here.
+def user_peak_rates(activity: DataFrame, span: timedelta = BURST_SPAN) -> DataFrame:
+    """Each user's highest number of events within less than ``span``, and when it was first reached.
 
-    Events are counted per instant and scanned in short time slots, each with a copy of the last ``seconds`` of the
-    slot before, so a busy user is spread over many tasks.
+    Robots stand out here. A record that was delivered again counts once. An event raises the rate when it happens and
+    lowers it ``span`` later, so the rate is a running sum and a burst of any length is scanned in linear time.
     """
-    slot_seconds = 30 * seconds
-    instants = (
-        activity.where("log_id IS NOT NULL AND user_id IS NOT NULL AND activity_ts IS NOT NULL")
-        .groupBy("user_id", "activity_ts")
-        .agg(F.expr("count(DISTINCT log_id) AS events"))
-        .withColumn("home", time_slot("activity_ts", slot_seconds))
-    )
-    last_reached = time_slot(f"activity_ts + {interval(seconds)}", slot_seconds)
-    slotted = instants.withColumn("slot", F.explode(F.sequence("home", last_reached)))
-
-    # Two running sums take linear time, where a sliding frame is summed anew for every row.
-    so_far = F.sum("events").over(Window.partitionBy("user_id", "slot").orderBy("activity_ts"))
-    expired = F.expr(f"""coalesce(sum(events) OVER (PARTITION BY user_id, slot ORDER BY activity_ts
-                         RANGE BETWEEN UNBOUNDED PRECEDING AND {interval(seconds)} PRECEDING), 0)""")
-    rates = slotted.withColumn("rate", so_far - expired).where("slot = home")
-    return rates.groupBy("user_id").agg(
-        F.expr("sum(events) AS n_events"),
-        F.expr("max(rate) AS peak_rate"),
-        F.expr("min_by(activity_ts, struct(-rate, activity_ts)) AS peak_ts"),
-    )
+    time, events = F.col("activity_ts"), F.col("events")
+    arrival = F.struct(time.alias("instant"), events.alias("change"))
+    expiry = F.struct((time + span).alias("instant"), (-events).alias("change"))
+
+    def peaks(rows: DataFrame, scan: Scan) -> DataFrame:
+        changes = (
+            rows.groupBy("user_id", "activity_ts")
+            .agg(F.count_distinct("log_id").alias("events"))
+            .select("user_id", F.inline(F.array(arrival, expiry)))
+        )
+        return (
+            scan(changes, ["user_id"], ["instant", "change"], earlier=SumBefore(F.col("change")))
+            .where("change > 0")
+            .withColumn("rate", F.col("earlier") + F.col("change"))
+            .groupBy("user_id")
+            .agg(
+                F.sum("change").alias("n_events"),
+                F.max("rate").alias("peak_rate"),
+                best_by("instant", "rate").alias("peak_ts"),
+            )
+        )
+
+    event = ("log_id", "user_id", "activity_ts")
+    return analyse_by_key(activity.where(known(*event)).select(*event), ["user_id"], peaks)

@@ -1,29 +1,51 @@
-"""The readings of the transaction table that the analyses share. A missing category reads as the empty one."""
+"""The readings of the two fact tables that the analyses share.
+
+Text is always compared exactly, and a missing category reads as the empty one. A row that was delivered twice counts
+twice unless an analysis says otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The values of activity_type that the analyses tell apart.
+BROWSE = "Browse"
+ADD_TO_CART = "AddToCart"
+PURCHASE = "Purchase"
+
+USER_PRODUCT = ("user_id", "product_id")
+
+
+def has_type(*activity_types: str) -> Column:
+    """Whether an activity row is of one of the given types."""
+    return F.col("activity_type").isin(*activity_types)
+
+
+def known(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed into a Parquet scan."""
+    first, *others = columns
+    return F.isnotnull(first) & known(*others) if others else F.isnotnull(first)
+
 
 def categorised(rows: DataFrame) -> DataFrame:
     """``rows`` with the empty category in place of a missing one."""
-    return rows.withColumn("category", F.expr("coalesce(category, '')"))
+    return rows.withColumn("category", F.coalesce("category", F.lit("")))
 
 
 def priced(transactions: DataFrame) -> DataFrame:
     """The transactions that have a revenue, refunds included."""
-    return categorised(transactions.where("revenue IS NOT NULL"))
+    return categorised(transactions.where(known("revenue")))
 
 
 def timed(transactions: DataFrame) -> DataFrame:
     """The transactions that have a time."""
-    return categorised(transactions.where("transaction_ts IS NOT NULL"))
+    return categorised(transactions.where(known("transaction_ts")))
 
 
 def traceable(rows: DataFrame, time: str) -> DataFrame:
     """The activity or transaction rows that name a user, a product and a time."""
-    return rows.where(f"user_id IS NOT NULL AND product_id IS NOT NULL AND {time} IS NOT NULL")
+    return rows.where(known(*USER_PRODUCT, time))
 
 
 def current_transactions(transactions: DataFrame, **overrides: Column) -> DataFrame:
@@ -31,6 +53,6 @@ def current_transactions(transactions: DataFrame, **overrides: Column) -> DataFr
 
     ``overrides`` gives the aggregate for any column that is not to come from the last delivery.
     """
-    latest = {name: F.expr(f"max_by({name}, load_day)") for name in transactions.columns if name != "transaction_id"}
+    latest = {name: F.max_by(name, "load_day") for name in transactions.columns if name != "transaction_id"}
     values = [value.alias(name) for name, value in (latest | overrides).items()]
     return transactions.groupBy("transaction_id").agg(*values)

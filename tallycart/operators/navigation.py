@@ -1,57 +1,61 @@
-"""How shoppers move from product to product."""
+"""How shoppers move from product to product.
+
+A *move* is two consecutive views by one user, of different products and within one visit.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import interval
 from tallycart.functions.measures import ratio, row_count
-from tallycart.operators.facts import traceable
+from tallycart.operators.facts import BROWSE, has_type, traceable
 from tallycart.operators.sessions import SESSION_GAP
-from tallycart.plans.ordered import with_preceding
+from tallycart.plans.ordered import LastBefore, Scan, analyse_by_key
 from tallycart.plans.ranking import top_k_per_group
-from tallycart.sources.tables import BROWSE
+from tallycart.storage.scratch import materialize
+
+_IS_MOVE = "origin.product_id <> product_id"
 
 
-def user_steps(activity: DataFrame, types: Sequence[str] = (BROWSE,), gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """The distinct steps of the given types, each with the ``origin`` step just before it, if that is recent enough."""
+def user_steps(activity: DataFrame, types: Sequence[str] = (BROWSE,), gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Each user's distinct steps of the given types, with the ``origin`` step before each if that is within ``gap``."""
     order = ["activity_ts", "log_id", "product_id", "activity_type"]
-    steps = traceable(activity, "activity_ts").where(F.col("activity_type").isin(*types))
-    linked = with_preceding(
-        steps.select("user_id", *order).distinct(),
-        ["user_id"],
-        order,
-        latest={"origin": "struct(activity_ts, product_id, activity_type)"},
-    )
-    recent = f"activity_ts <= origin.activity_ts + {interval(gap_seconds)}"
-    return linked.withColumn("origin", F.expr(f"IF({recent}, origin, NULL)"))
+    previous = LastBefore(F.struct("activity_ts", "product_id", "activity_type"))
+    origin = F.when(F.col("activity_ts") <= F.col("origin.activity_ts") + gap, F.col("origin"))
+
+    def link(steps: DataFrame, scan: Scan) -> DataFrame:
+        return scan(steps.distinct(), ["user_id"], order, origin=previous).withColumn("origin", origin)
+
+    wanted = traceable(activity, "activity_ts").where(has_type(*types))
+    return analyse_by_key(wanted.select("user_id", *order), ["user_id"], link)
 
 
-def count_moves(views: DataFrame) -> DataFrame:
-    """From browsing steps: how often a view of one product is followed by a view of another."""
+def product_moves(activity: DataFrame) -> DataFrame:
+    """The number of ``moves`` from each product to each ``next_product_id``, over all users."""
     return (
-        views.where("origin.product_id <> product_id")
-        .selectExpr("origin.product_id AS product_id", "product_id AS next_product_id")
-        .groupBy("product_id", "next_product_id")
+        user_steps(activity)
+        .where(_IS_MOVE)
+        .groupBy(F.col("origin.product_id").alias("product_id"), F.col("product_id").alias("next_product_id"))
         .agg(row_count("moves"))
     )
 
 
 def viewed_together(activity: DataFrame) -> DataFrame:
-    """For each product and ``neighbour_id``, the moves between the two in either direction."""
-    both_ways = """inline(array(named_struct('product_id', product_id, 'neighbour_id', origin.product_id),
-                                named_struct('product_id', origin.product_id, 'neighbour_id', product_id)))"""
-    moves = user_steps(activity).where("origin.product_id <> product_id").selectExpr(both_ways)
-    return moves.groupBy("product_id", "neighbour_id").agg(row_count("moves"))
+    """For each product and ``neighbour_id``, the ``moves`` between the two in either direction."""
+    start, end = F.col("origin.product_id"), F.col("product_id")
+    both_ways = F.stack(F.lit(2), start, end, end, start).alias("product_id", "neighbour_id")
+    moves = user_steps(activity).where(_IS_MOVE).select(both_ways)
+    return materialize(moves.groupBy("product_id", "neighbour_id").agg(row_count("moves")))
 
 
 def next_viewed_products(activity: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` products most often viewed next after each product, with their share of all its moves."""
-    moves = count_moves(user_steps(activity))
-    leaving = moves.groupBy("product_id").agg(F.expr("sum(moves) AS moves_out"))
+    """The ``k`` products most often viewed next after each product, with their share of all moves that leave it."""
+    moves = product_moves(activity)
+    leaving = moves.groupBy("product_id").agg(F.sum("moves").alias("moves_out"))
     return (
         top_k_per_group(moves, ["product_id"], "moves", "next_product_id", k, "next_rank")
         .join(leaving, "product_id")

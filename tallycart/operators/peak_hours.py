@@ -1,26 +1,25 @@
-"""When shoppers buy. Hours are wall-clock hours, pooled over all dates."""
+"""When shoppers buy. Every transaction row with a time is a purchase; hours are wall-clock, pooled over all dates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import money_total, row_count
+from tallycart.functions.measures import best_by, money_total, or_zero, row_count
 from tallycart.operators.facts import timed
 
 HOURS_PER_WEEK = 7 * 24
 
 
 def hour_counts(transactions: DataFrame, key: str) -> DataFrame:
-    """Purchases per ``key`` and hour of the day. Empty hours have no row."""
-    return timed(transactions).groupBy(key, F.expr("hour(transaction_ts) AS hour_of_day")).agg(row_count("purchases"))
+    """Purchases per ``key`` and ``hour_of_day``. Empty hours have no row."""
+    return timed(transactions).groupBy(key, F.hour("transaction_ts").alias("hour_of_day")).agg(row_count("purchases"))
 
 
 def busiest_hour(counts: DataFrame, key: str) -> DataFrame:
-    """Of hourly counts, each key's hour with the most purchases; the lowest hour wins a tie."""
+    """Of hourly counts, each key's ``peak_hour`` and the purchases in it; the lowest hour wins a tie."""
     return counts.groupBy(key).agg(
-        F.expr("min_by(hour_of_day, struct(-purchases, hour_of_day)) AS peak_hour"),
-        F.expr("max(purchases) AS purchases"),
+        best_by("hour_of_day", "purchases").alias("peak_hour"), F.max("purchases").alias("purchases")
     )
 
 
@@ -35,22 +34,28 @@ def peak_purchase_hour(transactions: DataFrame) -> DataFrame:
 
 
 def weekday_hour_heatmap(transactions: DataFrame) -> DataFrame:
-    """Each category's purchases and revenue in all 168 hours of the week, quiet ones included. Monday is day 1."""
-    cells = (
+    """Each category's purchases, revenue and share of its purchases in all 168 hours of the week, quiet ones included.
+
+    ``weekday_no`` runs from 1 for Monday to 7 for Sunday.
+    """
+    hour_of_week = 24 * F.weekday("transaction_ts") + F.hour("transaction_ts")
+    weeks = (
         timed(transactions)
-        .groupBy("category", F.expr("weekday(transaction_ts) * 24 + hour(transaction_ts) AS cell"))
-        .agg(row_count("purchases"), money_total())
-    )
-    weeks = cells.groupBy("category").agg(
-        F.expr("map_from_entries(collect_list(struct(cell, struct(purchases, total_revenue)))) AS week"),
-        F.expr("sum(purchases) AS week_purchases"),
+        .groupBy("category", hour_of_week.alias("cell"))
+        .agg(F.struct(row_count("purchases"), money_total()).alias("sales"))
+        .groupBy("category")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("cell", "sales"))).alias("week"),
+            F.sum("sales.purchases").alias("week_purchases"),
+        )
     )
-    full_week = f"posexplode(transform(sequence(0, {HOURS_PER_WEEK - 1}), cell -> week[cell])) AS (cell, sales)"
-    return weeks.selectExpr("category", "week_purchases", full_week).selectExpr(
+    cell = F.col("cell")
+    sales = F.col("week")[cell]
+    return weeks.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1)))).select(
         "category",
-        "CAST(cell DIV 24 + 1 AS INT) AS weekday_no",
-        "cell % 24 AS hour_of_day",
-        "coalesce(sales.purchases, 0) AS purchases",
-        "coalesce(sales.total_revenue, 0) AS total_revenue",
-        "coalesce(sales.purchases, 0) / week_purchases AS purchase_share",
+        (F.floor(cell / 24) + 1).cast("int").alias("weekday_no"),
+        (cell % 24).alias("hour_of_day"),
+        or_zero(sales["purchases"]).alias("purchases"),
+        or_zero(sales["total_revenue"]).alias("total_revenue"),
+        (or_zero(sales["purchases"]) / F.col("week_purchases")).alias("purchase_share"),
     )

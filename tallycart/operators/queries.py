@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallycart.operators import (
     audits,
     baskets,
+    bundles,
     carts,
     catalog,
     conversion,
@@ -217,4 +218,4 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sets of any size that are repeatedly bought together."""
-    return baskets.frequent_product_sets(transactions(spark, data_dir))
+    return bundles.frequent_product_sets(transactions(spark, data_dir))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.clock import week_start
 from tallycart.functions.measures import ratio, row_count
+from tallycart.operators.facts import known
 
 ACTIVE_SPANS = (1, 7, 28)
 
@@ -17,46 +18,55 @@ def rolling_active_users(activity: DataFrame) -> DataFrame:
     A user counts through their latest active day, so each such day stands for the dates until the next one. Days with
     the same reach are counted together before they are spread over those dates.
     """
-    longest = max(ACTIVE_SPANS)
     user_days = (
-        activity.where("user_id IS NOT NULL AND activity_ts IS NOT NULL")
-        .selectExpr("user_id", "to_date(activity_ts) AS day")
+        activity.where(known("user_id", "activity_ts"))
+        .select("user_id", F.to_date("activity_ts").alias("day"))
         .distinct()
     )
     history = Window.partitionBy("user_id").orderBy("day")
-    reach = F.least(F.datediff(F.lead("day").over(history), "day"), F.lit(longest))
+    reach = F.least(F.datediff(F.lead("day").over(history), "day"), F.lit(max(ACTIVE_SPANS)))
+    age = F.col("age")
+
+    def users_if(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("users")).otherwise(0))
+
     return (
         user_days.withColumns({"reach": reach, "is_new": F.lag("day").over(history).isNull()})
         .groupBy("day", "reach", "is_new")
         .agg(row_count("users"))
-        .withColumn("age", F.expr("explode(sequence(0, reach - 1))"))
-        .groupBy(F.expr("date_add(day, age) AS activity_date"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+        .groupBy(F.date_add("day", age).alias("activity_date"))
         .agg(
-            F.expr("sum(IF(is_new AND age = 0, users, 0)) AS new_users"),
-            *(F.expr(f"sum(IF(age < {span}, users, 0)) AS users_{span}d") for span in ACTIVE_SPANS),
+            users_if(F.col("is_new") & (age == 0)).alias("new_users"),
+            *(users_if(age < span).alias(f"users_{span}d") for span in ACTIVE_SPANS),
         )
         .where("users_1d > 0")
     )
 
 
 def weekly_cohort_retention(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """For the users first seen in each week: how many are active, and how many buy, in that and every later week."""
+    """For the users first seen in each week: how many are active, and how many buy, in that and every later week.
+
+    Weeks start on Monday, and ``week_no`` counts them from 0. ``retention`` is the active share of the cohort. Buyers
+    without activity have no cohort, and purchases before a user's first active week are left out.
+    """
 
-    def marks(rows: DataFrame, time: str, kind: str) -> DataFrame:
-        known = rows.where(f"user_id IS NOT NULL AND {time} IS NOT NULL")
-        return known.select("user_id", week_start(time).alias("week"), F.lit(kind).alias("kind"))
+    def marks(rows: DataFrame, time: str, is_sale: bool) -> DataFrame:
+        dated = rows.where(known("user_id", time))
+        return dated.select("user_id", week_start(time).alias("week"), F.lit(is_sale).alias("is_sale"))
 
     user_weeks = (
-        marks(activity, "activity_ts", "visit")
-        .union(marks(transactions, "transaction_ts", "sale"))
+        marks(activity, "activity_ts", is_sale=False)
+        .union(marks(transactions, "transaction_ts", is_sale=True))
         .groupBy("user_id", "week")
-        .agg(F.expr("bool_or(kind = 'visit') AS visited"), F.expr("bool_or(kind = 'sale') AS bought"))
+        .agg(F.bool_or(~F.col("is_sale")).alias("visited"), F.bool_or("is_sale").alias("bought"))
     )
+    first_visit = F.min(F.when(F.col("visited"), F.col("week"))).over(Window.partitionBy("user_id"))
     cohorts = (
-        user_weeks.withColumn("cohort_week", F.expr("min(IF(visited, week, NULL))").over(Window.partitionBy("user_id")))
+        user_weeks.withColumn("cohort_week", first_visit)
         .where("week >= cohort_week")
-        .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS INT) AS week_no"))
-        .agg(F.expr("count_if(visited) AS active_users"), F.expr("count_if(bought) AS buyers"))
+        .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"))
+        .agg(F.count_if("visited").alias("active_users"), F.count_if("bought").alias("buyers"))
     )
     # Every member is active in week 0, so the largest weekly count is the cohort's size.
     return cohorts.select(

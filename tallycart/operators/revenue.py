@@ -1,4 +1,8 @@
-"""What products earn. Money is summed as exact decimals, and refunds count as negative revenue."""
+"""What products earn.
+
+A purchase is a transaction row with a revenue, and refunds count as negative revenue. Money is summed as exact
+decimals, so totals do not depend on the order of the rows.
+"""
 
 from __future__ import annotations
 
@@ -8,24 +12,30 @@ from pyspark.sql import functions as F
 from tallycart.functions.clock import month_start
 from tallycart.functions.measures import money_total, ratio, row_count, sums
 from tallycart.operators.facts import priced, timed
-from tallycart.plans.ordered import with_preceding
+from tallycart.plans.ordered import SumBefore, scan_in_slices
 from tallycart.plans.ranking import top_k_per_group
 
 TOP_PRODUCTS = 3
 
+# The levels of the revenue subtotals, in the order of their grouping ids.
+GRAINS = ("category_month", "category", "month", "total")
+
 
 def with_average(totals: DataFrame) -> DataFrame:
-    """Add the mean revenue per purchase."""
+    """Add ``avg_revenue``, the mean revenue per purchase."""
     return totals.withColumn("avg_revenue", ratio("total_revenue", "purchases"))
 
 
 def product_revenue(transactions: DataFrame) -> DataFrame:
-    """Purchases, total revenue and average revenue of every product sold."""
+    """Purchases, total revenue and average revenue of every product sold. Rows without a product count as one."""
     return with_average(priced(transactions).groupBy("product_id").agg(row_count("purchases"), money_total()))
 
 
 def enrich_products(totals: DataFrame, products: DataFrame) -> DataFrame:
-    """Product totals with name, category and list price. Unsold and unlisted products drop out."""
+    """Product totals with the catalogue's name, category and list price. Unsold and unlisted products drop out.
+
+    Both sides have one row per product, so a best seller does not skew the join.
+    """
     return totals.join(products, "product_id").select(
         "product_id", "product_name", "category", "price", "total_revenue"
     )
@@ -45,9 +55,12 @@ def top_products_per_category(transactions: DataFrame, products: DataFrame, k: i
 
 
 def monthly_top_products(transactions: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
-    """Each month's ``k`` top-earning products per category, with their revenue in the calendar month before."""
+    """Each month's ``k`` top-earning products per catalogue category.
+
+    ``previous_revenue`` is what the product earned in the calendar month before, null if it did not sell then.
+    """
     monthly = _by_month(transactions).groupBy("product_id", "month_start").agg(money_total())
-    month_no = F.expr("12 * year(month_start) + month(month_start)")
+    month_no = 12 * F.year("month_start") + F.month("month_start")
     month_before = Window.partitionBy("product_id").orderBy(month_no).rangeBetween(-1, -1)
     listed = monthly.withColumn("previous_revenue", F.max("total_revenue").over(month_before)).join(
         products.select("product_id", "category"), "product_id"
@@ -57,36 +70,46 @@ def monthly_top_products(transactions: DataFrame, products: DataFrame, k: int =
 
 
 def revenue_subtotals(transactions: DataFrame) -> DataFrame:
-    """Purchases, units, distinct buyers and revenue by category and month, with both subtotals and the total."""
+    """Purchases, units, exact distinct buyers and revenue by category and month, with both subtotals and the total.
+
+    ``grain`` names the level of a row; the columns that the level sums over are null.
+    """
     # Summing per buyer first keeps the fourfold expansion of the cube away from the raw rows.
     per_buyer = (
         _by_month(transactions)
         .groupBy("category", "month_start", "user_id")
-        .agg(row_count("purchases"), F.expr("sum(quantity) AS units"), F.expr("sum(revenue) AS revenue"))
+        .agg(row_count("purchases"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
     )
-    grain = F.expr("elt(CAST(grouping_id() AS INT) + 1, 'category_month', 'category', 'month', 'total') AS grain")
+    grain = F.lit(list(GRAINS))[F.grouping_id().cast("int")].alias("grain")
     return (
         per_buyer.cube("category", "month_start")
-        .agg(grain, *sums("purchases", "units"), F.expr("count(DISTINCT user_id) AS buyers"), money_total())
+        .agg(grain, *sums("purchases", "units"), F.count_distinct("user_id").alias("buyers"), money_total())
         .select("grain", "category", "month_start", "purchases", "units", "buyers", "total_revenue")
     )
 
 
 def product_abc_classes(transactions: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
-    """All products with positive revenue, ranked and classed by the share of revenue that the better ones hold."""
-    earners = (
-        product_revenue(transactions)
-        .where("product_id IS NOT NULL AND total_revenue > 0")
-        .selectExpr("product_id", "total_revenue", "-total_revenue AS best_first")
+    """All products with positive revenue, ranked, with their cumulative share of it and their ``abc_class``.
+
+    A product is in class A while the better ones hold less than ``a_percent`` of the revenue, then in B while they
+    hold less than ``b_percent``, and in C after that.
+    """
+    earners = product_revenue(transactions).where("product_id IS NOT NULL AND total_revenue > 0")
+    ranked = scan_in_slices(
+        earners.select("product_id", "total_revenue"),
+        [],
+        [F.desc("total_revenue"), "product_id"],
+        better_products=SumBefore(F.lit(1)),
+        better_revenue=SumBefore(F.col("total_revenue")),
     )
-    ranked = with_preceding(earners, [], ["best_first", "product_id"], sums={"better": "1", "earlier": "total_revenue"})
+    better, whole = F.col("better_revenue"), F.col("grand_total")
+    abc_class = F.when(100 * better < a_percent * whole, "A").when(100 * better < b_percent * whole, "B").otherwise("C")
     return ranked.withColumn("grand_total", ranked.agg(F.sum("total_revenue")).scalar()).select(
         "product_id",
         "total_revenue",
-        F.expr("better + 1 AS revenue_rank"),
-        ratio("earlier + total_revenue", "grand_total").alias("cumulative_share"),
-        F.expr(f"""CASE WHEN 100 * earlier < {a_percent:d} * grand_total THEN 'A'
-                        WHEN 100 * earlier < {b_percent:d} * grand_total THEN 'B' ELSE 'C' END AS abc_class"""),
+        (F.col("better_products") + 1).alias("revenue_rank"),
+        ratio(better + F.col("total_revenue"), whole).alias("cumulative_share"),
+        abc_class.alias("abc_class"),
     )
 
 

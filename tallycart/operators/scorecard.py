@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallycart.operators.conversion import category_conversion
 from tallycart.operators.peak_hours import peak_purchase_hour
@@ -10,10 +11,15 @@ from tallycart.operators.revenue import top_products_per_category
 
 
 def category_scorecard(activity: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Conversion, revenue, peak hour and best product of each category; null where a report lacks the category."""
+    """Conversion, revenue, peak hour and best product of each category.
+
+    Each report keeps its own idea of a category: conversion takes the one that a product was sold under, the peak hour
+    that of each transaction, and the best product that of the catalogue. Where a report lacks a category, its columns
+    are null.
+    """
     conversion = category_conversion(activity, transactions).select("category", "conversion_rate", "total_revenue")
     peaks = peak_purchase_hour(transactions).select("category", "peak_hour")
-    best = top_products_per_category(transactions, products, k=1).selectExpr(
-        "category", "product_id AS top_product_id", "total_revenue AS top_product_revenue"
+    best = top_products_per_category(transactions, products, k=1).select(
+        "category", F.col("product_id").alias("top_product_id"), F.col("total_revenue").alias("top_product_revenue")
     )
     return conversion.join(peaks, "category", "full").join(best, "category", "full")

@@ -1,66 +1,49 @@
-"""Visits: runs of one user's activity without a pause of more than half an hour.
-
-Rows in one time slot as long as that pause always share a visit. They are aggregated to a *stretch* first, so even a
-robot brings only 48 rows a day to the window that joins stretches into visits.
-"""
+"""Visits: runs of one user's activity without a pause of more than half an hour."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import MINUTE, interval, time_slot
 from tallycart.functions.measures import row_count, sums
-from tallycart.plans.joins import lookup
-from tallycart.sources.tables import ADD_TO_CART, PURCHASE
+from tallycart.operators.facts import ADD_TO_CART, PURCHASE, has_type, known
+from tallycart.plans.ordered import LastBefore, Scan, SumBefore, analyse_by_key
+
+SESSION_GAP = timedelta(minutes=30)
 
-SESSION_GAP = 30 * MINUTE
 
+def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Every visit of a known user, numbered from 1 per user. A pause of exactly ``gap`` does not end a visit.
 
-def activity_stretches(activity: DataFrame, gap_seconds: int, *also_by: str) -> DataFrame:
-    """The first time, last time and counts of actions per known user and time slot."""
-    return (
-        activity.where("user_id IS NOT NULL AND activity_ts IS NOT NULL")
-        .groupBy("user_id", time_slot("activity_ts", gap_seconds).alias("slot"), *also_by)
-        .agg(
-            F.expr("min(activity_ts) AS session_start"),
-            F.expr("max(activity_ts) AS session_end"),
+    A visit has its first and last time, its counts of rows, distinct products, cart additions and purchase actions,
+    and the product that it began with: the lowest id among its earliest rows that name one.
+    """
+    order = ["activity_ts", "product_id"]
+    opens_visit = F.when(F.col("activity_ts") <= F.col("previous_ts") + gap, 0).otherwise(1)
+
+    def visits(rows: DataFrame, scan: Scan) -> DataFrame:
+        actions = rows.groupBy("user_id", *order).agg(
             row_count("interactions"),
-            F.expr(f"count_if(activity_type = '{ADD_TO_CART}') AS carts"),
-            F.expr(f"count_if(activity_type = '{PURCHASE}') AS purchase_actions"),
+            F.count_if(has_type(ADD_TO_CART)).alias("carts"),
+            F.count_if(has_type(PURCHASE)).alias("purchase_actions"),
         )
-    )
+        actions = scan(actions, ["user_id"], order, previous_ts=LastBefore(F.col("activity_ts")))
+        actions = scan(actions, ["user_id"], order, earlier_visits=SumBefore(opens_visit))
+        return _describe_visits(actions.withColumn("session_no", F.col("earlier_visits") + opens_visit))
 
-
-def number_sessions(stretches: DataFrame, gap_seconds: int) -> DataFrame:
-    """Give stretches, which may overlap, the ``session_no`` of the visit that they are part of."""
-    in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    return (
-        stretches.withColumn("reached", F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("opens", F.expr(f"reached IS NULL OR session_start > reached + {interval(gap_seconds)}"))
-        .withColumn("session_no", F.count_if("opens").over(in_time))
-        .drop("reached", "opens")
-    )
+    timed = activity.where(known("user_id", "activity_ts")).select("user_id", "activity_type", *order)
+    return analyse_by_key(timed, ["user_id"], visits)
 
 
-def merge_stretches(numbered: DataFrame, *measures: Column) -> DataFrame:
-    """One row per visit of numbered stretches."""
-    return numbered.groupBy("user_id", "session_no").agg(
-        F.expr("min(session_start) AS session_start"),
-        F.expr("max(session_end) AS session_end"),
+def _describe_visits(actions: DataFrame) -> DataFrame:
+    first_product = F.min(F.when(known("product_id"), F.struct("activity_ts", "product_id")))
+    return actions.groupBy("user_id", "session_no").agg(
+        F.min("activity_ts").alias("session_start"),
+        F.max("activity_ts").alias("session_end"),
         *sums("interactions"),
-        *measures,
-    )
-
-
-def user_sessions(activity: DataFrame, gap_seconds: int = SESSION_GAP) -> DataFrame:
-    """Every visit with its times, its counts of actions and products, and the product that it began with."""
-    per_product = activity_stretches(activity, gap_seconds, "product_id")
-    numbers = number_sessions(activity_stretches(activity, gap_seconds), gap_seconds)
-    return merge_stretches(
-        lookup(per_product, numbers.select("user_id", "slot", "session_no"), ["user_id", "slot"]),
-        F.expr("count(DISTINCT product_id) AS products"),
+        F.count_distinct("product_id").alias("products"),
         *sums("carts", "purchase_actions"),
-        F.expr("""min_by(product_id, struct(session_start, product_id)) FILTER (WHERE product_id IS NOT NULL)
-                  AS entry_product_id"""),
+        first_product["product_id"].alias("entry_product_id"),
     )

@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.session import shuffle_partitions
-
-SALT = "_salt"
+from tallycart.plans.skew import find_hot_keys
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -18,39 +16,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys with more than half a task's fair share of the rows, and the number of ``_lanes`` that each needs.
-
-    There are fewer of them than twice the shuffle partitions, whatever the size of ``rows``.
-    """
-    shares = 2 * shuffle_partitions(rows.sparkSession)
-    sizes = rows.dropna(subset=list(key)).groupBy(*key).count()
-    lanes = F.ceil(F.col("count") * shares / sizes.agg(F.sum("count")).scalar())
-    return sizes.select(*key, lanes.cast("int").alias("_lanes")).where("_lanes > 1")
-
-
-def salt(rows: DataFrame, hot: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Put each row of a hot key into one of its lanes. The lane follows from the row, so a retried task agrees."""
-    lane = F.pmod(F.hash(*spread_by), F.expr("coalesce(_lanes, 1)"))
-    return rows.join(F.broadcast(hot), list(key), "left").withColumn(SALT, lane).drop("_lanes")
-
-
-def replicate(table: DataFrame, hot: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Copy the row of each hot key into all of its lanes."""
-    lanes = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
-    return table.join(F.broadcast(hot), list(key), "left").withColumn(SALT, lanes).drop("_lanes")
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A table that is known to be small is broadcast. Otherwise hot keys are salted, and rows with a null key, which
-    match nothing, are scattered. Identical rows share a lane, so count or drop copies first.
+    A table that is known to be small is broadcast. Of a larger one only the rows of the hot keys are, so the rows that
+    carry those keys are never shuffled. Spark's own skew handling is no substitute: it does not apply to a join that
+    reads directly from an aggregation, as most of these do.
     """
+    key = list(key)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(key), how)
-    hot = hot_keys(rows, key)
-    keyless = F.expr(" OR ".join(f"{column} IS NULL" for column in key))
-    salted = salt(rows, hot, key, rows.columns)
-    salted = salted.withColumn(SALT, F.when(keyless, F.hash(*rows.columns)).otherwise(F.col(SALT)))
-    return salted.join(replicate(table, hot, key), [*key, SALT], how).drop(SALT)
+        return rows.join(F.broadcast(table), key, how)
+    hot = find_hot_keys(rows, key)
+    if hot is None:
+        return rows.join(table, key, how)
+    ordinary = hot.without(rows).join(table, key, how)
+    return ordinary.unionByName(hot.only(rows).join(F.broadcast(hot.only(table)), key, how))

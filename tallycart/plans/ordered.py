@@ -1,66 +1,109 @@
-"""Running totals and look-backs over ordered groups of any size, including the table as a whole.
+"""Running totals and look-backs over ordered groups of any size, including a table as a whole.
 
-A window function sends a whole group to one task. Here the rows are range-partitioned into slices of similar size,
-which may cut through a group. Each slice is scanned on its own, and one row per slice carries the state over the cut.
+A window function sends a whole group to one task. That suits ordinary groups, and ``scan_whole_groups`` does just
+that. ``scan_in_slices`` gives the same result for groups that no task could take: it cuts the sorted rows into slices
+of similar size, scans each on its own, and carries one row of state over each cut. ``analyse_by_key`` chooses
+between the two for every key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import or_zero
+from tallycart.plans.skew import find_hot_keys
 from tallycart.storage.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def with_preceding(
-    rows: DataFrame,
-    group_by: Sequence[str],
-    order_by: Sequence[str],
-    *,
-    sums: Mapping[str, str] | None = None,
-    latest: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add columns that describe the rows before each row in its group.
 
-    ``order_by`` names columns, ascending, that together tell the rows of a group apart. ``sums`` and ``latest`` map
-    new column names to SQL expressions: the new column holds the expression's sum over the earlier rows (0 without
-    any), or its last non-null value among them.
-    """
-    sums, latest = dict(sums or {}), dict(latest or {})
-    values = sums | latest
+@dataclass(frozen=True)
+class SumBefore:
+    """The sum of ``value`` over the earlier rows of the group, 0 without any."""
+
+    value: Column
+
+    def over(self, earlier: WindowSpec) -> Column:
+        return or_zero(F.sum(self.value).over(earlier))
+
+    @staticmethod
+    def combine(earlier: Column, later: Column) -> Column:
+        return or_zero(earlier) + or_zero(later)
+
+
+@dataclass(frozen=True)
+class LastBefore:
+    """The last non-null ``value`` among the earlier rows of the group."""
+
+    value: Column
+
+    def over(self, earlier: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(earlier)
+
+    @staticmethod
+    def combine(earlier: Column, later: Column) -> Column:
+        return F.coalesce(later, earlier)
+
+
+LookBack = SumBefore | LastBefore
 
-    def scan(name: str, value: str, partition_by: Sequence[str], order: Sequence[str]) -> Column:
-        earlier = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.expr(f"sum({value})" if name in sums else f"last({value}, true)").over(earlier)
 
-    def merge(name: str, earlier: str, later: str) -> str:
-        return f"coalesce({earlier}, 0) + coalesce({later}, 0)" if name in sums else f"coalesce({later}, {earlier})"
+class Scan(Protocol):
+    """Adds a column per look-back. ``order_by`` must tell a group's rows apart, so drop or count copies first."""
 
+    def __call__(self, rows: DataFrame, group_by: Sequence[str], order_by: Order, **added: LookBack) -> DataFrame: ...
+
+
+def scan_whole_groups(rows: DataFrame, group_by: Sequence[str], order_by: Order, **added: LookBack) -> DataFrame:
+    """The ``Scan`` for groups that fit a task."""
+    earlier = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: look_back.over(earlier) for name, look_back in added.items()})
+
+
+def scan_in_slices(rows: DataFrame, group_by: Sequence[str], order_by: Order, **added: LookBack) -> DataFrame:
+    """The ``Scan`` for groups of any size. Without ``group_by`` the whole table is one group."""
     sliced = rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
-    in_slice = {name: scan(name, value, ["_slice", *group_by], order_by) for name, value in values.items()}
-    if not group_by:
-        sliced, group_by = sliced.withColumn("_whole", F.lit(True)), ["_whole"]
-    scanned = materialize(sliced.withColumns(in_slice)).withColumn("_group", F.struct(*group_by))
-
-    # Only a slice's first group can have begun earlier, and only its last group can go on.
-    state = F.struct(*(F.expr(f"{merge(name, name, value)} AS {name}") for name, value in values.items()))
-    ends = scanned.groupBy("_slice").agg(
-        F.expr("array_distinct(array(min(_group), max(_group))) AS _groups"),
-        F.max_by(state, F.struct(*group_by, *order_by)).alias("_state"),
+    piece = ["_slice", *group_by]
+    is_last = F.lead("_slice").over(Window.partitionBy(*piece).orderBy(*order_by)).isNull()
+    # The cuts differ from run to run, so both uses below have to read the same written slices.
+    scanned = materialize(scan_whole_groups(sliced, piece, order_by, **added).withColumn("_is_last", is_last))
+    scanned = scanned.withColumn("_group", F.struct(F.isnotnull("_slice"), *group_by))
+
+    # A group's last row in a slice gives the state at that cut; scanning those rows gives what each slice starts with.
+    states = {name: replace(back, value=back.combine(F.col(name), back.value)) for name, back in added.items()}
+    carried = (
+        scan_whole_groups(scanned.where("_is_last"), ["_group"], ["_slice"], _cuts=SumBefore(F.lit(1)), **states)
+        .where("_cuts > 0")
+        .select("_slice", "_group", F.struct(*added).alias("_carried"))
+    )
+    # Only a slice's first group can have begun earlier, so at most one row per shuffle partition is broadcast.
+    return scanned.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
+        *rows.columns, *(back.combine(F.col("_carried")[name], F.col(name)).alias(name) for name, back in added.items())
     )
-    ends = ends.selectExpr("_slice", "explode(_groups) AS _group", "array_max(_groups) AS _last", "_state")
-    carried = [
-        scan(name, f"IF(_group = _last, _state.{name}, NULL)", ["_group"], ["_slice"]).alias(name) for name in values
-    ]
-    carry = ends.select("_slice", "_group", F.struct(*carried).alias("_carry"))
 
-    # At most two rows per shuffle partition are broadcast.
-    joined = scanned.join(F.broadcast(carry), ["_slice", "_group"], "left")
-    return joined.selectExpr(*rows.columns, *(f"{merge(name, f'_carry.{name}', name)} AS {name}" for name in values))
 
+def analyse_by_key(rows: DataFrame, key: Sequence[str], analysis: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    """Run an ``analysis`` whose groups all lie within ``key``, handing it the ``Scan`` that suits its rows.
+
+    The rows of ordinary keys are shuffled once, and all aggregations and windows of the analysis reuse that
+    partitioning. The rows of hot keys, if there are any, go through the analysis separately and are scanned in slices.
+    """
+    hot = find_hot_keys(rows, key)
+    if hot is None:
+        return analysis(rows.repartition(*key), scan_whole_groups)
+    ordinary = analysis(hot.without(rows).repartition(*key), scan_whole_groups)
+    return ordinary.unionByName(analysis(hot.only(rows), scan_in_slices))
+
+
+def with_position(rows: DataFrame, group_by: Sequence[str], order_by: Order, name: str) -> DataFrame:
+    """Number the rows of each group, or of the whole table, from 1."""
+
+    def number(part: DataFrame, scan: Scan) -> DataFrame:
+        return scan(part, group_by, order_by, **{name: SumBefore(F.lit(1))}).withColumn(name, F.col(name) + 1)
 
-def with_position(rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1."""
-    return with_preceding(rows, group_by, order_by, sums={name: "1"}).withColumn(name, F.expr(f"{name} + 1"))
+    return analyse_by_key(rows, group_by, number) if group_by else number(rows, scan_in_slices)

@@ -1,10 +1,10 @@
-"""Candidate pairs within groups that the caller has already pruned."""
+"""Many-to-many joins of candidates that the caller has already pruned."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE_SIDE = 500
@@ -18,17 +18,14 @@ def tiled_join(
     members: tuple[str, str],
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
-    """An inner join on ``key`` in which no task gets more than a tile of one group's matches at a time.
+    """An inner join on ``key`` that cuts the matches of a large group into square tiles for different tasks.
 
     Both sides carry the column ``group_size``, an upper bound on the rows of their key. ``members`` names the column
     that tells a key's rows apart on the left and on the right. A group within ``tile_side`` is joined without copies.
     """
-    tiles = f"CAST(ceil({group_size} / {tile_side:d}) AS INT)"
-    every_tile = F.expr(f"explode(sequence(0, {tiles} - 1))")
-
-    def own_tile(member: str) -> Column:
-        return F.expr(f"pmod(hash({member}), {tiles})")
-
-    left = left.withColumn("_row", own_tile(members[0])).withColumn("_column", every_tile)
-    right = right.withColumn("_column", own_tile(members[1])).withColumn("_row", every_tile).drop(group_size)
-    return left.join(right.hint("shuffle_hash"), [*key, "_row", "_column"]).drop("_row", "_column")
+    tiles = F.ceil(F.col(group_size) / tile_side).cast("int")
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    row, column = (F.pmod(F.hash(member), tiles) for member in members)
+    left = left.withColumn("_row", row).withColumn("_column", every_tile)
+    right = right.withColumn("_column", column).withColumn("_row", every_tile).drop(group_size)
+    return left.join(right.hint("shuffle_merge"), [*key, "_row", "_column"]).drop("_row", "_column")

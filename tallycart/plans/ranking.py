@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 def top_k(rows: DataFrame, measure: str, tie_break: str, k: int, rank: str) -> DataFrame:
     """The ``k`` rows with the highest ``measure``, numbered from 1. Ties go to the lowest ``tie_break``, null last."""
     _require_positive(k)
-    standing = [F.expr(f"-{measure}"), F.isnull(tie_break), F.col(tie_break)]
+    standing = [-F.col(measure), F.isnull(tie_break), F.col(tie_break)]
     entry = F.struct(F.struct(*standing), F.struct(*rows.columns).alias("row"))
     best = rows.orderBy(*standing).limit(k).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return best.select(F.posexplode("entries")).selectExpr(f"pos + 1 AS {rank}", "col.row.*")
+    return best.select(F.posexplode("entries")).select((F.col("pos") + 1).alias(rank), "col.row.*")
 
 
 def top_k_per_group(
     rows: DataFrame, group_by: Sequence[str], measure: str, tie_break: str, k: int, rank: str
 ) -> DataFrame:
-    """``top_k`` within each group."""
+    """``top_k`` within each group.
+
+    Spark prunes before the shuffle for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1000 by default.
+    """
     _require_positive(k)
     standing = Window.partitionBy(*group_by).orderBy(F.desc(measure), F.asc_nulls_last(tie_break))
-    return rows.withColumn(rank, F.row_number().over(standing)).where(f"{rank} <= {k:d}")
+    return rows.withColumn(rank, F.row_number().over(standing)).where(F.col(rank) <= k)
 
 
 def _require_positive(k: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.clock import week_start
 from tallycart.functions.measures import row_count, sums
 from tallycart.operators.catalog import with_listed_category
-from tallycart.operators.facts import categorised
+from tallycart.operators.facts import categorised, known
 from tallycart.plans.pairs import tiled_join
 from tallycart.storage.scratch import materialize
 
@@ -18,25 +18,25 @@ SKETCHES_PER_TILE = 16
 
 
 def weekly_reach_sketches(activity: DataFrame, products: DataFrame) -> DataFrame:
-    """Per catalogue category and week: the exact interactions and a HyperLogLog sketch of the users."""
-    visits = (
-        activity.where("user_id IS NOT NULL AND activity_ts IS NOT NULL")
-        .groupBy("product_id", "user_id", week_start("activity_ts").alias("week_start"))
-        .agg(row_count("interactions"))
-    )
+    """Per catalogue category and week: the exact ``interactions`` and a HyperLogLog sketch of the known ``users``."""
+    visits = activity.where(known("user_id", "activity_ts")).select("user_id", "product_id", "activity_ts")
     return (
         with_listed_category(visits, products)
-        .groupBy("category", "week_start")
-        .agg(*sums("interactions"), F.expr(f"hll_sketch_agg(user_id, {LOG_SKETCH_SIZE}) AS users"))
+        .groupBy("category", week_start("activity_ts").alias("week_start"))
+        .agg(row_count("interactions"), F.hll_sketch_agg("user_id", LOG_SKETCH_SIZE).alias("users"))
     )
 
 
 def category_reach(sketches: DataFrame) -> DataFrame:
-    """The estimated users of each week, and of the ``period`` 'all', from weekly sketches alone."""
+    """The estimated users of each week, and of the ``period`` 'all', from weekly sketches alone.
+
+    Several sketches for one category and week, as from late loads, are united.
+    """
+    periods = F.array(F.col("week_start").cast("string"), F.lit("all"))
     return (
-        sketches.withColumn("period", F.expr("explode(array(CAST(week_start AS STRING), 'all'))"))
+        sketches.withColumn("period", F.explode(periods))
         .groupBy("category", "period")
-        .agg(*sums("interactions"), F.expr("hll_sketch_estimate(hll_union_agg(users)) AS approx_users"))
+        .agg(*sums("interactions"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"))
     )
 
 
@@ -46,20 +46,19 @@ def buyer_overlap(transactions: DataFrame) -> DataFrame:
     Each category is reduced to one theta sketch. Only these are paired, once for each row of the result.
     """
     sketches = materialize(
-        categorised(transactions.where("user_id IS NOT NULL"))
+        categorised(transactions.where(known("user_id")))
         .groupBy("category")
-        .agg(F.expr(f"theta_sketch_agg(user_id, {LOG_SKETCH_SIZE}) AS buyers"))
+        .agg(F.theta_sketch_agg("user_id", LOG_SKETCH_SIZE).alias("buyers"))
     )
-    categories = sketches.count()
+    sketches = sketches.withColumn("categories", F.lit(sketches.count()))
     first, second = (
-        sketches.selectExpr(f"category AS category_{side}", f"buyers AS buyers_{side}", f"{categories} AS categories")
-        for side in "ab"
+        sketches.withColumnsRenamed({"category": f"category_{side}", "buyers": f"buyers_{side}"}) for side in "ab"
     )
-    either = f"theta_sketch_estimate(theta_union(buyers_a, buyers_b, {LOG_SKETCH_SIZE}))"
-    both = "theta_sketch_estimate(theta_intersection(buyers_a, buyers_b))"
+    either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", LOG_SKETCH_SIZE))
+    both = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))
     return (
         tiled_join(first, second, [], "categories", ("category_a", "category_b"), SKETCHES_PER_TILE)
         .where("category_a < category_b")
-        .withColumn("approx_either", F.expr(either))
-        .selectExpr("category_a", "category_b", "approx_either", f"least({both}, approx_either) AS approx_both")
+        .withColumn("approx_either", either)
+        .select("category_a", "category_b", "approx_either", F.least(both, "approx_either").alias("approx_both"))
     )

@@ -1,59 +1,74 @@
-"""Revenue percentiles and dominant ids, without sorting the rows or counting every id."""
+"""Revenue percentiles and dominant ids, in one pass that neither sorts the rows nor counts every id."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import row_count
-from tallycart.operators.facts import priced
+from tallycart.functions.measures import MONEY, row_count, sums
+from tallycart.operators.facts import known, priced
 
 PERCENTILES = (25, 50, 75, 90, 99)
+CENT = Decimal("0.01")
 
 # A KLL sketch of this size is off by less than 0.1% of the rows in rank.
 QUANTILE_SKETCH_SIZE = 4096
 
+# The tasks' frequent-item sketches are merged in this many groups first, so that no task merges them all.
+MERGE_GROUPS = 256
+
 
 def revenue_quantiles(transactions: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimated percentiles of the revenue per transaction in each category.
+    """Estimated percentiles of the revenue per transaction in each category, with its exact number of ``purchases``.
 
     The sketch holds whole cents, so every estimate is exactly an amount that occurs.
     """
+    cents = (100 * F.col("revenue")).cast("bigint")
     sketches = (
         priced(transactions)
         .groupBy("category")
-        .agg(
-            row_count("purchases"),
-            F.expr(f"kll_sketch_agg_bigint(CAST(100 * revenue AS BIGINT), {QUANTILE_SKETCH_SIZE}) AS sketch"),
-        )
-    )
-    estimates = ", ".join(f"{pct:d}, kll_sketch_get_quantile_bigint(sketch, {pct / 100}D)" for pct in percentiles)
-    return sketches.selectExpr("category", "purchases", f"explode(map({estimates})) AS (pct, cents)").selectExpr(
-        "category", "pct", "purchases", "CAST(cents * 0.01 AS DECIMAL(18,2)) AS approx_revenue"
+        .agg(row_count("purchases"), F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in percentiles]))
+    return sketches.select(
+        "category", "purchases", F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates)).alias("pct", "cents")
+    ).select("category", "pct", "purchases", (F.col("cents") * CENT).cast(MONEY).alias("approx_revenue"))
 
 
 def heavy_hitters(activity: DataFrame, share: float = 0.002) -> DataFrame:
-    """The users and the products that hold at least ``share`` of the rows that name one."""
+    """The users and the products that hold at least ``share`` of the rows that name one.
+
+    None is missed. A count may be too high by a quarter of ``share`` of those rows, so ids just below it may appear.
+    """
     return _dominant_ids(activity, "user", share).union(_dominant_ids(activity, "product", share))
 
 
 def _dominant_ids(activity: DataFrame, dimension: str, share: float) -> DataFrame:
-    """A Misra-Gries pass yields at most 2 / share candidates and misses none; a second pass counts only those."""
-    ids = activity.selectExpr(f"{dimension}_id AS id").where("id IS NOT NULL")
-    candidates = ids.freqItems(["id"], share / 2).selectExpr("explode(id_freqItems) AS entity_id")
-    counts = (
-        ids.join(F.broadcast(candidates), F.expr("id = entity_id"), "left")
-        .groupBy("entity_id")
-        .agg(row_count("approx_interactions"))
-    )
+    # The sketch is off by at most 3.5 times the rows divided by the ids that it tracks.
+    tracked = F.lit(math.ceil(14 / share))
+    column = f"{dimension}_id"
     return (
-        counts.agg(
-            F.expr("collect_list(struct(entity_id, approx_interactions)) AS counts"),
-            F.expr("sum(approx_interactions) AS total_interactions"),
+        activity.where(known(column))
+        .select(column, (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
+            row_count("total_interactions"),
+        )
+        .agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+            *sums("total_interactions"),
+        )
+        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)), "total_interactions")
+        .where(F.col("count") >= Decimal(str(share)) * F.col("total_interactions"))
+        .select(
+            F.lit(dimension).alias("dimension"),
+            F.col("item").alias("entity_id"),
+            F.col("count").alias("approx_interactions"),
+            "total_interactions",
         )
-        .selectExpr(f"'{dimension}' AS dimension", "inline(counts)", "total_interactions")
-        .where(f"entity_id IS NOT NULL AND approx_interactions >= {share} * total_interactions")
     )

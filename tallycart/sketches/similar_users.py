@@ -12,52 +12,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import ratio, row_count
+from tallycart.operators.facts import USER_PRODUCT, known
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import with_position
 from tallycart.plans.pairs import tiled_join
 from tallycart.storage.scratch import materialize
 
+# Of two users, ``small`` is the one with fewer products.
+_PAIR = ("small", "small_size", "large", "large_size")
+
 
 def similar_users(activity: DataFrame, min_percent: int = 50, min_products: int = 5) -> DataFrame:
-    """The pairs of users with at least ``min_products`` each whose Jaccard similarity reaches ``min_percent``."""
+    """The pairs ``user_a < user_b`` with at least ``min_products`` each whose ``similarity`` reaches ``min_percent``.
+
+    The similarity is Jaccard's: the ``shared_products`` divided by the products that either user engaged with.
+    """
     if not 0 < min_percent <= 100:
         raise ValueError(f"min_percent must lie between 1 and 100, not {min_percent}")
     lists = _products_rarest_first(activity, min_products)
-    pair = ["small", "small_size", "large", "large_size"]
-    required = f"ceil({min_percent:d} * (small_size + large_size) / {100 + min_percent:d})"
+    both_sizes = F.col("small_size") + F.col("large_size")
+    required = F.ceil(min_percent * both_sizes / (100 + min_percent))
 
     candidates = (
         _front_matches(lists, min_percent)
-        .where(f"struct(small_size, small) < struct(large_size, large) AND small_size >= {required}")
-        .where(f"least(small_behind, large_behind) + 2 >= {required}")
-        .groupBy(*pair)
+        .where("(small_size, small) < (large_size, large)")
+        .where((F.col("small_size") >= required) & (F.least("small_behind", "large_behind") + 2 >= required))
+        .groupBy(*_PAIR)
         .agg(row_count("matches"))
-        .where(f"matches >= least(2, {required})")
+        .where(F.col("matches") >= F.least(F.lit(2), required))
     )
-    members = lists.select("user_id", "product_id")
+    members = lists.select(*USER_PRODUCT)
     return (
         candidates.join(members.withColumnRenamed("user_id", "small"), "small")
         .join(members.withColumnRenamed("user_id", "large"), ["large", "product_id"], "left_semi")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(row_count("shared_products"))
-        .where(f"shared_products >= {required}")
+        .where(F.col("shared_products") >= required)
         .select(
-            F.expr("least(small, large) AS user_a"),
-            F.expr("greatest(small, large) AS user_b"),
+            F.least("small", "large").alias("user_a"),
+            F.greatest("small", "large").alias("user_b"),
             "shared_products",
-            ratio("shared_products", "small_size + large_size - shared_products").alias("similarity"),
+            ratio("shared_products", both_sizes - F.col("shared_products")).alias("similarity"),
         )
     )
 
 
 def _products_rarest_first(activity: DataFrame, min_products: int) -> DataFrame:
     """Each user's distinct products, with the ``size`` of the list and the number of products ``behind`` each."""
-    seen = materialize(activity.select("user_id", "product_id").dropna().distinct())
-    sizes = seen.groupBy("user_id").agg(row_count("size")).where(f"size >= {min_products:d}")
+    seen = materialize(activity.where(known(*USER_PRODUCT)).select(*USER_PRODUCT).distinct())
+    sizes = seen.groupBy("user_id").agg(row_count("size")).where(F.col("size") >= min_products)
     popularity = seen.groupBy("product_id").agg(row_count("users"))
-    described = lookup(lookup(seen, sizes, ["user_id"]), popularity, ["product_id"])
+    described = lookup(lookup(seen, popularity, ["product_id"]), sizes, ["user_id"])
     listed = with_position(described, ["user_id"], ["users", "product_id"], "position")
-    return listed.selectExpr("user_id", "product_id", "size", "size - position AS behind")
+    return materialize(listed.select(*USER_PRODUCT, "size", (F.col("size") - F.col("position")).alias("behind")))
 
 
 def _front_matches(lists: DataFrame, min_percent: int) -> DataFrame:
@@ -65,15 +72,14 @@ def _front_matches(lists: DataFrame, min_percent: int) -> DataFrame:
 
     A list overlaps a larger partner by more than a smaller one, so its front is shorter in the role of ``small``.
     """
-    long_fronts = lists.where(f"100 * (behind + 2) >= {min_percent:d} * size")
+    reachable, size = F.col("behind") + 2, F.col("size")
+    long_fronts = lists.where(100 * reachable >= min_percent * size)
     crowds = long_fronts.groupBy("product_id").agg(row_count("crowd")).where("crowd > 1")
     long_fronts = lookup(long_fronts, crowds, ["product_id"])
-    short_fronts = long_fronts.where(f"{100 + min_percent:d} * (behind + 2) >= {2 * min_percent:d} * size")
+    short_fronts = long_fronts.where((100 + min_percent) * reachable >= 2 * min_percent * size)
 
     def side(fronts: DataFrame, role: str) -> DataFrame:
-        return fronts.selectExpr(
-            "product_id", "crowd", f"user_id AS {role}", f"size AS {role}_size", f"behind AS {role}_behind"
-        )
+        return fronts.withColumnsRenamed({"user_id": role, "size": f"{role}_size", "behind": f"{role}_behind"})
 
     small, large = side(short_fronts, "small"), side(long_fronts, "large")
     return tiled_join(large, small, ["product_id"], "crowd", ("large", "small"))

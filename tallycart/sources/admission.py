@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import row_count
@@ -18,30 +18,32 @@ FIELD_COUNT = "field_count"
 
 @dataclass(frozen=True)
 class Rule:
-    """A test of a line's field count and, optionally, a ``value`` that must parse and the reason given if not."""
+    """The number of fields that a line needs, and the values that ``must_parse`` with the reason given if not."""
 
     name: str
     layout: Layout
-    fields: str
-    value: str | None = None
-    bad_value: str | None = None
+    min_fields: int
+    max_fields: int | None = None
+    must_parse: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def reject_reasons(self) -> tuple[str, ...]:
-        return (FIELD_COUNT, self.bad_value) if self.value else (FIELD_COUNT,)
+        return (FIELD_COUNT, *self.must_parse.values())
 
-    @property
-    def outcome(self) -> str:
-        """SQL for what becomes of a parsed line: the first of header, a reject reason and admitted that fits."""
-        value_test = f"WHEN {self.value} IS NULL THEN '{self.bad_value}'" if self.value else ""
-        return f"""CASE WHEN is_header THEN '{HEADER}' WHEN NOT ({self.fields}) THEN '{FIELD_COUNT}'
-                        {value_test} ELSE '{ADMITTED}' END"""
+    def outcome(self) -> Column:
+        """What becomes of a parsed line: the first of header, a reject reason and admitted that fits."""
+        outcome = F.when(F.col("is_header"), HEADER).when(F.col("n_fields") < self.min_fields, FIELD_COUNT)
+        if self.max_fields is not None:
+            outcome = outcome.when(F.col("n_fields") > self.max_fields, FIELD_COUNT)
+        for value, reason in self.must_parse.items():
+            outcome = outcome.when(F.isnull(value), reason)
+        return outcome.otherwise(ADMITTED)
 
 
-ENGAGEMENT = Rule("engagement", ACTIVITY, "n_fields >= 2")
-INTERACTION = Rule("interaction", ACTIVITY, "n_fields >= 4")
-REVENUE = Rule("revenue", TRANSACTIONS, "n_fields >= 6", "revenue", "bad_revenue")
-PEAK_HOUR = Rule("peak_hour", TRANSACTIONS, "n_fields = 7", "transaction_ts", "bad_timestamp")
+ENGAGEMENT = Rule("engagement", ACTIVITY, min_fields=2)
+INTERACTION = Rule("interaction", ACTIVITY, min_fields=4)
+REVENUE = Rule("revenue", TRANSACTIONS, min_fields=6, must_parse={"revenue": "bad_revenue"})
+PEAK_HOUR = Rule("peak_hour", TRANSACTIONS, min_fields=7, max_fields=7, must_parse={"transaction_ts": "bad_timestamp"})
 
 ACTIVITY_RULES = (ENGAGEMENT, INTERACTION)
 TRANSACTION_RULES = (REVENUE, PEAK_HOUR)
@@ -49,8 +51,8 @@ TRANSACTION_RULES = (REVENUE, PEAK_HOUR)
 
 def validate(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per parsed line and rule, with ``rule_name`` and ``outcome``."""
-    verdicts = ", ".join(f"named_struct('rule_name', '{rule.name}', 'outcome', {rule.outcome})" for rule in rules)
-    return parsed.selectExpr("*", f"inline(array({verdicts}))")
+    verdicts = (F.struct(F.lit(rule.name).alias("rule_name"), rule.outcome().alias("outcome")) for rule in rules)
+    return parsed.select("*", F.inline(F.array(*verdicts)))
 
 
 def reject_counts(validated: DataFrame) -> DataFrame:
@@ -63,13 +65,18 @@ class Admission:
 
     def __init__(self, parsed: DataFrame, rule: Rule) -> None:
         self.rule = rule
-        self._judged = parsed.withColumn("outcome", F.expr(rule.outcome))
-        self._counters = [F.expr(f"count_if(outcome = '{reason}') AS {reason}") for reason in rule.reject_reasons]
+        outcome = F.col("outcome")
+        self._judged = parsed.withColumn("outcome", rule.outcome())
+        self._counters = [F.count_if(outcome == reason).alias(reason) for reason in rule.reject_reasons]
         self._observation = Observation()
         observed = self._judged.observe(self._observation, *self._counters)
-        self.rows = observed.where(f"outcome = '{ADMITTED}'").select(*rule.layout.columns)
+        self.rows = observed.where(outcome == ADMITTED).select(*rule.layout.columns)
 
     def rejected(self) -> dict[str, int]:
-        """The number of rejected lines by reason. Call it after an action on ``rows``."""
+        """The number of rejected lines by reason. Call it after an action on ``rows``.
+
+        Like any Spark counter, these count a split again that is re-read after the loss of an executor;
+        ``reject_counts`` is always exact.
+        """
         # Spark discards the counters of a stage that turns out to be empty.
         return self._observation.get or self._judged.agg(*self._counters).first().asDict()

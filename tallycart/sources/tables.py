@@ -23,11 +23,6 @@ CATALOG_LINES = "catalog_lines"
 CATALOG_UPLOAD_LINES = "catalog_upload_lines"
 RANKING_LINES = "ranking_lines"
 
-# The values of activity_type that the analyses tell apart.
-BROWSE = "Browse"
-ADD_TO_CART = "AddToCart"
-PURCHASE = "Purchase"
-
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity log, one row per delivered record."""

@@ -14,6 +14,11 @@ from tallycart.errors import OutputExistsError
 COMPLETE_MARKER = "_COMPLETE"
 
 
+def unused_path(parent: str, label: str) -> str:
+    """A path under ``parent`` that no other run uses."""
+    return posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+
+
 class Files:
     """The file system that holds ``path``: local, HDFS or an object store."""
 
@@ -32,6 +37,7 @@ class Files:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, path: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -46,19 +52,26 @@ class Files:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary(self, parent: str, label: str) -> Iterator[str]:
+        """Yield a new path under ``parent`` and afterwards remove what lies there. Nothing else is ever removed."""
+        path = unused_path(parent, label)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._path(path), True)
+
     @contextmanager
     def staged(self, path: str) -> Iterator[str]:
         """Yield a hidden path to write to, which becomes ``path`` if the block succeeds and is removed if not."""
         self._refuse_existing(path)
-        staging = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_staging-{uuid.uuid4().hex}")
-        try:
-            yield staging
+        with self.temporary(posixpath.dirname(path.rstrip("/")), "_staging") as staging:
+            # Spark does not read a folder with a hidden name, so the content lies one level down.
+            content = f"{staging}/content"
+            yield content
             self._refuse_existing(path)
-            if not self._system.rename(self._path(staging), self._path(path)):
-                raise OSError(f"could not rename {staging} to {path}")
-        except BaseException:
-            self._system.delete(self._path(staging), True)
-            raise
+            if not self._system.rename(self._path(content), self._path(path)):
+                raise OSError(f"could not rename {content} to {path}")
 
     def _refuse_existing(self, path: str) -> None:
         if self.exists(path):

@@ -1,15 +1,15 @@
 """Parquet tables that change one whole batch at a time.
 
-A change writes new folders beside the old ones and ends by adding a numbered manifest, which lists the current
-folders of every table and how far the input has been applied. Readers follow the last manifest, so they never see
-half a change, and a job that stops at any point goes on from the recorded progress. A store has one writer at a time.
+Spark's own overwrite can leave a table half-written, and cannot record how far the input was applied. Here a change
+writes new folders beside the old ones and ends by adding a numbered manifest, which lists the current folders of every
+table and that progress. Readers follow the last manifest, so they never see half a change, and a job that stops at any
+point goes on from the recorded progress. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallycart.session import shuffle_partitions
-from tallycart.storage.files import Files
+from tallycart.storage.files import Files, unused_path
+from tallycart.storage.scratch import temporary_results
 
 DEFAULT_PARTITION = "none"
 
@@ -28,21 +29,27 @@ DEFAULT_PARTITION = "none"
 class Table:
     """A table of a store.
 
-    ``partition`` is a SQL expression for the date or word that names a row's folder. ``summary`` says that a
-    partition holds a few aggregates and makes one file; other partitions are split by size when they are written.
+    ``partition`` gives the date or word that names a row's folder. ``summary`` says that a partition holds a few
+    aggregates and makes one file; other partitions are split by size when they are written.
     """
 
     name: str
     schema: str
-    partition: str | None = None
+    partition: Callable[[], Column] | None = None
     summary: bool = False
 
-    def partition_label(self) -> Column:
-        return F.expr(f"coalesce(CAST({self.partition} AS STRING), '{DEFAULT_PARTITION}')")
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into. Their number is bounded by the calendar."""
-        return [label for (label,) in rows.select(self.partition_label()).distinct().collect()]
+        """The partitions that ``rows`` fall into."""
+        return distinct_labels(rows, self.partition())
+
+
+def distinct_labels(rows: DataFrame, partition: Column) -> list[str]:
+    """The partition names among the values of an expression. Their number is bounded by the calendar."""
+    return [label for (label,) in rows.select(partition.alias("part")).distinct().select(_label("part")).collect()]
+
+
+def _label(partition: str) -> Column:
+    return F.coalesce(F.col(partition).cast("string"), F.lit(DEFAULT_PARTITION))
 
 
 class Snapshot:
@@ -54,14 +61,15 @@ class Snapshot:
         self.progress = manifest["progress"]
         self.folders: dict[str, dict[str, list[str]]] = manifest["folders"]
 
-    def partitions(self, table: Table) -> list[str]:
-        return sorted(self.folders.get(table.name, {}))
+    def paths(self, table: Table, partitions: Iterable[str] | None = None) -> list[str]:
+        """The Parquet folders that hold the given partitions, or the whole table."""
+        stored = self.folders.get(table.name, {})
+        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
+        return [f"{self.path}/{folder}" for label in sorted(wanted) for folder in stored[label]]
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
-        stored = self.folders.get(table.name, {})
-        wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        paths = [f"{self.path}/{folder}" for label in sorted(wanted) for folder in stored[label]]
+        paths = self.paths(table, partitions)
         if not paths:
             return self.spark.createDataFrame([], table.schema).limit(0)
         return self.spark.read.schema(table.schema).parquet(*paths)
@@ -71,6 +79,7 @@ class Change(Snapshot):
     """A snapshot under revision. It reads its own writes; nobody else does before it is committed."""
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add the table's columns of ``rows``."""
         stored = self.folders.setdefault(table.name, {})
         for label, folder in self._write(table, rows).items():
             stored.setdefault(label, []).append(folder)
@@ -89,13 +98,13 @@ class Change(Snapshot):
         self.replace(table, kept.unionByName(rows), touched)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
+        folder = unused_path(table.name, "write")
         target = f"{self.path}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition is None:
             rows.write.parquet(target)
             return {DEFAULT_PARTITION: folder}
-        rows = rows.withColumn("part", table.partition_label())
+        rows = rows.withColumn("part", table.partition()).withColumn("part", _label("part"))
         if table.summary:
             rows = rows.repartition(shuffle_partitions(self.spark), "part")
         else:
@@ -104,6 +113,10 @@ class Change(Snapshot):
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Files(self.spark, target).names(target)}
 
 
+# Brings one batch of input into a store's tables.
+Merge = Callable[[Change, DataFrame], object]
+
+
 class Store:
     """A folder of tables that are committed together."""
 
@@ -114,6 +127,7 @@ class Store:
         self._manifests = f"{self.path}/manifests"
 
     def snapshot(self) -> Snapshot:
+        """The tables as last committed."""
         return Snapshot(self.spark, self.path, self._last_manifest())
 
     def read(self, table: Table) -> DataFrame:
@@ -122,11 +136,16 @@ class Store:
 
     @contextmanager
     def change(self, progress: Any = None) -> Iterator[Change]:
-        """Commit what the block writes, together with ``progress`` (any JSON value), or nothing if it raises."""
+        """Commit what the block writes, or nothing if it raises. Its intermediate results are removed either way.
+
+        ``progress``, any JSON value, is committed with it; without one the store keeps the progress that it had.
+        """
         manifest = self._last_manifest()
         change = Change(self.spark, self.path, manifest)
-        yield change
+        with temporary_results():
+            yield change
         version = manifest["version"] + 1
+        progress = change.progress if progress is None else progress
         content = json.dumps({"version": version, "progress": progress, "folders": change.folders})
         with self._files.staged(f"{self._manifests}/{version:012d}.json") as staging:
             self._files.write_text(staging, content)

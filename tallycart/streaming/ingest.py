@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.clock import week_start
 from tallycart.functions.measures import money_total
 from tallycart.sources.admission import ADMITTED, REVENUE
 from tallycart.sources.csv_files import TRANSACTIONS, parse_lines
-from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Snapshot, Table
 from tallycart.streaming.job import StreamJob
 
@@ -21,31 +21,31 @@ QUARANTINE = Table("quarantine", "file_name string, line string, reject_reason s
 ACTIVITY_RECORDS = Table(
     "activity_records",
     "log_id bigint, user_id bigint, activity_type string, product_id bigint, activity_ts timestamp_ntz",
-    partition="trunc(to_date(activity_ts), 'week')",
+    partition=lambda: week_start("activity_ts"),
 )
 _RECORD = ("log_id", "user_id", "activity_type", "product_id", "activity_ts")
 
 
 def transaction_file_ingest(lines: DataFrame) -> StreamJob:
     """Append transaction lines with a valid amount to ``INGESTED`` and the others to ``QUARANTINE``, in one commit."""
-    judged = parse_lines(lines, TRANSACTIONS).where("NOT is_header").withColumn("outcome", F.expr(REVENUE.outcome))
 
     def append(change: Change, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        rejected = batch.where(f"outcome <> '{ADMITTED}'").withColumnRenamed("outcome", "reject_reason")
-        change.append(INGESTED, batch.where(f"outcome = '{ADMITTED}'"))
-        change.append(QUARANTINE, rejected)
+        judged = parse_lines(batch, TRANSACTIONS).where("NOT is_header").withColumn("outcome", REVENUE.outcome())
+        is_admitted = F.col("outcome") == ADMITTED
+        change.append(INGESTED, judged.where(is_admitted))
+        change.append(QUARANTINE, judged.where(~is_admitted).withColumnRenamed("outcome", "reject_reason"))
 
-    return StreamJob(judged, "append", append)
+    return StreamJob(lines, "append", append)
 
 
 def ingest_summary(stored: Snapshot) -> DataFrame:
     """Per ingested file: admitted and quarantined lines, admitted lines without a time, and the admitted revenue."""
     lines = stored.read(INGESTED).unionByName(stored.read(QUARANTINE), allowMissingColumns=True)
+    is_admitted = F.isnull("reject_reason")
     return lines.groupBy("file_name").agg(
-        F.expr("count_if(reject_reason IS NULL) AS admitted"),
-        F.expr("count(reject_reason) AS quarantined"),
-        F.expr("count_if(reject_reason IS NULL AND transaction_ts IS NULL) AS untimed"),
+        F.count_if(is_admitted).alias("admitted"),
+        F.count_if(~is_admitted).alias("quarantined"),
+        F.count_if(is_admitted & F.isnull("transaction_ts")).alias("untimed"),
         money_total(),
     )
 
@@ -53,13 +53,15 @@ def ingest_summary(stored: Snapshot) -> DataFrame:
 def activity_dedup(activity: DataFrame) -> StreamJob:
     """Append each record to ``ACTIVITY_RECORDS`` once, however long after its first copy another one comes.
 
-    Copies agree in their time, so a batch is compared only with the stored weeks that it falls into.
+    Copies agree in everything but their load day, nulls included. They therefore agree in their time, and a batch is
+    compared only with the stored weeks that it falls into. ``dropDuplicates`` would keep a second copy of the whole
+    table as state.
     """
 
     def append_new(change: Change, batch: DataFrame) -> None:
-        records = batch.distinct().alias("new")
-        known = change.read(ACTIVITY_RECORDS, ACTIVITY_RECORDS.partitions_of(batch)).alias("known")
-        same = F.expr(" AND ".join(f"new.{column} <=> known.{column}" for column in _RECORD))
-        change.append(ACTIVITY_RECORDS, records.join(known, same, "left_anti"))
+        records = batch.distinct()
+        stored = change.read(ACTIVITY_RECORDS, ACTIVITY_RECORDS.partitions_of(batch))
+        same = [records[column].eqNullSafe(stored[column]) for column in _RECORD]
+        change.append(ACTIVITY_RECORDS, records.join(stored, same, "left_anti"))
 
     return StreamJob(activity.select(*_RECORD), "append", append_new)

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallycart.loads.batches import Merge
-from tallycart.storage.store import Store
+from tallycart.storage.store import Merge, Store
 
 
 @dataclass(frozen=True)

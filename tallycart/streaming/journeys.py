@@ -1,67 +1,94 @@
-"""Visits and carts, revised whenever a late row changes them."""
+"""Visits and carts, revised whenever a late row changes them.
+
+Spark's session windows and stream-stream joins need a watermark and drop what comes after it. These jobs keep their
+state in the stored table instead, and a batch rewrites only the weeks that it can change.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import interval
-from tallycart.operators import carts, sessions
-from tallycart.storage.scratch import materialize
-from tallycart.storage.store import Change, Table
+from tallycart.functions.clock import time_slot, week_start
+from tallycart.functions.measures import row_count, sums
+from tallycart.operators import carts
+from tallycart.operators.facts import USER_PRODUCT, known
+from tallycart.operators.sessions import SESSION_GAP
+from tallycart.storage.store import Change, Table, distinct_labels
 from tallycart.streaming.job import StreamJob
 
+# The few visits that run from one week into the next are kept apart, so that any other visit is found by its week.
+_SPANNING = "spanning"
 SESSIONS = Table(
     "sessions",
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, interactions bigint",
-    partition="trunc(to_date(session_end), 'week')",
+    partition=lambda: F.when(week_start("session_start") < week_start("session_end"), _SPANNING).otherwise(
+        week_start("session_end").cast("string")
+    ),
 )
 CART_OUTCOMES = Table(
     "cart_outcomes",
     "user_id bigint, product_id bigint, cart_ts timestamp_ntz, transaction_id bigint, purchase_ts timestamp_ntz",
-    partition="trunc(to_date(cart_ts), 'week')",
+    partition=lambda: week_start("cart_ts"),
 )
 # A purchase is filed under every week whose carts it could settle, because a cart may arrive after its purchase.
 SETTLEMENTS = Table(
     "settlements",
     "user_id bigint, product_id bigint, transaction_id bigint, transaction_ts timestamp_ntz, cart_week date",
-    partition="cart_week",
+    partition=lambda: F.col("cart_week"),
 )
 
 
-def user_sessions(activity: DataFrame, gap_seconds: int = sessions.SESSION_GAP) -> StreamJob:
+def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Keep ``SESSIONS`` current: new activity starts a visit, extends one or unites several."""
+    time = F.col("activity_ts")
 
     def merge(change: Change, batch: DataFrame) -> None:
-        stretches = materialize(
-            sessions.activity_stretches(batch, gap_seconds).select(
-                "user_id", "session_start", "session_end", "interactions"
-            )
+        weeks = [*distinct_labels(batch, _each_week(time - gap, time + gap)), _SPANNING]
+        # Rows in one slot as long as the gap always share a visit, so even a robot brings few rows a day to the window.
+        stretches = batch.groupBy("user_id", time_slot(time, gap).alias("slot")).agg(
+            F.min(time).alias("session_start"), F.max(time).alias("session_end"), row_count("interactions")
         )
-        # A stored visit can be reached only if it ends no more than the gap before the batch's earliest row.
-        horizon = stretches.selectExpr(f"min(session_start) - {interval(gap_seconds)} AS session_end").dropna()
-        for first_week in SESSIONS.partitions_of(horizon):
-            weeks = [week for week in change.partitions(SESSIONS) if week >= first_week]
-            numbered = sessions.number_sessions(change.read(SESSIONS, weeks).unionByName(stretches), gap_seconds)
-            change.replace(SESSIONS, sessions.merge_stretches(numbered), weeks)
+        change.replace(SESSIONS, _unite(change.read(SESSIONS, weeks).unionByName(stretches.drop("slot")), gap), weeks)
 
-    return StreamJob(activity.select("user_id", "activity_type", "activity_ts"), "append", merge)
+    return StreamJob(activity.where(known("user_id", "activity_ts")).select("user_id", time), "append", merge)
 
 
-def cart_outcomes(activity: DataFrame, transactions: DataFrame, lifetime: int = carts.CART_LIFETIME) -> StreamJob:
+def cart_outcomes(activity: DataFrame, transactions: DataFrame, lifetime: timedelta = carts.CART_LIFETIME) -> StreamJob:
     """Keep every cart in ``CART_OUTCOMES`` with its first purchase so far. Either side may arrive first."""
-    added = carts.cart_additions(activity).withColumn("cart_week", F.expr(CART_OUTCOMES.partition))
-    weeks_in_reach = f"""sequence(trunc(to_date(transaction_ts - {interval(lifetime)}), 'week'),
-                                  to_date(transaction_ts), INTERVAL 7 DAYS)"""
-    paid = carts.settling_purchases(transactions).withColumn("cart_week", F.expr(f"explode({weeks_in_reach})"))
+    time = F.col("transaction_ts")
+    added = carts.cart_additions(activity).withColumn("cart_week", week_start("cart_ts"))
+    paid = carts.settling_purchases(transactions).withColumn("cart_week", _each_week(time - lifetime, time))
+    cart = [*USER_PRODUCT, "cart_ts"]
 
     def revise(change: Change, batch: DataFrame) -> None:
-        batch = materialize(batch)
         weeks = SETTLEMENTS.partitions_of(batch)
-        change.append(SETTLEMENTS, batch.where("cart_ts IS NULL"))
-        cart = [*carts.PAIR, "cart_ts"]
-        known = change.read(CART_OUTCOMES, weeks).select(*cart).union(batch.where("cart_ts IS NOT NULL").select(*cart))
+        change.append(SETTLEMENTS, batch.where(known("transaction_id")))
+        affected = change.read(CART_OUTCOMES, weeks).select(*cart).union(batch.where(known("cart_ts")).select(*cart))
         purchases = carts.settling_purchases(change.read(SETTLEMENTS, weeks))
-        change.replace(CART_OUTCOMES, carts.cart_outcomes(known, purchases, lifetime), weeks)
+        change.replace(CART_OUTCOMES, carts.cart_outcomes(affected, purchases, lifetime), weeks)
 
     return StreamJob(added.unionByName(paid, allowMissingColumns=True), "append", revise)
+
+
+def _each_week(start: Column, end: Column) -> Column:
+    """One row for the Monday of every week that the period touches."""
+    return F.explode(F.sequence(week_start(start), week_start(end), F.lit(timedelta(weeks=1))))
+
+
+def _unite(stretches: DataFrame, gap: timedelta) -> DataFrame:
+    """Join each user's stretches of activity, which may overlap, into visits."""
+    in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("follows_pause", F.col("session_start") > reached + gap)
+        .withColumn("visit", F.count_if("follows_pause").over(in_time))
+        .groupBy("user_id", "visit")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *sums("interactions"),
+        )
+    )

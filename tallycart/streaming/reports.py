@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import hour_start
-from tallycart.functions.measures import money_total, row_count
+from tallycart.functions.clock import hour_start, month_start
+from tallycart.functions.measures import money_total, or_zero, row_count
 from tallycart.operators import conversion, engagement, peak_hours, revenue
 from tallycart.operators.facts import priced, timed
 from tallycart.plans.ranking import top_k_per_group
@@ -28,13 +28,13 @@ TOP_PRODUCTS = Table(
 HOURLY_REVENUE = Table(
     "hourly_revenue",
     "hour_start timestamp_ntz, category string, purchases bigint, units bigint, total_revenue decimal(38,2)",
-    partition="trunc(to_date(hour_start), 'month')",
+    partition=lambda: month_start("hour_start"),
     summary=True,
 )
 TRENDING_PRODUCTS = Table(
     "trending_products",
     "period_start timestamp_ntz, product_rank int, product_id bigint, interactions bigint",
-    partition="trunc(to_date(period_start), 'month')",
+    partition=lambda: month_start("period_start"),
     summary=True,
 )
 
@@ -82,7 +82,7 @@ def hourly_revenue(transactions: DataFrame) -> StreamJob:
     hours = (
         timed(priced(transactions))
         .groupBy(hour_start("transaction_ts").alias("hour_start"), "category")
-        .agg(row_count("purchases"), F.expr("coalesce(sum(quantity), 0) AS units"), money_total())
+        .agg(row_count("purchases"), or_zero(F.sum("quantity")).alias("units"), money_total())
     )
 
     def publish(change: Change, changed: DataFrame) -> None:
@@ -114,4 +114,4 @@ def trending_products(activity: DataFrame, k: int = 10, length: str = "24 hours"
 
 def _latest_counts(published: DataFrame, changed: DataFrame, *key: str) -> DataFrame:
     both = published.unionByName(changed, allowMissingColumns=True)
-    return both.groupBy(*key).agg(F.expr("max(interactions) AS interactions"))
+    return both.groupBy(*key).agg(F.max("interactions").alias("interactions"))
