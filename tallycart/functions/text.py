@@ -33,7 +33,7 @@ def split_csv(line: Column) -> Column:
 
 def csv_field(fields: str, index: int) -> Column:
     """The text at a zero-based position of the column that ``split_csv`` made; empty if there is none."""
-    return F.expr(f"""coalesce(replace(get({fields}, {index}), '""', '"'), '')""")
+    return F.coalesce(F.replace(F.get(fields, index), F.lit('""'), F.lit('"')), F.lit(""))
 
 
 def parse_amount(text: Column) -> Column:

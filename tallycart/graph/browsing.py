@@ -47,22 +47,23 @@ def purchase_path_probability(activity: DataFrame, iterations: int = ITERATIONS)
     """
     viewed_before = F.when(F.col("origin.activity_type") == BROWSE, F.col("origin.product_id"))
     viewed = F.when(has_type(BROWSE), F.col("product_id"))
-    # A transition without a source begins a path, and one without a target ends in a purchase.
+    # A transition without an earlier view begins a path, and one without a later view ends in a purchase.
     transitions = materialize(
         user_steps(activity, (BROWSE, PURCHASE))
-        .groupBy(viewed_before.alias("source"), viewed.alias("target"))
+        .groupBy(viewed_before.alias("earlier"), viewed.alias("later"))
         .agg(row_count("steps"))
     )
-    sales = transitions.where("target IS NULL").selectExpr("source AS node", "steps AS sales")
+    sales = transitions.where("later IS NULL").selectExpr("earlier AS node", "steps AS sales")
     products = materialize(
-        transitions.selectExpr("target AS node", "steps AS views")
+        transitions.selectExpr("later AS node", "steps AS views")
         .unionByName(sales, allowMissingColumns=True)
         .where(known("node"))
         .groupBy("node")
         .agg(*sums("views"), ratio(F.sum("sales"), F.sum("views")).alias("base"))
     )
-    edges = lookup(transitions.where(known("source", "target")), products.withColumnRenamed("node", "source"), ["source"])
-    edges = edges.select("source", "target", ratio("steps", "views").alias("weight"))
+    onward = transitions.where(known("earlier", "later")).withColumnRenamed("earlier", "node")
+    # A chance flows against the direction of browsing, from the later view to the earlier one.
+    edges = lookup(onward, products, ["node"]).selectExpr("later AS source", "node AS target", "steps / views AS weight")
     chances = propagate(products.withColumn("value", F.lit(0.0)), edges, iterations)
     return products.join(chances, "node").select(
         F.col("node").alias("product_id"),

@@ -6,39 +6,48 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycart.plans.ordered import with_position
 from tallycart.sinks.reports import write_ranking_csv
 from tallycart.sources.rankings import read_rankings
 from tallycart.storage.files import publishing
+from tallycart.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 CSV_FOLDER = "csv"
 BAD_LINES_FOLDER = "bad_lines"
 
+_LINE_ORDER = ("file_name", "line_id")
+
 
 @dataclass(frozen=True)
 class Consolidation:
-    """A published merge: its folder, the rows of the CSV with their ``row_no``, and the number of lines skipped."""
+    """A published merge: its folder, the parsed lines that went into the CSV, and the number of lines skipped."""
 
     folder: str
-    rows: DataFrame
-    bad_lines: int
+    good_lines: DataFrame
+    skipped: int
+
+    def numbered_rows(self) -> DataFrame:
+        """The rows of the CSV, with a ``row_no`` that counts them from 1 in their written order."""
+        numbered = with_position(self.good_lines.drop("line"), [], _LINE_ORDER, "row_no")
+        return numbered.select("row_no", "category", "product_name", "total_revenue", "price")
 
 
 def consolidate_rankings(spark: SparkSession, rankings_path: str, output: str) -> Consolidation:
     """Write the good lines of all ranking files, in file and line order, as a CSV under ``output``.
 
-    Bad lines are skipped. If there are any, they are written beside the CSV as JSON, each with its file name.
+    Nothing is ranked or summed again, and content is parsed, never evaluated. Bad lines are skipped. If there are any,
+    they are written beside the CSV as JSON, each with its file name.
     """
     with publishing(spark, output) as folder:
-        lines = with_position(read_rankings(spark, rankings_path), ["is_good"], ["file_name", "line_id"], "row_no")
-        rows = lines.where("is_good").select("row_no", "category", "product_name", "total_revenue", "price")
-        write_ranking_csv(rows, f"{folder}/{CSV_FOLDER}", ["row_no"])
-        bad = lines.where("NOT is_good").select("file_name", "line")
-        bad_lines = bad.count()
-        if bad_lines:
-            bad.write.json(f"{folder}/{BAD_LINES_FOLDER}")
-            logger.warning("skipped %d bad ranking lines; see %s/%s", bad_lines, output, BAD_LINES_FOLDER)
-    return Consolidation(output, rows, bad_lines)
+        lines = materialize(read_rankings(spark, rankings_path))
+        is_good = F.col("is_good")
+        kept, skipped = lines.agg(F.count_if(is_good), F.count_if(~is_good)).first()
+        write_ranking_csv(lines.where(is_good), kept, f"{folder}/{CSV_FOLDER}", _LINE_ORDER)
+        if skipped:
+            lines.where(~is_good).select("file_name", "line").write.json(f"{folder}/{BAD_LINES_FOLDER}")
+            logger.warning("skipped %d bad ranking lines; see %s/%s", skipped, output, BAD_LINES_FOLDER)
+    return Consolidation(output, lines.where(is_good), skipped)

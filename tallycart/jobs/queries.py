@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallycart.jobs import reports, screening, suite
 from tallycart.jobs.consolidation import consolidate_rankings
+from tallycart.jobs.imports import import_csv
 from tallycart.sinks.reports import ENGAGEMENT_LAYOUT, PEAK_HOUR_LAYOUT
-from tallycart.sinks.tables import publish_table
-from tallycart.sources import admission, csv_files
+from tallycart.sources import admission
 from tallycart.sources.lines import restore_files
 from tallycart.sources.tables import ACTIVITY_LINES, CATALOG_LINES, RANKING_LINES, TRANSACTION_LINES, line_archive
 from tallycart.storage.scratch import scratch_folder
@@ -46,7 +46,8 @@ def top_products_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_ranking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the received ranking files into one CSV; return its rows."""
-    return consolidate_rankings(spark, _restore(spark, data_dir, RANKING_LINES), scratch_folder(spark, "merged")).rows
+    rankings = _restore(spark, data_dir, RANKING_LINES)
+    return consolidate_rankings(spark, rankings, scratch_folder(spark, "merged")).numbered_rows()
 
 
 def report_suite_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,20 +61,17 @@ def report_suite_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the activity files into a typed table; return its content."""
-    rows = csv_files.read_activity(spark, _restore(spark, data_dir, ACTIVITY_LINES))
-    return publish_table(rows, scratch_folder(spark, "activity"))
+    return _import(spark, "activity", _restore(spark, data_dir, ACTIVITY_LINES))
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the transaction files into a typed table; return its content."""
-    rows = csv_files.read_transactions(spark, _restore(spark, data_dir, TRANSACTION_LINES))
-    return publish_table(rows, scratch_folder(spark, "transactions"))
+    return _import(spark, "transactions", _restore(spark, data_dir, TRANSACTION_LINES))
 
 
 def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogue files into a table with one row per product; return its content."""
-    rows = csv_files.read_products(spark, _restore(spark, data_dir, CATALOG_LINES))
-    return publish_table(rows, scratch_folder(spark, "products"))
+    return _import(spark, "products", _restore(spark, data_dir, CATALOG_LINES))
 
 
 def quarantine_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +84,10 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.reject_counts(screening.judge_lines(*_fact_lines(spark, data_dir)))
 
 
+def _import(spark: SparkSession, export: str, csv_path: str) -> DataFrame:
+    return import_csv(spark, export, csv_path, scratch_folder(spark, export)).rows
+
+
 def _fact_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return line_archive(spark, data_dir, ACTIVITY_LINES), line_archive(spark, data_dir, TRANSACTION_LINES)
 

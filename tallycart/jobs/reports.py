@@ -1,4 +1,8 @@
-"""The four report jobs. Each publishes a new folder wholly or not at all, and refuses one that exists."""
+"""The four report jobs. Each publishes a new folder wholly or not at all, and refuses one that exists.
+
+A job reads its fact files once, into a tally per user, product or hour, and derives the report from that. Ids and
+categories are text and compared exactly, so 007 and 7 differ, and the empty text is a value like any other.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,15 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallycart.functions.measures import money_total
 from tallycart.jobs.consolidation import consolidate_rankings
-from tallycart.operators.conversion import category_conversion
-from tallycart.operators.engagement import TOP_USERS, top_engaged_users
-from tallycart.operators.peak_hours import peak_purchase_hour
-from tallycart.operators.revenue import TOP_PRODUCTS, top_products_per_category
+from tallycart.operators.conversion import conversion_from_funnel, funnel_from_tallies
+from tallycart.operators.engagement import TOP_USERS, rank_levels, rank_users
+from tallycart.operators.facts import categorised
+from tallycart.operators.peak_hours import busiest_hour
+from tallycart.operators.revenue import TOP_PRODUCTS, rank_products
 from tallycart.sinks.reports import (
     CONVERSION_LAYOUT,
     ENGAGEMENT_LAYOUT,
@@ -20,8 +27,8 @@ from tallycart.sinks.reports import (
     write_product_parts,
     write_text_report,
 )
-from tallycart.sources.admission import ENGAGEMENT, INTERACTION, PEAK_HOUR, REVENUE, Admission, Rule
-from tallycart.sources.csv_files import parse_lines, read_products
+from tallycart.sources.admission import ENGAGEMENT, INTERACTION, PEAK_HOUR, REVENUE, Tally, tally_admitted
+from tallycart.sources.csv_files import read_products
 from tallycart.sources.lines import read_lines
 from tallycart.storage.files import publishing
 from tallycart.storage.scratch import materialize
@@ -42,60 +49,68 @@ class Report:
     rejected: dict[str, dict[str, int]]
 
 
-def engagement_report(spark: SparkSession, activity_path: str, output: str, k: int = TOP_USERS) -> Report:
-    """Write the ``k`` most engaged users and their interactions, best first."""
+def engagement_report(
+    spark: SparkSession, activity_path: str, output: str, k: int = TOP_USERS, one_per_count: bool = False
+) -> Report:
+    """Write the most engaged users and their interactions, best first.
+
+    The lowest id wins a tie. With ``one_per_count``, tied users take only one of the ``k`` places.
+    """
     with publishing(spark, output) as folder:
-        activity = _admit(spark, activity_path, ENGAGEMENT)
-        rows = materialize(top_engaged_users(activity.rows, k))
+        counts = tally_admitted(read_lines(spark, activity_path), ENGAGEMENT, ["user_id"], "interactions")
+        rank = rank_levels if one_per_count else rank_users
+        rows = materialize(rank(counts.rows, k).withColumnRenamed("level_rank", "user_rank"))
         write_text_report(rows, folder, ENGAGEMENT_LAYOUT)
-    return _report(output, rows, activity)
+    return _report(output, rows, counts)
 
 
 def conversion_report(spark: SparkSession, activity_path: str, transactions_path: str, output: str) -> Report:
-    """Write each category's conversion rate and revenue."""
+    """Write each category's conversion rate and revenue. A product belongs to the greatest category it sold under."""
     with publishing(spark, output) as folder:
-        activity = _admit(spark, activity_path, INTERACTION)
-        transactions = _admit(spark, transactions_path, REVENUE)
-        rows = materialize(category_conversion(activity.rows, transactions.rows))
+        activity, transactions = read_lines(spark, activity_path), read_lines(spark, transactions_path)
+        seen = tally_admitted(activity, INTERACTION, ["product_id"], "interactions")
+        sold = tally_admitted(transactions, REVENUE, ["product_id", "category"], "purchases", [money_total()])
+        tallies = categorised(seen.rows.unionByName(sold.rows, allowMissingColumns=True))
+        rows = materialize(conversion_from_funnel(funnel_from_tallies(tallies)))
         write_text_report(rows, folder, CONVERSION_LAYOUT)
-    return _report(output, rows, activity, transactions)
+    return _report(output, rows, seen, sold)
 
 
 def stamped_conversion_report(
     spark: SparkSession, activity_path: str, transactions_path: str, output_prefix: str, started: datetime | None = None
 ) -> Report:
-    """``conversion_report`` into a folder that ends in the run's start time, so that earlier runs are kept."""
+    """Write each category's conversion rate and revenue to a new folder that ends in the run's start time."""
     output = output_prefix + (started or datetime.now()).strftime(RUN_STAMP)
     return conversion_report(spark, activity_path, transactions_path, output)
 
 
 def peak_hour_report(spark: SparkSession, transactions_path: str, output: str) -> Report:
-    """Write each category's busiest hour of the day."""
+    """Write each category's busiest hour of the day, the lowest if several tie."""
+    keys = ["category", F.hour("transaction_ts").alias("hour_of_day")]
     with publishing(spark, output) as folder:
-        transactions = _admit(spark, transactions_path, PEAK_HOUR)
-        rows = materialize(peak_purchase_hour(transactions.rows))
+        counts = tally_admitted(read_lines(spark, transactions_path), PEAK_HOUR, keys, "purchases")
+        rows = materialize(busiest_hour(counts.rows, "category"))
         write_text_report(rows, folder, PEAK_HOUR_LAYOUT)
-    return _report(output, rows, transactions)
+    return _report(output, rows, counts)
 
 
 def top_products_report(
     spark: SparkSession, transactions_path: str, catalog_path: str, output: str, k: int = TOP_PRODUCTS
 ) -> Report:
-    """Write each category's ``k`` top-earning products as ranking files, and those files merged into a CSV."""
+    """Write each category's top-earning products as ranking files, and those files merged into a CSV.
+
+    Name, category and price come from the catalogue, in which a line without a valid price fails the job.
+    """
     with publishing(spark, output) as folder:
-        products = read_products(spark, catalog_path)
-        transactions = _admit(spark, transactions_path, REVENUE)
-        rows = materialize(top_products_per_category(transactions.rows, products, k))
+        products, transactions = read_products(spark, catalog_path), read_lines(spark, transactions_path)
+        totals = tally_admitted(transactions, REVENUE, ["product_id"], "purchases", [money_total()])
+        rows = materialize(rank_products(totals.rows, products, k))
         write_product_parts(rows, f"{folder}/{PARTS_FOLDER}")
         consolidate_rankings(spark, f"{folder}/{PARTS_FOLDER}", f"{folder}/{MERGED_FOLDER}")
-    return _report(output, rows, transactions)
-
-
-def _admit(spark: SparkSession, path: str, rule: Rule) -> Admission:
-    return Admission(parse_lines(read_lines(spark, path), rule.layout), rule)
+    return _report(output, rows, totals)
 
 
-def _report(folder: str, rows: DataFrame, *inputs: Admission) -> Report:
-    rejected = {admission.rule.name: admission.rejected() for admission in inputs}
+def _report(folder: str, rows: DataFrame, *inputs: Tally) -> Report:
+    rejected = {tally.rule.name: tally.rejected for tally in inputs}
     logger.info("published %s; rejected lines: %s", folder, rejected)
     return Report(folder, rows, rejected)

@@ -5,17 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallycart.sinks.tables import publish_table
 from tallycart.sources.admission import ACTIVITY_RULES, ADMITTED, HEADER, TRANSACTION_RULES, Rule, validate
 from tallycart.sources.csv_files import parse_lines
+from tallycart.sources.lines import read_lines
+
+QUARANTINE = "quarantine"
 
 
 @dataclass(frozen=True)
 class Screening:
-    """The written quarantine table, and each rule's written table of admitted lines."""
+    """A published screening: its folder, the quarantine table, and each rule's table of admitted lines."""
 
+    folder: str
     quarantine: DataFrame
     admitted: dict[str, DataFrame]
 
@@ -25,6 +30,11 @@ def judge_lines(activity_lines: DataFrame, transaction_lines: DataFrame) -> Data
     return _judge(activity_lines, ACTIVITY_RULES).unionByName(_judge(transaction_lines, TRANSACTION_RULES))
 
 
+def screen_files(spark: SparkSession, activity_path: str, transactions_path: str, output: str) -> Screening:
+    """Write the lines that each report rejects, with the reason, apart from those that it admits."""
+    return screen_lines(read_lines(spark, activity_path), read_lines(spark, transactions_path), output)
+
+
 def screen_lines(activity_lines: DataFrame, transaction_lines: DataFrame, output: str) -> Screening:
     """Write the rejected lines with their reason, and each rule's admitted lines, in one pass over the input.
 
@@ -32,21 +42,19 @@ def screen_lines(activity_lines: DataFrame, transaction_lines: DataFrame, output
     """
     routed = (
         judge_lines(activity_lines, transaction_lines)
-        .where(f"outcome <> '{HEADER}'")
-        .selectExpr(
-            "* EXCEPT (outcome)",
-            f"nullif(outcome, '{ADMITTED}') AS reject_reason",
-            f"IF(outcome = '{ADMITTED}', rule_name, 'quarantine') AS table",
-        )
+        .where(F.col("outcome") != HEADER)
+        .withColumn("reject_reason", F.nullif("outcome", F.lit(ADMITTED)))
+        .withColumn("table", F.when(F.isnull("reject_reason"), F.col("rule_name")).otherwise(QUARANTINE))
+        .drop("outcome")
     )
-    written = publish_table(routed, output, partition_by=["table"])
+    written = publish_table(routed, output, partition_by=["table"]).rows
 
     def table(name: str) -> DataFrame:
-        return written.where(f"table = '{name}'").drop("table")
+        return written.where(F.col("table") == name).drop("table")
 
     rules = ACTIVITY_RULES + TRANSACTION_RULES
     admitted = {rule.name: table(rule.name).drop("rule_name", "reject_reason") for rule in rules}
-    return Screening(table("quarantine"), admitted)
+    return Screening(output, table(QUARANTINE), admitted)
 
 
 def _judge(lines: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
 
@@ -31,6 +32,14 @@ _HEADLINES = {
 }
 
 
+@dataclass(frozen=True)
+class SuiteRun:
+    """A run folder, and the reports that this start of the run has ``written``."""
+
+    folder: str
+    written: dict[str, reports.Report]
+
+
 def run_suite(
     spark: SparkSession,
     activity_path: str,
@@ -38,8 +47,8 @@ def run_suite(
     catalog_path: str,
     run_folder: str,
     only: Sequence[str] = REPORTS,
-) -> dict[str, reports.Report]:
-    """Write the reports that the run folder lacks, and return those. Complete reports are left untouched."""
+) -> SuiteRun:
+    """Write those of the four reports that a run folder lacks. Complete reports are left untouched."""
     jobs = {
         "engagement": partial(reports.engagement_report, spark, activity_path),
         "conversion": partial(reports.conversion_report, spark, activity_path, transactions_path),
@@ -53,7 +62,7 @@ def run_suite(
             logger.info("%s is already complete", folder)
         else:
             written[name] = jobs[name](folder)
-    return written
+    return SuiteRun(run_folder, written)
 
 
 def report_folder(spark: SparkSession, run_folder: str, name: str) -> str:

@@ -31,5 +31,5 @@ def apply_loads(store: Store, loads: DataFrame, merge: Merge, batches: int = 1)
         applied = sorted([*applied, *days])
         with store.change(progress=applied) as change:
             merge(change, loads.where(F.col("load_day").isin([date.fromisoformat(day) for day in days])))
-        logger.info("merged the loads from %s to %s into %s", days[0], days[-1], store.path)
+        logger.info("merged the loads from %s to %s into %s", days[0], days[-1], store.folder)
     return pending

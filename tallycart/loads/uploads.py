@@ -42,7 +42,7 @@ def gate_uploads(upload_lines: DataFrame, quarantine_folder: str) -> GatedUpload
         )
     )
     refused = files.where("bad_lines > 0").select("file_name", "first_bad_id")
-    quarantine = publish_table(lookup(upload_lines, refused, ["file_name"]), quarantine_folder)
+    quarantine = publish_table(lookup(upload_lines, refused, ["file_name"]), quarantine_folder).rows
     positions = quarantine.where("line_id <= first_bad_id").groupBy("file_name").agg(row_count("first_bad_line"))
     verdicts = files.join(positions, "file_name", "left").selectExpr(
         "file_name", "data_lines", "bad_lines", "first_bad_line", "bad_lines = 0 AS accepted"

@@ -47,4 +47,4 @@ def infer_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for every product and store it as a table; return its content."""
     vectors = embeddings.product_embeddings(activity(spark, data_dir))
-    return publish_table(vectors, scratch_folder(spark, "embeddings"))
+    return publish_table(vectors, scratch_folder(spark, "embeddings")).rows

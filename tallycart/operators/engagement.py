@@ -29,6 +29,12 @@ def rank_users(counts: DataFrame, k: int = TOP_USERS) -> DataFrame:
     return top_k(counts, "interactions", "user_id", k, "user_rank")
 
 
+def rank_levels(counts: DataFrame, k: int = TOP_USERS) -> DataFrame:
+    """Of per-user counts, the ``k`` highest distinct ones with their ``level_rank`` and their lowest user."""
+    levels = counts.groupBy("interactions").agg(F.min("user_id").alias("user_id"))
+    return top_k(levels.select("user_id", "interactions"), "interactions", "user_id", k, "level_rank")
+
+
 def top_engaged_users(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """The ``k`` users with the most interactions."""
     return rank_users(user_activity_counts(activity), k)
@@ -36,8 +42,7 @@ def top_engaged_users(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
 
 def top_engagement_levels(activity: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """The ``k`` highest distinct interaction counts, each with its lowest user, so that tied users take one place."""
-    levels = user_activity_counts(activity).groupBy("interactions").agg(F.min("user_id").alias("user_id"))
-    return top_k(levels.select("user_id", "interactions"), "interactions", "user_id", k, "level_rank")
+    return rank_levels(user_activity_counts(activity), k)
 
 
 def top_users_per_category(activity: DataFrame, products: DataFrame, k: int = TOP_USERS) -> DataFrame:

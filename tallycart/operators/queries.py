@@ -1,4 +1,4 @@
-"""The analyses over the tables of a data folder, as functions of a session and that folder."""
+"""The analyses over the tables of a data folder. The function that each one calls states its rules in full."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from tallycart.sources.tables import activity, catalog_entries, transactions
 
 
 def user_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interactions of every user."""
+    """The interactions of every user: the full table behind the engagement ranking."""
     return engagement.user_activity_counts(activity(spark, data_dir))
 
 
@@ -34,7 +34,7 @@ def top_engaged_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_engagement_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest distinct interaction counts, with one user each."""
+    """The ten highest distinct interaction counts with one user each, so that tied users take one place."""
     return engagement.top_engagement_levels(activity(spark, data_dir))
 
 
@@ -49,12 +49,12 @@ def weekly_engagement_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How engagement is spread over users."""
+    """How engagement is spread over users, and how much of it the heaviest users hold."""
     return engagement.engagement_distribution(activity(spark, data_dir))
 
 
 def user_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's busiest 60 seconds."""
+    """Each user's busiest 60 seconds, which exposes the robots in the engagement ranking."""
     return engagement.user_peak_rates(activity(spark, data_dir))
 
 
@@ -74,14 +74,14 @@ def daily_category_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_step_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The steps from browsing to cart to transaction in each category."""
+    """How many pairs of user and product get from browsing to cart to transaction in each category."""
     return conversion.category_step_funnel(
         activity(spark, data_dir), transactions(spark, data_dir), latest_products(spark, data_dir)
     )
 
 
 def category_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases per category and hour of the day."""
+    """Purchases per category and hour of the day: the full profile behind the peak hours."""
     return peak_hours.category_hour_counts(transactions(spark, data_dir))
 
 
@@ -91,7 +91,7 @@ def peak_purchase_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's full week of purchases and revenue by hour."""
+    """Each category's purchases and revenue in all 168 hours of the week."""
     return peak_hours.weekday_hour_heatmap(transactions(spark, data_dir))
 
 
@@ -126,24 +126,24 @@ def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products classed by their cumulative share of revenue."""
+    """All products ranked by revenue and classed A, B or C by their cumulative share of it."""
     return revenue.product_abc_classes(transactions(spark, data_dir))
 
 
 def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversion, revenue, peak hour and best product of each category."""
+    """Conversion, revenue, peak hour and best product of each category, side by side."""
     return scorecard.category_scorecard(
         activity(spark, data_dir), transactions(spark, data_dir), latest_products(spark, data_dir)
     )
 
 
 def load_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, late rows and repeated ids in each daily load."""
+    """Missing values, late rows and repeated ids in each daily load, to check before trusting a report."""
     return audits.load_quality_profile(activity(spark, data_dir), transactions(spark, data_dir))
 
 
 def catalog_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that the reports drop or misfile."""
+    """The products that the reports drop or misfile: unlisted, unsold, or sold under conflicting categories."""
     return audits.catalog_coverage_audit(
         activity(spark, data_dir), transactions(spark, data_dir), latest_products(spark, data_dir)
     )
@@ -155,12 +155,12 @@ def purchase_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def list_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction's revenue against the list price of its date."""
+    """Every transaction's revenue against the list price of its date, which shows discounts and overcharges."""
     return audits.list_price_gap(transactions(spark, data_dir), catalog_entries(spark, data_dir))
 
 
 def revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions far above their product's median revenue."""
+    """Transactions above ten times their product's median revenue, which could distort the product ranking."""
     return audits.revenue_outliers(transactions(spark, data_dir))
 
 
@@ -170,7 +170,7 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's grades for recency, frequency and spending."""
+    """Every buyer's grades from 1 to 5 for recency, frequency and spending, against all other buyers."""
     return customers.rfm_scores(transactions(spark, data_dir))
 
 
@@ -180,7 +180,7 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, 7-day and 28-day active users, and new users."""
+    """Exact daily, 7-day and 28-day active users, and new users."""
     return retention.rolling_active_users(activity(spark, data_dir))
 
 
@@ -190,19 +190,19 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit and what happened in it."""
+    """Each user's activity cut into visits at pauses of more than 30 minutes, and what happened in each."""
     return sessions.user_sessions(activity(spark, data_dir))
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each product is left in a cart, and the value left behind."""
+    """How often each product is put in a cart and not bought within a day, and the value left behind."""
     return carts.cart_abandonment(
         activity(spark, data_dir), transactions(spark, data_dir), latest_products(spark, data_dir)
     )
 
 
 def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with the buyer's last earlier view of the product."""
+    """Every transaction with the buyer's last earlier view of the product, and the time they took to decide."""
     return carts.last_touch_attribution(transactions(spark, data_dir), activity(spark, data_dir))
 
 
@@ -212,10 +212,10 @@ def next_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product pairs that shoppers buy on the same day."""
+    """The product pairs that a shopper buys on the same day, with confidence and lift."""
     return baskets.bought_together(transactions(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product sets of any size that are repeatedly bought together."""
+    """The product sets of any size that at least three baskets contain, as candidates for bundles."""
     return bundles.frequent_product_sets(transactions(spark, data_dir))

@@ -56,16 +56,18 @@ LookBack = SumBefore | LastBefore
 class Scan(Protocol):
     """Adds a column per look-back. ``order_by`` must tell a group's rows apart, so drop or count copies first."""
 
-    def __call__(self, rows: DataFrame, group_by: Sequence[str], order_by: Order, **added: LookBack) -> DataFrame: ...
+    def __call__(
+        self, rows: DataFrame, group_by: Sequence[str], order_by: Order, /, **added: LookBack
+    ) -> DataFrame: ...
 
 
-def scan_whole_groups(rows: DataFrame, group_by: Sequence[str], order_by: Order, **added: LookBack) -> DataFrame:
+def scan_whole_groups(rows: DataFrame, group_by: Sequence[str], order_by: Order, /, **added: LookBack) -> DataFrame:
     """The ``Scan`` for groups that fit a task."""
     earlier = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: look_back.over(earlier) for name, look_back in added.items()})
 
 
-def scan_in_slices(rows: DataFrame, group_by: Sequence[str], order_by: Order, **added: LookBack) -> DataFrame:
+def scan_in_slices(rows: DataFrame, group_by: Sequence[str], order_by: Order, /, **added: LookBack) -> DataFrame:
     """The ``Scan`` for groups of any size. Without ``group_by`` the whole table is one group."""
     sliced = rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
     piece = ["_slice", *group_by]

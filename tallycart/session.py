@@ -10,9 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Intermediate results are compressed, and removed once no DataFrame refers to them.
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sketches are kept per category and week. With the default of 128 groups per task, Spark would sort the rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording Python call sites makes every column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

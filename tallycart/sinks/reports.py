@@ -24,7 +24,7 @@ class ReportLayout:
     order_by: tuple[str, ...]
 
     def line(self) -> Column:
-        return F.format_string(self.template, *(F.expr(f"CAST({name} AS STRING)") for name in self.columns))
+        return F.format_string(self.template, *(F.col(name).cast("string") for name in self.columns))
 
     def value_in(self, line: str, column: str) -> Column:
         """The text of one column, taken back out of a written line."""
@@ -57,9 +57,9 @@ def write_product_parts(ranking: DataFrame, folder: str) -> None:
 
 
 def write_ranking_csv(
-    ranking: DataFrame, folder: str, order_by: Sequence[str], rows_per_file: int = CSV_ROWS_PER_FILE
+    ranking: DataFrame, n_rows: int, folder: str, order_by: Sequence[str], rows_per_file: int = CSV_ROWS_PER_FILE
 ) -> None:
-    """Write a ranking into a new folder as one CSV with a header and CRLF line ends.
+    """Write a ranking of ``n_rows`` into a new folder as one CSV with a header and CRLF line ends.
 
     Up to ``rows_per_file`` rows make a single file. A longer CSV is written in parallel as consecutive pieces,
     of which only the first has the header.
@@ -68,7 +68,7 @@ def write_ranking_csv(
     records = ranking.select(*order_by, F.concat_ws(",", *fields).alias("record"))
     # The header has null in the order columns and so sorts first.
     header = ranking.sparkSession.range(1, numPartitions=1).select(F.lit(RANKING_CSV_HEADER).alias("record"))
-    pieces = max(1, math.ceil(ranking.count() / rows_per_file))
+    pieces = max(1, math.ceil(n_rows / rows_per_file))
     (
         records.unionByName(header, allowMissingColumns=True)
         .repartitionByRange(pieces, *order_by)

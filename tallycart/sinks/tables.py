@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tallycart.storage.files import publishing
 
 
-def publish_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a new table, wholly or not at all, and return its content."""
+@dataclass(frozen=True)
+class PublishedTable:
+    """A table's folder, and its rows as read back from there."""
+
+    folder: str
+    rows: DataFrame
+
+
+def publish_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> PublishedTable:
+    """Write ``rows`` as a new table, wholly or not at all."""
     with publishing(rows.sparkSession, folder) as staging:
         rows.write.partitionBy(*partition_by).parquet(staging)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return PublishedTable(folder, rows.sparkSession.read.schema(rows.schema).parquet(folder))

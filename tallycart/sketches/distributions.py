@@ -59,16 +59,12 @@ def _dominant_ids(activity: DataFrame, dimension: str, share: float) -> DataFram
             F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
             row_count("total_interactions"),
         )
+        .groupBy(F.lit(dimension).alias("dimension"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             *sums("total_interactions"),
         )
-        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)), "total_interactions")
+        .select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)))
         .where(F.col("count") >= Decimal(str(share)) * F.col("total_interactions"))
-        .select(
-            F.lit(dimension).alias("dimension"),
-            F.col("item").alias("entity_id"),
-            F.col("count").alias("approx_interactions"),
-            "total_interactions",
-        )
+        .selectExpr("dimension", "item AS entity_id", "count AS approx_interactions", "total_interactions")
     )

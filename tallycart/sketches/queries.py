@@ -16,7 +16,7 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per category and week; return the weekly and overall users estimated from the stored sketches."""
     products = latest_products(catalog_entries(spark, data_dir))
     sketches = audiences.weekly_reach_sketches(activity(spark, data_dir), products)
-    return audiences.category_reach(publish_table(sketches, scratch_folder(spark, "reach")))
+    return audiences.category_reach(publish_table(sketches, scratch_folder(spark, "reach")).rows)
 
 
 def approx_buyer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import row_count
-from tallycart.sources.csv_files import ACTIVITY, TRANSACTIONS, Layout
+from tallycart.sources.csv_files import ACTIVITY, TRANSACTIONS, Layout, parse_lines
+from tallycart.storage.scratch import materialize
 
 ADMITTED = "admitted"
 HEADER = "header"
@@ -60,23 +61,26 @@ def reject_counts(validated: DataFrame) -> DataFrame:
     return validated.groupBy("rule_name", "file_name", "outcome").agg(row_count("n_lines"))
 
 
-class Admission:
-    """The ``rows`` that a rule admits. Rejected lines are counted during the scan that reads those rows."""
-
-    def __init__(self, parsed: DataFrame, rule: Rule) -> None:
-        self.rule = rule
-        outcome = F.col("outcome")
-        self._judged = parsed.withColumn("outcome", rule.outcome())
-        self._counters = [F.count_if(outcome == reason).alias(reason) for reason in rule.reject_reasons]
-        self._observation = Observation()
-        observed = self._judged.observe(self._observation, *self._counters)
-        self.rows = observed.where(outcome == ADMITTED).select(*rule.layout.columns)
-
-    def rejected(self) -> dict[str, int]:
-        """The number of rejected lines by reason. Call it after an action on ``rows``.
-
-        Like any Spark counter, these count a split again that is re-read after the loss of an executor;
-        ``reject_counts`` is always exact.
-        """
-        # Spark discards the counters of a stage that turns out to be empty.
-        return self._observation.get or self._judged.agg(*self._counters).first().asDict()
+@dataclass(frozen=True)
+class Tally:
+    """The aggregated ``rows`` of the lines that a rule admits, and the number of ``rejected`` lines by reason."""
+
+    rule: Rule
+    rows: DataFrame
+    rejected: dict[str, int]
+
+
+def tally_admitted(
+    lines: DataFrame, rule: Rule, keys: Sequence[Column | str], count: str, measures: Sequence[Column] = ()
+) -> Tally:
+    """Count the admitted lines per ``keys``, with further ``measures``, and the rejected ones in the same pass.
+
+    The outcome is part of the aggregation. Spark's counters would count a split again that is re-read after the loss
+    of an executor, and are discarded when no line is admitted.
+    """
+    outcome = F.col("outcome")
+    judged = parse_lines(lines, rule.layout).withColumn("outcome", rule.outcome())
+    groups = materialize(judged.groupBy(outcome, *keys).agg(row_count(count), *measures))
+    rejected = groups.where(outcome.isin(*rule.reject_reasons)).groupBy(outcome).agg(F.sum(count)).collect()
+    admitted = groups.where(outcome == ADMITTED).drop("outcome")
+    return Tally(rule, admitted, dict.fromkeys(rule.reject_reasons, 0) | dict(rejected))

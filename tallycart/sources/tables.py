@@ -39,6 +39,16 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(f"{data_dir}/product_catalog.parquet")
 
 
+def activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity log as a stream of the files that land in its folder."""
+    return spark.readStream.schema(ACTIVITY_SCHEMA).parquet(f"{data_dir}/user_activity.parquet")
+
+
+def transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions as a stream of the files that land in their folder."""
+    return spark.readStream.schema(TRANSACTION_SCHEMA).parquet(f"{data_dir}/shop_transactions.parquet")
+
+
 def line_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A folder of text files that is kept as a table, one row per line."""
     return spark.read.schema(LINE_SCHEMA).parquet(f"{data_dir}/{name}.parquet")

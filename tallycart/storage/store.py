@@ -55,9 +55,9 @@ def _label(partition: str) -> Column:
 class Snapshot:
     """The tables of a store as one manifest lists them."""
 
-    def __init__(self, spark: SparkSession, path: str, manifest: dict[str, Any]) -> None:
+    def __init__(self, spark: SparkSession, root: str, manifest: dict[str, Any]) -> None:
         self.spark = spark
-        self.path = path
+        self.root = root
         self.progress = manifest["progress"]
         self.folders: dict[str, dict[str, list[str]]] = manifest["folders"]
 
@@ -65,7 +65,7 @@ class Snapshot:
         """The Parquet folders that hold the given partitions, or the whole table."""
         stored = self.folders.get(table.name, {})
         wanted = stored.keys() if partitions is None else stored.keys() & set(partitions)
-        return [f"{self.path}/{folder}" for label in sorted(wanted) for folder in stored[label]]
+        return [f"{self.root}/{folder}" for label in sorted(wanted) for folder in stored[label]]
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
@@ -99,7 +99,7 @@ class Change(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         folder = unused_path(table.name, "write")
-        target = f"{self.path}/{folder}"
+        target = f"{self.root}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.partition is None:
             rows.write.parquet(target)
@@ -120,15 +120,15 @@ Merge = Callable[[Change, DataFrame], object]
 class Store:
     """A folder of tables that are committed together."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._files = Files(spark, path)
-        self._manifests = f"{self.path}/manifests"
+        self.folder = folder.rstrip("/")
+        self._files = Files(spark, folder)
+        self._manifests = f"{self.folder}/manifests"
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
-        return Snapshot(self.spark, self.path, self._last_manifest())
+        return Snapshot(self.spark, self.folder, self._last_manifest())
 
     def read(self, table: Table) -> DataFrame:
         """The table's committed rows. Later changes don't disturb the returned DataFrame."""
@@ -141,7 +141,7 @@ class Store:
         ``progress``, any JSON value, is committed with it; without one the store keeps the progress that it had.
         """
         manifest = self._last_manifest()
-        change = Change(self.spark, self.path, manifest)
+        change = Change(self.spark, self.folder, manifest)
         with temporary_results():
             yield change
         version = manifest["version"] + 1

@@ -42,6 +42,6 @@ class StreamJob:
             .start()
         )
 
-    def catch_up(self, store_path: str) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start(store_path).awaitTermination()
+    def run(self, store_path: str, every: str | None = None) -> None:
+        """Start the job and wait for it to end."""
+        self.start(store_path, every).awaitTermination()

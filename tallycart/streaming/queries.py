@@ -24,9 +24,8 @@ def stream_transaction_file_ingest(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_activity_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity feed as a table that holds each record once."""
-    return _replay(spark, ingest.activity_dedup, TableFeed(tables.activity(spark, data_dir))).read(
-        ingest.ACTIVITY_RECORDS
-    )
+    activity = TableFeed(tables.activity(spark, data_dir))
+    return _replay(spark, ingest.activity_dedup, activity).read(ingest.ACTIVITY_RECORDS)
 
 
 def stream_top_engaged_users(spark: SparkSession, data_dir: str) -> DataFrame:

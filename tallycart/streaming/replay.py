@@ -24,7 +24,7 @@ class TableFeed:
         first, last = self.rows.selectExpr("unix_date(min(load_day))", "unix_date(max(load_day))").first()
         if first is None:
             return F.lit(0)
-        return F.expr(f"(unix_date(load_day) - {first}) * {deliveries:d} DIV {last - first + 1}")
+        return F.floor((F.unix_date("load_day") - first) * deliveries / (last - first + 1))
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         rows.write.mode("append").parquet(inbox)
@@ -37,7 +37,7 @@ class FileFeed(TableFeed):
     """A line archive that arrives as whole text files, in no particular order."""
 
     def delivery(self, deliveries: int) -> Column:
-        return F.expr(f"pmod(hash(file_name), {deliveries:d})")
+        return F.pmod(F.hash("file_name"), deliveries)
 
     def deliver(self, rows: DataFrame, inbox: str) -> None:
         restore_files(rows, inbox, keep_order=False)
@@ -57,5 +57,5 @@ def replay(job: Callable[..., StreamJob], feeds: Sequence[TableFeed], folder: st
     for number in range(deliveries):
         for feed, inbox, schedule in zip(feeds, inboxes, schedules):
             feed.deliver(feed.rows.where(schedule == number), inbox)
-        job(*(feed.stream(inbox) for feed, inbox in zip(feeds, inboxes))).catch_up(store_path)
+        job(*(feed.stream(inbox) for feed, inbox in zip(feeds, inboxes))).run(store_path)
     return Store(feeds[0].rows.sparkSession, store_path).snapshot()
