@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.measures import ratio, row_count, sums
 from tallycart.graph.propagation import propagate
-from tallycart.operators.facts import BROWSE, PURCHASE, has_type, known
+from tallycart.operators.facts import known
 from tallycart.operators.navigation import user_steps
 from tallycart.plans.joins import lookup
 from tallycart.storage.scratch import materialize
@@ -22,7 +22,7 @@ def product_pagerank(activity: DataFrame, iterations: int = ITERATIONS, damping:
     Products pass their score to their successors in proportion to the moves, and dead ends pass it to all products
     equally. The scores start out equal and always add up to 1.
     """
-    came_from = F.nullif(F.col("origin.product_id"), F.col("product_id"))
+    came_from = F.nullif("viewed_before", "product_id")
     arrivals = materialize(
         user_steps(activity)
         .groupBy(came_from.alias("source"), F.col("product_id").alias("target"))
@@ -45,12 +45,11 @@ def purchase_path_probability(activity: DataFrame, iterations: int = ITERATIONS)
     A view is followed by a purchase, another view or nothing. ``direct_probability`` is the share of the product's
     ``views`` that a purchase follows at once; ``purchase_probability`` also counts paths of up to ``iterations`` views.
     """
-    viewed_before = F.when(F.col("origin.activity_type") == BROWSE, F.col("origin.product_id"))
-    viewed = F.when(has_type(BROWSE), F.col("product_id"))
+    viewed = F.when(~F.col("is_purchase"), F.col("product_id"))
     # A transition without an earlier view begins a path, and one without a later view ends in a purchase.
     transitions = materialize(
-        user_steps(activity, (BROWSE, PURCHASE))
-        .groupBy(viewed_before.alias("earlier"), viewed.alias("later"))
+        user_steps(activity, with_purchases=True)
+        .groupBy(F.col("viewed_before").alias("earlier"), viewed.alias("later"))
         .agg(row_count("steps"))
     )
     sales = transitions.where("later IS NULL").selectExpr("earlier AS node", "steps AS sales")

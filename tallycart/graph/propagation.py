@@ -23,12 +23,14 @@ def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     hub are salted over several lanes, and its value is copied into each.
     """
     # A node's base travels on a loop of weight 0, which also keeps nodes without incoming edges alive.
-    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("weight"), "base")
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base")
     edges = materialize(edges.unionByName(loops, allowMissingColumns=True))
     hubs = find_hot_keys(edges, ["source"])
     if hubs:
         edges = hubs.with_lanes(edges).withColumn("lane", F.pmod(F.hash("target"), LANES)).drop(LANES)
-    edges = edges.repartition(shuffle_partitions(edges.sparkSession), *_meeting_key(hubs)).persist()
+    edges = edges.repartition(shuffle_partitions(edges.sparkSession), *_meeting_key(hubs))
+    # Each step sums by target, which is markedly faster when a target's edges lie together.
+    edges = edges.sortWithinPartitions("target").persist()
     try:
         values = nodes.select("node", "value")
         for step in range(1, steps + 1):

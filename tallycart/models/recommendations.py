@@ -61,8 +61,11 @@ def _related_products(seen: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("neighbour_id", "weight")).alias("neighbours"))
     )
     votes = F.ceil(VOTE_PARTS * F.col("interest") * F.col("weight"))
+    # With a user's products in one task, most votes are added up before they are shuffled.
     return (
         lookup(seen, materialize(neighbours), ["product_id"])
+        .hint("rebalance", "user_id")
+        .sortWithinPartitions("user_id")
         .select("user_id", "interest", F.inline("neighbours"))
         .select("user_id", F.col("neighbour_id").alias("product_id"), votes.alias("votes"))
     )

@@ -44,19 +44,21 @@ def cart_outcomes(carts: DataFrame, purchases: DataFrame, lifetime: timedelta =
     ``transaction_id`` and ``purchase_ts`` are null if there is none; the lowest id wins among equal times. One
     purchase may settle several carts.
     """
-    purchase = F.when(known("transaction_id"), F.struct("transaction_id", F.col("instant").alias("purchase_ts")))
-    in_time = F.col("next_purchase.purchase_ts") <= F.col("instant") + lifetime
+    own_id, own_ts = F.col("transaction_id"), F.when(known("transaction_id"), F.col("instant"))
+    next_id, next_ts = F.coalesce(own_id, "later_id"), F.coalesce(own_ts, "later_ts")
+    in_time = next_ts <= F.col("instant") + lifetime
 
     def outcomes(rows: DataFrame, scan: Scan) -> DataFrame:
         instants = rows.groupBy(*USER_PRODUCT, "instant").agg(
             F.bool_or(F.isnull("transaction_id")).alias("has_cart"), F.min("transaction_id").alias("transaction_id")
         )
-        return (
-            scan(instants, USER_PRODUCT, [F.desc("instant")], later_purchase=LastBefore(purchase))
-            .where("has_cart")
-            .withColumn("next_purchase", F.coalesce(purchase, "later_purchase"))
-            .withColumn("match", F.when(in_time, F.col("next_purchase")))
-            .select(*USER_PRODUCT, F.col("instant").alias("cart_ts"), "match.*")
+        backwards = [F.desc("instant")]
+        scanned = scan(instants, USER_PRODUCT, backwards, later_id=LastBefore(own_id), later_ts=LastBefore(own_ts))
+        return scanned.where("has_cart").select(
+            *USER_PRODUCT,
+            F.col("instant").alias("cart_ts"),
+            F.when(in_time, next_id).alias("transaction_id"),
+            F.when(in_time, next_ts).alias("purchase_ts"),
         )
 
     timeline = carts.withColumnRenamed("cart_ts", "instant").unionByName(
@@ -115,13 +117,10 @@ def _attribute_sales(timeline: DataFrame, scan: Scan) -> DataFrame:
         USER_PRODUCT,
         ["instant", "transaction_id", "log_id"],
         touches=SumBefore(F.col("is_new_view").cast("int")),
-        touch=LastBefore(F.when(is_view, F.struct("log_id", "instant"))),
+        touch_log_id=LastBefore(F.col("log_id")),
+        touch_ts=LastBefore(F.when(is_view, F.col("instant"))),
     )
+    seconds = whole_units(F.col("instant") - F.col("touch_ts"), timedelta(seconds=1))
     return scanned.where(~is_view).select(
-        "transaction_id",
-        "revenue",
-        "touches",
-        F.col("touch.log_id").alias("touch_log_id"),
-        F.col("touch.instant").alias("touch_ts"),
-        whole_units(F.col("instant") - F.col("touch.instant"), timedelta(seconds=1)).alias("seconds_to_purchase"),
+        "transaction_id", "revenue", "touches", "touch_log_id", "touch_ts", seconds.alias("seconds_to_purchase")
     )

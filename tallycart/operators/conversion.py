@@ -25,16 +25,16 @@ from tallycart.operators.facts import (
 from tallycart.plans.ordered import LastBefore, Scan, analyse_by_key
 
 
-def funnel_tallies(activity: DataFrame, transactions: DataFrame, *also_by: str) -> DataFrame:
+def funnel_tallies(activity: DataFrame, transactions: DataFrame) -> DataFrame:
     """Interactions, purchases and revenue per product and category as written. It works on streams too.
 
     Both tables go through one hash aggregation, so a popular product costs one row per task and nothing is joined.
     """
-    seen = activity.select("product_id", *also_by, F.lit("").alias("category"))
-    sold = priced(transactions).select("product_id", *also_by, "category", "revenue")
+    seen = activity.select("product_id", F.lit("").alias("category"))
+    sold = priced(transactions).select("product_id", "category", "revenue")
     return (
         seen.unionByName(sold, allowMissingColumns=True)
-        .groupBy("product_id", *also_by, "category")
+        .groupBy("product_id", "category")
         .agg(
             F.count_if(F.isnull("revenue")).alias("interactions"),
             F.count("revenue").alias("purchases"),
@@ -74,16 +74,19 @@ def daily_category_conversion(activity: DataFrame, transactions: DataFrame) -> D
 
     Rows without a time are left out. A product belongs to the same category on all dates.
     """
-    tallies = funnel_tallies(
-        activity.where(known("activity_ts")).withColumn("report_date", F.to_date("activity_ts")),
-        timed(transactions).withColumn("report_date", F.to_date("transaction_ts")),
-        "report_date",
+
+    def per_day(rows: DataFrame, time: str, count: str) -> DataFrame:
+        return rows.where(known(time)).groupBy("product_id", F.to_date(time).alias("report_date")).agg(row_count(count))
+
+    sales = timed(priced(transactions))
+    tallies = per_day(activity, "activity_ts", "interactions").unionByName(
+        per_day(sales, "transaction_ts", "purchases"), allowMissingColumns=True
     )
-    # Both windows hold one row per calendar day.
+    sold_as = sales.select(F.col("product_id").alias("sold_id"), "category").distinct()
+    owners = sold_as.groupBy("sold_id").agg(F.max("category").alias("category"))
+    # A product brings at most two rows per calendar day to the join, and a category one to the window.
     daily = (
-        tallies.groupBy("product_id", "report_date")
-        .agg(F.max("category").alias("category"), *sums("interactions", "purchases"))
-        .withColumn("category", F.max("category").over(Window.partitionBy("product_id")))
+        categorised(tallies.join(owners, F.col("product_id").eqNullSafe(F.col("sold_id")), "left"))
         .groupBy("category", "report_date")
         .agg(*sums("interactions", "purchases"))
     )

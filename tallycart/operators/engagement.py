@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.clock import week_start
-from tallycart.functions.measures import best_by, row_count
+from tallycart.functions.measures import row_count, sums
 from tallycart.operators.catalog import with_listed_category
 from tallycart.operators.facts import known
 from tallycart.plans.ordered import Scan, SumBefore, analyse_by_key, scan_in_slices
@@ -123,13 +123,10 @@ def user_peak_rates(activity: DataFrame, span: timedelta = BURST_SPAN) -> DataFr
         return (
             scan(changes, ["user_id"], ["instant", "change"], earlier=SumBefore(F.col("change")))
             .where("change > 0")
-            .withColumn("rate", F.col("earlier") + F.col("change"))
+            .groupBy("user_id", (F.col("earlier") + F.col("change")).alias("rate"))
+            .agg(F.sum("change").alias("n_events"), F.min("instant").alias("reached"))
             .groupBy("user_id")
-            .agg(
-                F.sum("change").alias("n_events"),
-                F.max("rate").alias("peak_rate"),
-                best_by("instant", "rate").alias("peak_ts"),
-            )
+            .agg(*sums("n_events"), F.max("rate").alias("peak_rate"), F.max_by("reached", "rate").alias("peak_ts"))
         )
 
     event = ("log_id", "user_id", "activity_ts")

@@ -1,63 +1,61 @@
 """How shoppers move from product to product.
 
-A *move* is two consecutive views by one user, of different products and within one visit.
+A *move* is two consecutive views by one user, of different products and at most half an hour apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import ratio, row_count
-from tallycart.operators.facts import BROWSE, has_type, traceable
+from tallycart.operators.facts import BROWSE, PURCHASE, has_type, traceable
 from tallycart.operators.sessions import SESSION_GAP
-from tallycart.plans.ordered import LastBefore, Scan, analyse_by_key
+from tallycart.plans.ordered import Previous, Scan, analyse_by_key
 from tallycart.plans.ranking import top_k_per_group
 from tallycart.storage.scratch import materialize
 
-_IS_MOVE = "origin.product_id <> product_id"
 
+def user_steps(activity: DataFrame, with_purchases: bool = False, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """One row per distinct view, and optionally purchase action, of a known user, product and time.
 
-def user_steps(activity: DataFrame, types: Sequence[str] = (BROWSE,), gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's distinct steps of the given types, with the ``origin`` step before each if that is within ``gap``."""
-    order = ["activity_ts", "log_id", "product_id", "activity_type"]
-    previous = LastBefore(F.struct("activity_ts", "product_id", "activity_type"))
-    origin = F.when(F.col("activity_ts") <= F.col("origin.activity_ts") + gap, F.col("origin"))
+    A step has its ``product_id``, ``is_purchase``, and the product ``viewed_before`` it if the user's previous step was
+    a view at most ``gap`` earlier.
+    """
+    order = ["activity_ts", "log_id", "product_id", "is_purchase"]
+    previous = {f"previous_{name}": Previous(F.col(name)) for name in ("activity_ts", "product_id", "is_purchase")}
+    follows_view = ~F.col("previous_is_purchase") & (F.col("activity_ts") <= F.col("previous_activity_ts") + gap)
 
     def link(steps: DataFrame, scan: Scan) -> DataFrame:
-        return scan(steps.distinct(), ["user_id"], order, origin=previous).withColumn("origin", origin)
+        return scan(steps.distinct(), ["user_id"], order, **previous).select(
+            "product_id", "is_purchase", F.when(follows_view, F.col("previous_product_id")).alias("viewed_before")
+        )
 
-    wanted = traceable(activity, "activity_ts").where(has_type(*types))
-    return analyse_by_key(wanted.select("user_id", *order), ["user_id"], link)
-
-
-def product_moves(activity: DataFrame) -> DataFrame:
-    """The number of ``moves`` from each product to each ``next_product_id``, over all users."""
-    return (
-        user_steps(activity)
-        .where(_IS_MOVE)
-        .groupBy(F.col("origin.product_id").alias("product_id"), F.col("product_id").alias("next_product_id"))
-        .agg(row_count("moves"))
-    )
+    wanted = traceable(activity, "activity_ts").where(has_type(BROWSE, PURCHASE) if with_purchases else has_type(BROWSE))
+    steps = wanted.withColumn("is_purchase", has_type(PURCHASE)).select("user_id", *order)
+    return analyse_by_key(steps, ["user_id"], link)
 
 
 def viewed_together(activity: DataFrame) -> DataFrame:
     """For each product and ``neighbour_id``, the ``moves`` between the two in either direction."""
-    start, end = F.col("origin.product_id"), F.col("product_id")
-    both_ways = F.stack(F.lit(2), start, end, end, start).alias("product_id", "neighbour_id")
-    moves = user_steps(activity).where(_IS_MOVE).select(both_ways)
-    return materialize(moves.groupBy("product_id", "neighbour_id").agg(row_count("moves")))
+    both_ways = F.stack(F.lit(2), "product_id", "next_product_id", "next_product_id", "product_id")
+    links = _moves(activity).select(both_ways.alias("product_id", "neighbour_id"))
+    return materialize(links.groupBy("product_id", "neighbour_id").agg(row_count("moves")))
 
 
 def next_viewed_products(activity: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` products most often viewed next after each product, with their share of all moves that leave it."""
-    moves = product_moves(activity)
+    moves = _moves(activity).groupBy("product_id", "next_product_id").agg(row_count("moves"))
     leaving = moves.groupBy("product_id").agg(F.sum("moves").alias("moves_out"))
     return (
         top_k_per_group(moves, ["product_id"], "moves", "next_product_id", k, "next_rank")
         .join(leaving, "product_id")
         .select("product_id", "next_rank", "next_product_id", "moves", ratio("moves", "moves_out").alias("move_share"))
     )
+
+
+def _moves(activity: DataFrame) -> DataFrame:
+    moves = user_steps(activity).where("viewed_before <> product_id")
+    return moves.selectExpr("viewed_before AS product_id", "product_id AS next_product_id")

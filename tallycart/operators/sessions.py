@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.measures import row_count, sums
 from tallycart.operators.facts import ADD_TO_CART, PURCHASE, has_type, known
-from tallycart.plans.ordered import LastBefore, Scan, SumBefore, analyse_by_key
+from tallycart.plans.ordered import Previous, Scan, SumBefore, analyse_by_key
 
 SESSION_GAP = timedelta(minutes=30)
 
@@ -29,8 +29,8 @@ def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
             F.count_if(has_type(ADD_TO_CART)).alias("carts"),
             F.count_if(has_type(PURCHASE)).alias("purchase_actions"),
         )
-        actions = scan(actions, ["user_id"], order, previous_ts=LastBefore(F.col("activity_ts")))
-        actions = scan(actions, ["user_id"], order, earlier_visits=SumBefore(opens_visit))
+        actions = scan(actions, ["user_id"], order, previous_ts=Previous(F.col("activity_ts")))
+        actions = scan(actions, ["user_id"], order, earlier_visits=SumBefore(opens_visit), position=SumBefore(F.lit(1)))
         return _describe_visits(actions.withColumn("session_no", F.col("earlier_visits") + opens_visit))
 
     timed = activity.where(known("user_id", "activity_ts")).select("user_id", "activity_type", *order)
@@ -38,12 +38,11 @@ def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
 
 
 def _describe_visits(actions: DataFrame) -> DataFrame:
-    first_product = F.min(F.when(known("product_id"), F.struct("activity_ts", "product_id")))
     return actions.groupBy("user_id", "session_no").agg(
         F.min("activity_ts").alias("session_start"),
         F.max("activity_ts").alias("session_end"),
         *sums("interactions"),
         F.count_distinct("product_id").alias("products"),
         *sums("carts", "purchase_actions"),
-        first_product["product_id"].alias("entry_product_id"),
+        F.min_by("product_id", F.when(known("product_id"), F.col("position"))).alias("entry_product_id"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.measures import or_zero
 from tallycart.plans.skew import find_hot_keys
+from tallycart.session import shuffle_partitions
 from tallycart.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -28,8 +29,8 @@ class SumBefore:
 
     value: Column
 
-    def over(self, earlier: WindowSpec) -> Column:
-        return or_zero(F.sum(self.value).over(earlier))
+    def over(self, group: WindowSpec) -> Column:
+        return or_zero(F.sum(self.value).over(group.rowsBetween(Window.unboundedPreceding, -1)))
 
     @staticmethod
     def combine(earlier: Column, later: Column) -> Column:
@@ -42,14 +43,21 @@ class LastBefore:
 
     value: Column
 
-    def over(self, earlier: WindowSpec) -> Column:
-        return F.last(self.value, ignorenulls=True).over(earlier)
+    def over(self, group: WindowSpec) -> Column:
+        return F.last(self.value, ignorenulls=True).over(group.rowsBetween(Window.unboundedPreceding, -1))
 
     @staticmethod
     def combine(earlier: Column, later: Column) -> Column:
         return F.coalesce(later, earlier)
 
 
+class Previous(LastBefore):
+    """A ``value`` that is never null, taken from the row just before. This is cheaper than ``LastBefore``."""
+
+    def over(self, group: WindowSpec) -> Column:
+        return F.lag(self.value).over(group)
+
+
 LookBack = SumBefore | LastBefore
 
 
@@ -63,17 +71,20 @@ class Scan(Protocol):
 
 def scan_whole_groups(rows: DataFrame, group_by: Sequence[str], order_by: Order, /, **added: LookBack) -> DataFrame:
     """The ``Scan`` for groups that fit a task."""
-    earlier = Window.partitionBy(*group_by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns({name: look_back.over(earlier) for name, look_back in added.items()})
+    group = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumns({name: look_back.over(group) for name, look_back in added.items()})
 
 
 def scan_in_slices(rows: DataFrame, group_by: Sequence[str], order_by: Order, /, **added: LookBack) -> DataFrame:
     """The ``Scan`` for groups of any size. Without ``group_by`` the whole table is one group."""
     sliced = rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id())
+    # Hashing the slice numbers for the window would give some tasks several slices and others none.
+    sliced = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     piece = ["_slice", *group_by]
     is_last = F.lead("_slice").over(Window.partitionBy(*piece).orderBy(*order_by)).isNull()
     # The cuts differ from run to run, so both uses below have to read the same written slices.
     scanned = materialize(scan_whole_groups(sliced, piece, order_by, **added).withColumn("_is_last", is_last))
+    # As a struct, a group joins null-safely. The first field keeps it from being a constant for a whole table.
     scanned = scanned.withColumn("_group", F.struct(F.isnotnull("_slice"), *group_by))
 
     # A group's last row in a slice gives the state at that cut; scanning those rows gives what each slice starts with.

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.session import shuffle_partitions
+
 TILE_SIDE = 500
 
 
@@ -28,4 +30,7 @@ def tiled_join(
     row, column = (F.pmod(F.hash(member), tiles) for member in members)
     left = left.withColumn("_row", row).withColumn("_column", every_tile)
     right = right.withColumn("_column", column).withColumn("_row", every_tile).drop(group_size)
-    return left.join(right.hint("shuffle_merge"), [*key, "_row", "_column"]).drop("_row", "_column")
+    # Spark would size the tasks by their input, which says little about their matches.
+    tile, tasks = [*key, "_row", "_column"], shuffle_partitions(left.sparkSession)
+    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
+    return left.join(right.hint("shuffle_merge"), tile).drop("_row", "_column")
