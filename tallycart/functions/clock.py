@@ -37,6 +37,11 @@ def week_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
+def weeks_between(start: Column, end: Column) -> Column:
+    """The Mondays of all weeks that a period touches."""
+    return F.sequence(week_start(start), week_start(end), F.lit(timedelta(weeks=1)))
+
+
 def month_start(time: Column | str) -> Column:
     """The date of the month's first day."""
     return F.trunc(F.to_date(time), "month")

@@ -20,13 +20,13 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[
 
 
 def computed_once(value: Column) -> Column:
-    """``value`` as a generated column, which the optimiser does not copy into every later filter."""
+    """``value`` as a generated column, which the optimiser does not copy into every expression that uses it."""
     return F.explode(F.array(value))
 
 
 def split_csv(line: Column) -> Column:
     """The fields of a CSV line, for ``csv_field``. Trailing commas add none, and an empty line has one."""
-    body = F.rtrim(line, F.lit(","))
+    body = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
     quote_aware = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(_CSV_FIELD))
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(body, ","))
 
@@ -36,9 +36,9 @@ def csv_field(fields: str, index: int) -> Column:
     return F.coalesce(F.replace(F.get(fields, index), F.lit('""'), F.lit('"')), F.lit(""))
 
 
-def parse_amount(text: Column) -> Column:
-    """Money as decimal(18,2), with halves of a cent rounded away from zero."""
-    amount = text.try_cast(MONEY)
+def parse_amount(text: Column, money_type: str = MONEY) -> Column:
+    """Money that fits the given type, with halves of a cent rounded away from zero."""
+    amount = text.try_cast(money_type)
     # Rounding 1e-999999999 as a decimal would compute a power of ten with that many digits.
     vanishing = F.abs(text.try_cast("double")) < 0.001
     scientific = F.when(vanishing, 0).otherwise(amount)

@@ -60,9 +60,10 @@ def purchase_path_probability(activity: DataFrame, iterations: int = ITERATIONS)
         .groupBy("node")
         .agg(*sums("views"), ratio(F.sum("sales"), F.sum("views")).alias("base"))
     )
-    onward = transitions.where(known("earlier", "later")).withColumnRenamed("earlier", "node")
+    onward = transitions.where(known("earlier", "later"))
+    onward = lookup(onward, products.withColumnRenamed("node", "earlier"), ["earlier"])
     # A chance flows against the direction of browsing, from the later view to the earlier one.
-    edges = lookup(onward, products, ["node"]).selectExpr("later AS source", "node AS target", "steps / views AS weight")
+    edges = onward.selectExpr("later AS source", "earlier AS target", "steps / views AS weight")
     chances = propagate(products.withColumn("value", F.lit(0.0)), edges, iterations)
     return products.join(chances, "node").select(
         F.col("node").alias("product_id"),

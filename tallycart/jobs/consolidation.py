@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import MONEY
 from tallycart.plans.ordered import with_position
 from tallycart.sinks.reports import write_ranking_csv
 from tallycart.sources.rankings import read_rankings
@@ -36,14 +37,16 @@ class Consolidation:
         return numbered.select("row_no", "category", "product_name", "total_revenue", "price")
 
 
-def consolidate_rankings(spark: SparkSession, rankings_path: str, output: str) -> Consolidation:
-    """Write the good lines of all ranking files, in file and line order, as a CSV under ``output``.
+def consolidate_rankings(
+    spark: SparkSession, rankings_path: str, output: str, total_type: str = MONEY
+) -> Consolidation:
+    """Write the good lines of all ranking files, in file and line order, as one CSV.
 
     Nothing is ranked or summed again, and content is parsed, never evaluated. Bad lines are skipped. If there are any,
     they are written beside the CSV as JSON, each with its file name.
     """
     with publishing(spark, output) as folder:
-        lines = materialize(read_rankings(spark, rankings_path))
+        lines = materialize(read_rankings(spark, rankings_path, total_type))
         is_good = F.col("is_good")
         kept, skipped = lines.agg(F.count_if(is_good), F.count_if(~is_good)).first()
         write_ranking_csv(lines.where(is_good), kept, f"{folder}/{CSV_FOLDER}", _LINE_ORDER)

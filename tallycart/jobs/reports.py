@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import money_total
+from tallycart.functions.measures import MONEY_TOTAL, money_total
 from tallycart.jobs.consolidation import consolidate_rankings
 from tallycart.operators.conversion import conversion_from_funnel, funnel_from_tallies
 from tallycart.operators.engagement import TOP_USERS, rank_levels, rank_users
@@ -106,7 +106,7 @@ def top_products_report(
         totals = tally_admitted(transactions, REVENUE, ["product_id"], "purchases", [money_total()])
         rows = materialize(rank_products(totals.rows, products, k))
         write_product_parts(rows, f"{folder}/{PARTS_FOLDER}")
-        consolidate_rankings(spark, f"{folder}/{PARTS_FOLDER}", f"{folder}/{MERGED_FOLDER}")
+        consolidate_rankings(spark, f"{folder}/{PARTS_FOLDER}", f"{folder}/{MERGED_FOLDER}", MONEY_TOTAL)
     return _report(output, rows, totals)
 
 

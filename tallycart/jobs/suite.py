@@ -16,7 +16,7 @@ from tallycart.functions.measures import MONEY_TOTAL
 from tallycart.jobs import reports
 from tallycart.plans.ordered import with_position
 from tallycart.sinks.reports import CONVERSION_LAYOUT, ENGAGEMENT_LAYOUT, PEAK_HOUR_LAYOUT
-from tallycart.sources.lines import read_lines
+from tallycart.sources.lines import LINE_FEED, read_lines
 from tallycart.sources.rankings import read_rankings
 from tallycart.storage.files import Files, is_published
 
@@ -84,10 +84,10 @@ def _read_headlines(spark: SparkSession, run_folder: str, name: str) -> DataFram
         raise JobError(f"{run_folder} has no complete {name} report")
     if name in _HEADLINES:
         layout, *columns = _HEADLINES[name]
-        lines = read_lines(spark, folder)
+        lines = read_lines(spark, folder, line_end=LINE_FEED)
         label, measure = (layout.value_in("line", column) for column in columns)
     else:
-        lines = read_rankings(spark, f"{folder}/{reports.PARTS_FOLDER}")
+        lines = read_rankings(spark, f"{folder}/{reports.PARTS_FOLDER}", MONEY_TOTAL)
         label, measure = F.col("category"), F.col("total_revenue")
     return lines.select(
         F.lit(name).alias("report"), "line_id", label.alias("label"), measure.cast(MONEY_TOTAL).alias("measure")

@@ -12,7 +12,7 @@ from tallycart.operators.catalog import latest_products
 from tallycart.sources import tables
 from tallycart.sources.lines import read_lines, stream_lines
 from tallycart.storage.store import Store
-from tallycart.streaming import ingest, journeys, reports
+from tallycart.streaming import ingest, journeys, reports, trending
 from tallycart.streaming.job import StreamJob
 
 Source = Callable[[SparkSession, str], DataFrame]
@@ -38,7 +38,7 @@ LIVE_TABLES: dict[str, tuple[Callable[..., StreamJob], list[Source]]] = {
     "peak-hours": (reports.peak_purchase_hour, [tables.transaction_stream]),
     "top-products": (reports.top_products, [tables.transaction_stream, _current_products]),
     "hourly-revenue": (reports.hourly_revenue, [tables.transaction_stream]),
-    "trending-products": (reports.trending_products, [tables.activity_stream]),
+    "trending-products": (trending.trending_products, [tables.activity_stream]),
     "sessions": (journeys.user_sessions, [tables.activity_stream]),
     "cart-outcomes": (journeys.cart_outcomes, [tables.activity_stream, tables.transaction_stream]),
 }
@@ -52,14 +52,18 @@ def load_table(spark: SparkSession, loaded_table: str, data_dir: str, store_path
     return store
 
 
-def stream_table(spark: SparkSession, live_table: str, data_dir: str, store_path: str, every: str | None = None) -> Store:
+def stream_table(
+    spark: SparkSession, live_table: str, data_dir: str, store_path: str, every: str | None = None
+) -> Store:
     """Keep a live table current from the Parquet files that land in the data folder's tables."""
     job, sources = LIVE_TABLES[live_table]
     job(*(source(spark, data_dir) for source in sources)).run(store_path, every)
     return Store(spark, store_path)
 
 
-def ingest_transactions(spark: SparkSession, transactions_path: str, store_path: str, every: str | None = None) -> Store:
+def ingest_transactions(
+    spark: SparkSession, transactions_path: str, store_path: str, every: str | None = None
+) -> Store:
     """Append the transaction CSV files that land in a folder to a table, and their bad lines to a quarantine."""
     ingest.transaction_file_ingest(stream_lines(spark, transactions_path)).run(store_path, every)
     return Store(spark, store_path)

@@ -33,7 +33,8 @@ def merge_catalog_history(change: Change, batch: DataFrame) -> None:
     in_time = Window.partitionBy("product_id").orderBy("valid_from", "version_no")
     values = F.struct("product_name", "category", "price")
     out_of_order = F.raise_error("catalogue loads must be merged in the order of their load days")
-    opens_version = F.when(known("version_no", "previous"), out_of_order).otherwise(~values.eqNullSafe(F.col("previous")))
+    differs = ~values.eqNullSafe(F.col("previous"))
+    opens_version = F.when(known("version_no", "previous"), out_of_order).otherwise(differs)
     first_no = F.coalesce(F.first("version_no").over(in_time), F.lit(1))
     versions = (
         timeline.withColumn("previous", F.lag(values).over(in_time))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.clock import hour_start, midnight
 from tallycart.functions.measures import or_zero, row_count
 from tallycart.operators.facts import timed
+from tallycart.storage.scratch import materialize
 
 LEVEL_DAYS = 28
 
@@ -25,7 +26,7 @@ def hourly_demand_forecast(transactions: DataFrame, cutoff: date, days: int = 14
     A forecast is the category's weekly level over the last four weeks, times its share for the weekday, times its share
     for the hour. Categories without a purchase before the cutoff get none.
     """
-    hourly = (
+    hourly = materialize(
         timed(transactions)
         .groupBy("category", hour_start("transaction_ts").alias("hour_start"))
         .agg(row_count("actual"))

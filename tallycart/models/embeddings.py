@@ -6,6 +6,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import ratio
+from tallycart.functions.text import computed_once
 from tallycart.operators.facts import known
 from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
@@ -29,15 +31,16 @@ def product_embeddings(activity: DataFrame, dimensions: int = 32, iterations: in
     links = lookup(viewed_together(activity), index, ["product_id"])
     links = lookup(links, index.selectExpr("product_id AS neighbour_id", "id AS user"), ["neighbour_id"])
     # Every product is its own neighbour, which also gives a vector to those that were never browsed with another.
-    ratings = links.selectExpr("user", "id AS item", "ln(1 + moves) AS rating").union(index.select("id", "id", F.lit(1.0)))
+    loops = index.selectExpr("id AS user", "id AS item", "1D AS rating")
+    ratings = links.selectExpr("user", "id AS item", "ln(1 + moves) AS rating").union(loops)
 
     blocks = shuffle_partitions(activity.sparkSession)
     als = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed)
     factors = als.setNumBlocks(blocks).fit(materialize(ratings)).itemFactors
-    unit_length = F.transform("features", lambda value: (value / F.col("length")).cast("float"))
+    unit_length = F.transform("features", lambda value: ratio(value, "length").cast("float"))
     return (
         index.join(factors, "id")
-        .withColumn("length", F.greatest(F.sqrt(_dot("features", "features")), F.lit(1e-30)))
+        .withColumn("length", computed_once(F.sqrt(_dot("features", "features"))))
         .select("product_id", unit_length.alias("embedding"))
     )
 

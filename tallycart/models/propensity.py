@@ -45,10 +45,11 @@ def cart_purchase_propensity(activity: DataFrame, transactions: DataFrame, cutof
 
 
 def _with_record(carts: DataFrame, history: DataFrame, owner: str, base_rate: float, prior_carts: int) -> DataFrame:
-    """Add the log odds that a past cart of the same user or product was bought. A cart is left out of its own record."""
+    """Add the log odds that another past cart of the same user or product was bought."""
     key = f"{owner}_id"
     record = history.groupBy(key).agg(row_count("past_carts"), F.count_if("bought").alias("past_sales"))
     own = F.col("is_history").cast("int")
     others = or_zero("past_carts") - own + prior_carts
     sold = or_zero("past_sales") - own * F.col("bought").cast("int") + prior_carts * base_rate
-    return lookup(carts, record, [key], "left").select(*carts.columns, F.log(sold / (others - sold)).alias(f"{owner}_odds"))
+    odds = F.log(sold / (others - sold)).alias(f"{owner}_odds")
+    return lookup(carts, record, [key], "left").select(*carts.columns, odds)

@@ -1,4 +1,9 @@
-"""The products that each user is likely to turn to next."""
+"""The products that each user is likely to turn to next.
+
+A product's score adds two chances: that the user moves to it from one of their own products, and that any shopper
+picks it. Only a neighbour of the user's products has the first, and among all others the most popular score highest.
+Those two groups therefore hold the user's best products exactly, and no user is compared with the whole catalogue.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.clock import midnight
-from tallycart.functions.measures import row_count
+from tallycart.functions.measures import or_zero, ratio, row_count
 from tallycart.operators.facts import USER_PRODUCT, traceable
 from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
@@ -16,71 +21,82 @@ from tallycart.plans.ordered import with_position
 from tallycart.plans.ranking import top_k_per_group
 from tallycart.storage.scratch import materialize
 
-# A link counts by how far its share of a product's moves lies above this level of chance browsing.
+# Chance browsing is taken to explain this many moves between any two products, and this share of a product's moves.
+NOISE_MOVES = 1
 NOISE_SHARE = 0.01
 
 # Moves added to every product's total, so that a rarely viewed product does not vouch fully for its one neighbour.
 PRIOR_MOVES = 5
 
 # Votes are whole numbers of this many parts, so that their sum is the same in any order.
-VOTE_PARTS = 1e9
+VOTE_PARTS = 1e15
 
 _RANKS_PER_BLOCK = 1000
 
 
 def product_recommendations(activity: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
-    """For every user seen before ``cutoff``, the ``k`` best products that they have not touched by then.
-
-    Products get a ``score`` above 0 by being browsed next to those that the user engaged with. All others score 0 or
-    less in the order of their popularity, so every user gets a full list.
-    """
+    """For every user seen before ``cutoff``, the ``k`` best products that they have not touched by then."""
     history = traceable(activity, "activity_ts").where(F.col("activity_ts") < midnight(cutoff))
-    seen = materialize(history.groupBy(*USER_PRODUCT).agg(F.log1p(F.count("*")).alias("interest")))
-    score = F.coalesce(F.sum("votes") / VOTE_PARTS, 1 / F.min("rank") - 1)
+    seen = materialize(history.groupBy(*USER_PRODUCT).agg(row_count("interactions")))
+    users = seen.groupBy("user_id").agg(row_count("products"), F.sum("interactions").alias("all_interactions"))
+    chart = _popularity_chart(seen)
+    neighbours = _neighbours(viewed_together(history), chart)
+
+    score = or_zero(F.sum("votes")) / VOTE_PARTS + F.max("popularity")
     candidates = (
-        seen.unionByName(_related_products(seen, history), allowMissingColumns=True)
-        .unionByName(_popular_products(seen, k), allowMissingColumns=True)
+        seen.unionByName(_related_products(seen, users, neighbours), allowMissingColumns=True)
+        .unionByName(_popular_products(users, chart, k), allowMissingColumns=True)
         .groupBy(*USER_PRODUCT)
-        .agg((F.count("interest") == 0).alias("is_new"), score.alias("score"))
+        .agg((F.count("interactions") == 0).alias("is_new"), score.alias("score"))
         .where("is_new")
     )
     best = top_k_per_group(candidates, ["user_id"], "score", "product_id", k, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
-def _related_products(seen: DataFrame, history: DataFrame) -> DataFrame:
-    """The ``votes`` of each user's products for their neighbours."""
-    links = viewed_together(history)
+def _popularity_chart(seen: DataFrame) -> DataFrame:
+    """Each product's ``rank`` by distinct users, and its ``popularity``: its share of all pairs of user and product."""
+    audiences = seen.groupBy("product_id").agg(row_count("users"))
+    chart = with_position(audiences, [], [F.desc("users"), "product_id"], "rank")
+    popularity = F.col("users") / seen.agg(F.count("*")).scalar()
+    return materialize(chart.select("product_id", "rank", popularity.alias("popularity")))
+
+
+def _neighbours(links: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each product's ``neighbours``, with the chance of moving to them and their popularity."""
     totals = links.groupBy("product_id").agg((F.sum("moves") + PRIOR_MOVES).alias("total"))
+    strong = (
+        lookup(links.where(F.col("moves") > NOISE_MOVES), totals, ["product_id"])
+        .withColumn("chance", (F.col("moves") - NOISE_MOVES) / F.col("total") - NOISE_SHARE)
+        .where("chance > 0")
+    )
     # Shares add up to less than 1, so a product has fewer than 1 / NOISE_SHARE neighbours.
-    neighbours = (
-        lookup(links, totals, ["product_id"])
-        .withColumn("weight", F.col("moves") / F.col("total") - NOISE_SHARE)
-        .where("weight > 0")
+    return materialize(
+        lookup(strong, chart.withColumnRenamed("product_id", "neighbour_id"), ["neighbour_id"])
         .groupBy("product_id")
-        .agg(F.collect_list(F.struct("neighbour_id", "weight")).alias("neighbours"))
+        .agg(F.collect_list(F.struct("neighbour_id", "chance", "popularity")).alias("neighbours"))
     )
-    votes = F.ceil(VOTE_PARTS * F.col("interest") * F.col("weight"))
+
+
+def _related_products(seen: DataFrame, users: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The ``votes`` of each user's products for their neighbours, by their share of the user's interactions."""
+    interest = ratio("interactions", "all_interactions").alias("interest")
+    interests = lookup(seen, users, ["user_id"]).select(*USER_PRODUCT, interest)
+    votes = F.ceil(VOTE_PARTS * F.col("interest") * F.col("chance"))
     # With a user's products in one task, most votes are added up before they are shuffled.
     return (
-        lookup(seen, materialize(neighbours), ["product_id"])
+        lookup(interests, neighbours, ["product_id"])
         .hint("rebalance", "user_id")
-        .sortWithinPartitions("user_id")
         .select("user_id", "interest", F.inline("neighbours"))
-        .select("user_id", F.col("neighbour_id").alias("product_id"), votes.alias("votes"))
+        .select("user_id", F.col("neighbour_id").alias("product_id"), votes.alias("votes"), "popularity")
     )
 
 
-def _popular_products(seen: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most popular products, with their ``rank``, to hold ``k`` that are new to them."""
-    audiences = seen.groupBy("product_id").agg(row_count("users"))
-    chart = with_position(audiences, [], [F.desc("users"), "product_id"], "rank").select("rank", "product_id")
-    first, last = F.col("first"), F.col("last")
+def _popular_products(users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """For each user, enough of the most popular products to hold ``k`` that are new to them."""
+    first, last = F.col("first"), F.col("products") + k
     # Ranks are listed block by block, so that a user who has seen everything needs no long array.
-    ranks = (
-        seen.groupBy("user_id")
-        .agg((F.count("*") + k).alias("last"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK))))
-        .select("user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))).alias("rank"))
+    ranks = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK)))).select(
+        "user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))).alias("rank")
     )
-    return lookup(ranks, materialize(chart), ["rank"])
+    return lookup(ranks, chart, ["rank"]).drop("rank")

@@ -33,7 +33,7 @@ def basket_items(transactions: DataFrame) -> DataFrame:
 
 
 def shared_baskets(items: DataFrame, ordinary_basket: int = ORDINARY_BASKET) -> DataFrame:
-    """One row per ``PAIR`` and basket that holds it: all of a pair's baskets if it has several, else perhaps its one."""
+    """One row per ``PAIR`` and basket that holds it. Pairs that share only one basket may be missing."""
     sizes = items.groupBy(*BASKET).agg(row_count("size")).where("size > 1")
     popularity = items.groupBy("product_id").agg(row_count("baskets")).where("baskets > 1")
     items = materialize(lookup(lookup(items, sizes, BASKET), popularity, ["product_id"]))
@@ -98,7 +98,8 @@ def _overlaps(bulk_items: DataFrame, items: DataFrame) -> DataFrame:
     so often that its groups would list more pairs than it has stays one group.
     """
     elsewhere = items.select("product_id", "baskets", F.struct(*BASKET).alias("other"))
-    met = tiled_join(bulk_items.withColumn("own", F.struct(*BASKET)), elsewhere, ["product_id"], "baskets", ("own", "other"))
+    here = bulk_items.withColumn("own", F.struct(*BASKET))
+    met = tiled_join(here, elsewhere, ["product_id"], "baskets", ("own", "other"))
     met = materialize(met.where("own <> other").drop("own"))
     groups = materialize(met.groupBy(*BASKET, "size", "other").agg(row_count("overlap")).where("overlap > 1"))
     standing_orders = (

@@ -102,10 +102,8 @@ def repeat_purchase_gaps(transactions: DataFrame) -> DataFrame:
 
 def _with_grades(buyers: DataFrame, **measures: Column) -> DataFrame:
     """Add a grade for each measure. The boundaries come from histograms of the values; buyers are never sorted."""
-    values = F.array(
-        *(F.struct(F.lit(name).alias("name"), value.cast(MONEY_TOTAL).alias("value")) for name, value in measures.items())
-    )
-    histograms = buyers.select(F.inline(values)).groupBy("name", "value").agg(row_count("users"))
+    values = buyers.select(*(value.cast(MONEY_TOTAL).alias(name) for name, value in measures.items()))
+    histograms = values.unpivot([], None, "name", "value").groupBy("name", "value").agg(row_count("users"))
     everyone = buyers.agg(F.count("*")).scalar()
     # One row per measure and grade above the first: the lowest value that reaches it.
     boundaries = (

@@ -33,7 +33,8 @@ def user_steps(activity: DataFrame, with_purchases: bool = False, gap: timedelta
             "product_id", "is_purchase", F.when(follows_view, F.col("previous_product_id")).alias("viewed_before")
         )
 
-    wanted = traceable(activity, "activity_ts").where(has_type(BROWSE, PURCHASE) if with_purchases else has_type(BROWSE))
+    types = [BROWSE, PURCHASE] if with_purchases else [BROWSE]
+    wanted = traceable(activity, "activity_ts").where(has_type(*types))
     steps = wanted.withColumn("is_purchase", has_type(PURCHASE)).select("user_id", *order)
     return analyse_by_key(steps, ["user_id"], link)
 

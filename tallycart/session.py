@@ -6,23 +6,39 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+_START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Sketches are kept per category and week. With the default of 128 groups per task, Spark would sort the rows.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording Python call sites makes every column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the caller or the cluster says otherwise.
+RECOMMENDED_SETTINGS = {
+    # Shuffled ids compress to a few bytes a row, so Spark's minimum of 1 MB a task would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Sketches are kept per category and week. With the default of 128 groups per task, Spark would sort the rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The live reports keep a counter per user or product, which need not fit the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(
     app_name: str = "tallycart", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = {**_START_UP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,45 +1,42 @@
 """Text files as rows of ``file_name``, ``line_id`` and ``line``.
 
-A folder holds either plain files, or one ``file_name=NAME`` sub-folder per file with that file's consecutive parts.
-The second layout lets many tasks write one very large file.
+A folder holds either plain files, whose lines may end in LF, CRLF or CR, or files *in parts*: one ``file_name=NAME``
+sub-folder per file with that file's consecutive parts and LF line ends. That layout lets many tasks write one very
+large file, and is what a line archive is restored to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Orders a file's lines by part, by split within the part and by row within the split. Part numbers are zero-padded
-# to five digits only, so longer names come later.
-_LINE_ORDER = """struct(length(_metadata.file_name) AS width, _metadata.file_name AS part,
-                        _metadata.file_block_start AS split, monotonically_increasing_id() AS row)"""
+LINE_FEED = "\n"
 
 _PARTS_SCHEMA = "value string, file_name string"
 
 
-def read_lines(spark: SparkSession, path: str, name_prefix: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, name_prefix: str = "", line_end: str | None = None) -> DataFrame:
     """The lines of a file or folder, with a ``line_id`` that sorts each file's lines in their order.
 
-    Files whose name does not start with ``name_prefix`` are left out.
+    Files whose name does not start with ``name_prefix`` are not opened. With ``line_end``, nothing else ends a line.
     """
-    text = spark.read.text(path)
-    name_type = dict(text.dtypes).get("file_name")
-    if name_type not in (None, "string"):
-        # Spark took names like 007 for numbers.
-        text = spark.read.schema(_PARTS_SCHEMA).text(path)
-    file_name = _file_name(in_parts=name_type is not None)
+    text = spark.read.text(path, lineSep=line_end)
+    if "file_name" in text.columns:
+        # Without a schema, Spark would take a name like 007 for a number.
+        text = spark.read.schema(_PARTS_SCHEMA).text(path, lineSep=LINE_FEED)
     if name_prefix:
-        text = text.where(F.expr(file_name).startswith(name_prefix))
-    return text.selectExpr(f"{_LINE_ORDER} AS line_id", f"{file_name} AS file_name", "value AS line")
+        text = text.where(_file_name(text).startswith(name_prefix))
+    return text.select(_line_order().alias("line_id"), _file_name(text).alias("file_name"), text.value.alias("line"))
 
 
 def stream_lines(spark: SparkSession, folder: str, *, in_parts: bool = False, **options: str) -> DataFrame:
     """The ``file_name`` and ``line`` of the files that land in a folder, as a stream.
 
-    ``in_parts`` chooses the second layout. ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
+    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
     """
-    text = spark.readStream.schema(_PARTS_SCHEMA if in_parts else "value string").options(**options).text(folder)
-    return text.selectExpr(f"{_file_name(in_parts)} AS file_name", "value AS line")
+    source = spark.readStream.options(**options)
+    text = source.schema(_PARTS_SCHEMA).text(folder, lineSep=LINE_FEED) if in_parts else source.text(folder)
+    return text.select(_file_name(text).alias("file_name"), text.value.alias("line"))
 
 
 def restore_files(archive: DataFrame, folder: str, *, keep_order: bool) -> str:
@@ -50,6 +47,19 @@ def restore_files(archive: DataFrame, folder: str, *, keep_order: bool) -> str:
     return folder
 
 
-def _file_name(in_parts: bool) -> str:
-    """SQL for the name of a line's file. Spark reports the names of plain files as they stand in a URI."""
-    return "coalesce(file_name, '')" if in_parts else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+def _file_name(text: DataFrame) -> Column:
+    if "file_name" in text.columns:
+        return F.coalesce("file_name", F.lit(""))
+    # Spark reports the names of plain files as they stand in a URI, where a plus sign is not a space.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _line_order() -> Column:
+    """By part, split and row. Part numbers are zero-padded to five digits only, so longer names come later."""
+    part = F.col("_metadata.file_name")
+    return F.struct(
+        F.length(part).alias("width"),
+        part.alias("part"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    )

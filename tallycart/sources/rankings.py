@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import MONEY
 from tallycart.functions.text import computed_once, parse_amount
 from tallycart.sources.lines import read_lines
 
@@ -18,23 +19,27 @@ _RECORD = _GAP.join([_STRING, r"\t", r"\[", _STRING, ",", _NUMBER, ",", _NUMBER,
 _LINE = rf"(?sU)\A\s*+{_RECORD}(?:{_GAP}\t.*|\s*+)\z"
 
 
-def parse_rankings(lines: DataFrame) -> DataFrame:
-    """Add ``category``, ``product_name``, ``total_revenue``, ``price`` and ``is_good`` to every line."""
+def parse_rankings(lines: DataFrame, total_type: str = MONEY) -> DataFrame:
+    """Add ``category``, ``product_name``, ``total_revenue``, ``price`` and ``is_good`` to every line.
+
+    White space around a line and anything after a second tab are ignored. A line of any other shape, or with a total
+    that does not fit ``total_type``, is not good.
+    """
     as_strings = F.when(F.col("line").rlike(_LINE), F.regexp_replace("line", _LINE, '[$1, $2, "$3", "$4"]'))
     values = {
         "category": F.get("_values", 0),
         "product_name": F.get("_values", 1),
-        "total_revenue": parse_amount(F.get("_values", 2)),
+        "total_revenue": parse_amount(F.get("_values", 2), total_type),
         "price": parse_amount(F.get("_values", 3)),
     }
     return (
         lines.withColumn("_values", computed_once(F.from_json(as_strings, "array<string>")))
         .withColumns(values)
-        .withColumn("is_good", F.expr("total_revenue IS NOT NULL AND price IS NOT NULL"))
+        .withColumn("is_good", F.isnotnull("total_revenue") & F.isnotnull("price"))
         .drop("_values")
     )
 
 
-def read_rankings(spark: SparkSession, folder: str) -> DataFrame:
+def read_rankings(spark: SparkSession, folder: str, total_type: str = MONEY) -> DataFrame:
     """The parsed lines of a folder's ranking files. Logs, backups and other stray files are not opened."""
-    return parse_rankings(read_lines(spark, folder, RANKING_FILE_PREFIX))
+    return parse_rankings(read_lines(spark, folder, RANKING_FILE_PREFIX), total_type)

@@ -150,6 +150,17 @@ class Store:
         with self._files.staged(f"{self._manifests}/{version:012d}.json") as staging:
             self._files.write_text(staging, content)
 
+    def superseded_folders(self) -> list[str]:
+        """The written folders that the last commit no longer uses.
+
+        The store removes nothing, because only its owner knows when no job is writing and earlier readers are done.
+        """
+        tables = self._last_manifest()["folders"]
+        used = (folder for table in tables.values() for folders in table.values() for folder in folders)
+        current = {folder.partition("/part=")[0] for folder in used}
+        written = (f"{table}/{name}" for table in tables for name in self._files.names(f"{self.folder}/{table}"))
+        return [f"{self.folder}/{folder}" for folder in written if folder not in current]
+
     def _last_manifest(self) -> dict[str, Any]:
         names = self._files.names(self._manifests)
         if not names:

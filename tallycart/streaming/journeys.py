@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import time_slot, week_start
+from tallycart.functions.clock import time_slot, week_start, weeks_between
 from tallycart.functions.measures import row_count, sums
 from tallycart.operators import carts
 from tallycart.operators.facts import USER_PRODUCT, known
@@ -46,7 +46,7 @@ def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> StreamJo
     time = F.col("activity_ts")
 
     def merge(change: Change, batch: DataFrame) -> None:
-        weeks = [*distinct_labels(batch, _each_week(time - gap, time + gap)), _SPANNING]
+        weeks = [*distinct_labels(batch, F.explode(weeks_between(time - gap, time + gap))), _SPANNING]
         # Rows in one slot as long as the gap always share a visit, so even a robot brings few rows a day to the window.
         stretches = batch.groupBy("user_id", time_slot(time, gap).alias("slot")).agg(
             F.min(time).alias("session_start"), F.max(time).alias("session_end"), row_count("interactions")
@@ -60,7 +60,8 @@ def cart_outcomes(activity: DataFrame, transactions: DataFrame, lifetime: timede
     """Keep every cart in ``CART_OUTCOMES`` with its first purchase so far. Either side may arrive first."""
     time = F.col("transaction_ts")
     added = carts.cart_additions(activity).withColumn("cart_week", week_start("cart_ts"))
-    paid = carts.settling_purchases(transactions).withColumn("cart_week", _each_week(time - lifetime, time))
+    weeks_in_reach = F.explode(weeks_between(time - lifetime, time))
+    paid = carts.settling_purchases(transactions).withColumn("cart_week", weeks_in_reach)
     cart = [*USER_PRODUCT, "cart_ts"]
 
     def revise(change: Change, batch: DataFrame) -> None:
@@ -73,11 +74,6 @@ def cart_outcomes(activity: DataFrame, transactions: DataFrame, lifetime: timede
     return StreamJob(added.unionByName(paid, allowMissingColumns=True), "append", revise)
 
 
-def _each_week(start: Column, end: Column) -> Column:
-    """One row for the Monday of every week that the period touches."""
-    return F.explode(F.sequence(week_start(start), week_start(end), F.lit(timedelta(weeks=1))))
-
-
 def _unite(stretches: DataFrame, gap: timedelta) -> DataFrame:
     """Join each user's stretches of activity, which may overlap, into visits."""
     in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")

@@ -11,9 +11,9 @@ from tallycart.operators.catalog import latest_products
 from tallycart.sources import tables
 from tallycart.storage.scratch import scratch_folder
 from tallycart.storage.store import Snapshot
-from tallycart.streaming import ingest, journeys, reports
+from tallycart.streaming import ingest, journeys, reports, trending
 from tallycart.streaming.job import StreamJob
-from tallycart.streaming.replay import FileFeed, TableFeed, replay
+from tallycart.streaming.replay import Feed, FileFeed, TableFeed, replay
 
 
 def stream_transaction_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active products of every sliding 24-hour period."""
     activity = _activity(spark, data_dir, "product_id", "activity_ts")
-    return _replay(spark, reports.trending_products, activity).read(reports.TRENDING_PRODUCTS)
+    return _replay(spark, trending.trending_products, activity).read(trending.TRENDING_PRODUCTS)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,5 +86,5 @@ def _transactions(spark: SparkSession, data_dir: str, *columns: str) -> TableFee
     return TableFeed(tables.transactions(spark, data_dir).select(*columns, "load_day"))
 
 
-def _replay(spark: SparkSession, job: Callable[..., StreamJob], *feeds: TableFeed) -> Snapshot:
+def _replay(spark: SparkSession, job: Callable[..., StreamJob], *feeds: Feed) -> Snapshot:
     return replay(job, feeds, scratch_folder(spark, "replay"))

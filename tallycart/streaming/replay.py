@@ -1,11 +1,13 @@
-"""Rebuilding a live table by sending stored history through its streaming job."""
+"""Rebuilding a live table by sending stored history, unchanged, through its streaming job."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.sources.lines import restore_files, stream_lines
@@ -19,43 +21,50 @@ class TableFeed:
 
     rows: DataFrame
 
-    def delivery(self, deliveries: int) -> Column:
-        """The number, from 0, of the delivery that brings a row."""
-        first, last = self.rows.selectExpr("unix_date(min(load_day))", "unix_date(max(load_day))").first()
+    def instalments(self, count: int) -> list[DataFrame]:
+        day = F.col("load_day")
+        first, last = self.rows.agg(F.min(day), F.max(day)).first()
         if first is None:
-            return F.lit(0)
-        return F.floor((F.unix_date("load_day") - first) * deliveries / (last - first + 1))
+            return [self.rows] * count
+        days = (last - first).days + 1
+        starts = [first + timedelta(days=days * number // count) for number in range(count + 1)]
+        return [self.rows.where((day >= start) & (day < end)) for start, end in pairwise(starts)]
 
-    def deliver(self, rows: DataFrame, inbox: str) -> None:
-        rows.write.mode("append").parquet(inbox)
+    def deliver(self, instalment: DataFrame, inbox: str) -> None:
+        instalment.write.mode("append").parquet(inbox)
 
     def stream(self, inbox: str) -> DataFrame:
         return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(inbox)
 
 
-class FileFeed(TableFeed):
+@dataclass(frozen=True)
+class FileFeed:
     """A line archive that arrives as whole text files, in no particular order."""
 
-    def delivery(self, deliveries: int) -> Column:
-        return F.pmod(F.hash("file_name"), deliveries)
+    rows: DataFrame
+
+    def instalments(self, count: int) -> list[DataFrame]:
+        return [self.rows.where(F.pmod(F.hash("file_name"), count) == number) for number in range(count)]
 
-    def deliver(self, rows: DataFrame, inbox: str) -> None:
-        restore_files(rows, inbox, keep_order=False)
+    def deliver(self, instalment: DataFrame, inbox: str) -> None:
+        restore_files(instalment, inbox, keep_order=False)
 
     def stream(self, inbox: str) -> DataFrame:
         return stream_lines(self.rows.sparkSession, inbox, in_parts=True)
 
 
-def replay(job: Callable[..., StreamJob], feeds: Sequence[TableFeed], folder: str, deliveries: int = 2) -> Snapshot:
+Feed = TableFeed | FileFeed
+
+
+def replay(job: Callable[..., StreamJob], feeds: Sequence[Feed], folder: str, deliveries: int = 2) -> Snapshot:
     """Deliver the feeds in instalments to ``job``, which takes one stream per feed, and return its final tables.
 
     The job stops after every delivery and resumes from its checkpoint for the next, as a scheduled job does.
     """
-    inboxes = [f"{folder}/inbox-{number}" for number in range(len(feeds))]
-    schedules = [feed.delivery(deliveries) for feed in feeds]
-    store_path = f"{folder}/store"
-    for number in range(deliveries):
-        for feed, inbox, schedule in zip(feeds, inboxes, schedules):
-            feed.deliver(feed.rows.where(schedule == number), inbox)
-        job(*(feed.stream(inbox) for feed, inbox in zip(feeds, inboxes))).run(store_path)
-    return Store(feeds[0].rows.sparkSession, store_path).snapshot()
+    inboxes = {f"{folder}/inbox-{number}": feed for number, feed in enumerate(feeds)}
+    store = Store(feeds[0].rows.sparkSession, f"{folder}/store")
+    for delivery in zip(*(feed.instalments(deliveries) for feed in feeds), strict=True):
+        for (inbox, feed), instalment in zip(inboxes.items(), delivery, strict=True):
+            feed.deliver(instalment, inbox)
+        job(*(feed.stream(inbox) for inbox, feed in inboxes.items())).run(store.folder)
+    return store.snapshot()

@@ -9,7 +9,6 @@ from tallycart.functions.clock import hour_start, month_start
 from tallycart.functions.measures import money_total, or_zero, row_count
 from tallycart.operators import conversion, engagement, peak_hours, revenue
 from tallycart.operators.facts import priced, timed
-from tallycart.plans.ranking import top_k_per_group
 from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Table
 from tallycart.streaming.job import StreamJob
@@ -31,19 +30,14 @@ HOURLY_REVENUE = Table(
     partition=lambda: month_start("hour_start"),
     summary=True,
 )
-TRENDING_PRODUCTS = Table(
-    "trending_products",
-    "period_start timestamp_ntz, product_rank int, product_id bigint, interactions bigint",
-    partition=lambda: month_start("period_start"),
-    summary=True,
-)
 
 
 def top_engaged_users(activity: DataFrame, k: int = engagement.TOP_USERS) -> StreamJob:
     """Keep ``TOP_USERS`` current. Counts only rise, so the leaders are among the old leaders and the changed users."""
 
     def publish(change: Change, changed: DataFrame) -> None:
-        contenders = _latest_counts(change.read(TOP_USERS), changed, "user_id")
+        counts = change.read(TOP_USERS).unionByName(engagement.rank_users(changed, k))
+        contenders = counts.groupBy("user_id").agg(F.max("interactions").alias("interactions"))
         change.replace(TOP_USERS, engagement.rank_users(contenders, k))
 
     return StreamJob(engagement.user_activity_counts(activity), "update", publish)
@@ -89,29 +83,3 @@ def hourly_revenue(transactions: DataFrame) -> StreamJob:
         change.upsert(HOURLY_REVENUE, materialize(changed), ["hour_start", "category"])
 
     return StreamJob(hours, "update", publish)
-
-
-def trending_products(activity: DataFrame, k: int = 10, length: str = "24 hours", step: str = "6 hours") -> StreamJob:
-    """Keep the ``k`` most active products of every sliding period in ``TRENDING_PRODUCTS``."""
-    counts = (
-        activity.where("product_id IS NOT NULL")
-        .groupBy(F.window("activity_ts", length, step), "product_id")
-        .agg(row_count("interactions"))
-        .selectExpr("window.start AS period_start", "product_id", "interactions")
-    )
-
-    def leaders(rows: DataFrame) -> DataFrame:
-        return top_k_per_group(rows, ["period_start"], "interactions", "product_id", k, "product_rank")
-
-    def publish(change: Change, changed: DataFrame) -> None:
-        risers = materialize(leaders(changed))
-        months = TRENDING_PRODUCTS.partitions_of(risers)
-        contenders = _latest_counts(change.read(TRENDING_PRODUCTS, months), risers, "period_start", "product_id")
-        change.replace(TRENDING_PRODUCTS, leaders(contenders), months)
-
-    return StreamJob(counts, "update", publish)
-
-
-def _latest_counts(published: DataFrame, changed: DataFrame, *key: str) -> DataFrame:
-    both = published.unionByName(changed, allowMissingColumns=True)
-    return both.groupBy(*key).agg(F.max("interactions").alias("interactions"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -61,13 +61,13 @@ _MOMENTS = [
 ]
 # Pauses on and just beyond the limits of a burst, a visit and a cart's lifetime.
 _PAUSES = [0, 0, 0.5, 59, 60, 61, 1800, 1800.000001, 3600, 5400, 86_400, 86_401]
-_CATEGORIES = ["Books", "Books", "books", " Books", "Home, Garden", 'The "Best"', "A:B", "～", "\U0001f600", "", None]
+_TEXTS = ["Books", "Books", "books", " Books", "Home, Garden", 'The "Best"', "A:\r\tB", "～", "\U0001f600", ""]
 _TYPES = [*["Browse"] * 6, "AddToCart", "AddToCart", "Purchase", "Purchase", "browse", "", None]
-_REVENUES = ["0.10", "0.20", "5.00", "5.00", "5.00", "-5.00", "0.00", "50.00", "50.01", "900000000000.99", None]
-_GOOD_AMOUNTS = ["5", "5.00", " 7.5 ", "+.125", "-0.005", "1e2", "2.5E-1", "3."]
+_REVENUES = ["0.10", "0.20", "5.00", "5.00", "5.00", "-5.00", "0.00", "50.00", "50.01", "900000000000.99"]
+_GOOD_AMOUNTS = ["5", "5.00", " 7.5 ", "+.125", "-0.005", "1e2", "2.5E-1", "3.", "9999999999999999.99"]
 _BAD_AMOUNTS = ["", "NaN", "inf", "$5", "1,299.00", "1e17", "5d", "٥"]
 _TIMES = ["2024-03-10 02:30:00", "2024-01-01 00:00:00", "2024-02-29 23:59:59", "2024-01-02 09:10:11"]
-_BAD_TIMES = ["2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01", " 2024-01-01 10:00:00", "2024-01-01T10:00:00", ""]
+_BAD_TIMES = ["2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01", " " + _TIMES[0], "2024-01-01T10:00:00", ""]
 _TEXT_IDS = ["7", "7", "7", "007", " 7", "10", "9", "", "a,b", "1", "2", "3", "4", "5"]
 
 
@@ -82,83 +82,92 @@ def write_shop(folder: Path, **tables: Sequence[tuple]) -> str:
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
     """Tables dense with nulls, ties, repeats, corrections, borderline times, one dominant user and one best seller."""
-    chance = random.Random(seed)
-    pick = chance.choice
-
-    def user() -> int | None:
-        return pick([1] * 8 + [None, -3, *range(2, 16)])
-
-    def product() -> int | None:
-        return pick([10] * 8 + [None, -2, *range(1, 17)])
-
-    def time() -> datetime | None:
-        return pick(_MOMENTS) + timedelta(seconds=pick(_PAUSES)) if chance.random() > 0.04 else None
-
-    def day() -> date:
-        return pick(_MOMENTS).date() + timedelta(days=pick([0, 0, 1, 20]))
+    rows, lines = _OddRows(seed), _OddLines(seed)
+    names = ["a.csv", "B.csv", "week 1+2.csv", "007"]
+    uploads = [f"upload-{number}.csv" for number in range(12)]
+    return {
+        "user_activity": rows.deliveries(1200, rows.activity),
+        "shop_transactions": rows.deliveries(300, rows.transaction),
+        "product_catalog": [rows.catalog_entry(number) for number in rows.sample(range(1000), 70)],
+        "activity_lines": lines.archive(names, 300, "LogID,UserID", lines.activity),
+        "transaction_lines": lines.archive(names, 300, '"TransactionID",UserID', lines.transaction),
+        "catalog_lines": lines.archive(names, 40, "ProductID", lines.product),
+        "catalog_upload_lines": lines.archive(uploads, 50, "ProductID,ProductName", lines.upload),
+        "ranking_lines": lines.archive(["part-00000", "part-10", "part-9", "old-part-00000"], 120, "", lines.ranking),
+    }
 
-    def money() -> Decimal | None:
-        amount = pick(_REVENUES)
-        return amount and Decimal(amount)
 
-    def deliveries(count: int, values) -> list[tuple]:
+class _OddRows(random.Random):
+    def deliveries(self, count: int, values: Callable[[], tuple]) -> list[tuple]:
         """Rows whose ids come again: as exact copies on any day, or changed on another day."""
         rows = {}
         for _ in range(count):
-            row_id, content = chance.randrange(3 * count), values()
-            for load_day in {day() for _ in range(pick([1, 1, 1, 2]))}:
+            row_id, content = self.randrange(3 * count), values()
+            for load_day in [self.day() for _ in range(self.choice([1, 1, 1, 2]))]:
                 rows[row_id, load_day] = (row_id, *content, load_day)
-        distinct = [rows[key] for key in sorted(rows)]
-        return [*distinct, *chance.choices(distinct, k=count // 10), *[distinct[0]] * (count // 10)]
+        distinct = list(rows.values())
+        return [*distinct, *self.choices(distinct, k=count // 10), *[distinct[0]] * (count // 10)]
 
-    def csv(fields: list[str], damaged: bool = True) -> str:
-        if damaged and chance.random() < 0.2:
-            fields = pick([fields[: chance.randrange(len(fields))], [*fields, "", ""], [*fields, "extra"]])
-        quoted = ('"' + field.replace('"', '""') + '"' for field in fields)
-        always = chance.random() < 0.1
-        return ",".join(q if always or set(f) & set(',"') else f for f, q in zip(fields, quoted, strict=True))
+    def activity(self) -> tuple:
+        return self.user(), self.choice(_TYPES), self.product(), self.time()
 
-    def archive(names: list[str], count: int, header: str, line) -> list[tuple]:
-        ids = chance.sample(range(10 * count), count)
-        return [(line_id, pick(names), header if chance.random() < 0.05 else line()) for line_id in ids]
+    def transaction(self) -> tuple:
+        quantity, revenue = self.choice([1, 2, -1, 2**31 - 1, None]), self.choice([*map(Decimal, _REVENUES), None])
+        return self.user(), self.choice([*_TEXTS, None]), self.product(), quantity, revenue, self.time()
 
-    def label() -> str:
-        return pick(_CATEGORIES) or ""
+    def catalog_entry(self, number: int) -> tuple:
+        name, category = self.choice(["Kite", "", None]), self.choice([*_TEXTS, None])
+        return number, self.randrange(3, 20), name, category, Decimal(self.choice([5, 50])), self.day()
 
-    def activity_line() -> str:
-        return csv(["1", pick(_TEXT_IDS), pick(_TYPES) or "", pick([*_TEXT_IDS, "unsold"]), pick(_TIMES * 3 + _BAD_TIMES)])
+    def user(self) -> int | None:
+        return self.choice([1] * 8 + [None, -3, *range(2, 16)])
 
-    def transaction_line() -> str:
-        values = [pick(["1", " -2 ", "1.5", "3000000000", ""]), pick(_GOOD_AMOUNTS * 3 + _BAD_AMOUNTS)]
-        return csv(["1", pick(_TEXT_IDS), label(), pick(_TEXT_IDS), *values, pick(_TIMES * 3 + _BAD_TIMES)])
+    def product(self) -> int | None:
+        return self.choice([10] * 8 + [None, -2, *range(1, 17)])
 
-    def catalog_line(ids: list[str], prices: list[str]) -> str:
-        return csv([pick(ids), pick(["Kite", "", " back\\slash "]), label(), pick(prices)], damaged=False)
+    def time(self) -> datetime | None:
+        return self.choice(_MOMENTS) + timedelta(seconds=self.choice(_PAUSES)) if self.random() > 0.04 else None
 
-    def ranking_line() -> str:
-        good = f"{json.dumps(label())}\t{json.dumps([label(), pick([1, 0.30000000000000004, -2.125, 1e3]), 2.5])}"
-        bad = ['"X"\t("a", 1+1, 3)', '"X"\t["a", "1", 3]', '"X"\t["a", NaN, 3]', 'null\t["a", 1, 3]', '"X"\t["a", 1e30, 3]']
-        return pick([*[good] * 10, f"  {good} ", f"{good}\tignored", good[:-2], *bad])
+    def day(self) -> date:
+        return self.choice(_MOMENTS).date() + timedelta(days=self.choice([0, 0, 1, 20]))
 
-    names = ["a.csv", "B.csv", "week 1+2.csv", "007"]
-    upload_prices = _GOOD_AMOUNTS * 6 + _BAD_AMOUNTS
-    return {
-        "user_activity": deliveries(1200, lambda: (user(), pick(_TYPES), product(), time())),
-        "shop_transactions": deliveries(
-            300, lambda: (user(), pick(_CATEGORIES), product(), pick([1, 2, -1, 2**31 - 1, None]), money(), time())
-        ),
-        "product_catalog": [
-            (number, pick(range(3, 20)), pick(["Kite", "", None]), pick(_CATEGORIES), Decimal(pick([5, 50])), day())
-            for number in chance.sample(range(1000), 70)
-        ],
-        "activity_lines": archive(names, 300, "LogID,UserID", activity_line),
-        "transaction_lines": archive(names, 300, '"TransactionID",UserID', transaction_line),
-        "catalog_lines": archive(names, 40, "ProductID", lambda: catalog_line(_TEXT_IDS[:-1], _GOOD_AMOUNTS)),
-        "catalog_upload_lines": archive(
-            [f"upload-{number}.csv" for number in range(12)],
-            50,
-            "ProductID,ProductName,ProductCategory,Price",
-            lambda: catalog_line([*_TEXT_IDS[5:], "new"], upload_prices),
-        ),
-        "ranking_lines": archive(["part-00000", "part-10", "part-9", "old-part-00000"], 120, "", ranking_line),
-    }
+
+class _OddLines(random.Random):
+    def archive(self, names: list[str], count: int, header: str, line: Callable[[], str]) -> list[tuple]:
+        ids = self.sample(range(10 * count), count)
+        return [(line_id, self.choice(names), header if self.random() < 0.05 else line()) for line_id in ids]
+
+    def activity(self) -> str:
+        user, product = self.choice(_TEXT_IDS), self.choice([*_TEXT_IDS, "unsold"])
+        return self.damaged(["1", user, self.choice(_TYPES) or "", product, self.choice(_TIMES * 3 + _BAD_TIMES)])
+
+    def transaction(self) -> str:
+        user, product = self.choices(_TEXT_IDS, k=2)
+        quantity = self.choice(["1", " -2 ", "1.5", "3000000000", ""])
+        revenue, time = self.choice(_GOOD_AMOUNTS * 3 + _BAD_AMOUNTS), self.choice(_TIMES * 3 + _BAD_TIMES)
+        return self.damaged(["1", user, self.choice(_TEXTS), product, quantity, revenue, time])
+
+    def product(self, ids: Sequence[str] = _TEXT_IDS[:-1], prices: Sequence[str] = _GOOD_AMOUNTS) -> str:
+        name = self.choice(["Kite", "", " back\\slash "])
+        return self.csv([self.choice(ids), name, self.choice(_TEXTS), self.choice(prices)])
+
+    def upload(self) -> str:
+        return self.product([*_TEXT_IDS[5:], "new"], _GOOD_AMOUNTS * 6 + _BAD_AMOUNTS)
+
+    def ranking(self) -> str:
+        category, name = self.choices(_TEXTS, k=2)
+        total = self.choice([1, 0.30000000000000004, -2.125, 1e3])
+        good = f"{json.dumps(category)}\t{json.dumps([name, total, 2.5])}"
+        bad = [f'"X"\t{entry}' for entry in ('("a", 1+1, 3)', '["a", "1", 3]', '["a", NaN, 3]', '["a", 1e30, 3]')]
+        return self.choice([*[good] * 10, f"  {good} ", f"{good}\tignored", good[:-2], 'null\t["a", 1, 3]', *bad])
+
+    def damaged(self, fields: list[str]) -> str:
+        if self.random() < 0.2:
+            fields = self.choice([fields[: self.randrange(len(fields))], [*fields, "", ""], [*fields, "extra"]])
+        return self.csv(fields)
+
+    def csv(self, fields: list[str]) -> str:
+        quote_all = self.random() < 0.1
+        return ",".join(
+            '"' + field.replace('"', '""') + '"' if quote_all or set(field) & set(',"') else field for field in fields
+        )

@@ -85,7 +85,8 @@ class TestChurn:
 
     def test_later_activity_changes_no_risk(self, spark, small_shop):
         rows = activity(spark, small_shop)
-        sighted, blind = (churn.user_churn_risk(part, ODD_CUTOFF) for part in (rows, before_cutoff(rows, "activity_ts")))
+        sighted = churn.user_churn_risk(rows, ODD_CUTOFF)
+        blind = churn.user_churn_risk(before_cutoff(rows, "activity_ts"), ODD_CUTOFF)
         assert_same_rows(rows_of(blind.drop("churned")), rows_of(sighted.drop("churned")))
 
     def test_silence_runs_from_the_cutoff_up_to_four_weeks_later(self, spark):
@@ -132,7 +133,7 @@ class TestDemand:
         error = sum((forecast - actual) ** 2 for *_, actual, forecast in hours)
         assert error < sum((recent[category] / (56 * 24) - actual) ** 2 for category, _, actual, _ in hours)
         assert error <= sum(
-            (sold[category, cutoff - week + (hour - cutoff) % week] - actual) ** 2 for category, hour, actual, _ in hours
+            (sold[name, cutoff - week + (hour - cutoff) % week] - actual) ** 2 for name, hour, actual, _ in hours
         )
 
     def test_later_purchases_change_no_forecast(self, spark, odd_shop):
@@ -154,7 +155,8 @@ class TestCategories:
 
     def test_a_product_never_gets_its_own_listing_back(self, large_scale_spark, odd_shop):
         rows = activity(large_scale_spark, odd_shop)
-        listings = latest_products(large_scale_spark, odd_shop).withColumn("category", F.col("product_id").cast("string"))
+        own_category = F.col("product_id").cast("string")
+        listings = latest_products(large_scale_spark, odd_shop).withColumn("category", own_category)
         products = rows_of(categories.infer_product_category(rows, listings))
         users = Counter(product for seen in products_by_user(rows).values() for product in seen)
         assert [row[:2] for row in products] == sorted(users.items())

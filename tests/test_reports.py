@@ -63,7 +63,8 @@ p7,Lamp,Furniture,99.00
 @pytest.fixture(scope="module")
 def files(tmp_path_factory):
     contents = {"activity": ACTIVITY, "transactions": TRANSACTIONS, "catalog": CATALOG}
-    folder = write_files(tmp_path_factory.mktemp("exports"), contents | {"bad_catalog": "p1,Atlas,Books,abc\n" + CATALOG})
+    contents["bad_catalog"] = "p1,Atlas,Books,abc\n" + CATALOG
+    folder = write_files(tmp_path_factory.mktemp("exports"), contents)
     return SimpleNamespace(**{path.name: str(path) for path in Path(folder).iterdir()})
 
 
@@ -164,10 +165,11 @@ def test_consolidation_keeps_text_and_reports_bad_lines(spark, tmp_path, output)
 
 
 def test_a_long_csv_is_written_in_consecutive_pieces(spark, output):
-    ranking = spark.range(50).selectExpr("id", "'c' AS category", "'n' AS product_name", "id AS total_revenue", "1 price")
+    ranking = spark.range(50).selectExpr("id", "'c' category", "'n' product_name", "id total_revenue", "1 price")
     write_ranking_csv(ranking, 50, output, ["id"], rows_per_file=20)
     assert len(list(Path(output).glob("part-*"))) == 3
-    assert written_text(output).split() == ["Category,ProductName,TotalRevenue,Price", *(f"c,n,{n},1" for n in range(50))]
+    records = [f"c,n,{number},1" for number in range(50)]
+    assert written_text(output).split() == ["Category,ProductName,TotalRevenue,Price", *records]
 
 
 def test_screening_accounts_for_every_line(spark, files, output):
@@ -180,7 +182,7 @@ def test_screening_accounts_for_every_line(spark, files, output):
 
 def test_the_last_catalogue_line_wins_across_splits_and_files(spark, tmp_path):
     long_file = "".join(f"p{number % 3},name,Books,{number}\n" for number in range(3000))
-    folder = write_files(tmp_path / "in", {"a b.csv": long_file, "a!.csv": "p0,late,Toys,1\n", "B.csv": "p1,old,Toys,1\n"})
+    folder = write_files(tmp_path, {"a b.csv": long_file, "a!.csv": "p0,late,Toys,1\n", "B.csv": "p1,old,Toys,1\n"})
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         prices = rows_of(read_products(spark, folder).select("product_id", "price"))
     assert prices == [("p0", Decimal(1)), ("p1", Decimal(2998)), ("p2", Decimal(2999))]

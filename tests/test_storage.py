@@ -23,7 +23,11 @@ NUMBERS = Table("numbers", "id bigint", partition=lambda: F.col("id") % 2)
 
 MERGES = {
     "transaction_upsert": (tables.transactions, transactions.upsert_transactions, transactions.LEDGER),
-    "incremental_product_revenue": (tables.transactions, transactions.update_product_totals, transactions.PRODUCT_TOTALS),
+    "incremental_product_revenue": (
+        tables.transactions,
+        transactions.update_product_totals,
+        transactions.PRODUCT_TOTALS,
+    ),
     "daily_revenue_backfill": (tables.transactions, transactions.restate_daily_revenue, transactions.DAILY_REVENUE),
     "catalog_history": (tables.catalog_entries, history.merge_catalog_history, history.CATALOG_HISTORY),
 }
@@ -87,6 +91,16 @@ def test_readers_see_a_change_wholly_or_not_at_all(spark, tmp_path):
     assert store.snapshot().progress == "first"
 
 
+def test_a_write_is_superseded_once_all_its_partitions_are_replaced(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for rows, partitions in [(spark.range(2), []), (spark.range(2, 3), ["0"]), (spark.range(3, 4), ["1"])]:
+        assert store.superseded_folders() == []
+        with store.change() as change:
+            change.replace(NUMBERS, rows, partitions)
+    (first_write,) = store.superseded_folders()
+    assert rows_of(spark.read.parquet(first_write).select("id")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("name", MERGES)
 def test_loads_resume_after_a_stop_and_ignore_repeats(spark, odd_shop, tmp_path, name):
     source, merge, table = MERGES[name]

@@ -11,7 +11,7 @@ from tallycart import cli
 from tallycart.jobs.upkeep import LIVE_TABLES, stream_table
 from tallycart.sources import tables
 from tallycart.storage.store import Store
-from tallycart.streaming import ingest, journeys, reports
+from tallycart.streaming import ingest, journeys, reports, trending
 from tests.support import frame, rows_of, write_files
 
 SUNDAY_NIGHT = datetime(2024, 1, 7, 23, 30)
@@ -114,6 +114,26 @@ def test_a_cart_may_arrive_after_its_purchase_and_be_revised(shop):
     assert shop.catch_up("cart-outcomes", journeys.CART_OUTCOMES) == [(1, 10, minutes(0), 8, minutes(45))]
 
 
+def test_a_late_row_revises_the_periods_that_began_the_week_before(shop):
+    shop.act(minutes(0), product=1)
+    shop.catch_up("trending-products", trending.TRENDING_PRODUCTS)
+    shop.act(minutes(30), minutes(31), product=2)
+    ranking = shop.catch_up("trending-products", trending.TRENDING_PRODUCTS)
+    leaders = [(start.day, start.hour, product) for start, rank, product, _ in ranking if rank == 1]
+    assert leaders == [(7, 0, 1), (7, 6, 2), (7, 12, 2), (7, 18, 2), (8, 0, 2)]
+    assert len(ranking) == 8
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"), [("trending-products", trending.TRENDING_PRODUCTS, 8), ("sessions", journeys.SESSIONS, 2)]
+)
+def test_placeholder_times_at_the_ends_of_the_calendar(spark, shop, job, table, rows):
+    for _ in range(2):
+        shop.act(datetime.min, datetime.max)
+        stream_table(spark, job, shop.data_dir, shop.store.folder)
+    assert rows_of(shop.store.read(table).select("interactions")) == [(2,)] * rows
+
+
 def test_counts_follow_a_product_into_a_new_category(shop):
     shop.act(minutes(0), None)
     shop.sell(minutes(1))

@@ -39,7 +39,8 @@ records = st.lists(st.lists(fields, min_size=1, max_size=4), min_size=30, max_si
 
 
 def apply(spark, function, values):
-    return [result for (result,) in frame(spark, "value string", zip(values)).select(function(F.col("value"))).collect()]
+    results = frame(spark, "value string", zip(values)).select(function(F.col("value")))
+    return [result for (result,) in results.collect()]
 
 
 def split(spark, lines):
