@@ -19,6 +19,7 @@ from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import with_position
 from tallycart.plans.ranking import top_k_per_group
+from tallycart.session import shuffle_partitions
 from tallycart.storage.scratch import materialize
 
 # Chance browsing is taken to explain this many moves between any two products, and this share of a product's moves.
@@ -31,7 +32,8 @@ PRIOR_MOVES = 5
 # Votes are whole numbers of this many parts, so that their sum is the same in any order.
 VOTE_PARTS = 1e15
 
-_RANKS_PER_BLOCK = 1000
+# A user who has seen more products than this is worked on block by block.
+_PRODUCTS_PER_BLOCK = 1000
 
 
 def product_recommendations(activity: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
@@ -81,12 +83,13 @@ def _neighbours(links: DataFrame, chart: DataFrame) -> DataFrame:
 def _related_products(seen: DataFrame, users: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The ``votes`` of each user's products for their neighbours, by their share of the user's interactions."""
     interest = ratio("interactions", "all_interactions").alias("interest")
-    interests = lookup(seen, users, ["user_id"]).select(*USER_PRODUCT, interest)
+    block = F.pmod(F.hash("product_id"), F.ceil(F.col("products") / _PRODUCTS_PER_BLOCK)).alias("block")
+    interests = lookup(seen, users, ["user_id"]).select(*USER_PRODUCT, interest, block)
     votes = F.ceil(VOTE_PARTS * F.col("interest") * F.col("chance"))
-    # With a user's products in one task, most votes are added up before they are shuffled.
+    # With a block of a user's products in one task, most votes are added up before they are shuffled.
     return (
         lookup(interests, neighbours, ["product_id"])
-        .hint("rebalance", "user_id")
+        .repartition(shuffle_partitions(seen.sparkSession), "user_id", "block")
         .select("user_id", "interest", F.inline("neighbours"))
         .select("user_id", F.col("neighbour_id").alias("product_id"), votes.alias("votes"), "popularity")
     )
@@ -95,8 +98,7 @@ def _related_products(seen: DataFrame, users: DataFrame, neighbours: DataFrame)
 def _popular_products(users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """For each user, enough of the most popular products to hold ``k`` that are new to them."""
     first, last = F.col("first"), F.col("products") + k
-    # Ranks are listed block by block, so that a user who has seen everything needs no long array.
-    ranks = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_BLOCK)))).select(
-        "user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))).alias("rank")
+    ranks = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PRODUCTS_PER_BLOCK)))).select(
+        "user_id", F.explode(F.sequence(first, F.least(first + _PRODUCTS_PER_BLOCK - 1, last))).alias("rank")
     )
     return lookup(ranks, chart, ["rank"]).drop("rank")

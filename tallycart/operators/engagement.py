@@ -110,21 +110,16 @@ def user_peak_rates(activity: DataFrame, span: timedelta = BURST_SPAN) -> DataFr
     Robots stand out here. A record that was delivered again counts once. An event raises the rate when it happens and
     lowers it ``span`` later, so the rate is a running sum and a burst of any length is scanned in linear time.
     """
-    time, events = F.col("activity_ts"), F.col("events")
-    arrival = F.struct(time.alias("instant"), events.alias("change"))
-    expiry = F.struct((time + span).alias("instant"), (-events).alias("change"))
+    time = F.col("activity_ts")
+    up_and_down = F.stack(F.lit(2), time, F.lit(1), time + span, F.lit(-1)).alias("instant", "change")
 
     def peaks(rows: DataFrame, scan: Scan) -> DataFrame:
-        changes = (
-            rows.groupBy("user_id", "activity_ts")
-            .agg(F.count_distinct("log_id").alias("events"))
-            .select("user_id", F.inline(F.array(arrival, expiry)))
-        )
+        changes = rows.distinct().select("user_id", "log_id", up_and_down)
         return (
-            scan(changes, ["user_id"], ["instant", "change"], earlier=SumBefore(F.col("change")))
+            scan(changes, ["user_id"], ["instant", "change", "log_id"], earlier=SumBefore(F.col("change")))
             .where("change > 0")
-            .groupBy("user_id", (F.col("earlier") + F.col("change")).alias("rate"))
-            .agg(F.sum("change").alias("n_events"), F.min("instant").alias("reached"))
+            .groupBy("user_id", (F.col("earlier") + 1).alias("rate"))
+            .agg(row_count("n_events"), F.min("instant").alias("reached"))
             .groupBy("user_id")
             .agg(*sums("n_events"), F.max("rate").alias("peak_rate"), F.max_by("reached", "rate").alias("peak_ts"))
         )

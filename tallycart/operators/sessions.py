@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import row_count, sums
+from tallycart.functions.measures import sums
 from tallycart.operators.facts import ADD_TO_CART, PURCHASE, has_type, known
 from tallycart.plans.ordered import Previous, Scan, SumBefore, analyse_by_key
 
@@ -24,17 +24,22 @@ def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     opens_visit = F.when(F.col("activity_ts") <= F.col("previous_ts") + gap, 0).otherwise(1)
 
     def visits(rows: DataFrame, scan: Scan) -> DataFrame:
-        actions = rows.groupBy("user_id", *order).agg(
-            row_count("interactions"),
-            F.count_if(has_type(ADD_TO_CART)).alias("carts"),
-            F.count_if(has_type(PURCHASE)).alias("purchase_actions"),
-        )
-        actions = scan(actions, ["user_id"], order, previous_ts=Previous(F.col("activity_ts")))
-        actions = scan(actions, ["user_id"], order, earlier_visits=SumBefore(opens_visit), position=SumBefore(F.lit(1)))
-        return _describe_visits(actions.withColumn("session_no", F.col("earlier_visits") + opens_visit))
-
-    timed = activity.where(known("user_id", "activity_ts")).select("user_id", "activity_type", *order)
-    return analyse_by_key(timed, ["user_id"], visits)
+        # Both scans see tied rows alike: ordinary users' rows are sorted only once, and hot users' ties are folded.
+        rows = scan(rows, ["user_id"], order, previous_ts=Previous(F.col("activity_ts")))
+        rows = scan(rows, ["user_id"], order, earlier_visits=SumBefore(opens_visit), position=SumBefore(F.lit(1)))
+        return _describe_visits(rows.withColumn("session_no", F.col("earlier_visits") + opens_visit))
+
+    def fold_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", *order).agg(*sums("interactions", "carts", "purchase_actions"))
+
+    actions = activity.where(known("user_id", "activity_ts")).select(
+        "user_id",
+        *order,
+        F.lit(1).alias("interactions"),
+        has_type(ADD_TO_CART).cast("int").alias("carts"),
+        has_type(PURCHASE).cast("int").alias("purchase_actions"),
+    )
+    return analyse_by_key(actions, ["user_id"], visits, fold_copies)
 
 
 def _describe_visits(actions: DataFrame) -> DataFrame:

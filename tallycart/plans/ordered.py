@@ -62,7 +62,7 @@ LookBack = SumBefore | LastBefore
 
 
 class Scan(Protocol):
-    """Adds a column per look-back. ``order_by`` must tell a group's rows apart, so drop or count copies first."""
+    """Adds a column per look-back. Rows that ``order_by`` cannot tell apart come in any order, and in one task."""
 
     def __call__(
         self, rows: DataFrame, group_by: Sequence[str], order_by: Order, /, **added: LookBack
@@ -100,17 +100,23 @@ def scan_in_slices(rows: DataFrame, group_by: Sequence[str], order_by: Order, /,
     )
 
 
-def analyse_by_key(rows: DataFrame, key: Sequence[str], analysis: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+def analyse_by_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    analysis: Callable[[DataFrame, Scan], DataFrame],
+    fold_copies: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Run an ``analysis`` whose groups all lie within ``key``, handing it the ``Scan`` that suits its rows.
 
     The rows of ordinary keys are shuffled once, and all aggregations and windows of the analysis reuse that
     partitioning. The rows of hot keys, if there are any, go through the analysis separately and are scanned in slices.
+    An analysis that does not drop or count copies itself passes ``fold_copies`` to do that for these rows.
     """
     hot = find_hot_keys(rows, key)
     if hot is None:
         return analysis(rows.repartition(*key), scan_whole_groups)
     ordinary = analysis(hot.without(rows).repartition(*key), scan_whole_groups)
-    return ordinary.unionByName(analysis(hot.only(rows), scan_in_slices))
+    return ordinary.unionByName(analysis(fold_copies(hot.only(rows)), scan_in_slices))
 
 
 def with_position(rows: DataFrame, group_by: Sequence[str], order_by: Order, name: str) -> DataFrame:

@@ -39,28 +39,29 @@ def trending_products(activity: DataFrame, k: int = 10, period_hours: int = 24,
     """
     if period_hours % step_hours:
         raise ValueError("a period must be a whole number of steps")
-    period, step = f"{period_hours} hours", f"{step_hours} hours"
-    time, length = F.col("step_start"), timedelta(hours=period_hours)
+    time, step, overhang = F.col("step_start"), timedelta(hours=step_hours), timedelta(hours=period_hours - step_hours)
+    period_starts = F.array(*(time - number * step for number in range(period_hours // step_hours)))
+    weeks_changed = weeks_between(time - overhang, time)
+    # A week's last periods run on beyond its end.
+    weeks_needed = weeks_between(time - overhang, F.date_add(week_start(time), 7).cast("timestamp_ntz") + overhang)
 
     def publish(change: Change, batch: DataFrame) -> None:
         change.append(STEP_COUNTS, batch.groupBy(time, "product_id").agg(row_count("interactions")))
         new_steps = batch.select(time).distinct()
-        weeks = distinct_labels(new_steps, F.explode(weeks_between(time - length, time)))
-        # A week's last periods run on beyond its end.
-        reach = F.date_add(week_start(time), 7).cast("timestamp_ntz") + length
+        changed, needed = (distinct_labels(new_steps, F.explode(weeks)) for weeks in (weeks_changed, weeks_needed))
         totals = (
-            change.read(STEP_COUNTS, distinct_labels(new_steps, F.explode(weeks_between(time - length, reach))))
+            change.read(STEP_COUNTS, needed)
             # Shuffled before they are copied into their periods, the counts move only once.
             .repartition("product_id")
-            .withColumn("period_start", F.window(time, period, step)["start"])
-            .where(week_start("period_start").isin([F.lit(week).cast("date") for week in weeks]))
+            .withColumn("period_start", F.explode(period_starts))
+            .where(week_start("period_start").isin([F.lit(week).cast("date") for week in changed]))
             .groupBy("period_start", "product_id")
             .agg(*sums("interactions"))
         )
         leaders = top_k_per_group(totals, ["period_start"], "interactions", "product_id", k, "product_rank")
-        change.replace(TRENDING_PRODUCTS, leaders, weeks)
+        change.replace(TRENDING_PRODUCTS, leaders, changed)
 
     steps = activity.where(known("product_id", "activity_ts")).select(
-        F.window("activity_ts", step)["start"].alias("step_start"), "product_id"
+        F.window("activity_ts", f"{step_hours} hours")["start"].alias("step_start"), "product_id"
     )
     return StreamJob(steps, "append", publish)
