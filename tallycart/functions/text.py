@@ -10,6 +10,7 @@ from tallycart.functions.measures import MONEY
 # One CSV field and its comma; the group is the field without its surrounding quotes. Possessive quantifiers keep
 # the match linear and off the stack for fields of any length.
 _CSV_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|[^,]*+)"?,'
+_TRAILING_COMMAS = r"(?<!,),++\z"
 
 # The accepted spellings of amounts, quantities and times (yyyy-MM-dd HH:mm:ss).
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -26,7 +27,7 @@ def computed_once(value: Column) -> Column:
 
 def split_csv(line: Column) -> Column:
     """The fields of a CSV line, for ``csv_field``. Trailing commas add none, and an empty line has one."""
-    body = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    body = F.when(line.endswith(","), F.regexp_replace(line, _TRAILING_COMMAS, "")).otherwise(line)
     quote_aware = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(_CSV_FIELD))
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(body, ","))
 

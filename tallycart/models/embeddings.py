@@ -1,8 +1,12 @@
-"""A vector for every product, such that products browsed in the same visits lie close together."""
+"""A vector for every product, such that products browsed in the same visits lie close together.
+
+The method is fast random projection (Chen et al., CIKM 2019). Every product starts with a random vector, which is
+replaced a few times by the weighted sum of its neighbours' vectors. It needs nothing but sums, whereas Word2Vec holds
+all vectors on every machine and ALS gathers all links of a best seller in one task.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +15,24 @@ from tallycart.functions.text import computed_once
 from tallycart.operators.facts import known
 from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
-from tallycart.plans.ordered import with_position
 from tallycart.plans.ranking import top_k
-from tallycart.session import shuffle_partitions
 from tallycart.storage.scratch import materialize
 
 
-def product_embeddings(activity: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int = 1) -> DataFrame:
+def product_embeddings(activity: DataFrame, dimensions: int = 32, steps: int = 3, seed: int = 1) -> DataFrame:
     """A unit-length ``embedding`` for every product in the log.
 
-    Implicit ALS factorises the matrix of moves between products. Unlike Word2Vec, it keeps the vectors partitioned, so
-    no machine has to hold the whole catalogue.
+    The random start depends only on the product id and ``seed``, so vectors from different runs are comparable.
     """
-    products = activity.where(known("product_id")).select("product_id").distinct()
-    index = materialize(with_position(products, [], ["product_id"], "id").withColumn("id", F.col("id").cast("int")))
-    if index.isEmpty():
-        return index.select("product_id", F.lit(None).cast("array<float>").alias("embedding"))
-
-    links = lookup(viewed_together(activity), index, ["product_id"])
-    links = lookup(links, index.selectExpr("product_id AS neighbour_id", "id AS user"), ["neighbour_id"])
     # Every product is its own neighbour, which also gives a vector to those that were never browsed with another.
-    loops = index.selectExpr("id AS user", "id AS item", "1D AS rating")
-    ratings = links.selectExpr("user", "id AS item", "ln(1 + moves) AS rating").union(loops)
+    products = materialize(activity.where(known("product_id")).select("product_id").distinct())
+    links = viewed_together(activity).union(products.select("product_id", "product_id", F.lit(1)))
 
-    blocks = shuffle_partitions(activity.sparkSession)
-    als = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(materialize(ratings)).itemFactors
-    unit_length = F.transform("features", lambda value: ratio(value, "length").cast("float"))
-    return (
-        index.join(factors, "id")
-        .withColumn("length", computed_once(F.sqrt(_dot("features", "features"))))
-        .select("product_id", unit_length.alias("embedding"))
-    )
+    start = F.array(*(F.xxhash64("product_id", F.lit(axis), F.lit(seed)) / 2.0**63 for axis in range(dimensions)))
+    vectors = links.groupBy("product_id").agg(F.sum("moves").alias("traffic")).withColumn("embedding", start)
+    for _ in range(steps):
+        vectors = _blend_neighbours(materialize(vectors), links, dimensions)
+    return vectors.select("product_id", "embedding")
 
 
 def similar_products(embeddings: DataFrame, product_id: int, k: int = 10) -> DataFrame:
@@ -57,5 +47,19 @@ def similar_products(embeddings: DataFrame, product_id: int, k: int = 10) -> Dat
     return top_k(scored, "similarity", "product_id", k, "similarity_rank")
 
 
+def _blend_neighbours(vectors: DataFrame, links: DataFrame, dimensions: int) -> DataFrame:
+    """One step. A neighbour counts by its moves with the product, and the less the more traffic it has overall."""
+    weight = F.col("moves") / F.sqrt("traffic")
+    blend = F.array(*(F.sum(weight * F.col("embedding")[axis]) for axis in range(dimensions)))
+    unit_length = F.transform("blend", lambda value: ratio(value, "length").cast("float"))
+    return (
+        lookup(links, vectors.withColumnRenamed("product_id", "neighbour_id"), ["neighbour_id"])
+        .groupBy("product_id")
+        .agg(F.sum("moves").alias("traffic"), blend.alias("blend"))
+        .withColumn("length", computed_once(F.sqrt(_dot("blend", "blend"))))
+        .select("product_id", "traffic", unit_length.alias("embedding"))
+    )
+
+
 def _dot(first: str, second: str) -> Column:
     return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)

@@ -115,6 +115,11 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.top_products_per_category(transactions(spark, data_dir), latest_products(spark, data_dir))
 
 
+def top_products_by_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three products of each category that earn the most per purchase, however rarely they sell."""
+    return revenue.top_products_by_average(transactions(spark, data_dir), latest_products(spark, data_dir))
+
+
 def monthly_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's three top-earning products, month by month."""
     return revenue.monthly_top_products(transactions(spark, data_dir), latest_products(spark, data_dir))

@@ -54,6 +54,16 @@ def top_products_per_category(transactions: DataFrame, products: DataFrame, k: i
     return rank_products(product_revenue(transactions), products, k)
 
 
+def top_products_by_average(transactions: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
+    """The ``k`` products of each catalogue category that earn the most per purchase; the lowest id wins a tie."""
+    # Whole cents are exact as doubles, so equal averages tie.
+    mean_cents = ratio(100 * F.col("total_revenue"), "purchases")
+    listed = product_revenue(transactions).withColumn("mean_cents", mean_cents).join(products, "product_id")
+    return top_k_per_group(listed, ["category"], "mean_cents", "product_id", k, "average_rank").select(
+        "category", "average_rank", "product_id", "product_name", "purchases", "avg_revenue"
+    )
+
+
 def monthly_top_products(transactions: DataFrame, products: DataFrame, k: int = TOP_PRODUCTS) -> DataFrame:
     """Each month's ``k`` top-earning products per catalogue category.
 

@@ -10,6 +10,9 @@ _START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording Python call sites makes every column expression several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and batches repeat the same stages, and with these they reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # These apply unless the caller or the cluster says otherwise.

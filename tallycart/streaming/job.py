@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallycart.errors import JobError
 from tallycart.storage.store import Merge, Store
 
 
@@ -26,10 +27,13 @@ class StreamJob:
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, store_path)
-            if store.snapshot().progress == batch_id:
+            last_batch = store.snapshot().progress
+            if last_batch == batch_id:
                 # The job stopped between the store's commit and Spark's. Only Spark's own state has to catch up.
                 batch.write.format("noop").mode("append").save()
                 return
+            if batch_id != (0 if last_batch is None else last_batch + 1):
+                raise JobError(f"{store_path} holds batch {last_batch}, but its checkpoint offers batch {batch_id}")
             with store.change(progress=batch_id) as change:
                 self.merge(change, batch)
 

@@ -169,7 +169,7 @@ class TestEmbeddings:
         products = vectors.join(latest_products(spark, medium_shop), "product_id", "left").toPandas()
         matrix = np.stack(products.embedding)
         nearest = (matrix @ matrix.T - 2 * np.eye(len(matrix))).argmax(axis=1)
-        assert (products.category.to_numpy() == products.category.to_numpy()[nearest]).mean() >= 0.7
+        assert (products.category.to_numpy() == products.category.to_numpy()[nearest]).mean() >= 0.8
 
         similar = embeddings.similar_products(vectors, int(products.product_id[0]), k=3)
         assert rows_of(similar)[0][:2] == (1, products.product_id[nearest[0]])

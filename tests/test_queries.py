@@ -16,13 +16,15 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def results(request):
+def results(request, spark):
     """The results of the selected cases. Their jobs are tiny, so several run at once."""
     cases = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
 
     def run(session, data_dir, name):
         return QUERIES[name](session, data_dir).toArrow()
 
+    # PySpark sets up its stream callbacks on first use, which is not safe from several threads.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *map(request.getfixturevalue, case[:2]), case[2]) for case in cases}
     pool.shutdown(cancel_futures=True)

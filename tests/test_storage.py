@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallycart import cli
-from tallycart.errors import SharedFolderError
+from tallycart.errors import OutputExistsError, SharedFolderError
 from tallycart.loads import history, transactions, uploads
 from tallycart.loads.batches import apply_loads
 from tallycart.operators.revenue import with_average
@@ -91,6 +91,15 @@ def test_readers_see_a_change_wholly_or_not_at_all(spark, tmp_path):
     assert store.snapshot().progress == "first"
 
 
+def test_the_slower_of_two_writers_fails(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(OutputExistsError), store.change() as slower:
+        slower.append(NUMBERS, spark.range(5))
+        with store.change() as faster:
+            faster.append(NUMBERS, spark.range(1))
+    assert rows_of(store.read(NUMBERS)) == [(0,)]
+
+
 def test_a_write_is_superseded_once_all_its_partitions_are_replaced(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for rows, partitions in [(spark.range(2), []), (spark.range(2, 3), ["0"]), (spark.range(3, 4), ["1"])]:

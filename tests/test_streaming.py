@@ -72,6 +72,27 @@ def test_a_batch_that_spark_repeats_after_the_commit_is_counted_once(shop, tmp_p
     assert shop.catch_up("hourly-revenue", reports.HOURLY_REVENUE) == [(minutes(-30), "Books", 2, 2, Decimal(10))]
 
 
+def test_a_checkpoint_that_does_not_belong_to_the_tables_is_refused(shop):
+    with shop.store.change(progress=7):
+        shop.act(minutes(0))
+    with pytest.raises(StreamingQueryException, match="holds batch 7"):
+        shop.catch_up("activity-records", ingest.ACTIVITY_RECORDS)
+
+
+def test_a_running_job_publishes_after_every_batch(spark, shop):
+    shop.sell(minutes(0))
+    job = reports.peak_purchase_hour(tables.transaction_stream(spark, shop.data_dir))
+    running = job.start(shop.store.folder, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert rows_of(shop.store.read(reports.PEAK_HOURS)) == [("Books", 23, 1)]
+        shop.sell(minutes(30))
+        running.processAllAvailable()
+        assert rows_of(shop.store.read(reports.PEAK_HOURS)) == [("Books", 0, 1)]
+    finally:
+        running.stop()
+
+
 def test_files_are_ingested_once_even_if_spark_repeats_a_batch(spark, tmp_path):
     # The line without a valid amount is made up for the test.
     good, bad = "1,u1,Books,p1,1,2.50,2024-01-01 09:00:00\n", "2,u1,Books,p1,1,free\n"
