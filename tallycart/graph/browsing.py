@@ -82,17 +82,7 @@ def _pagerank_system(products: DataFrame, moves: DataFrame, damping: float) -> t
     """
     count, lowest_id = products.agg(F.count("*"), F.min("node")).first()
     count, pool = count or 1, F.lit((lowest_id or 0) - 1).cast("bigint")
-    dead_ends = products.where("moves_out = 0")
-
-    followed = lookup(moves, products.withColumnRenamed("node", "source"), ["source"]).select(
-        "source", "target", (damping * ratio("steps", "moves_out")).alias("weight")
-    )
-    edges = followed.union(products.select(pool, "node", F.lit(damping / count)))
-    into_pool = (
-        lookup(edges, dead_ends.selectExpr("node AS target"), ["target"], "left_semi")
-        .groupBy("source")
-        .agg(pool.alias("target"), *sums("weight"))
-    )
+    dead_ends = products.where("moves_out = 0").selectExpr("node AS target")
     share = F.count("*") / count
     nodes = (
         products.select("node")
@@ -100,4 +90,10 @@ def _pagerank_system(products: DataFrame, moves: DataFrame, damping: float) -> t
         .groupBy("node")
         .agg(((1 - damping) * share).alias("base"), share.alias("value"))
     )
-    return nodes, edges.union(into_pool)
+
+    into_pool = materialize(lookup(moves, dead_ends, ["target"], "left_semi").withColumn("target", pool))
+    followed = lookup(moves.unionByName(into_pool), products.withColumnRenamed("node", "source"), ["source"]).select(
+        "source", "target", (damping * ratio("steps", "moves_out")).alias("weight")
+    )
+    handed_out = nodes.select(pool, "node", damping * F.col("value"))
+    return nodes, followed.union(handed_out)

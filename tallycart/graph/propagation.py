@@ -32,6 +32,8 @@ def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     # Each step sums by target, which is markedly faster when a target's edges lie together.
     edges = edges.sortWithinPartitions("target").persist()
     try:
+        # Filled now, the cache is not computed by several steps at once.
+        edges.count()
         values = nodes.select("node", "value")
         for step in range(1, steps + 1):
             values = _advance(values, edges, hubs)

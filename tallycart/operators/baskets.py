@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.measures import ratio, row_count
 from tallycart.operators.facts import traceable
 from tallycart.plans.joins import lookup
-from tallycart.plans.pairs import tiled_join
+from tallycart.plans.pairs import Side, tiled_join
 from tallycart.storage.scratch import materialize
 
 BASKET = ("user_id", "day")
@@ -79,13 +79,12 @@ def bought_together(transactions: DataFrame) -> DataFrame:
 def _pair_up(rare: DataFrame, common: DataFrame, group: tuple[str, ...], size: str) -> DataFrame:
     """Match each item of ``common`` with the items of ``rare`` in its group that rank lower in popularity."""
 
-    def side(items: DataFrame, name: str) -> DataFrame:
-        return items.select(*group, size, "product_id", "baskets").withColumnsRenamed(
-            {"product_id": f"{name}_id", "baskets": f"{name}_baskets"}
-        )
+    def side(items: DataFrame, role: str) -> Side:
+        names = {"product_id": f"{role}_id", "baskets": f"{role}_baskets"}
+        return Side(items.select(*group, size, *names).withColumnsRenamed(names), f"{role}_id", size)
 
     return (
-        tiled_join(side(rare, "rare"), side(common, "common"), group, size, ("rare_id", "common_id"))
+        tiled_join(side(rare, "rare"), side(common, "common"), group)
         .where("(rare_baskets, rare_id) < (common_baskets, common_id)")
         .select(*PAIR, *BASKET)
     )
@@ -99,7 +98,7 @@ def _overlaps(bulk_items: DataFrame, items: DataFrame) -> DataFrame:
     """
     elsewhere = items.select("product_id", "baskets", F.struct(*BASKET).alias("other"))
     here = bulk_items.withColumn("own", F.struct(*BASKET))
-    met = tiled_join(here, elsewhere, ["product_id"], "baskets", ("own", "other"))
+    met = tiled_join(Side(here, "own", "baskets"), Side(elsewhere, "other", "baskets"), ["product_id"])
     met = materialize(met.where("own <> other").drop("own"))
     groups = materialize(met.groupBy(*BASKET, "size", "other").agg(row_count("overlap")).where("overlap > 1"))
     standing_orders = (

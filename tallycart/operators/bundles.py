@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.measures import row_count
 from tallycart.operators.baskets import BASKET, basket_items, shared_baskets
 from tallycart.plans.joins import lookup
-from tallycart.plans.pairs import tiled_join
+from tallycart.plans.pairs import Side, tiled_join
 from tallycart.storage.scratch import materialize
 
 # A set is its ``prefix`` of product ids and its ``last`` product, which carries its popularity for ordering.
@@ -54,8 +54,9 @@ def _extend_sets(occurrences: DataFrame) -> DataFrame:
     branch = [*BASKET, "prefix"]
     forks = occurrences.groupBy(*branch).agg(row_count("siblings")).where("siblings > 1")
     siblings = lookup(occurrences, forks, branch)
+    additions = siblings.withColumnRenamed("last", "added")
     return (
-        tiled_join(siblings, siblings.withColumnRenamed("last", "added"), branch, "siblings", ("last", "added"))
+        tiled_join(Side(siblings, "last", "siblings"), Side(additions, "added", "siblings"), branch)
         .where("last < added")
         .select(*BASKET, F.array_append("prefix", F.col("last.id")).alias("prefix"), F.col("added").alias("last"))
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.session import shuffle_partitions
@@ -12,25 +13,37 @@ from tallycart.session import shuffle_partitions
 TILE_SIDE = 500
 
 
-def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
-    group_size: str,
-    members: tuple[str, str],
-    tile_side: int = TILE_SIDE,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Side:
+    """One input of ``tiled_join``.
+
+    ``member`` names the column that tells a key's rows apart. ``size`` names an upper bound on their number, a column
+    that both inputs must carry.
+    """
+
+    rows: DataFrame
+    member: str
+    size: str
+
+
+def tiled_join(left: Side, right: Side, key: Sequence[str], tile_side: int = TILE_SIDE) -> DataFrame:
     """An inner join on ``key`` that cuts the matches of a large group into square tiles for different tasks.
 
-    Both sides carry the column ``group_size``, an upper bound on the rows of their key. ``members`` names the column
-    that tells a key's rows apart on the left and on the right. A group within ``tile_side`` is joined without copies.
+    A group within ``tile_side`` rows on both sides is joined without copies.
     """
-    tiles = F.ceil(F.col(group_size) / tile_side).cast("int")
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    row, column = (F.pmod(F.hash(member), tiles) for member in members)
-    left = left.withColumn("_row", row).withColumn("_column", every_tile)
-    right = right.withColumn("_column", column).withColumn("_row", every_tile).drop(group_size)
+
+    def bands(side: Side) -> Column:
+        return F.ceil(F.col(side.size) / tile_side).cast("int")
+
+    def own_band(side: Side) -> Column:
+        return F.pmod(F.hash(side.member), bands(side))
+
+    def every_band(side: Side) -> Column:
+        return F.explode(F.sequence(F.lit(0), bands(side) - 1))
+
+    rows = left.rows.withColumn("_row", own_band(left)).withColumn("_column", every_band(right))
+    columns = right.rows.withColumn("_column", own_band(right)).withColumn("_row", every_band(left))
     # Spark would size the tasks by their input, which says little about their matches.
-    tile, tasks = [*key, "_row", "_column"], shuffle_partitions(left.sparkSession)
-    left, right = left.repartition(tasks, *tile), right.repartition(tasks, *tile)
-    return left.join(right.hint("shuffle_merge"), tile).drop("_row", "_column")
+    tile, tasks = [*key, "_row", "_column"], shuffle_partitions(rows.sparkSession)
+    columns = columns.drop(left.size, right.size).repartition(tasks, *tile)
+    return rows.repartition(tasks, *tile).join(columns.hint("shuffle_merge"), tile).drop("_row", "_column")

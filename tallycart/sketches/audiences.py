@@ -9,7 +9,7 @@ from tallycart.functions.clock import week_start
 from tallycart.functions.measures import row_count, sums
 from tallycart.operators.catalog import with_listed_category
 from tallycart.operators.facts import categorised, known
-from tallycart.plans.pairs import tiled_join
+from tallycart.plans.pairs import Side, tiled_join
 from tallycart.storage.scratch import materialize
 
 # 2**14 registers or retained hashes give a standard error of 0.8%.
@@ -51,13 +51,15 @@ def buyer_overlap(transactions: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("user_id", LOG_SKETCH_SIZE).alias("buyers"))
     )
     sketches = sketches.withColumn("categories", F.lit(sketches.count()))
-    first, second = (
-        sketches.withColumnsRenamed({"category": f"category_{side}", "buyers": f"buyers_{side}"}) for side in "ab"
-    )
+
+    def side(role: str) -> Side:
+        names = {"category": f"category_{role}", "buyers": f"buyers_{role}"}
+        return Side(sketches.withColumnsRenamed(names), f"category_{role}", "categories")
+
     either = F.theta_sketch_estimate(F.theta_union("buyers_a", "buyers_b", LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("buyers_a", "buyers_b"))
     return (
-        tiled_join(first, second, [], "categories", ("category_a", "category_b"), SKETCHES_PER_TILE)
+        tiled_join(side("a"), side("b"), [], SKETCHES_PER_TILE)
         .where("category_a < category_b")
         .withColumn("approx_either", either)
         .select("category_a", "category_b", "approx_either", F.least(both, "approx_either").alias("approx_both"))

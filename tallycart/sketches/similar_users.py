@@ -1,9 +1,9 @@
 """Shoppers who engage with largely the same products.
 
 This is a set similarity join by prefix filtering (Xiao et al., WWW 2008; Wang et al., SIGMOD 2012). With every user's
-products listed rarest first, two similar users must share two products near the front of both lists. Best sellers come
-last and so pair nobody, where they would fill the buckets of a MinHash. The filter loses no pair, and candidates are
-then compared on their whole sets.
+products listed rarest first, the first products that two similar users share lie near the front of both lists. Best
+sellers come last and so pair nobody, where they would fill the buckets of a MinHash. The filter loses no pair, and
+candidates are then compared on their whole sets.
 """
 
 from __future__ import annotations
@@ -15,9 +15,13 @@ from tallycart.functions.measures import ratio, row_count
 from tallycart.operators.facts import USER_PRODUCT, known
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import with_position
-from tallycart.plans.pairs import tiled_join
+from tallycart.plans.pairs import Side, tiled_join
 from tallycart.storage.scratch import materialize
 
+# Candidates must meet on two front products, which rules out nearly all chance meetings. For a list up to this size
+# one is enough: it is cheap to compare, and a longer front would reach its best sellers.
+SHORT_LIST = 8
+
 # Of two users, ``small`` is the one with fewer products.
 _PAIR = ("small", "small_size", "large", "large_size")
 
@@ -32,14 +36,15 @@ def similar_users(activity: DataFrame, min_percent: int = 50, min_products: int
     lists = _products_rarest_first(activity, min_products)
     both_sizes = F.col("small_size") + F.col("large_size")
     required = F.ceil(min_percent * both_sizes / (100 + min_percent))
+    attainable = F.least("small_size", F.least("small_behind", "large_behind") + F.col("meetings_needed"))
 
     candidates = (
-        _front_matches(lists, min_percent)
+        _front_meetings(lists, min_percent)
         .where("(small_size, small) < (large_size, large)")
-        .where((F.col("small_size") >= required) & (F.least("small_behind", "large_behind") + 2 >= required))
-        .groupBy(*_PAIR)
-        .agg(row_count("matches"))
-        .where(F.col("matches") >= F.least(F.lit(2), required))
+        .where(attainable >= required)
+        .groupBy(*_PAIR, "meetings_needed")
+        .agg(row_count("meetings"))
+        .where(F.col("meetings") >= F.least("meetings_needed", required))
     )
     members = lists.select(*USER_PRODUCT)
     return (
@@ -62,24 +67,28 @@ def _products_rarest_first(activity: DataFrame, min_products: int) -> DataFrame:
     seen = materialize(activity.where(known(*USER_PRODUCT)).select(*USER_PRODUCT).distinct())
     sizes = seen.groupBy("user_id").agg(row_count("size")).where(F.col("size") >= min_products)
     popularity = seen.groupBy("product_id").agg(row_count("users"))
-    described = lookup(lookup(seen, popularity, ["product_id"]), sizes, ["user_id"])
-    listed = with_position(described, ["user_id"], ["users", "product_id"], "position")
+    described = materialize(lookup(seen, popularity, ["product_id"]))
+    listed = with_position(lookup(described, sizes, ["user_id"]), ["user_id"], ["users", "product_id"], "position")
     return materialize(listed.select(*USER_PRODUCT, "size", (F.col("size") - F.col("position")).alias("behind")))
 
 
-def _front_matches(lists: DataFrame, min_percent: int) -> DataFrame:
-    """Users joined on the products that could be the first or second that they share.
+def _front_meetings(lists: DataFrame, min_percent: int) -> DataFrame:
+    """Users joined on the products that could be among the first that they share.
 
     A list overlaps a larger partner by more than a smaller one, so its front is shorter in the role of ``small``.
     """
-    reachable, size = F.col("behind") + 2, F.col("size")
-    long_fronts = lists.where(100 * reachable >= min_percent * size)
-    crowds = long_fronts.groupBy("product_id").agg(row_count("crowd")).where("crowd > 1")
-    long_fronts = lookup(long_fronts, crowds, ["product_id"])
-    short_fronts = long_fronts.where((100 + min_percent) * reachable >= 2 * min_percent * size)
+    behind, size = F.col("behind"), F.col("size")
+    meetings_needed = F.when(size <= SHORT_LIST, 1).otherwise(2)
+    in_large_front = 100 * (behind + meetings_needed) >= min_percent * size
+    in_small_front = (100 + min_percent) * (behind + meetings_needed) >= 2 * min_percent * size
+
+    fronts = lists.where(in_large_front)
+    crowds = fronts.groupBy("product_id").agg(row_count("large_crowd"), F.count_if(in_small_front).alias("small_crowd"))
+    fronts = lookup(fronts, crowds.where("large_crowd > 1 AND small_crowd > 0"), ["product_id"])
 
-    def side(fronts: DataFrame, role: str) -> DataFrame:
-        return fronts.withColumnsRenamed({"user_id": role, "size": f"{role}_size", "behind": f"{role}_behind"})
+    def side(rows: DataFrame, role: str) -> Side:
+        names = {"user_id": role, "size": f"{role}_size", "behind": f"{role}_behind"}
+        return Side(rows.withColumnsRenamed(names), role, f"{role}_crowd")
 
-    small, large = side(short_fronts, "small"), side(long_fronts, "large")
-    return tiled_join(large, small, ["product_id"], "crowd", ("large", "small"))
+    small_fronts = fronts.where(in_small_front).withColumn("meetings_needed", meetings_needed)
+    return tiled_join(side(fronts, "large"), side(small_fronts, "small"), ["product_id"])

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallycart.sources.tables import ANY_FILE_AGE
+
 LINE_FEED = "\n"
 
 _PARTS_SCHEMA = "value string, file_name string"
@@ -34,7 +36,7 @@ def stream_lines(spark: SparkSession, folder: str, *, in_parts: bool = False, **
 
     ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
     """
-    source = spark.readStream.options(**options)
+    source = spark.readStream.options(**(ANY_FILE_AGE | options))
     text = source.schema(_PARTS_SCHEMA).text(folder, lineSep=LINE_FEED) if in_parts else source.text(folder)
     return text.select(_file_name(text).alias("file_name"), text.value.alias("line"))
 

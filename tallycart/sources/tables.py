@@ -16,6 +16,9 @@ CATALOG_SCHEMA = (
 )
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
+# By default a stream passes over a new file whose modification time is more than a week behind the newest.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # The line archives of a data folder.
 ACTIVITY_LINES = "activity_lines"
 TRANSACTION_LINES = "transaction_lines"
@@ -23,15 +26,18 @@ CATALOG_LINES = "catalog_lines"
 CATALOG_UPLOAD_LINES = "catalog_upload_lines"
 RANKING_LINES = "ranking_lines"
 
+_ACTIVITY = "user_activity.parquet"
+_TRANSACTIONS = "shop_transactions.parquet"
+
 
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity log, one row per delivered record."""
-    return spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{data_dir}/user_activity.parquet")
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{data_dir}/{_ACTIVITY}")
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions, one row per delivered version of a purchase."""
-    return spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{data_dir}/shop_transactions.parquet")
+    return spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{data_dir}/{_TRANSACTIONS}")
 
 
 def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +47,12 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity log as a stream of the files that land in its folder."""
-    return spark.readStream.schema(ACTIVITY_SCHEMA).parquet(f"{data_dir}/user_activity.parquet")
+    return spark.readStream.schema(ACTIVITY_SCHEMA).options(**ANY_FILE_AGE).parquet(f"{data_dir}/{_ACTIVITY}")
 
 
 def transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions as a stream of the files that land in their folder."""
-    return spark.readStream.schema(TRANSACTION_SCHEMA).parquet(f"{data_dir}/shop_transactions.parquet")
+    return spark.readStream.schema(TRANSACTION_SCHEMA).options(**ANY_FILE_AGE).parquet(f"{data_dir}/{_TRANSACTIONS}")
 
 
 def line_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallycart.operators import queries
 from tallycart.operators.baskets import shared_baskets
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import LastBefore, SumBefore, scan_in_slices, scan_whole_groups, with_position
-from tallycart.plans.pairs import tiled_join
+from tallycart.plans.pairs import Side, tiled_join
 from tallycart.plans.ranking import top_k, top_k_per_group
 from tallycart.plans.skew import find_hot_keys
 from tests.support import configured, frame, rows_of
@@ -73,10 +73,10 @@ def test_state_is_carried_over_the_cuts_between_slices(spark, group_by):
 
 
 def test_tiles_hold_every_match_once(spark):
-    left = spark.range(40).selectExpr("id AS a", "id DIV 35 AS key", "IF(id < 35, 35, 5) AS size")
-    right = left.withColumnRenamed("a", "b")
+    left = spark.range(40).selectExpr("id AS a", "id DIV 35 AS key", "IF(id < 35, 35, 5) AS n_a", "18 AS n_b")
+    right = left.where("a % 2 = 0").withColumnRenamed("a", "b")
     with configured(spark, KEEP_PARTITIONS):
-        tiled = tiled_join(left, right, ["key"], "size", ("a", "b"), tile_side=4)
+        tiled = tiled_join(Side(left, "a", "n_a"), Side(right, "b", "n_b"), ["key"], tile_side=4)
         assert largest_task_share(tiled) < 1 / 3
     assert rows_of(tiled.select("a", "b")) == rows_of(left.join(right, "key").select("a", "b"))
 

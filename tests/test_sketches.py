@@ -105,3 +105,10 @@ def test_similar_users_are_exactly_those_of_a_full_comparison(spark, min_percent
     ]
     assert expected
     assert_same_rows(rows_of(similar_users(views, min_percent, min_products)), expected)
+
+
+def test_a_crowd_that_shares_only_best_sellers_is_not_compared(spark):
+    # Comparing these users pair by pair would take five billion rows.
+    own = "greatest(id, 1)"
+    views = spark.range(100_000).selectExpr("id AS user_id", f"explode(array(-1, -2, -3, 2 * {own}, 2 * {own} + 1))")
+    assert rows_of(similar_users(views.withColumnRenamed("col", "product_id"))) == [(0, 1, 5, 1.0)]

@@ -1,5 +1,6 @@
 """Stops, restarts and late rows in the streaming jobs."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -107,6 +108,16 @@ def test_files_are_ingested_once_even_if_spark_repeats_a_batch(spark, tmp_path):
     assert rows_of(stored.read(ingest.QUARANTINE)) == [("a 1.csv", bad.strip(), "bad_revenue")]
 
 
+def test_a_file_with_an_old_modification_time_is_not_passed_over(spark, tmp_path):
+    line = "1,u1,Books,p1,1,2.50\n"
+    command = ["ingest", write_files(tmp_path / "in", {"new.csv": line}), str(tmp_path / "store")]
+    assert cli.main(command) == 0
+    write_files(tmp_path / "in", {"restored.csv": line})
+    os.utime(tmp_path / "in/restored.csv", (1, 1))
+    assert cli.main(command) == 0
+    assert Store(spark, str(tmp_path / "store")).read(ingest.INGESTED).count() == 2
+
+
 def test_late_rows_unite_visits_across_weeks(shop):
     month_later = minutes(30 * 24 * 60)
     shop.act(minutes(0), minutes(60), month_later)
