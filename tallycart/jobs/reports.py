@@ -35,7 +35,9 @@ from tallycart.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+# The start time at the end of a run's folder name, as yyyyMMddHHmmss.
 RUN_STAMP = "%Y%m%d%H%M%S"
+
 PARTS_FOLDER = "parts"
 MERGED_FOLDER = "merged"
 

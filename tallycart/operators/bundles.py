@@ -30,7 +30,7 @@ def frequent_product_sets(transactions: DataFrame, min_baskets: int = 3) -> Data
     """
     if min_baskets < 2:
         raise ValueError(f"min_baskets must be at least 2, not {min_baskets}")
-    candidates = (
+    pairs = (
         shared_baskets(basket_items(transactions))
         .where(F.col("rare_baskets") >= min_baskets)
         .select(
@@ -39,14 +39,16 @@ def frequent_product_sets(transactions: DataFrame, min_baskets: int = 3) -> Data
             F.struct(F.col("common_baskets").alias("popularity"), F.col("common_id").alias("id")).alias("last"),
         )
     )
-    levels = []
-    while True:
-        candidates = materialize(candidates)
-        frequent = candidates.groupBy(*_SET).agg(row_count("baskets")).where(F.col("baskets") >= min_baskets)
-        levels.append(frequent)
-        if candidates.isEmpty():
-            return _describe_sets(reduce(DataFrame.union, levels))
-        candidates = _extend_sets(lookup(candidates, frequent, _SET, "left_semi"))
+
+    def frequent(candidates: DataFrame) -> DataFrame:
+        return candidates.groupBy(*_SET).agg(row_count("baskets")).where(F.col("baskets") >= min_baskets)
+
+    # A level has one row for each candidate set of one size and each basket that holds it.
+    levels = [materialize(pairs)]
+    while not levels[-1].isEmpty():
+        survivors = lookup(levels[-1], frequent(levels[-1]), _SET, "left_semi")
+        levels.append(materialize(_extend_sets(survivors)))
+    return _describe_sets(frequent(reduce(DataFrame.union, levels)))
 
 
 def _extend_sets(occurrences: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.text import csv_text, json_text
 
-RANKING_CSV_HEADER = "Category,ProductName,TotalRevenue,Price"
 CSV_ROWS_PER_FILE = 5_000_000
 
 
@@ -32,7 +31,7 @@ class ReportLayout:
         return F.regexp_extract(line, rf"(?s)\A{pattern}\z", self.columns.index(column) + 1)
 
 
-# The line formats of the four reports.
+# The line formats of the four reports, and the header of the merged ranking CSV.
 ENGAGEMENT_LAYOUT = ReportLayout("%s\t%s", ("user_id", "interactions"), ("user_rank",))
 CONVERSION_LAYOUT = ReportLayout(
     "%s\tConversionRate: %s, TotalRevenue: %s", ("category", "conversion_rate", "total_revenue"), ("category",)
@@ -43,6 +42,7 @@ PEAK_HOUR_LAYOUT = ReportLayout(
 RANKING_LAYOUT = ReportLayout(
     "%s\t[%s, %s, %s]", ("category_json", "name_json", "total_revenue", "price"), ("category", "revenue_rank")
 )
+RANKING_CSV_HEADER = "Category,ProductName,TotalRevenue,Price"
 
 
 def write_text_report(rows: DataFrame, folder: str, layout: ReportLayout) -> None:

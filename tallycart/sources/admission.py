@@ -41,6 +41,7 @@ class Rule:
         return outcome.otherwise(ADMITTED)
 
 
+# What each report asks of a line.
 ENGAGEMENT = Rule("engagement", ACTIVITY, min_fields=2)
 INTERACTION = Rule("interaction", ACTIVITY, min_fields=4)
 REVENUE = Rule("revenue", TRANSACTIONS, min_fields=6, must_parse={"revenue": "bad_revenue"})

@@ -27,6 +27,7 @@ class Layout:
     parsers: Mapping[str, Callable[[Column], Column]]
 
 
+# The header names and column orders of the three exports.
 ACTIVITY = Layout(
     header="LogID",
     columns=("log_id", "user_id", "activity_type", "product_id", "activity_ts"),

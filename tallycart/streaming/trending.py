@@ -35,7 +35,7 @@ TRENDING_PRODUCTS = Table(
 def trending_products(activity: DataFrame, k: int = 10, period_hours: int = 24, step_hours: int = 6) -> StreamJob:
     """Keep the ``k`` most active products of every period in ``TRENDING_PRODUCTS``; the lowest id wins a tie.
 
-    A period of ``period_hours`` starts every ``step_hours``, counted from midnight.
+    A period of ``period_hours`` starts every ``step_hours``, in step with midnight on 1 January 1970.
     """
     if period_hours % step_hours:
         raise ValueError("a period must be a whole number of steps")
