@@ -30,11 +30,7 @@ def upsert_transactions(change: Change, batch: DataFrame) -> tuple[DataFrame, Da
     A newer version replaces an older one entirely, nulls included, and never the reverse. Only the weeks that hold one
     of the batch's ids are rewritten.
     """
-    # Ids mostly rise with time, so the batch's range lets Parquet skip most of the ledger.
-    lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    nearby = change.read(LEDGER).where(F.col("transaction_id").between(lowest, highest))
-    before = materialize(nearby.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi"))
-
+    before = _stored_versions(change, batch)
     versions = before.unionByName(batch.withColumn("first_load_day", F.col("load_day")))
     after = current_transactions(versions, first_load_day=F.min("first_load_day"))
     weeks = LEDGER.partitions_of(before)
@@ -79,3 +75,14 @@ def restate_daily_revenue(change: Change, batch: DataFrame) -> None:
         .agg(*sums("purchases", "total_revenue", "late_purchases"), F.max("last_load_day").alias("last_load_day"))
     )
     change.replace(DAILY_REVENUE, restated, dates)
+
+
+def _stored_versions(change: Change, batch: DataFrame) -> DataFrame:
+    """The ledger's rows for the batch's transactions."""
+    ledger = change.read(LEDGER)
+    if not change.paths(LEDGER):
+        return ledger
+    # Ids mostly rise with time, so the batch's range lets Parquet skip most of the ledger.
+    lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    nearby = ledger.where(F.col("transaction_id").between(lowest, highest))
+    return materialize(nearby.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi"))

@@ -41,20 +41,20 @@ def trending_products(activity: DataFrame, k: int = 10, period_hours: int = 24,
         raise ValueError("a period must be a whole number of steps")
     time, step, overhang = F.col("step_start"), timedelta(hours=step_hours), timedelta(hours=period_hours - step_hours)
     period_starts = F.array(*(time - number * step for number in range(period_hours // step_hours)))
-    weeks_changed = weeks_between(time - overhang, time)
     # A week's last periods run on beyond its end.
-    weeks_needed = weeks_between(time - overhang, F.date_add(week_start(time), 7).cast("timestamp_ntz") + overhang)
+    weeks_covered = weeks_between(F.col("monday"), F.date_add("monday", 7).cast("timestamp_ntz") + overhang)
 
     def publish(change: Change, batch: DataFrame) -> None:
         change.append(STEP_COUNTS, batch.groupBy(time, "product_id").agg(row_count("interactions")))
-        new_steps = batch.select(time).distinct()
-        changed, needed = (distinct_labels(new_steps, F.explode(weeks)) for weeks in (weeks_changed, weeks_needed))
+        changed = distinct_labels(batch.select(time).distinct(), F.explode(weeks_between(time - overhang, time)))
+        mondays = F.lit(changed).cast("array<date>")
+        weeks = change.spark.range(1, numPartitions=1).select(F.explode(mondays).alias("monday"))
         totals = (
-            change.read(STEP_COUNTS, needed)
+            change.read(STEP_COUNTS, distinct_labels(weeks, F.explode(weeks_covered)))
             # Shuffled before they are copied into their periods, the counts move only once.
             .repartition("product_id")
             .withColumn("period_start", F.explode(period_starts))
-            .where(week_start("period_start").isin([F.lit(week).cast("date") for week in changed]))
+            .where(F.array_contains(mondays, week_start("period_start")))
             .groupBy("period_start", "product_id")
             .agg(*sums("interactions"))
         )
