@@ -1,17 +1,22 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass a node merges into whichever of itself and its neighbours has the lowest hash. The graph shrinks by a
-constant factor every time, so even a long chain takes a logarithmic number of passes, and a component is never gathered
-in one place.
+constant factor with every new hash, so even a long chain takes a logarithmic number of passes, and a component is never
+gathered in one place. All joins are between written tables, where Spark splits the partition of a hub by itself.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.plans.joins import lookup
-from tallycart.storage.scratch import materialize
+from tallycart.storage.scratch import materialize, release, supersede
+
+LINKS_PER_TASK = 200_000
+# A pass leaves the lowest hash at the centre of a star, so another one with the same hash collapses the star.
+PASSES_PER_HASH = 3
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -19,29 +24,39 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``; their direction does not matter.
     """
+    linked = linked_components(links)
+    return supersede(linked, _relabel(nodes.select("node", F.col("node").alias("component")), "component", linked))
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """``connected_components`` for just the nodes that have a link to another, as a written table."""
     merges: list[DataFrame] = []
     links = materialize(links.where("a <> b").select("a", "b"))
-    while not links.isEmpty():
-        merge = materialize(_choose_merges(links, seed=len(merges)))
+    while tasks := math.ceil(links.count() / LINKS_PER_TASK):
+        merge = materialize(_choose_merges(links, seed=len(merges) // PASSES_PER_HASH).coalesce(tasks))
         merges.append(merge)
         contracted = _relabel(_relabel(links, "a", merge), "b", merge).where("a <> b")
-        links = materialize(contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        ordered = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = supersede(links, ordered.distinct().coalesce(tasks))
+    if not merges:
+        return links.toDF("node", "component")
 
-    # Composing from the last and smallest merge backwards touches the full node list only once.
-    *earlier, final = [nodes.select("node", F.col("node").alias("into")), *merges]
-    for merge in reversed(earlier):
-        final = materialize(_relabel(merge, "into", final))
-    return final.select("node", F.col("into").alias("component"))
+    # Composing from the last and smallest merge backwards touches the largest only once.
+    final = merges.pop()
+    for merge in reversed(merges):
+        final = supersede(final, _relabel(merge, "component", final))
+    release(links, *merges)
+    return final
 
 
 def _choose_merges(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the node that it merges ``into``."""
+    """For each linked ``node``, the ``component`` that it merges into."""
     draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("a", "b")]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.draw").alias("into"))
+    return offers.groupBy("node").agg(F.min_by("offer.id", "offer.draw").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those that they merged into."""
-    found = lookup(rows, merge.select(F.col("node").alias(column), F.col("into").alias("merged")), [column], "left")
-    return found.withColumn(column, F.coalesce("merged", column)).drop("merged")
+    found = rows.join(merge.select(F.col("node").alias(column), F.col("component").alias("merged")), column, "left")
+    return found.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)

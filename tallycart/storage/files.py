@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,14 @@ def unused_path(parent: str, label: str) -> str:
     return posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
 
 
+@dataclass(frozen=True)
+class OwnPath:
+    """A path that this run made up. ``remove`` deletes what lies there; nothing else is ever deleted."""
+
+    path: str
+    remove: Callable[[], object]
+
+
 class Files:
     """The file system that holds ``path``: local, HDFS or an object store."""
 
@@ -29,6 +38,16 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def make_folder(self, path: str) -> str:
+        """Create a folder with its parents and return its ``qualified`` path."""
+        if not self._system.mkdirs(self._path(path)):
+            raise OSError(f"could not create {path}")
+        return self.qualified(path)
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder in name order; none if the folder is missing."""
         if not self.exists(folder):
@@ -52,14 +71,19 @@ class Files:
         finally:
             stream.close()
 
+    def claim(self, parent: str, label: str) -> OwnPath:
+        """A new path under ``parent``."""
+        path = unused_path(parent, label)
+        return OwnPath(path, lambda: self._system.delete(self._path(path), True))
+
     @contextmanager
     def temporary(self, parent: str, label: str) -> Iterator[str]:
-        """Yield a new path under ``parent`` and afterwards remove what lies there. Nothing else is ever removed."""
-        path = unused_path(parent, label)
+        """Yield a new path under ``parent`` and afterwards remove what lies there."""
+        own = self.claim(parent, label)
         try:
-            yield path
+            yield own.path
         finally:
-            self._system.delete(self._path(path), True)
+            own.remove()
 
     @contextmanager
     def staged(self, path: str) -> Iterator[str]:

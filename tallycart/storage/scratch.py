@@ -6,15 +6,18 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycart.errors import SharedFolderError
-from tallycart.storage.files import Files, unused_path
+from tallycart.storage.files import Files, OwnPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+_tables: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,11 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path in the shared folder. It is kept unless it is made within ``temporary_results``."""
-    parent, label = shared_folder(spark), f"tallycart-{label}"
-    clean_up = _clean_up.get()
-    if clean_up is None:
-        return unused_path(parent, label)
-    return clean_up.enter_context(Files(spark, parent).temporary(parent, label))
+    return _claim(spark, label).path
 
 
 @contextmanager
@@ -50,8 +49,44 @@ def temporary_results() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which cuts their lineage.
 
-    Unlike a checkpoint, a table has a measured size for Spark to choose joins by, and is read column by column.
+    Unlike a checkpoint, a table has a measured size for Spark to choose joins by, and is read column by column. The
+    shuffle files that led to it are of no further use and are dropped at once.
     """
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = _claim(spark, "table")
+    with _dropping_shuffle_files(spark):
+        rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and nothing will read again. Other DataFrames are passed over."""
+    for table in tables:
+        if table in _tables:
+            _tables.pop(table).remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next step of an iteration, and release the ``table`` of the step before."""
+    successor = materialize(rows)
+    release(table)
+    return successor
+
+
+def _claim(spark: SparkSession, label: str) -> OwnPath:
+    parent = shared_folder(spark)
+    folder = Files(spark, parent).claim(parent, f"tallycart-{label}")
+    if (clean_up := _clean_up.get()) is not None:
+        clean_up.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restore:
+        if spark.conf.get(_DROP_SHUFFLE_FILES_SETTING, None) is None:
+            spark.conf.set(_DROP_SHUFFLE_FILES_SETTING, "true")
+            restore.callback(spark.conf.unset, _DROP_SHUFFLE_FILES_SETTING)
+        yield
