@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -52,10 +52,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a measured size for Spark to choose joins by, and is read column by column. The
     shuffle files that led to it are of no further use and are dropped at once.
     """
-    spark = rows.sparkSession
+    return distill(rows.sparkSession, lambda: rows)
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove all scratch folders that it made on the way."""
     folder = _claim(spark, "table")
-    with _dropping_shuffle_files(spark):
-        rows.write.parquet(folder.path)
+    with temporary_results():
+        rows = compute()
+        with _dropping_shuffle_files(spark):
+            rows.write.parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _tables[table] = folder
     return table
