@@ -43,6 +43,15 @@ def with_row_key(docs: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     return docs.withColumns({"row_id": F.coalesce(doc_id, F.lit(0)), "row_tag": tag})
 
 
+def with_repeat_number(docs: DataFrame, *order_by: str) -> DataFrame:
+    """Number the rows that share a ``ROW_KEY`` from 1, as ``repeat``. After a join on that key it needs no shuffle."""
+    return docs.withColumn("repeat", F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY, *order_by)))
+
+
+def one_row_per_key(docs: DataFrame, *order_by: str) -> DataFrame:
+    return with_repeat_number(docs, *order_by).where("repeat = 1").drop("repeat")
+
+
 def take_documents(docs: DataFrame, choices: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """The ``DOCUMENT_COLUMNS`` of the documents that ``choices`` names by ``ROW_KEY``, each ``copies`` times.
 
@@ -50,6 +59,5 @@ def take_documents(docs: DataFrame, choices: DataFrame, labels: Sequence[str] =
     """
     wanted = choices.where("copies > 0").groupBy(*ROW_KEY).agg(F.sum("copies").alias("copies"))
     chosen = with_row_key(docs.select(*DOCUMENT_COLUMNS), labels).join(wanted, ROW_KEY)
-    place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("lang", "source", "n_chars"))
-    first = chosen.withColumn("place", place).where("place = 1")
+    first = one_row_per_key(chosen, "lang", "source", "n_chars")
     return first.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallycart.llm import corpus
 from tallycart.llm.decontamination import find_benchmark_passages
+from tallycart.llm.language_id import identify_languages, train_language_model
+from tallycart.llm.license_texts import CORE_PHRASES, DEFAULT_TEMPLATES
+from tallycart.llm.licenses import scan_licenses
+from tallycart.llm.line_dedup import remove_repeated_lines
+from tallycart.llm.mixing import plan_mixture
+from tallycart.llm.quality import judge_quality
+from tallycart.llm.simhash_dedup import near_duplicate_groups
 from tallycart.llm.suffix_dedup import remove_repeated_passages
 from tallycart.llm.token_counts import count_tokens, sentencepiece_scores
 from tallycart.llm.token_shards import read_token_shards, write_token_shards
@@ -16,6 +23,9 @@ from tallycart.storage.scratch import scratch_folder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 PIECE_MODEL = "piece_bpe_32k.model"
+MIXTURE = {"weights": (3, 1, 2), "total_share": 1.5, "max_repeats": 2.0}
+# One of this many folds is held out from training the language model.
+FOLDS = 5
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +66,60 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources at weights 3, 1, 2 to 150% of the corpus, taking no document more than twice."""
+    plan = plan_mixture(corpus.documents(spark, data_dir), **MIXTURE)
+    taken = F.col("copies") * F.col("size")
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn languages from four fifths of the documents and predict the language of all."""
+    docs = corpus.documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    n_switches = F.greatest(F.size("spans") - 1, F.lit(0)).cast("long")
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_switches.alias("n_switches"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints of three-word shingles lie within two bits."""
+    groups = near_duplicate_groups(corpus.documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's tokens under a unigram model over a SentencePiece vocabulary."""
     return count_tokens(corpus.documents(spark, data_dir), sentencepiece_scores(tokenizer_file(PIECE_MODEL)))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one occurrence of each group of equal or similar lines, and return the cleaned texts."""
+    cleaned = remove_repeated_lines(corpus.documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the license notices in each document: the three core phrases, and the labels of all templates."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    core = [DEFAULT_TEMPLATES.index(phrase) for phrase in CORE_PHRASES]
+    matches = F.col("matches")
+    base = F.filter(matches, lambda match: match["template"].isin(core))
+    return scan_licenses(corpus.documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(matches).alias("labels"),
+        F.coalesce(F.array_max(matches["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each document by its length, its repetition and its distance from the prose of its language."""
+    return judge_quality(corpus.documents(spark, data_dir))

@@ -21,11 +21,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.llm.batches import Texts, changes, group_starts, list_array, offsets_of, text_batches, whole_groups
-from tallycart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, texts_of, with_row_key
+from tallycart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, one_row_per_key, texts_of, with_row_key
 from tallycart.llm.suffix_sort import anchored_runs, repeated_suffixes
 from tallycart.session import shuffle_partitions
 from tallycart.storage.scratch import materialize, release
@@ -101,9 +101,7 @@ def _undecided(variants: DataFrame, max_bucket_runs: int) -> DataFrame:
 def _with_bytes(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """Give each run the ``text`` that its suffixes reach within ``depth``."""
     wanted = runs.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("bucket", "crowded", "start", "suffixes")).alias("runs"))
-    # The runs of repeated rows have copies anyway, but only one of these rows may send them to their buckets.
-    place = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy(*ROW_KEY))
-    sources = texts.join(wanted, ROW_KEY).withColumn("place", place).where("place = 1")
+    sources = one_row_per_key(texts.join(wanted, ROW_KEY))
     reach = F.substring("text", F.col("start") + 1, F.col("suffixes") + depth - 1)
     return sources.select(*ROW_KEY, "text", F.inline("runs")).withColumn("text", reach)
 
