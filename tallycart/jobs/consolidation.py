@@ -17,7 +17,7 @@ from tallycart.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-CSV_FOLDER = "csv"
+CSV_FILE = "ranking.csv"
 BAD_LINES_FOLDER = "bad_lines"
 
 _LINE_ORDER = ("file_name", "line_id")
@@ -40,7 +40,7 @@ class Consolidation:
 def consolidate_rankings(
     spark: SparkSession, rankings_path: str, output: str, total_type: str = MONEY
 ) -> Consolidation:
-    """Write the good lines of all ranking files, in file and line order, as one CSV.
+    """Write the good lines of all ranking files, in file and line order, as one file ``ranking.csv``.
 
     Nothing is ranked or summed again, and content is parsed, never evaluated. Bad lines are skipped. If there are any,
     they are written beside the CSV as JSON, each with its file name.
@@ -48,8 +48,8 @@ def consolidate_rankings(
     with publishing(spark, output) as folder:
         lines = materialize(read_rankings(spark, rankings_path, total_type))
         is_good = F.col("is_good")
-        kept, skipped = lines.agg(F.count_if(is_good), F.count_if(~is_good)).first()
-        write_ranking_csv(lines.where(is_good), kept, f"{folder}/{CSV_FOLDER}", _LINE_ORDER)
+        skipped = lines.where(~is_good).count()
+        write_ranking_csv(lines.where(is_good), f"{folder}/{CSV_FILE}", _LINE_ORDER)
         if skipped:
             lines.where(~is_good).select("file_name", "line").write.json(f"{folder}/{BAD_LINES_FOLDER}")
             logger.warning("skipped %d bad ranking lines; see %s/%s", skipped, output, BAD_LINES_FOLDER)

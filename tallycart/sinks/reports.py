@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.text import csv_text, json_text
-
-CSV_ROWS_PER_FILE = 5_000_000
+from tallycart.storage.files import Files
 
 
 @dataclass(frozen=True)
@@ -43,6 +42,7 @@ RANKING_LAYOUT = ReportLayout(
     "%s\t[%s, %s, %s]", ("category_json", "name_json", "total_revenue", "price"), ("category", "revenue_rank")
 )
 RANKING_CSV_HEADER = "Category,ProductName,TotalRevenue,Price"
+CSV_LINE_END = "\r\n"
 
 
 def write_text_report(rows: DataFrame, folder: str, layout: ReportLayout) -> None:
@@ -56,23 +56,15 @@ def write_product_parts(ranking: DataFrame, folder: str) -> None:
     write_text_report(ranking.withColumns(encoded), folder, RANKING_LAYOUT)
 
 
-def write_ranking_csv(
-    ranking: DataFrame, n_rows: int, folder: str, order_by: Sequence[str], rows_per_file: int = CSV_ROWS_PER_FILE
-) -> None:
-    """Write a ranking of ``n_rows`` into a new folder as one CSV with a header and CRLF line ends.
+def write_ranking_csv(ranking: DataFrame, path: str, order_by: Sequence[str]) -> None:
+    """Write a ranking of any size as one new CSV file with a header and CRLF line ends.
 
-    Up to ``rows_per_file`` rows make a single file. A longer CSV is written in parallel as consecutive pieces,
-    of which only the first has the header.
+    Tasks sort and format consecutive pieces. Only joining their bytes is serial, as a single file demands.
     """
     fields = [csv_text(F.col("category")), csv_text(F.col("product_name")), "total_revenue", "price"]
-    records = ranking.select(*order_by, F.concat_ws(",", *fields).alias("record"))
-    # The header has null in the order columns and so sorts first.
-    header = ranking.sparkSession.range(1, numPartitions=1).select(F.lit(RANKING_CSV_HEADER).alias("record"))
-    pieces = max(1, math.ceil(n_rows / rows_per_file))
-    (
-        records.unionByName(header, allowMissingColumns=True)
-        .repartitionByRange(pieces, *order_by)
-        .sortWithinPartitions(*order_by)
-        .select("record")
-        .write.text(folder, lineSep="\r\n")
-    )
+    files = Files(ranking.sparkSession, path)
+    with files.temporary(posixpath.dirname(path), "_pieces") as folder:
+        ranking.orderBy(*order_by).select(F.concat_ws(",", *fields)).write.text(folder, "none", CSV_LINE_END)
+        # Part numbers are zero-padded to five digits only, so longer names come later.
+        names = sorted(files.names(folder), key=len)
+        files.concatenate(path, RANKING_CSV_HEADER + CSV_LINE_END, (f"{folder}/{name}" for name in names))

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.sources.tables import ANY_FILE_AGE
+from tallycart.sources.tables import BATCH_BYTES, file_stream
 
 LINE_FEED = "\n"
 
 _PARTS_SCHEMA = "value string, file_name string"
+# Spark drops a byte order mark at the start of every part. So in parts, a line that starts with that mark, or with
+# this guard (a Unicode noncharacter), is written with the guard in front.
+_BYTE_ORDER_MARK, _GUARD = "\ufeff", "\uffff"
 
 
 def read_lines(spark: SparkSession, path: str, name_prefix: str = "", line_end: str | None = None) -> DataFrame:
@@ -28,27 +31,35 @@ def read_lines(spark: SparkSession, path: str, name_prefix: str = "", line_end:
         text = spark.read.schema(_PARTS_SCHEMA).text(path, lineSep=LINE_FEED)
     if name_prefix:
         text = text.where(_file_name(text).startswith(name_prefix))
-    return text.select(_line_order().alias("line_id"), _file_name(text).alias("file_name"), text.value.alias("line"))
+    return text.select(_line_order().alias("line_id"), _file_name(text).alias("file_name"), _line(text).alias("line"))
 
 
-def stream_lines(spark: SparkSession, folder: str, *, in_parts: bool = False, **options: str) -> DataFrame:
-    """The ``file_name`` and ``line`` of the files that land in a folder, as a stream.
-
-    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
-    """
-    source = spark.readStream.options(**(ANY_FILE_AGE | options))
+def stream_lines(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES, *, in_parts: bool = False
+) -> DataFrame:
+    """The ``file_name`` and ``line`` of the files that land in a folder, as a stream."""
+    source = file_stream(spark, batch_bytes)
     text = source.schema(_PARTS_SCHEMA).text(folder, lineSep=LINE_FEED) if in_parts else source.text(folder)
-    return text.select(_file_name(text).alias("file_name"), text.value.alias("line"))
+    return text.select(_file_name(text).alias("file_name"), _line(text).alias("line"))
 
 
 def restore_files(archive: DataFrame, folder: str, *, keep_order: bool) -> str:
     """Add the files of a line archive to ``folder`` and return it. Without ``keep_order`` nothing is shuffled."""
     if keep_order:
         archive = archive.orderBy("file_name", "line_id")
-    archive.select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder)
+    line = F.col("line")
+    needs_guard = line.startswith(_BYTE_ORDER_MARK) | line.startswith(_GUARD)
+    guarded = F.when(needs_guard, F.concat(F.lit(_GUARD), line)).otherwise(line)
+    archive.select("file_name", guarded.alias("line")).write.mode("append").partitionBy("file_name").text(folder)
     return folder
 
 
+def _line(text: DataFrame) -> Column:
+    if "file_name" not in text.columns:
+        return text.value
+    return F.when(text.value.startswith(_GUARD), F.substr(text.value, F.lit(2))).otherwise(text.value)
+
+
 def _file_name(text: DataFrame) -> Column:
     if "file_name" in text.columns:
         return F.coalesce("file_name", F.lit(""))

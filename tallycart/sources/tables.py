@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 ACTIVITY_SCHEMA = (
     "log_id bigint, user_id bigint, activity_type string, product_id bigint, activity_ts timestamp_ntz, load_day date"
@@ -16,8 +17,8 @@ CATALOG_SCHEMA = (
 )
 LINE_SCHEMA = "line_id bigint, file_name string, line string"
 
-# By default a stream passes over a new file whose modification time is more than a week behind the newest.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A stream takes files of this size in all into one batch, and at least one file. The rest waits for the next batch.
+BATCH_BYTES = 32 << 30
 
 # The line archives of a data folder.
 ACTIVITY_LINES = "activity_lines"
@@ -45,14 +46,20 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).parquet(f"{data_dir}/product_catalog.parquet")
 
 
-def activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in batches of ``batch_bytes``, each committed on its own."""
+    # By default a stream passes over a new file whose modification time is more than a week behind the newest.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def activity_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The activity log as a stream of the files that land in its folder."""
-    return spark.readStream.schema(ACTIVITY_SCHEMA).options(**ANY_FILE_AGE).parquet(f"{data_dir}/{_ACTIVITY}")
+    return file_stream(spark, batch_bytes).schema(ACTIVITY_SCHEMA).parquet(f"{data_dir}/{_ACTIVITY}")
 
 
-def transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_stream(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The transactions as a stream of the files that land in their folder."""
-    return spark.readStream.schema(TRANSACTION_SCHEMA).options(**ANY_FILE_AGE).parquet(f"{data_dir}/{_TRANSACTIONS}")
+    return file_stream(spark, batch_bytes).schema(TRANSACTION_SCHEMA).parquet(f"{data_dir}/{_TRANSACTIONS}")
 
 
 def line_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from tallycart.errors import OutputExistsError
 
 COMPLETE_MARKER = "_COMPLETE"
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 def unused_path(parent: str, label: str) -> str:
     """A path under ``parent`` that no other run uses."""
@@ -32,7 +35,8 @@ class Files:
     """The file system that holds ``path``: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._system = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -57,19 +61,20 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small file that must not exist yet."""
-        stream = self._system.create(self._path(path), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.concatenate(path, text, [])
+
+    def concatenate(self, path: str, header: str, pieces: Iterable[str]) -> None:
+        """Write a new file from a header and the bytes of other files, through a buffer of fixed size."""
+        with closing(self._system.create(self._path(path), False)) as target:
+            target.write(header.encode())
+            for piece in pieces:
+                with closing(self._system.open(self._path(piece))) as source:
+                    self._hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
 
     def claim(self, parent: str, label: str) -> OwnPath:
         """A new path under ``parent``."""
@@ -97,6 +102,19 @@ class Files:
             if not self._system.rename(self._path(content), self._path(path)):
                 raise OSError(f"could not rename {content} to {path}")
 
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[str]:
+        """Yield a hidden path for a file, which takes the place of the file ``path`` only if the block succeeds."""
+        if self.exists(path) and not self._system.getFileStatus(self._path(path)).isFile():
+            raise OutputExistsError(f"{path} is a folder")
+        with self.temporary(posixpath.dirname(path), "_staging") as staging:
+            content = f"{staging}/content"
+            yield content
+            overwrite = SparkContext._gateway.new_array(self._hadoop.fs.Options.Rename, 1)
+            overwrite[0] = self._hadoop.fs.Options.Rename.OVERWRITE
+            context = self._hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+            context.rename(self._path(self.qualified(content)), self._path(self.qualified(path)), overwrite)
+
     def _refuse_existing(self, path: str) -> None:
         if self.exists(path):
             raise OutputExistsError(f"{path} already exists")

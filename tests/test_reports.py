@@ -20,7 +20,9 @@ from tallycart.jobs.screening import screen_files
 from tallycart.queries import QUERIES
 from tallycart.sinks.reports import write_ranking_csv
 from tallycart.sources.csv_files import read_activity, read_products
-from tests.support import configured, rows_of, write_files, written_text
+from tallycart.sources.lines import read_lines, restore_files
+from tallycart.sources.tables import LINE_SCHEMA
+from tests.support import configured, frame, rows_of, write_files, written_text
 
 ACTIVITY = """\
 LogID,UserID,ActivityType,ProductID,ActivityTimestamp
@@ -116,7 +118,7 @@ def test_top_products_report(spark, files, output):
         '"Books"\t["Verse, Collected", 40.00, 40.00]',
         '"Books"\t["Atlas", 30.50, 10.00]',
     ]
-    assert written_text(f"{output}/merged/csv") == (
+    assert Path(output, "merged/ranking.csv").read_bytes().decode() == (
         "Category,ProductName,TotalRevenue,Price\r\n"
         'Books,"Verse, Collected",40.00,40.00\r\n'
         "Books,Atlas,30.50,10.00\r\n"
@@ -157,19 +159,28 @@ def test_consolidation_keeps_text_and_reports_bad_lines(spark, tmp_path, output)
         "backup": '"B"\t["stray", 1, 1]\n',
     }
     merged = consolidate_rankings(spark, write_files(tmp_path / "in", rankings), output)
-    records = list(csv.reader(io.StringIO(written_text(f"{output}/csv"), newline="")))
+    records = list(csv.reader(io.StringIO(Path(output, "ranking.csv").read_bytes().decode(), newline="")))
     assert records[1:] == [["Z", "first", "1.00", "1.00"], [category, name, "0.30", "2.00"]]
-    assert len(list(Path(output, "csv").glob("part-*"))) == 1
+    assert {path.name for path in Path(output).glob("[!.]*")} == {"ranking.csv", "bad_lines", "_COMPLETE"}
     assert merged.skipped == 1
     assert json.loads(written_text(f"{output}/bad_lines")) == {"file_name": "part-1", "line": unsafe}
 
 
-def test_a_long_csv_is_written_in_consecutive_pieces(spark, output):
-    ranking = spark.range(50).selectExpr("id", "'c' category", "'n' product_name", "id total_revenue", "1 price")
-    write_ranking_csv(ranking, 50, output, ["id"], rows_per_file=20)
-    assert len(list(Path(output).glob("part-*"))) == 3
-    records = [f"c,n,{number},1" for number in range(50)]
-    assert written_text(output).split() == ["Category,ProductName,TotalRevenue,Price", *records]
+def test_many_partitions_give_one_csv_with_one_header_and_every_row_in_order(spark, tmp_path):
+    backwards = spark.range(499, -1, -1, 7)
+    ranking = backwards.selectExpr("id", "'c' category", "'n' product_name", "id total_revenue", "1 price")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "23"}):
+        write_ranking_csv(ranking, str(tmp_path / "all.csv"), ["id"])
+    (written,) = tmp_path.glob("[!.]*")
+    records = [f"c,n,{number},1" for number in range(500)]
+    assert written.read_bytes().decode().split("\r\n") == ["Category,ProductName,TotalRevenue,Price", *records, ""]
+
+
+def test_restored_files_give_back_a_leading_byte_order_mark(spark, output):
+    lines = ["\ufeffLogID,UserID", "\uffff\ufeff", "\uffff", "plain \ufeff", ""]
+    archive = frame(spark, LINE_SCHEMA, [(number, f"{number}.csv", line) for number, line in enumerate(lines)])
+    restored = read_lines(spark, restore_files(archive, output, keep_order=True))
+    assert rows_of(restored.drop("line_id")) == rows_of(archive.drop("line_id"))
 
 
 def test_screening_accounts_for_every_line(spark, files, output):
