@@ -24,6 +24,11 @@ def sums(*columns: str) -> list[Column]:
     return [or_zero(F.sum(column)).alias(column) for column in columns]
 
 
+def sum_where(value: Column | str, condition: Column) -> Column:
+    """The sum of a value over the rows that meet a condition, 0 where there are none."""
+    return or_zero(F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value)))
+
+
 def money_total(amount: str = "revenue") -> Column:
     """The exact sum of an amount as ``total_revenue``, 0 where there is nothing to add."""
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL).alias("total_revenue")

@@ -14,9 +14,9 @@ from tallycart.functions.measures import ratio
 from tallycart.functions.text import computed_once
 from tallycart.operators.facts import known
 from tallycart.operators.navigation import viewed_together
-from tallycart.plans.joins import lookup
+from tallycart.plans.joins import KnownHotKeys, hot_keys_of, lookup
 from tallycart.plans.ranking import top_k
-from tallycart.storage.scratch import materialize
+from tallycart.storage.scratch import supersede
 
 
 def product_embeddings(activity: DataFrame, dimensions: int = 32, steps: int = 3, seed: int = 1) -> DataFrame:
@@ -25,13 +25,17 @@ def product_embeddings(activity: DataFrame, dimensions: int = 32, steps: int = 3
     The random start depends only on the product id and ``seed``, so vectors from different runs are comparable.
     """
     # Every product is its own neighbour, which also gives a vector to those that were never browsed with another.
-    products = materialize(activity.where(known("product_id")).select("product_id").distinct())
-    links = viewed_together(activity).union(products.select("product_id", "product_id", F.lit(1)))
+    products = activity.where(known("product_id")).select("product_id").distinct()
+    moves = viewed_together(activity)
+    links = supersede(moves, moves.union(products.select("product_id", "product_id", F.lit(1))))
+    hubs = hot_keys_of(links, ["neighbour_id"])
 
     start = F.array(*(F.xxhash64("product_id", F.lit(axis), F.lit(seed)) / 2.0**63 for axis in range(dimensions)))
     vectors = links.groupBy("product_id").agg(F.sum("moves").alias("traffic")).withColumn("embedding", start)
+    written = vectors
     for _ in range(steps):
-        vectors = _blend_neighbours(materialize(vectors), links, dimensions)
+        written = supersede(written, vectors)
+        vectors = _blend_neighbours(written, links, hubs, dimensions)
     return vectors.select("product_id", "embedding")
 
 
@@ -47,13 +51,13 @@ def similar_products(embeddings: DataFrame, product_id: int, k: int = 10) -> Dat
     return top_k(scored, "similarity", "product_id", k, "similarity_rank")
 
 
-def _blend_neighbours(vectors: DataFrame, links: DataFrame, dimensions: int) -> DataFrame:
+def _blend_neighbours(vectors: DataFrame, links: DataFrame, hubs: KnownHotKeys, dimensions: int) -> DataFrame:
     """One step. A neighbour counts by its moves with the product, and the less the more traffic it has overall."""
     weight = F.col("moves") / F.sqrt("traffic")
     blend = F.array(*(F.sum(weight * F.col("embedding")[axis]) for axis in range(dimensions)))
     unit_length = F.transform("blend", lambda value: ratio(value, "length").cast("float"))
     return (
-        lookup(links, vectors.withColumnRenamed("product_id", "neighbour_id"), ["neighbour_id"])
+        lookup(links, vectors.withColumnRenamed("product_id", "neighbour_id"), ["neighbour_id"], hot_keys=hubs)
         .groupBy("product_id")
         .agg(F.sum("moves").alias("traffic"), blend.alias("blend"))
         .withColumn("length", computed_once(F.sqrt(_dot("blend", "blend"))))

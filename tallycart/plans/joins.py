@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.plans.skew import find_hot_keys
+from tallycart.plans.skew import HotKeys, find_hot_keys
+from tallycart.storage.scratch import materialize
+
+KnownHotKeys = Callable[[], HotKeys | None]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -16,18 +20,47 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` in a form that is cheap to read again: as they are if they only scan a table, else materialized."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return rows if plan.children().isEmpty() else materialize(rows)
+
+
+def hot_keys_of(rows: DataFrame, key: Sequence[str]) -> KnownHotKeys:
+    """The hot keys of a stored table for several lookups. They are counted once, when first needed."""
+    return cache(partial(find_hot_keys, rows, key))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", hot_keys: KnownHotKeys | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key; ``how`` is inner, left, left_semi or left_anti.
 
     A table that is known to be small is broadcast. Of a larger one only the rows of the hot keys are, so the rows that
-    carry those keys are never shuffled. Spark's own skew handling is no substitute: it does not apply to a join that
-    reads directly from an aggregation, as most of these do.
+    carry those keys are never shuffled. That reads both inputs more than once, so they are ``stored`` first and neither
+    is computed twice, however deeply lookups are nested.
     """
     key = list(key)
+    if not fits_broadcast(table):
+        table = stored(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = find_hot_keys(rows, key)
+    rows = stored(rows)
+    hot = hot_keys() if hot_keys else find_hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, how)
     ordinary = hot.without(rows).join(table, key, how)
     return ordinary.unionByName(hot.only(rows).join(F.broadcast(hot.only(table)), key, how))
+
+
+def having_key(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` of a large table whose ``key`` occurs in a much smaller ``batch``. Null equals null.
+
+    The batch's range in the first column of the key lets Parquet skip the files outside it.
+    """
+    lowest, highest = batch.agg(F.min(key[0]), F.max(key[0])).first()
+    nearby = rows.where(F.col(key[0]).between(lowest, highest) | F.isnull(key[0]))
+    wanted = batch.select(*(F.col(name).alias(f"_wanted_{name}") for name in key)).distinct()
+    return nearby.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], "left_semi")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,7 +10,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +37,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many have been read from them."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.where(F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()()), rows_read
+
+
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB cursor for a statement over the tables of a data folder."""
     connection = duckdb.connect()
@@ -55,6 +64,13 @@ def assert_matches_sql(result: DataFrame | pa.Table, name: str, data_dir: str) -
     assert_same_rows(rows_of(result), expected.fetchall())
 
 
+def documented_queries() -> dict[str, tuple[str, str]]:
+    """The summary and the typed columns that the documentation promises for each query."""
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    rows = re.findall(r"^\| `(\w+)` \| (.*?) \| (.*?) \|", text, re.MULTILINE)
+    return {name: (summary, columns) for name, summary, columns in rows}
+
+
 def written_text(folder: str | Path) -> str:
     """The content of a folder's part files, in name order and with their line ends as they are."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
