@@ -13,5 +13,9 @@ class BadCatalogError(JobError):
     """A catalogue line has no valid price."""
 
 
+class ChangedLoadError(JobError):
+    """A load day that a store already holds is offered with other rows."""
+
+
 class SharedFolderError(JobError):
     """The cluster names no shared folder for intermediate results."""

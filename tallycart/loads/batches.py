@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.storage.store import Merge, Store, distinct_labels
+from tallycart.errors import ChangedLoadError
+from tallycart.storage.store import Merge, Store
 
 logger = logging.getLogger(__name__)
 
@@ -17,19 +18,33 @@ logger = logging.getLogger(__name__)
 def apply_loads(store: Store, loads: DataFrame, merge: Merge, batches: int = 1) -> list[str]:
     """Merge the load days that the store has not seen, oldest first, in up to ``batches`` commits; return those days.
 
-    A load is all rows of one ``load_day``, so offer a day only once it is complete. The store records the days that it
-    holds with every commit. After a stop the same call goes on with the first missing batch, and a load that is offered
-    again is ignored.
+    A load is all rows of one ``load_day``. With every commit the store records the days that it holds, each with its
+    number of rows and a checksum. After a stop the same call goes on with the first missing batch, and a load that is
+    offered again is ignored. If it comes with other rows than were merged, ``ChangedLoadError`` is raised and nothing
+    is merged: rows that missed their day must be delivered under a later one.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
-    applied = store.snapshot().progress or []
-    pending = sorted(set(distinct_labels(loads, F.col("load_day"))) - set(applied))
+    applied, offered = store.snapshot().progress or {}, _receipts(loads)
+    for day in sorted(offered.keys() & applied.keys()):
+        if offered[day] != applied[day]:
+            raise ChangedLoadError(
+                f"the load of {day} has changed since it was merged into {store.folder}: it had "
+                f"{applied[day]['rows']} rows and now has {offered[day]['rows']}; deliver changes under a later day"
+            )
+    pending = sorted(offered.keys() - applied.keys())
     days_per_batch = max(1, math.ceil(len(pending) / batches))
     for start in range(0, len(pending), days_per_batch):
         days = pending[start : start + days_per_batch]
-        applied = sorted([*applied, *days])
+        applied = applied | {day: offered[day] for day in days}
         with store.change(progress=applied) as change:
             merge(change, loads.where(F.col("load_day").isin([date.fromisoformat(day) for day in days])))
         logger.info("merged the loads from %s to %s into %s", days[0], days[-1], store.folder)
     return pending
+
+
+def _receipts(loads: DataFrame) -> dict[str, dict[str, int]]:
+    """The number of rows and a checksum of every load day. The calendar bounds their number."""
+    checksum = F.sum(F.hash(*loads.columns))
+    days = loads.groupBy("load_day").agg(F.count("*"), checksum).collect()
+    return {day.isoformat(): {"rows": rows, "checksum": total} for day, rows, total in days}

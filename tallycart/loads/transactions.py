@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.clock import week_start
 from tallycart.functions.measures import money_total, row_count, sums
 from tallycart.operators.facts import current_transactions, priced, timed
+from tallycart.plans.joins import having_key
 from tallycart.sources.tables import TRANSACTION_SCHEMA
 from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Table
@@ -24,24 +25,21 @@ DAILY_REVENUE = Table(
 )
 
 
-def upsert_transactions(change: Change, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep the last version of each transaction in the ``LEDGER``; return the batch's ledger rows before and after.
+def upsert_transactions(change: Change, batch: DataFrame) -> None:
+    """Keep the last version of each transaction in the ``LEDGER``.
 
     A newer version replaces an older one entirely, nulls included, and never the reverse. Only the weeks that hold one
     of the batch's ids are rewritten.
     """
     before = _stored_versions(change, batch)
-    versions = before.unionByName(batch.withColumn("first_load_day", F.col("load_day")))
-    after = current_transactions(versions, first_load_day=F.min("first_load_day"))
-    weeks = LEDGER.partitions_of(before)
-    others = change.read(LEDGER, weeks).join(before, "transaction_id", "left_anti")
-    change.replace(LEDGER, others.unionByName(after), weeks)
-    return before, after
+    _revise_ledger(change, before, _last_versions(before, batch))
 
 
 def update_product_totals(change: Change, batch: DataFrame) -> None:
     """Upsert the batch and move the ``PRODUCT_TOTALS`` by the difference, taking back what corrected rows had added."""
-    before, after = upsert_transactions(change, batch)
+    before = _stored_versions(change, batch)
+    after = materialize(_last_versions(before, batch))
+    _revise_ledger(change, before, after)
     withdrawn = priced(before).selectExpr("product_id", "-1 AS purchases", "-revenue AS total_revenue")
     added = priced(after).selectExpr("product_id", "1 AS purchases", "revenue AS total_revenue")
     totals = (
@@ -80,9 +78,15 @@ def restate_daily_revenue(change: Change, batch: DataFrame) -> None:
 def _stored_versions(change: Change, batch: DataFrame) -> DataFrame:
     """The ledger's rows for the batch's transactions."""
     ledger = change.read(LEDGER)
-    if not change.paths(LEDGER):
-        return ledger
-    # Ids mostly rise with time, so the batch's range lets Parquet skip most of the ledger.
-    lowest, highest = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    nearby = ledger.where(F.col("transaction_id").between(lowest, highest))
-    return materialize(nearby.join(batch.select("transaction_id").distinct(), "transaction_id", "left_semi"))
+    return materialize(having_key(ledger, batch, ["transaction_id"])) if change.paths(LEDGER) else ledger
+
+
+def _last_versions(before: DataFrame, batch: DataFrame) -> DataFrame:
+    versions = before.unionByName(batch.withColumn("first_load_day", F.col("load_day")))
+    return current_transactions(versions, first_load_day=F.min("first_load_day"))
+
+
+def _revise_ledger(change: Change, before: DataFrame, after: DataFrame) -> None:
+    weeks = LEDGER.partitions_of(before)
+    others = change.read(LEDGER, weeks).join(before, "transaction_id", "left_anti")
+    change.replace(LEDGER, others.unionByName(after), weeks)
