@@ -11,14 +11,16 @@ from tallycart.loads.batches import apply_loads
 from tallycart.operators.catalog import latest_products
 from tallycart.sources import tables
 from tallycart.sources.lines import read_lines, stream_lines
+from tallycart.sources.tables import BATCH_BYTES
 from tallycart.storage.store import Store
 from tallycart.streaming import ingest, journeys, reports, trending
 from tallycart.streaming.job import StreamJob
 
-Source = Callable[[SparkSession, str], DataFrame]
+Source = Callable[[SparkSession, str, int], DataFrame]
 
 
-def _current_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def _current_products(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The one input that is a table, not a stream, and so comes in no batches."""
     return latest_products(tables.catalog_entries(spark, data_dir))
 
 
@@ -53,19 +55,28 @@ def load_table(spark: SparkSession, loaded_table: str, data_dir: str, store_path
 
 
 def stream_table(
-    spark: SparkSession, live_table: str, data_dir: str, store_path: str, every: str | None = None
+    spark: SparkSession,
+    live_table: str,
+    data_dir: str,
+    store_path: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Store:
     """Keep a live table current from the Parquet files that land in the data folder's tables."""
     job, sources = LIVE_TABLES[live_table]
-    job(*(source(spark, data_dir) for source in sources)).run(store_path, every)
+    job(*(source(spark, data_dir, batch_bytes) for source in sources)).run(store_path, every)
     return Store(spark, store_path)
 
 
 def ingest_transactions(
-    spark: SparkSession, transactions_path: str, store_path: str, every: str | None = None
+    spark: SparkSession,
+    transactions_path: str,
+    store_path: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Store:
     """Append the transaction CSV files that land in a folder to a table, and their bad lines to a quarantine."""
-    ingest.transaction_file_ingest(stream_lines(spark, transactions_path)).run(store_path, every)
+    ingest.transaction_file_ingest(stream_lines(spark, transactions_path, batch_bytes)).run(store_path, every)
     return Store(spark, store_path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import MONEY_TOTAL, money_total, or_zero, ratio, row_count, sums
-from tallycart.operators.conversion import funnel_tallies
+from tallycart.operators.conversion import funnel_events, funnel_tallies
 from tallycart.operators.facts import PURCHASE, USER_PRODUCT, current_transactions, has_type, known, traceable
 from tallycart.plans.joins import lookup
 from tallycart.plans.ordered import with_position
@@ -32,7 +32,7 @@ def catalog_coverage_audit(activity: DataFrame, transactions: DataFrame, product
     """
     sold_as = F.when(F.col("purchases") > 0, F.col("category"))
     traded = (
-        funnel_tallies(activity, transactions)
+        funnel_tallies(funnel_events(activity, transactions))
         .where(known("product_id"))
         .groupBy("product_id")
         .agg(

@@ -25,21 +25,20 @@ from tallycart.operators.facts import (
 from tallycart.plans.ordered import LastBefore, Scan, analyse_by_key
 
 
-def funnel_tallies(activity: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Interactions, purchases and revenue per product and category as written. It works on streams too.
+def funnel_events(activity: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Interactions and purchases as one table or stream. Only purchases have a ``revenue``."""
+    seen = activity.select("product_id", F.lit("").alias("category"))
+    return seen.unionByName(priced(transactions).select("product_id", "category", "revenue"), allowMissingColumns=True)
+
 
-    Both tables go through one hash aggregation, so a popular product costs one row per task and nothing is joined.
+def funnel_tallies(events: DataFrame) -> DataFrame:
+    """Interactions, purchases and revenue per product and category as written.
+
+    Both kinds of event go through one hash aggregation, so a popular product costs one row per task and nothing is
+    joined.
     """
-    seen = activity.select("product_id", F.lit("").alias("category"))
-    sold = priced(transactions).select("product_id", "category", "revenue")
-    return (
-        seen.unionByName(sold, allowMissingColumns=True)
-        .groupBy("product_id", "category")
-        .agg(
-            F.count_if(F.isnull("revenue")).alias("interactions"),
-            F.count("revenue").alias("purchases"),
-            money_total(),
-        )
+    return events.groupBy("product_id", "category").agg(
+        F.count_if(F.isnull("revenue")).alias("interactions"), F.count("revenue").alias("purchases"), money_total()
     )
 
 
@@ -61,7 +60,7 @@ def conversion_from_funnel(funnel: DataFrame) -> DataFrame:
 
 def product_funnel(activity: DataFrame, transactions: DataFrame) -> DataFrame:
     """Interactions, purchases and revenue of every product that appears in either table."""
-    return funnel_from_tallies(funnel_tallies(activity, transactions))
+    return funnel_from_tallies(funnel_tallies(funnel_events(activity, transactions)))
 
 
 def category_conversion(activity: DataFrame, transactions: DataFrame) -> DataFrame:

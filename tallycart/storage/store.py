@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallycart.plans.joins import having_key
 from tallycart.session import shuffle_partitions
 from tallycart.storage.files import Files, unused_path
 from tallycart.storage.scratch import temporary_results
 
 DEFAULT_PARTITION = "none"
+MAX_INCREMENTS = 32
 
 
 @dataclass(frozen=True)
@@ -31,12 +33,16 @@ class Table:
 
     ``partition`` gives the date or word that names a row's folder. ``summary`` says that a partition holds a few
     aggregates and makes one file; other partitions are split by size when they are written.
+
+    A table with a ``fold`` is changed by appending increments, which that function reduces to the current rows. So a
+    batch writes only what it changes. A partition is written anew, folded, once it has over ``MAX_INCREMENTS`` folders.
     """
 
     name: str
     schema: str
     partition: Callable[[], Column] | None = None
     summary: bool = False
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
@@ -69,10 +75,22 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
+        return self._read(table, partitions, lambda rows: rows)
+
+    def read_matching(
+        self, table: Table, batch: DataFrame, key: Sequence[str], partitions: Iterable[str] | None = None
+    ) -> DataFrame:
+        """``read`` for just the rows whose ``key`` occurs in ``batch``. The others are neither folded nor passed on."""
+        return self._read(table, partitions, lambda rows: having_key(rows, batch, key))
+
+    def _read(
+        self, table: Table, partitions: Iterable[str] | None, narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         paths = self.paths(table, partitions)
         if not paths:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        rows = narrow(self.spark.read.schema(table.schema).parquet(*paths))
+        return table.fold(rows).to(rows.schema) if table.fold else rows
 
 
 class Change(Snapshot):
@@ -83,6 +101,8 @@ class Change(Snapshot):
         stored = self.folders.setdefault(table.name, {})
         for label, folder in self._write(table, rows).items():
             stored.setdefault(label, []).append(folder)
+        if table.fold and (piled_up := [label for label in stored if len(stored[label]) > MAX_INCREMENTS]):
+            self.replace(table, self.read(table, piled_up), piled_up)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Drop the given partitions, or the whole table, and add ``rows``."""

@@ -1,5 +1,5 @@
 """The reports kept current with Structured Streaming.
 
-Rows count however late they come, so no job sets a watermark. Running aggregates live in Spark's state store. Jobs
-whose state would be the rows themselves keep it in their stored table and read only the weeks that a batch touches.
+Rows count however late they come, so no job sets a watermark. Plain counters live in Spark's state store. The other
+jobs keep their state in stored tables, look up only the keys of a batch there, and append only what it changes.
 """

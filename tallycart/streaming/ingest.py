@@ -9,6 +9,7 @@ from tallycart.functions.clock import week_start
 from tallycart.functions.measures import money_total
 from tallycart.sources.admission import ADMITTED, REVENUE
 from tallycart.sources.csv_files import TRANSACTIONS, parse_lines
+from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Snapshot, Table
 from tallycart.streaming.job import StreamJob
 
@@ -18,10 +19,15 @@ INGESTED = Table(
     "revenue decimal(18,2), transaction_ts timestamp_ntz",
 )
 QUARANTINE = Table("quarantine", "file_name string, line string, reject_reason string")
+# Records without a time are filed by ranges of their id, which take turns over a fixed number of partitions.
+_UNTIMED_PARTITIONS, _UNTIMED_RANGE_BITS = 64, 24
 ACTIVITY_RECORDS = Table(
     "activity_records",
     "log_id bigint, user_id bigint, activity_type string, product_id bigint, activity_ts timestamp_ntz",
-    partition=lambda: week_start("activity_ts"),
+    partition=lambda: F.coalesce(
+        week_start("activity_ts").cast("string"),
+        F.format_string("untimed-%d", F.pmod(F.shiftright("log_id", _UNTIMED_RANGE_BITS), _UNTIMED_PARTITIONS)),
+    ),
 )
 _RECORD = ("log_id", "user_id", "activity_type", "product_id", "activity_ts")
 
@@ -32,6 +38,7 @@ def transaction_file_ingest(lines: DataFrame) -> StreamJob:
     def append(change: Change, batch: DataFrame) -> None:
         judged = parse_lines(batch, TRANSACTIONS).where("NOT is_header").withColumn("outcome", REVENUE.outcome())
         is_admitted = F.col("outcome") == ADMITTED
+        judged = materialize(judged.withColumn("line", F.when(~is_admitted, F.col("line"))))
         change.append(INGESTED, judged.where(is_admitted))
         change.append(QUARANTINE, judged.where(~is_admitted).withColumnRenamed("outcome", "reject_reason"))
 
@@ -54,14 +61,12 @@ def activity_dedup(activity: DataFrame) -> StreamJob:
     """Append each record to ``ACTIVITY_RECORDS`` once, however long after its first copy another one comes.
 
     Copies agree in everything but their load day, nulls included. They therefore agree in their time, and a batch is
-    compared only with the stored weeks that it falls into. ``dropDuplicates`` would keep a second copy of the whole
-    table as state.
+    compared only with the stored records of its own ids in the weeks that it falls into. ``dropDuplicates`` would keep
+    a second copy of the whole table as state.
     """
 
     def append_new(change: Change, batch: DataFrame) -> None:
-        records = batch.distinct()
-        stored = change.read(ACTIVITY_RECORDS, ACTIVITY_RECORDS.partitions_of(batch))
-        same = [records[column].eqNullSafe(stored[column]) for column in _RECORD]
-        change.append(ACTIVITY_RECORDS, records.join(stored, same, "left_anti"))
+        stored = change.read_matching(ACTIVITY_RECORDS, batch, ["log_id"], ACTIVITY_RECORDS.partitions_of(batch))
+        change.append(ACTIVITY_RECORDS, batch.distinct().subtract(stored))
 
     return StreamJob(activity.select(*_RECORD), "append", append_new)

@@ -1,14 +1,15 @@
 """Visits and carts, revised whenever a late row changes them.
 
 Spark's session windows and stream-stream joins need a watermark and drop what comes after it. These jobs keep their
-state in the stored table instead, and a batch rewrites only the weeks that it can change.
+state in the stored table instead. A batch recomputes only its own users, or pairs of user and product, in the weeks
+that it can reach, and appends the differences.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallycart.functions.clock import time_slot, week_start, weeks_between
@@ -16,9 +17,12 @@ from tallycart.functions.measures import row_count, sums
 from tallycart.operators import carts
 from tallycart.operators.facts import USER_PRODUCT, known
 from tallycart.operators.sessions import SESSION_GAP
+from tallycart.plans.joins import stored
 from tallycart.storage.store import Change, Table, distinct_labels
 from tallycart.streaming.job import StreamJob
 
+_CART = (*USER_PRODUCT, "cart_ts")
+
 # The few visits that run from one week into the next are kept apart, so that any other visit is found by its week.
 _SPANNING = "spanning"
 SESSIONS = Table(
@@ -27,11 +31,17 @@ SESSIONS = Table(
     partition=lambda: F.when(week_start("session_start") < week_start("session_end"), _SPANNING).otherwise(
         week_start("session_end").cast("string")
     ),
+    # A superseded visit is withdrawn by an increment with its interactions negated.
+    fold=lambda rows: (
+        rows.groupBy("user_id", "session_start", "session_end").agg(*sums("interactions")).where("interactions <> 0")
+    ),
 )
 CART_OUTCOMES = Table(
     "cart_outcomes",
     "user_id bigint, product_id bigint, cart_ts timestamp_ntz, transaction_id bigint, purchase_ts timestamp_ntz",
     partition=lambda: week_start("cart_ts"),
+    # An outcome is only ever revised to an earlier purchase.
+    fold=lambda rows: rows.groupBy(*_CART).agg(_first_purchase().alias("first")).select(*_CART, "first.*"),
 )
 # A purchase is filed under every week whose carts it could settle, because a cart may arrive after its purchase.
 SETTLEMENTS = Table(
@@ -51,7 +61,10 @@ def user_sessions(activity: DataFrame, gap: timedelta = SESSION_GAP) -> StreamJo
         stretches = batch.groupBy("user_id", time_slot(time, gap).alias("slot")).agg(
             F.min(time).alias("session_start"), F.max(time).alias("session_end"), row_count("interactions")
         )
-        change.replace(SESSIONS, _unite(change.read(SESSIONS, weeks).unionByName(stretches.drop("slot")), gap), weeks)
+        before = stored(change.read_matching(SESSIONS, batch, ["user_id"], weeks))
+        after = _unite(before.unionByName(stretches.drop("slot")), gap).drop("visit")
+        withdrawn = before.withColumn("interactions", -F.col("interactions"))
+        change.append(SESSIONS, SESSIONS.fold(after.unionByName(withdrawn)))
 
     return StreamJob(activity.where(known("user_id", "activity_ts")).select("user_id", time), "append", merge)
 
@@ -62,18 +75,23 @@ def cart_outcomes(activity: DataFrame, transactions: DataFrame, lifetime: timede
     added = carts.cart_additions(activity).withColumn("cart_week", week_start("cart_ts"))
     weeks_in_reach = F.explode(weeks_between(time - lifetime, time))
     paid = carts.settling_purchases(transactions).withColumn("cart_week", weeks_in_reach)
-    cart = [*USER_PRODUCT, "cart_ts"]
 
     def revise(change: Change, batch: DataFrame) -> None:
         weeks = SETTLEMENTS.partitions_of(batch)
+        before = stored(change.read_matching(CART_OUTCOMES, batch, USER_PRODUCT, weeks))
+        earlier = stored(change.read_matching(SETTLEMENTS, batch, USER_PRODUCT, weeks))
+        affected = before.select(*_CART).union(batch.where(known("cart_ts")).select(*_CART))
+        purchases = carts.settling_purchases(earlier).union(carts.settling_purchases(batch))
+        change.append(CART_OUTCOMES, carts.cart_outcomes(affected, purchases, lifetime).subtract(before))
         change.append(SETTLEMENTS, batch.where(known("transaction_id")))
-        affected = change.read(CART_OUTCOMES, weeks).select(*cart).union(batch.where(known("cart_ts")).select(*cart))
-        purchases = carts.settling_purchases(change.read(SETTLEMENTS, weeks))
-        change.replace(CART_OUTCOMES, carts.cart_outcomes(affected, purchases, lifetime), weeks)
 
     return StreamJob(added.unionByName(paid, allowMissingColumns=True), "append", revise)
 
 
+def _first_purchase() -> Column:
+    return F.min(F.when(known("purchase_ts"), F.struct("purchase_ts", "transaction_id")))
+
+
 def _unite(stretches: DataFrame, gap: timedelta) -> DataFrame:
     """Join each user's stretches of activity, which may overlap, into visits."""
     in_time = Window.partitionBy("user_id").orderBy("session_start", "session_end")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.sources.lines import restore_files, stream_lines
+from tallycart.sources.tables import file_stream
 from tallycart.storage.store import Snapshot, Store
 from tallycart.streaming.job import StreamJob
 
@@ -34,7 +35,7 @@ class TableFeed:
         instalment.write.mode("append").parquet(inbox)
 
     def stream(self, inbox: str) -> DataFrame:
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(inbox)
+        return file_stream(self.rows.sparkSession).schema(self.rows.schema).parquet(inbox)
 
 
 @dataclass(frozen=True)

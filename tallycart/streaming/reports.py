@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.clock import hour_start, month_start
 from tallycart.functions.measures import money_total, or_zero, row_count
 from tallycart.operators import conversion, engagement, peak_hours, revenue
-from tallycart.operators.facts import priced, timed
+from tallycart.operators.facts import known, priced, timed
+from tallycart.plans.joins import stored
 from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Table
 from tallycart.streaming.job import StreamJob
@@ -18,12 +21,23 @@ CONVERSION = Table(
     "conversion",
     "category string, interactions bigint, purchases bigint, conversion_rate double, total_revenue decimal(38,2)",
 )
+PRODUCT_FUNNEL = Table(
+    "product_funnel",
+    "product_id bigint, category string, interactions bigint, purchases bigint, total_revenue decimal(38,2)",
+    fold=conversion.funnel_from_tallies,
+)
 PEAK_HOURS = Table("peak_hours", "category string, peak_hour int, purchases bigint")
 TOP_PRODUCTS = Table(
     "top_products",
     "category string, revenue_rank int, product_id bigint, product_name string, total_revenue decimal(38,2), "
     "price decimal(18,2)",
 )
+LISTINGS = Table("listings", "product_id bigint, product_name string, category string, price decimal(18,2)")
+PRODUCT_EARNINGS = Table(
+    "product_earnings",
+    "product_id bigint, total_revenue decimal(38,2)",
+    fold=lambda rows: rows.groupBy("product_id").agg(money_total("total_revenue")),
+)
 HOURLY_REVENUE = Table(
     "hourly_revenue",
     "hour_start timestamp_ntz, category string, purchases bigint, units bigint, total_revenue decimal(38,2)",
@@ -44,12 +58,22 @@ def top_engaged_users(activity: DataFrame, k: int = engagement.TOP_USERS) -> Str
 
 
 def category_conversion(activity: DataFrame, transactions: DataFrame) -> StreamJob:
-    """Keep ``CONVERSION`` current. State is kept per product, so a product's counts follow it to a new category."""
+    """Keep ``CONVERSION`` current.
 
-    def publish(change: Change, tallies: DataFrame) -> None:
-        change.replace(CONVERSION, conversion.conversion_from_funnel(conversion.funnel_from_tallies(tallies)))
+    The batch's products leave their categories with their old totals and come back with their new ones, so a product's
+    counts follow it to a new category, and no other product is looked at.
+    """
 
-    return StreamJob(conversion.funnel_tallies(activity, transactions), "complete", publish)
+    def publish(change: Change, batch: DataFrame) -> None:
+        gains = materialize(conversion.funnel_from_tallies(conversion.funnel_tallies(batch)))
+        before = stored(change.read_matching(PRODUCT_FUNNEL, gains, ["product_id"]))
+        after = conversion.funnel_from_tallies(before.unionByName(gains))
+        withdrawn = before.withColumns({name: -F.col(name) for name in ("interactions", "purchases", "total_revenue")})
+        moved = change.read(CONVERSION).unionByName(withdrawn.unionByName(after), allowMissingColumns=True)
+        change.replace(CONVERSION, conversion.conversion_from_funnel(moved).where("interactions + purchases > 0"))
+        change.append(PRODUCT_FUNNEL, gains)
+
+    return StreamJob(conversion.funnel_events(activity, transactions), "append", publish)
 
 
 def peak_purchase_hour(transactions: DataFrame) -> StreamJob:
@@ -62,13 +86,27 @@ def peak_purchase_hour(transactions: DataFrame) -> StreamJob:
 
 
 def top_products(transactions: DataFrame, products: DataFrame, k: int = revenue.TOP_PRODUCTS) -> StreamJob:
-    """Keep ``TOP_PRODUCTS`` current against static ``products``. Refunds lower totals, so all products are ranked."""
-
-    def publish(change: Change, totals: DataFrame) -> None:
-        # A join with an empty catalogue would otherwise be skipped, and the state update with it.
-        change.replace(TOP_PRODUCTS, revenue.rank_products(materialize(totals), products, k))
-
-    return StreamJob(revenue.product_revenue(transactions), "complete", publish)
+    """Keep ``TOP_PRODUCTS`` current against the ``products`` as they stand at the store's first batch.
+
+    The old leaders compete with the batch's products. Only when refunds lower a leader can an unchanged product move
+    up, and then that one category is ranked anew.
+    """
+
+    def publish(change: Change, batch: DataFrame) -> None:
+        if not change.paths(LISTINGS):
+            change.append(LISTINGS, products)
+        gains, leaders = materialize(batch.groupBy("product_id").agg(money_total())), change.read(TOP_PRODUCTS)
+        fallen = leaders.join(gains.where("total_revenue < 0"), "product_id", "left_semi")
+        rivals = change.read(LISTINGS).join(fallen, "category", "left_semi")
+        ids = (rows.select("product_id") for rows in (gains, leaders, rivals))
+        contenders = materialize(reduce(DataFrame.union, ids))
+        change.append(PRODUCT_EARNINGS, gains)
+        totals = change.read_matching(PRODUCT_EARNINGS, contenders, ["product_id"])
+        listings = change.read(LISTINGS).join(contenders, "product_id", "left_semi")
+        change.replace(TOP_PRODUCTS, revenue.rank_products(totals, listings, k))
+
+    sales = transactions.where(known("product_id", "revenue")).select("product_id", "revenue")
+    return StreamJob(sales, "append", publish)
 
 
 def hourly_revenue(transactions: DataFrame) -> StreamJob:

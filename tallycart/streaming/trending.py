@@ -1,8 +1,8 @@
 """The most active products of every sliding period, revised whenever a late row falls into it.
 
 A windowed streaming count without a watermark would keep a state row for every product and period for ever, which is
-more rows than the log has. This job appends each batch's counts per step to a table and ranks only the weeks that the
-batch touches.
+more rows than the log has. This job adds each batch's counts per step to a table. Counts only rise, so the leaders of a
+changed period are among its old leaders and the batch's products, and only these are ranked.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from tallycart.functions.clock import week_start, weeks_between
 from tallycart.functions.measures import row_count, sums
 from tallycart.operators.facts import known
 from tallycart.plans.ranking import top_k_per_group
+from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Table, distinct_labels
 from tallycart.streaming.job import StreamJob
 
@@ -23,6 +24,7 @@ STEP_COUNTS = Table(
     "step_counts",
     "step_start timestamp_ntz, product_id bigint, interactions bigint",
     partition=lambda: week_start("step_start"),
+    fold=lambda rows: rows.groupBy("step_start", "product_id").agg(*sums("interactions")),
 )
 TRENDING_PRODUCTS = Table(
     "trending_products",
@@ -41,27 +43,32 @@ def trending_products(activity: DataFrame, k: int = 10, period_hours: int = 24,
         raise ValueError("a period must be a whole number of steps")
     time, step, overhang = F.col("step_start"), timedelta(hours=step_hours), timedelta(hours=period_hours - step_hours)
     period_starts = F.array(*(time - number * step for number in range(period_hours // step_hours)))
-    # A week's last periods run on beyond its end.
-    weeks_covered = weeks_between(F.col("monday"), F.date_add("monday", 7).cast("timestamp_ntz") + overhang)
+
+    def leaders(totals: DataFrame) -> DataFrame:
+        return top_k_per_group(totals, ["period_start"], "interactions", "product_id", k, "product_rank")
 
     def publish(change: Change, batch: DataFrame) -> None:
-        change.append(STEP_COUNTS, batch.groupBy(time, "product_id").agg(row_count("interactions")))
-        changed = distinct_labels(batch.select(time).distinct(), F.explode(weeks_between(time - overhang, time)))
-        mondays = F.lit(changed).cast("array<date>")
-        weeks = change.spark.range(1, numPartitions=1).select(F.explode(mondays).alias("monday"))
+        counts = materialize(batch.groupBy(time, "product_id").agg(row_count("interactions")))
+        steps = counts.select(time).distinct()
+        periods = steps.select(F.explode(period_starts).alias("period_start"))
+        weeks = distinct_labels(steps, F.explode(weeks_between(time - overhang, time + overhang)))
         totals = (
-            change.read(STEP_COUNTS, distinct_labels(weeks, F.explode(weeks_covered)))
+            counts.unionByName(change.read_matching(STEP_COUNTS, counts, ["product_id"], weeks))
             # Shuffled before they are copied into their periods, the counts move only once.
             .repartition("product_id")
             .withColumn("period_start", F.explode(period_starts))
-            .where(F.array_contains(mondays, week_start("period_start")))
+            # The calendar bounds the periods.
+            .join(F.broadcast(periods), "period_start", "left_semi")
             .groupBy("period_start", "product_id")
             .agg(*sums("interactions"))
         )
-        leaders = top_k_per_group(totals, ["period_start"], "interactions", "product_id", k, "product_rank")
-        change.replace(TRENDING_PRODUCTS, leaders, changed)
+        before = change.read(TRENDING_PRODUCTS, weeks).join(periods, "period_start", "left_semi")
+        contenders = before.unionByName(leaders(totals)).groupBy("period_start", "product_id")
+        ranked = materialize(leaders(contenders.agg(F.max("interactions").alias("interactions"))))
+        change.upsert(TRENDING_PRODUCTS, ranked, ["period_start"])
+        change.append(STEP_COUNTS, counts)
 
-    steps = activity.where(known("product_id", "activity_ts")).select(
+    stepped = activity.where(known("product_id", "activity_ts")).select(
         F.window("activity_ts", f"{step_hours} hours")["start"].alias("step_start"), "product_id"
     )
-    return StreamJob(steps, "append", publish)
+    return StreamJob(stepped, "append", publish)

@@ -1,5 +1,6 @@
 """Scratch space, stores, and the loads that are merged into them."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,14 +11,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallycart import cli
-from tallycart.errors import OutputExistsError, SharedFolderError
+from tallycart.errors import ChangedLoadError, OutputExistsError, SharedFolderError
+from tallycart.functions.measures import sums
 from tallycart.loads import history, transactions, uploads
 from tallycart.loads.batches import apply_loads
 from tallycart.operators.revenue import with_average
 from tallycart.sources import tables
-from tallycart.storage.scratch import materialize, shared_folder, temporary_results
+from tallycart.storage.scratch import distill, materialize, release, shared_folder, supersede, temporary_results
 from tallycart.storage.store import Store, Table
-from tests.support import assert_matches_sql, frame, rows_of, write_files
+from tests.support import assert_matches_sql, frame, metered, rows_of, write_files
 
 NUMBERS = Table("numbers", "id bigint", partition=lambda: F.col("id") % 2)
 
@@ -61,10 +63,25 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_temporary_results_removes_only_what_the_block_made(spark):
-    def exists(rows):
-        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+def exists(rows):
+    return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+
+def test_spent_tables_are_released_but_inputs_never(spark, small_shop):
+    given, working = tables.activity(spark, small_shop), []
+
+    def compute():
+        working.append(materialize(second))
+        return working[0]
 
+    first = supersede(given, given.limit(3))
+    second = supersede(first, first)
+    result = distill(spark, compute)
+    release(result.limit(1))
+    assert list(map(exists, [given, first, second, *working, result])) == [True, False, True, False, True]
+
+
+def test_temporary_results_removes_only_what_the_block_made(spark):
     before = materialize(spark.range(3))
     with temporary_results():
         outer = materialize(before)
@@ -129,6 +146,39 @@ def test_loads_resume_after_a_stop_and_ignore_repeats(spark, odd_shop, tmp_path,
     assert_matches_sql(with_average(stored) if table is transactions.PRODUCT_TOTALS else stored, name, odd_shop)
 
 
+def test_a_second_file_for_a_merged_day_is_refused_not_lost(spark, tmp_path, capsys):
+    def land_and_load(*rows):
+        sales(spark, *rows).write.mode("append").parquet(str(tmp_path / "shop_transactions.parquet"))
+        return cli.main(["load", "ledger", str(tmp_path), str(tmp_path / "store")])
+
+    assert land_and_load((1, 10, "1", 1, 1)) == 0
+    assert land_and_load((2, 10, "2", 1, 1), (3, 10, "4", 2, 2)) == 1
+    assert "2024-01-01 has changed" in capsys.readouterr().err
+    store = Store(spark, str(tmp_path / "store"))
+    assert store.read(transactions.LEDGER).count() == 1
+    with pytest.raises(ChangedLoadError):
+        apply_loads(store, sales(spark, (1, 10, "9", 1, 1)), transactions.upsert_transactions)
+
+
+def test_increments_are_folded_on_reading_and_compacted_when_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallycart.storage.store.MAX_INCREMENTS", 3)
+    totals = replace(NUMBERS, schema="id bigint, n bigint", fold=lambda rows: rows.groupBy("id").agg(*sums("n")))
+    store, folders = Store(spark, str(tmp_path)), []
+    for size in (4, 1, 1, 1):
+        with store.change() as change:
+            change.append(totals, spark.range(size).withColumn("n", F.lit(1)))
+        folders.append(len(store.snapshot().paths(totals)))
+        assert rows_of(store.read(totals)) == [(0, len(folders)), (1, 1), (2, 1), (3, 1)]
+    assert folders == [2, 3, 4, 2]
+
+
+def test_product_totals_find_the_last_versions_once(spark, tmp_path):
+    batch, rows_read = metered(sales(spark, (1, 10, "5.00", 1, 1)))
+    with Store(spark, str(tmp_path)).change() as change:
+        transactions.update_product_totals(change, batch)
+    assert rows_read.value == 1
+
+
 def test_a_correction_moves_revenue_and_an_older_version_cannot_undo_it(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     original, correction = sales(spark, (1, 10, "5.00", 1, 1)), sales(spark, (1, 20, "7.00", 1, 20))
@@ -159,7 +209,7 @@ def test_catalogue_loads_out_of_order_are_refused(spark, tmp_path):
     load(5)
     with pytest.raises(PySparkException, match="order of their load days"):
         load(2)
-    assert store.snapshot().progress == ["2024-01-05"]
+    assert list(store.snapshot().progress) == ["2024-01-05"]
 
 
 def test_uploads_are_refused_whole_and_merge_idempotently(spark, tmp_path):

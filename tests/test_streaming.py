@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from tallycart import cli
 from tallycart.jobs.upkeep import LIVE_TABLES, stream_table
+from tallycart.operators import carts, conversion, revenue
 from tallycart.sources import tables
 from tallycart.storage.store import Store
 from tallycart.streaming import ingest, journeys, reports, trending
-from tests.support import frame, rows_of, write_files
+from tests.support import frame, metered, rows_of, write_files
 
 SUNDAY_NIGHT = datetime(2024, 1, 7, 23, 30)
 LOADED = date(2024, 3, 1)
@@ -44,6 +45,29 @@ class LiveShop:
     def catch_up(self, job, table):
         return rows_of(stream_table(self.spark, job, self.data_dir, self.store.folder).read(table))
 
+    def written_by_next_batch(self, job, table):
+        """The rows in the folders that catching up adds to a table."""
+        known = self.store.snapshot().paths(table)
+        self.catch_up(job, table)
+        return rows_of(self.spark.read.parquet(*set(self.store.snapshot().paths(table)).difference(known)))
+
+    def crowd(self, kind):
+        """Twenty users, each with a product of their own."""
+        rows = [(user, user, kind, user, minutes(0), LOADED) for user in range(1, 21)]
+        self.land("user_activity", tables.ACTIVITY_SCHEMA, rows)
+
+
+def spy_on(monkeypatch, module, function, *columns):
+    """The values of some columns in the first argument of all calls of a function from now on."""
+    seen, original = set(), getattr(module, function)
+
+    def spying(rows, *arguments):
+        seen.update(rows_of(rows.select(*columns)))
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(module, function, spying)
+    return seen
+
 
 @pytest.fixture
 def shop(spark, tmp_path):
@@ -184,6 +208,79 @@ def test_a_refund_lets_an_unchanged_product_into_the_ranking(shop):
     assert [row[2] for row in shop.catch_up("top-products", reports.TOP_PRODUCTS)] == [3, 2, 1]
 
 
+class TestOneRowBatches:
+    def test_only_its_user_is_cut_into_visits(self, shop, monkeypatch):
+        shop.crowd("Browse")
+        shop.catch_up("sessions", journeys.SESSIONS)
+        shop.act(minutes(5), user=7)
+        recomputed = spy_on(monkeypatch, journeys, "_unite", "user_id")
+        written = shop.written_by_next_batch("sessions", journeys.SESSIONS)
+        assert (recomputed, written) == ({(7,)}, [(7, minutes(0), minutes(0), -1), (7, minutes(0), minutes(5), 2)])
+
+    def test_only_its_user_and_product_are_matched(self, shop, monkeypatch):
+        shop.crowd("AddToCart")
+        shop.sell(minutes(1), product=2)
+        shop.catch_up("cart-outcomes", journeys.CART_OUTCOMES)
+        shop.sell(minutes(2), sale=9, product=1)
+        recomputed = spy_on(monkeypatch, carts, "analyse_by_key", "user_id", "product_id")
+        written = shop.written_by_next_batch("cart-outcomes", journeys.CART_OUTCOMES)
+        assert (recomputed, written) == ({(1, 1)}, [(1, 1, minutes(0), 9, minutes(2))])
+
+    def test_only_its_periods_are_ranked(self, shop, monkeypatch):
+        shop.crowd("Browse")
+        shop.act(minutes(-3 * 24 * 60))
+        before = shop.catch_up("trending-products", trending.TRENDING_PRODUCTS)
+        shop.act(minutes(1), product=20)
+        ranked = spy_on(monkeypatch, trending, "top_k_per_group", "period_start", "product_id")
+        after = shop.catch_up("trending-products", trending.TRENDING_PRODUCTS)
+        assert {(start.day, product) for start, product in ranked} == {(7, product) for product in [*range(1, 11), 20]}
+        assert after[:4] == before[:4]
+        assert [row[2] for row in after[4:]] == [20, *range(1, 10)] * 4
+
+    def test_only_its_id_is_compared_with_stored_records(self, shop):
+        shop.crowd("Browse")
+        shop.catch_up("activity-records", ingest.ACTIVITY_RECORDS)
+        shop.act(minutes(0), product=1)
+        batch = frame(shop.spark, "log_id long", [(1,)])
+        assert shop.store.snapshot().read_matching(ingest.ACTIVITY_RECORDS, batch, ["log_id"]).count() == 1
+        assert len(shop.catch_up("activity-records", ingest.ACTIVITY_RECORDS)) == 20
+
+    def test_only_its_product_moves_the_categories(self, shop, monkeypatch):
+        shop.crowd("Browse")
+        shop.sell(minutes(0), product=None)
+        shop.catch_up("conversion", reports.CONVERSION)
+        shop.sell(minutes(0), product=3)
+        recomputed = spy_on(monkeypatch, conversion, "funnel_from_tallies", "product_id")
+        written = shop.written_by_next_batch("conversion", reports.PRODUCT_FUNNEL)
+        assert (recomputed, written) == ({(3,)}, [(3, "Books", 0, 1, 5)])
+        assert rows_of(shop.store.read(reports.CONVERSION)) == [("", 19, 0, 0.0, 0), ("Books", 1, 2, 2.0, 10)]
+
+    def test_only_its_product_challenges_the_leaders(self, shop, monkeypatch):
+        shop.land("product_catalog", tables.CATALOG_SCHEMA, [(n, n, "", "Toys", Decimal(1), LOADED) for n in range(9)])
+        sales = [(n, 1, "", n, 1, Decimal(n), None, LOADED) for n in range(9)]
+        shop.land("shop_transactions", tables.TRANSACTION_SCHEMA, sales)
+        shop.catch_up("top-products", reports.TOP_PRODUCTS)
+        shop.sell(None, product=2, revenue=5)
+        ranked = spy_on(monkeypatch, revenue, "rank_products", "product_id")
+        assert [row[2] for row in shop.catch_up("top-products", reports.TOP_PRODUCTS)] == [8, 2, 7]
+        assert ranked == {(2,), (6,), (7,), (8,)}
+
+
+def test_a_backlog_is_committed_in_several_batches(spark, shop):
+    for minute in range(3):
+        shop.act(minutes(minute))
+    assert cli.main(["stream", "top-users", shop.data_dir, shop.store.folder, "--batch-bytes", "1"]) == 0
+    assert shop.store.snapshot().progress >= 2
+    assert rows_of(shop.store.read(reports.TOP_USERS)) == [(1, 1, 3)]
+
+
+def test_an_ingested_batch_is_read_once(spark, shop):
+    batch, lines_read = metered(frame(spark, "file_name string, line string", [("a", "1,u1,Books,p1,1,2.50")]))
+    with shop.store.change() as change:
+        ingest.transaction_file_ingest(batch).merge(change, batch)
+    assert lines_read.value == 1
+
+
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_every_live_table_is_wired_to_its_streams(spark, small_shop, name):
     job, sources = LIVE_TABLES[name]
