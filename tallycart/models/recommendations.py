@@ -1,8 +1,9 @@
 """The products that each user is likely to turn to next.
 
-A product's score adds two chances: that the user moves to it from one of their own products, and that any shopper
-picks it. Only a neighbour of the user's products has the first, and among all others the most popular score highest.
-Those two groups therefore hold the user's best products exactly, and no user is compared with the whole catalogue.
+Products are put into groups by all moves between them. A user's next product comes either from one of their own groups,
+by their share of interactions in it, or from the whole shop; in both cases by popularity. Within a group the order is
+therefore the same for everyone, and a user's best new products lie among the first ``seen + k`` of their groups' charts
+and of the shop's chart. The candidates are exact, and no user is compared with the whole catalogue.
 """
 
 from __future__ import annotations
@@ -13,92 +14,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.clock import midnight
-from tallycart.functions.measures import or_zero, ratio, row_count
+from tallycart.functions.measures import ratio, row_count, sums
+from tallycart.graph.communities import browsing_groups
 from tallycart.operators.facts import USER_PRODUCT, traceable
 from tallycart.operators.navigation import viewed_together
 from tallycart.plans.joins import lookup
-from tallycart.plans.ordered import with_position
+from tallycart.plans.ordered import SumBefore, scan_in_slices
 from tallycart.plans.ranking import top_k_per_group
-from tallycart.session import shuffle_partitions
 from tallycart.storage.scratch import materialize
 
-# Chance browsing is taken to explain this many moves between any two products, and this share of a product's moves.
-NOISE_MOVES = 1
-NOISE_SHARE = 0.01
+# The chance that a shopper's next new product comes from their own groups.
+LOYALTY = 0.25
 
-# Moves added to every product's total, so that a rarely viewed product does not vouch fully for its one neighbour.
-PRIOR_MOVES = 5
-
-# Votes are whole numbers of this many parts, so that their sum is the same in any order.
-VOTE_PARTS = 1e15
-
-# A user who has seen more products than this is worked on block by block.
-_PRODUCTS_PER_BLOCK = 1000
+# A long stretch of a chart is listed in blocks, so that no array grows with a user's history.
+_RANKS_PER_BLOCK = 1000
+# A chart is that of one group, or the shop's.
+_CHART = ("shop_wide", "group_id")
 
 
 def product_recommendations(activity: DataFrame, cutoff: date, k: int = 10) -> DataFrame:
     """For every user seen before ``cutoff``, the ``k`` best products that they have not touched by then."""
     history = traceable(activity, "activity_ts").where(F.col("activity_ts") < midnight(cutoff))
-    seen = materialize(history.groupBy(*USER_PRODUCT).agg(row_count("interactions")))
-    users = seen.groupBy("user_id").agg(row_count("products"), F.sum("interactions").alias("all_interactions"))
-    chart = _popularity_chart(seen)
-    neighbours = _neighbours(viewed_together(history), chart)
+    seen = history.groupBy(*USER_PRODUCT).agg(row_count("interactions"))
+    seen = lookup(seen, browsing_groups(viewed_together(history)), ["product_id"], "left")
+    seen = materialize(seen.withColumn("group_id", F.coalesce("group_id", "product_id")))
 
-    score = or_zero(F.sum("votes")) / VOTE_PARTS + F.max("popularity")
+    from_own_group = F.when(F.col("shop_wide"), 0.0).otherwise(F.col("affinity") * F.col("chart_share"))
+    score = LOYALTY * from_own_group + (1 - LOYALTY) * F.col("shop_share")
+    offers = lookup(_ranks_to_offer(seen, k), _charts(seen), [*_CHART, "rank"])
     candidates = (
-        seen.unionByName(_related_products(seen, users, neighbours), allowMissingColumns=True)
-        .unionByName(_popular_products(users, chart, k), allowMissingColumns=True)
+        offers.select(*USER_PRODUCT, score.alias("score"))
+        .unionByName(seen.select(*USER_PRODUCT), allowMissingColumns=True)
         .groupBy(*USER_PRODUCT)
-        .agg((F.count("interactions") == 0).alias("is_new"), score.alias("score"))
+        .agg(F.every(F.isnotnull("score")).alias("is_new"), F.max("score").alias("score"))
         .where("is_new")
     )
     best = top_k_per_group(candidates, ["user_id"], "score", "product_id", k, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
-def _popularity_chart(seen: DataFrame) -> DataFrame:
-    """Each product's ``rank`` by distinct users, and its ``popularity``: its share of all pairs of user and product."""
-    audiences = seen.groupBy("product_id").agg(row_count("users"))
-    chart = with_position(audiences, [], [F.desc("users"), "product_id"], "rank")
-    popularity = F.col("users") / seen.agg(F.count("*")).scalar()
-    return materialize(chart.select("product_id", "rank", popularity.alias("popularity")))
+def _in_both_charts(rows: DataFrame) -> DataFrame:
+    """Each row once for its group's chart and once for the shop's."""
+    doubled = rows.withColumn("shop_wide", F.explode(F.lit([False, True])))
+    return doubled.withColumn("group_id", F.when(F.col("shop_wide"), 0).otherwise(F.col("group_id")))
 
 
-def _neighbours(links: DataFrame, chart: DataFrame) -> DataFrame:
-    """Each product's ``neighbours``, with the chance of moving to them and their popularity."""
-    totals = links.groupBy("product_id").agg((F.sum("moves") + PRIOR_MOVES).alias("total"))
-    strong = (
-        lookup(links.where(F.col("moves") > NOISE_MOVES), totals, ["product_id"])
-        .withColumn("chance", (F.col("moves") - NOISE_MOVES) / F.col("total") - NOISE_SHARE)
-        .where("chance > 0")
-    )
-    # Shares add up to less than 1, so a product has fewer than 1 / NOISE_SHARE neighbours.
-    return materialize(
-        lookup(strong, chart.withColumnRenamed("product_id", "neighbour_id"), ["neighbour_id"])
-        .groupBy("product_id")
-        .agg(F.collect_list(F.struct("neighbour_id", "chance", "popularity")).alias("neighbours"))
-    )
+def _charts(seen: DataFrame) -> DataFrame:
+    """The products of every chart with their ``rank`` by distinct users, from 0, and their shares of all users."""
+    entries = _in_both_charts(seen.groupBy("product_id", "group_id").agg(row_count("users")))
+    ranked = scan_in_slices(entries, _CHART, [F.desc("users"), "product_id"], rank=SumBefore(F.lit(1)))
+    totals = _in_both_charts(seen).groupBy(*_CHART).agg(row_count("chart_users"))
+    shares = {"chart_share": ratio("users", "chart_users"), "shop_share": ratio("users", F.lit(seen.count()))}
+    return materialize(lookup(ranked, totals, _CHART).withColumns(shares).drop("users", "chart_users"))
 
 
-def _related_products(seen: DataFrame, users: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """The ``votes`` of each user's products for their neighbours, by their share of the user's interactions."""
-    interest = ratio("interactions", "all_interactions").alias("interest")
-    block = F.pmod(F.hash("product_id"), F.ceil(F.col("products") / _PRODUCTS_PER_BLOCK)).alias("block")
-    interests = lookup(seen, users, ["user_id"]).select(*USER_PRODUCT, interest, block)
-    votes = F.ceil(VOTE_PARTS * F.col("interest") * F.col("chance"))
-    # With a block of a user's products in one task, most votes are added up before they are shuffled.
+def _ranks_to_offer(seen: DataFrame, k: int) -> DataFrame:
+    """For each user and chart of theirs, their ``affinity`` to it and enough ranks to hold ``k`` new products."""
+    habits = _in_both_charts(seen).groupBy("user_id", *_CHART).agg(row_count("products"), *sums("interactions"))
+    users = seen.groupBy("user_id").agg(F.sum("interactions").alias("all_interactions"))
+    first, last = F.col("first"), F.col("products") + k - 1
     return (
-        lookup(interests, neighbours, ["product_id"])
-        .repartition(shuffle_partitions(seen.sparkSession), "user_id", "block")
-        .select("user_id", "interest", F.inline("neighbours"))
-        .select("user_id", F.col("neighbour_id").alias("product_id"), votes.alias("votes"), "popularity")
-    )
-
-
-def _popular_products(users: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """For each user, enough of the most popular products to hold ``k`` that are new to them."""
-    first, last = F.col("first"), F.col("products") + k
-    ranks = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PRODUCTS_PER_BLOCK)))).select(
-        "user_id", F.explode(F.sequence(first, F.least(first + _PRODUCTS_PER_BLOCK - 1, last))).alias("rank")
+        lookup(habits, users, ["user_id"])
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))))
+        .select("user_id", *_CHART, "rank", ratio("interactions", "all_interactions").alias("affinity"))
     )
-    return lookup(ranks, chart, ["rank"]).drop("rank")
