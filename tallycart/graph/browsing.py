@@ -15,6 +15,8 @@ from tallycart.storage.scratch import materialize
 ITERATIONS = 20
 DAMPING = 0.85
 
+_LOWEST_BIGINT = -(2**63)
+
 
 def product_pagerank(activity: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """The PageRank ``score`` of every viewed product, and the ``moves_out`` that start at it.
@@ -76,12 +78,12 @@ def purchase_path_probability(activity: DataFrame, iterations: int = ITERATIONS)
 def _pagerank_system(products: DataFrame, moves: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges for ``propagate``.
 
-    The dead ends are lumped into an extra *pool* node with an id below all products (Ipsen and Selee, SIMAX 2007). It
+    The dead ends are lumped into an extra *pool* node with an id that no product has (Ipsen and Selee, SIMAX 2007). It
     receives a copy of everything that they receive, so it always holds their total score, and hands that out along
     ordinary edges. Summing that total separately would take another job in every iteration.
     """
     count, lowest_id = products.agg(F.count("*"), F.min("node")).first()
-    count, pool = count or 1, F.lit((lowest_id or 0) - 1).cast("bigint")
+    count, pool = count or 1, F.lit(_free_id(products, lowest_id or 0)).cast("bigint")
     dead_ends = products.where("moves_out = 0").selectExpr("node AS target")
     share = F.count("*") / count
     nodes = (
@@ -97,3 +99,11 @@ def _pagerank_system(products: DataFrame, moves: DataFrame, damping: float) -> t
     )
     handed_out = nodes.select(pool, "node", damping * F.col("value"))
     return nodes, followed.union(handed_out)
+
+
+def _free_id(products: DataFrame, lowest_id: int) -> int:
+    """The id just below all products or, if there is none, the first gap among them."""
+    if lowest_id > _LOWEST_BIGINT:
+        return lowest_id - 1
+    successors = products.select(F.try_add("node", F.lit(1)).alias("node"))
+    return successors.join(products, "node", "left_anti").agg(F.min("node")).first()[0]

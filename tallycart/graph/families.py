@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import row_count
-from tallycart.graph.components import connected_components
-from tallycart.operators.baskets import basket_items, repeated_pairs
+from tallycart.graph.components import linked_components
+from tallycart.operators.baskets import BASKET, basket_items, repeated_pairs
 from tallycart.plans.joins import lookup
+from tallycart.storage.scratch import materialize
 
 
 def product_families(transactions: DataFrame, min_percent: int = 5) -> DataFrame:
@@ -17,10 +18,28 @@ def product_families(transactions: DataFrame, min_percent: int = 5) -> DataFrame
     Two products are linked if they share at least two baskets that make up ``min_percent`` of the baskets of each, so
     that a best seller does not link everything. An unlinked product is a family of one.
     """
+    if not 0 <= min_percent <= 100:
+        raise ValueError(f"min_percent must lie between 0 and 100, not {min_percent}")
     items = basket_items(transactions)
-    links = repeated_pairs(items).where(100 * F.col("baskets") >= min_percent * F.col("common_baskets"))
-    members = connected_components(
-        items.selectExpr("product_id AS node").distinct(), links.selectExpr("rare_id AS a", "common_id AS b")
+    products = materialize(_with_stand_ins(items))
+    distinctive = materialize(items.join(products.where("product_id <> node"), "product_id", "left_anti"))
+    links = repeated_pairs(distinctive, min_percent).selectExpr("rare_id AS a", "common_id AS b")
+    members = products.join(linked_components(links), "node", "left")
+    members = materialize(members.select("product_id", F.coalesce("component", "node").alias("component")))
+    families = members.groupBy("component").agg(F.min("product_id").alias("family_id"), row_count("family_size"))
+    return lookup(members, families, ["component"]).drop("component")
+
+
+def _with_stand_ins(items: DataFrame) -> DataFrame:
+    """Each product with the ``node`` that stands for it in the graph.
+
+    Products that lie in exactly the same two or more baskets are one family and have the same links, so the lowest
+    stands for all, and a repeated bulk order is never expanded into pairs. A 128-bit hash identifies a set of baskets.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *BASKET)).alias(half) for half in ("high", "low"))
+    products = materialize(items.groupBy("product_id").agg(row_count("baskets"), *halves))
+    same_baskets = ["baskets", "high", "low"]
+    lowest = products.where("baskets > 1").groupBy(*same_baskets).agg(F.min("product_id").alias("node"))
+    return lookup(products, lowest, same_baskets, "left").select(
+        "product_id", F.coalesce("node", "product_id").alias("node")
     )
-    families = members.groupBy("component").agg(F.min("node").alias("family_id"), row_count("family_size"))
-    return lookup(members, families, ["component"]).selectExpr("node AS product_id", "family_id", "family_size")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallycart.functions.measures import or_zero
 from tallycart.plans.skew import LANES, HotKeys, find_hot_keys
 from tallycart.session import shuffle_partitions
-from tallycart.storage.scratch import materialize
+from tallycart.storage.scratch import materialize, release, supersede
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -24,7 +24,7 @@ def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     """
     # A node's base travels on a loop of weight 0, which also keeps nodes without incoming edges alive.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base")
-    edges = materialize(edges.unionByName(loops, allowMissingColumns=True))
+    edges = edge_table = materialize(edges.unionByName(loops, allowMissingColumns=True))
     hubs = find_hot_keys(edges, ["source"])
     if hubs:
         edges = hubs.with_lanes(edges).withColumn("lane", F.pmod(F.hash("target"), LANES)).drop(LANES)
@@ -34,14 +34,15 @@ def propagate(nodes: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     try:
         # Filled now, the cache is not computed by several steps at once.
         edges.count()
-        values = nodes.select("node", "value")
+        values = written = nodes.select("node", "value")
         for step in range(1, steps + 1):
             values = _advance(values, edges, hubs)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                values = materialize(values)
+                values = written = supersede(written, values)
         return values
     finally:
         edges.unpersist()
+        release(edge_table)
 
 
 def _meeting_key(hubs: HotKeys | None) -> list[str]:

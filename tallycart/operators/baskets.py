@@ -47,9 +47,12 @@ def shared_baskets(items: DataFrame, ordinary_basket: int = ORDINARY_BASKET) ->
     return direct.union(_pair_up(overlaps, overlaps, (*BASKET, "other"), "overlap").distinct())
 
 
-def repeated_pairs(items: DataFrame) -> DataFrame:
-    """Every ``PAIR`` that shares at least two ``baskets``."""
-    return shared_baskets(items).groupBy(*PAIR).agg(row_count("baskets")).where("baskets >= 2")
+def repeated_pairs(items: DataFrame, min_percent: int = 0) -> DataFrame:
+    """Every ``PAIR`` that shares at least two ``baskets``, and at least ``min_percent`` of the baskets of each."""
+    needed = min_percent * F.col("common_baskets")
+    within_reach = shared_baskets(items).where(100 * F.col("rare_baskets") >= needed)
+    counted = within_reach.groupBy(*PAIR).agg(row_count("baskets"))
+    return counted.where((F.col("baskets") >= 2) & (100 * F.col("baskets") >= needed))
 
 
 def bought_together(transactions: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ comes first, which keeps best sellers out of the prefixes that sets are joined o
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tallycart.functions.measures import row_count
 from tallycart.operators.baskets import BASKET, basket_items, shared_baskets
 from tallycart.plans.joins import lookup
 from tallycart.plans.pairs import Side, tiled_join
-from tallycart.storage.scratch import materialize
+from tallycart.storage.scratch import distill, materialize, release
 
 # A set is its ``prefix`` of product ids and its ``last`` product, which carries its popularity for ordering.
 _SET = ("prefix", "last")
@@ -40,26 +40,35 @@ def frequent_product_sets(transactions: DataFrame, min_baskets: int = 3) -> Data
         )
     )
 
-    def frequent(candidates: DataFrame) -> DataFrame:
-        return candidates.groupBy(*_SET).agg(row_count("baskets")).where(F.col("baskets") >= min_baskets)
-
     # A level has one row for each candidate set of one size and each basket that holds it.
-    levels = [materialize(pairs)]
-    while not levels[-1].isEmpty():
-        survivors = lookup(levels[-1], frequent(levels[-1]), _SET, "left_semi")
-        levels.append(materialize(_extend_sets(survivors)))
-    return _describe_sets(frequent(reduce(DataFrame.union, levels)))
+    level, found = materialize(pairs), []
+    while True:
+        counted = level.groupBy(*_SET).agg(row_count("baskets"))
+        found.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
+        # A larger set needs as many frequent subsets on this level as it has products.
+        if found[-1].count() < len(found) + 2:
+            release(level)
+            return _describe_sets(reduce(DataFrame.union, found))
+        level, spent = distill(level.sparkSession, partial(_extend_sets, level, found[-1])), level
+        release(spent)
+
 
+def _extend_sets(level: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Unite the frequent sets of a basket that differ only in their last product.
 
-def _extend_sets(occurrences: DataFrame) -> DataFrame:
-    """Unite the frequent sets of a basket that differ only in their last product."""
+    A union is dropped at once if it is not frequent without the product before those two.
+    """
     branch = [*BASKET, "prefix"]
-    forks = occurrences.groupBy(*branch).agg(row_count("siblings")).where("siblings > 1")
-    siblings = lookup(occurrences, forks, branch)
+    survivors = materialize(level.join(frequent, list(_SET), "left_semi"))
+    forks = survivors.groupBy(*branch).agg(row_count("siblings")).where("siblings > 1")
+    siblings = materialize(lookup(survivors, forks, branch))
     additions = siblings.withColumnRenamed("last", "added")
+    subsets = frequent.selectExpr("prefix AS shortened", "last AS added")
     return (
         tiled_join(Side(siblings, "last", "siblings"), Side(additions, "added", "siblings"), branch)
         .where("last < added")
+        .withColumn("shortened", F.array_append(F.slice("prefix", 1, F.size("prefix") - 1), F.col("last.id")))
+        .join(subsets, subsets.columns, "left_semi")
         .select(*BASKET, F.array_append("prefix", F.col("last.id")).alias("prefix"), F.col("added").alias("last"))
     )
 

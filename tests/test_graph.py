@@ -6,8 +6,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from tallycart.graph import families
 from tallycart.graph.browsing import product_pagerank, purchase_path_probability
 from tallycart.graph.components import connected_components
+from tallycart.graph.propagation import propagate
 from tallycart.sources.tables import ACTIVITY_SCHEMA, activity
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -86,3 +88,33 @@ def test_components_of_a_long_chain_a_star_and_single_nodes(spark):
     for node, component in rows_of(found):
         members[component].append(node)
     assert sorted(members.values()) == [list(range(200)), list(range(200, 260)), [260], [261]]
+
+
+def test_pagerank_with_ids_at_both_ends_of_the_range(spark):
+    ids = [-(2**63), 1 - 2**63, 2**63 - 1]
+    rows = [(n, 5, "Browse", product, datetime(2024, 1, 1, 9, n), date(2024, 1, 1)) for n, product in enumerate(ids)]
+    scores = product_pagerank(frame(spark, ACTIVITY_SCHEMA, rows), iterations=2)
+    assert_same_rows(rows_of(scores), plain_pagerank(rows, 2))
+
+
+def test_an_iteration_leaves_only_its_result_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallycart.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    nodes = frame(spark, "node long, base double, value double", [(1, 1.0, 0.0)])
+    loop = frame(spark, "source long, target long, weight double", [(1, 1, 1.0)])
+    assert rows_of(propagate(nodes, loop, steps=6)) == [(1, 6.0)]
+    assert len(list(tmp_path.iterdir())) == 1
+
+
+def test_two_equal_bulk_orders_make_one_family_without_being_paired(spark, monkeypatch):
+    paired, pair_up = [], families.repeated_pairs
+
+    def counting(items, min_percent):
+        paired.append(items.count())
+        return pair_up(items, min_percent)
+
+    monkeypatch.setattr(families, "repeated_pairs", counting)
+    orders = spark.range(10_000).selectExpr(
+        "id % 2 AS user_id", "id DIV 2 AS product_id", "TIMESTAMP_NTZ '2024-01-01 09:00:00' AS transaction_ts"
+    )
+    assert rows_of(families.product_families(orders)) == [(product, 0, 5000) for product in range(5000)]
+    assert paired == [2]

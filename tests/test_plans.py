@@ -8,14 +8,14 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallycart.operators import queries
+from tallycart.operators import bundles, queries
 from tallycart.operators.baskets import shared_baskets
-from tallycart.plans.joins import lookup
+from tallycart.plans.joins import hot_keys_of, lookup
 from tallycart.plans.ordered import LastBefore, SumBefore, scan_in_slices, scan_whole_groups, with_position
 from tallycart.plans.pairs import Side, tiled_join
 from tallycart.plans.ranking import top_k, top_k_per_group
 from tallycart.plans.skew import find_hot_keys
-from tests.support import configured, frame, rows_of
+from tests.support import configured, frame, metered, rows_of
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -56,6 +56,37 @@ def test_lookup_spreads_even_identical_rows(large_scale_spark):
         assert largest_task_share(lookup(rows, table, ["key"], "left")) < 1 / 8
 
 
+def test_nested_lookups_compute_their_inputs_once(large_scale_spark):
+    rows, rows_read = metered(skewed(large_scale_spark))
+    table, table_read = metered(large_scale_spark.range(50).toDF("key"))
+    inner = lookup(rows.distinct(), table.distinct(), ["key"], "left")
+    assert lookup(inner, large_scale_spark.range(50).toDF("key"), ["key"], "left").count() == 3000
+    assert (rows_read.value, table_read.value) == (3000, 50)
+
+
+def test_known_hot_keys_are_counted_once(large_scale_spark):
+    rows, table = skewed(large_scale_spark), large_scale_spark.range(1).toDF("key")
+    known = hot_keys_of(rows, ["key"])
+    assert [lookup(rows, table, ["key"], hot_keys=known).count() for _ in range(2)] == [1000, 1000]
+    assert (known.cache_info().misses, known.cache_info().hits) == (1, 1)
+
+
+def test_a_level_of_product_sets_is_scanned_once_to_make_the_next(large_scale_spark, monkeypatch):
+    scans, extend = [], bundles._extend_sets
+
+    def counting(level, frequent):
+        watched, rows_read = metered(level)
+        scans.append((rows_read, level.count()))
+        return extend(watched, frequent)
+
+    monkeypatch.setattr(bundles, "_extend_sets", counting)
+    sales = large_scale_spark.range(12).selectExpr(
+        "id % 3 AS user_id", "id DIV 3 AS product_id", "TIMESTAMP_NTZ '2024-01-01 09:00:00' AS transaction_ts"
+    )
+    assert bundles.frequent_product_sets(sales).count() == 6 + 4 + 1
+    assert [rows_read.value / size for rows_read, size in scans] == [1, 1]
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(large_scale_spark):
     with configured(large_scale_spark, KEEP_PARTITIONS):
         numbered = with_position(skewed(large_scale_spark), ["key"], ["id"], "position")
