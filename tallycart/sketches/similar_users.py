@@ -1,14 +1,18 @@
 """Shoppers who engage with largely the same products.
 
-This is a set similarity join by prefix filtering (Xiao et al., WWW 2008; Wang et al., SIGMOD 2012). With every user's
-products listed rarest first, the first products that two similar users share lie near the front of both lists. Best
-sellers come last and so pair nobody, where they would fill the buckets of a MinHash. The filter loses no pair, and
-candidates are then compared on their whole sets.
+This is a set similarity join by prefix filtering (Xiao et al., WWW 2008) on signatures of two products (Wang et al.,
+SIGMOD 2016). With every user's products listed rarest first, the first products that two similar users share lie near
+the front of both lists. Best sellers come last and so pair nobody, where they would fill the buckets of a MinHash.
+
+Products are hashed into groups, the more the longer the lists. Of any ``groups + 1`` shared products, two fall into one
+group. So users are joined on pairs of front products within a group, which hardly any share by chance, and the number
+of these signatures grows only in proportion to a list. The filter loses no pair, and candidates are then compared on
+their whole sets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallycart.functions.measures import ratio, row_count
@@ -18,12 +22,14 @@ from tallycart.plans.ordered import with_position
 from tallycart.plans.pairs import Side, tiled_join
 from tallycart.storage.scratch import materialize
 
-# Candidates must meet on two front products, which rules out nearly all chance meetings. For a list up to this size
-# one is enough: it is cheap to compare, and a longer front would reach its best sellers.
-SHORT_LIST = 8
+# The shorter list of a pair has between this many and twice as many products per group, or else a single group.
+PRODUCTS_PER_GROUP = 8
+# Lists are compared in blocks, which hold between this many and twice as many products on average.
+PRODUCTS_PER_BLOCK = 256
 
 # Of two users, ``small`` is the one with fewer products.
 _PAIR = ("small", "small_size", "large", "large_size")
+_SIGNATURE = ("groups", "first", "second")
 
 
 def similar_users(activity: DataFrame, min_percent: int = 50, min_products: int = 5) -> DataFrame:
@@ -35,24 +41,9 @@ def similar_users(activity: DataFrame, min_percent: int = 50, min_products: int
         raise ValueError(f"min_percent must lie between 1 and 100, not {min_percent}")
     lists = _products_rarest_first(activity, min_products)
     both_sizes = F.col("small_size") + F.col("large_size")
-    required = F.ceil(min_percent * both_sizes / (100 + min_percent))
-    attainable = F.least("small_size", F.least("small_behind", "large_behind") + F.col("meetings_needed"))
-
-    candidates = (
-        _front_meetings(lists, min_percent)
-        .where("(small_size, small) < (large_size, large)")
-        .where(attainable >= required)
-        .groupBy(*_PAIR, "meetings_needed")
-        .agg(row_count("meetings"))
-        .where(F.col("meetings") >= F.least("meetings_needed", required))
-    )
-    members = lists.select(*USER_PRODUCT)
     return (
-        candidates.join(members.withColumnRenamed("user_id", "small"), "small")
-        .join(members.withColumnRenamed("user_id", "large"), ["large", "product_id"], "left_semi")
-        .groupBy(*_PAIR)
-        .agg(row_count("shared_products"))
-        .where(F.col("shared_products") >= required)
+        _count_shared(_candidates(lists, min_percent), lists)
+        .where(F.col("shared_products") >= _required(both_sizes, min_percent))
         .select(
             F.least("small", "large").alias("user_a"),
             F.greatest("small", "large").alias("user_b"),
@@ -62,6 +53,16 @@ def similar_users(activity: DataFrame, min_percent: int = 50, min_products: int
     )
 
 
+def _required(both_sizes: Column, min_percent: int) -> Column:
+    """The products that two lists must share."""
+    return F.ceil(min_percent * both_sizes / (100 + min_percent))
+
+
+def _halvings(number: Column) -> Column:
+    """How often a number can be halved and still be 1 or more."""
+    return F.length(F.bin(F.floor(number))) - 1
+
+
 def _products_rarest_first(activity: DataFrame, min_products: int) -> DataFrame:
     """Each user's distinct products, with the ``size`` of the list and the number of products ``behind`` each."""
     seen = materialize(activity.where(known(*USER_PRODUCT)).select(*USER_PRODUCT).distinct())
@@ -72,23 +73,75 @@ def _products_rarest_first(activity: DataFrame, min_products: int) -> DataFrame:
     return materialize(listed.select(*USER_PRODUCT, "size", (F.col("size") - F.col("position")).alias("behind")))
 
 
-def _front_meetings(lists: DataFrame, min_percent: int) -> DataFrame:
-    """Users joined on the products that could be among the first that they share.
+def _signatures(lists: DataFrame, min_percent: int) -> DataFrame:
+    """Each user's signatures, for every number of ``groups`` that a partner of at most their size can have.
 
-    A list overlaps a larger partner by more than a smaller one, so its front is shorter in the role of ``small``.
+    A list overlaps a larger partner by more than a smaller one, so fewer signatures serve it ``as_small``. Lists so
+    short that one shared product may do have 0 groups, and single products as signatures.
     """
-    behind, size = F.col("behind"), F.col("size")
-    meetings_needed = F.when(size <= SHORT_LIST, 1).otherwise(2)
-    in_large_front = 100 * (behind + meetings_needed) >= min_percent * size
-    in_small_front = (100 + min_percent) * (behind + meetings_needed) >= 2 * min_percent * size
+    size, groups = F.col("size"), F.col("groups")
+    least_partner = F.ceil(min_percent * size / 100)
+
+    def grade(small_size: Column) -> Column:
+        """There are ``2 ** grade`` groups, rounded down, and always fewer than the products that must be shared."""
+        spare = _required(2 * small_size, min_percent) - 1
+        return F.when(spare > 0, F.least(_halvings(small_size / PRODUCTS_PER_GROUP), _halvings(spare))).otherwise(-1)
+
+    fronts = (
+        lists.withColumn("grade", F.explode(F.sequence(grade(least_partner), grade(size))))
+        .withColumn("groups", F.pow(2, "grade").cast("int"))
+        .where(F.col("behind") + groups + 1 >= least_partner)
+        .groupBy("user_id", "size", "grade", "groups", F.pmod(F.hash("product_id"), F.greatest(groups, F.lit(1))))
+        .agg(F.sort_array(F.collect_list(F.struct("behind", "product_id")), asc=False).alias("front"))
+    )
+    earlier = F.when(groups > 0, F.slice("front.product_id", 1, "place")).otherwise(F.array("later.product_id"))
+    in_small_front = F.col("later.behind") + groups + 1 >= _required(2 * size, min_percent)
+    return fronts.select("*", F.posexplode("front").alias("place", "later")).select(
+        "user_id",
+        "size",
+        "groups",
+        F.explode(earlier).alias("first"),
+        F.col("later.product_id").alias("second"),
+        "later.behind",
+        (in_small_front & (F.col("grade") == grade(size))).alias("as_small"),
+    )
 
-    fronts = lists.where(in_large_front)
-    crowds = fronts.groupBy("product_id").agg(row_count("large_crowd"), F.count_if(in_small_front).alias("small_crowd"))
-    fronts = lookup(fronts, crowds.where("large_crowd > 1 AND small_crowd > 0"), ["product_id"])
+
+def _candidates(lists: DataFrame, min_percent: int) -> DataFrame:
+    """Every ``_PAIR`` that shares a signature with enough products behind it."""
+    signed = materialize(_signatures(lists, min_percent))
+    crowds = signed.groupBy(*_SIGNATURE).agg(row_count("large_crowd"), F.count_if("as_small").alias("small_crowd"))
+    shared = materialize(lookup(signed, crowds.where("large_crowd > 1 AND small_crowd > 0"), _SIGNATURE))
 
     def side(rows: DataFrame, role: str) -> Side:
         names = {"user_id": role, "size": f"{role}_size", "behind": f"{role}_behind"}
-        return Side(rows.withColumnsRenamed(names), role, f"{role}_crowd")
+        return Side(rows.drop("as_small").withColumnsRenamed(names), role, f"{role}_crowd")
+
+    attainable = F.least("small_size", F.least("small_behind", "large_behind") + F.col("groups") + 1)
+    return (
+        tiled_join(side(shared, "large"), side(shared.where("as_small"), "small"), _SIGNATURE)
+        .where("(small_size, small) < (large_size, large)")
+        .where(attainable >= _required(F.col("small_size") + F.col("large_size"), min_percent))
+        .select(*_PAIR)
+        .distinct()
+    )
+
+
+def _count_shared(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """The ``shared_products`` of each candidate, block by block.
+
+    Blocks come in powers of two, so a block of the larger list meets exactly one of the smaller. Both joins are
+    many-to-one lookups, which spread a user with very many candidates over the tasks.
+    """
 
-    small_fronts = fronts.where(in_small_front).withColumn("meetings_needed", meetings_needed)
-    return tiled_join(side(fronts, "large"), side(small_fronts, "small"), ["product_id"])
+    def n_blocks(size: str) -> Column:
+        return F.pow(2, _halvings(F.col(size) / PRODUCTS_PER_BLOCK)).cast("int")
+
+    block = F.pmod(F.hash("product_id"), n_blocks("size")).alias("block")
+    blocks = materialize(lists.groupBy("user_id", block).agg(F.collect_list("product_id").alias("products")))
+    meetings = candidates.withColumn("large_block", F.explode(F.sequence(F.lit(0), n_blocks("large_size") - 1)))
+    meetings = meetings.withColumn("small_block", F.col("large_block") % n_blocks("small_size"))
+    for role in ("small", "large"):
+        meetings = lookup(meetings, blocks.toDF(role, f"{role}_block", f"{role}_products"), [role, f"{role}_block"])
+    in_both = F.size(F.array_intersect("small_products", "large_products"))
+    return meetings.groupBy(*_PAIR).agg(F.sum(in_both).alias("shared_products"))

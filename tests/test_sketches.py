@@ -9,6 +9,7 @@ import pytest
 
 from tallycart.operators.catalog import latest_products
 from tallycart.sketches import audiences, distributions
+from tallycart.sketches import similar_users as similarity
 from tallycart.sketches.similar_users import similar_users
 from tallycart.sources import tables
 from tests.support import assert_same_rows, rows_of
@@ -95,6 +96,9 @@ def test_similar_users_are_exactly_those_of_a_full_comparison(spark, min_percent
     views = spark.range(1500).selectExpr(
         "pmod(xxhash64(id), 300) AS user_id", "IF(id % 3 = 0, 0, user_id % 7 * 5 + pmod(hash(id), 9)) AS product_id"
     )
+    # Lists of all lengths up to a thousand, whose similarities lie around the thresholds.
+    long_lists = spark.range(120).selectExpr("-1 - id AS user_id", "explode(sequence(0, int(9 * pow(1.045, id))))")
+    views = views.union(long_lists.where("pmod(hash(user_id, col), 4) > 0"))
     seen = defaultdict(set)
     for user, product in rows_of(views):
         seen[user].add(product)
@@ -112,3 +116,17 @@ def test_a_crowd_that_shares_only_best_sellers_is_not_compared(spark):
     own = "greatest(id, 1)"
     views = spark.range(100_000).selectExpr("id AS user_id", f"explode(array(-1, -2, -3, 2 * {own}, 2 * {own} + 1))")
     assert rows_of(similar_users(views.withColumnRenamed("col", "product_id"))) == [(0, 1, 5, 1.0)]
+
+
+def test_a_small_catalogue_does_not_make_most_users_candidates(spark, monkeypatch):
+    compared, count_shared = [], similarity._count_shared
+
+    def counting(candidates, lists):
+        compared.append(candidates.count())
+        return count_shared(candidates, lists)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    views = spark.range(6 * 40_000).selectExpr("id DIV 6 AS user_id", "pmod(xxhash64(id), 1000) AS product_id")
+    assert similar_users(views).count() < 20
+    # Joining on single front products would give ten million.
+    assert compared[0] < 200_000
