@@ -1,4 +1,4 @@
-"""The command line. A command prints the folder that it wrote and exits with 0, or says why not and exits with 1."""
+"""The command line. A command prints the path that it wrote and exits with 0, or says why not and exits with 1."""
 
 from __future__ import annotations
 
@@ -7,13 +7,25 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tallycart.errors import JobError
-from tallycart.jobs import consolidation, imports, reports, screening, suite, upkeep
+from tallycart.jobs import (
+    cleanup,
+    consolidation,
+    erasure,
+    imports,
+    reports,
+    republishing,
+    screening,
+    suite,
+    upkeep,
+    warehouse,
+)
 from tallycart.queries import QUERIES
 from tallycart.session import build_session
 from tallycart.sinks.tables import PublishedTable, publish_table
@@ -33,8 +45,12 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "top-products": reports.top_products_report,
     "suite": suite.run_suite,
     "consolidate": consolidation.consolidate_rankings,
+    "republish": republishing.republish_ranking,
     "screen": screening.screen_files,
     "import": imports.import_csv,
+    "warehouse": warehouse.build_warehouse,
+    "clean-categories": cleanup.clean_categories,
+    "erase": erasure.erase_inactive_users,
     "store-catalog": upkeep.store_catalog,
     "merge-uploads": upkeep.merge_uploads,
     "load": upkeep.load_table,
@@ -50,6 +66,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "uploads_path": {"help": "folder of uploaded catalogue files"},
     "rankings_path": {"help": "folder of 'part-' ranking files"},
     "csv_path": {"help": "CSV file or folder"},
+    "csv_file": {"help": "the CSV file to write or replace"},
     "data_dir": {"help": "folder of the shop's Parquet tables"},
     "output": {"help": "folder to write, which must not exist"},
     "output_prefix": {"help": "start of the output folder's path; the start time is appended"},
@@ -61,8 +78,11 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "live_table": {"choices": upkeep.LIVE_TABLES, "help": "the table to maintain"},
     "query": {"choices": QUERIES, "metavar": "query", "help": "a name that the 'queries' command lists"},
     "k": {"type": int, "help": "places in the ranking (default: %(default)s)"},
+    "before": {"type": date.fromisoformat, "help": "count only purchases before this date"},
+    "cutoff": {"type": date.fromisoformat, "help": "users last seen before this date expire"},
     "one_per_count": {"action": "store_true", "help": "let tied users take one place"},
     "batches": {"type": int, "help": "commits to spread the new load days over (default: %(default)s)"},
+    "batch_bytes": {"type": int, "help": "bytes of new files that one batch takes (default: %(default)s)"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
 }
 
@@ -83,7 +103,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (JobError, AnalysisException, ValueError) as error:
         print(f"tallycart {command}: {error}", file=sys.stderr)
         return 1
-    print(result.folder)
+    print(result.path if isinstance(result, republishing.Edition) else result.folder)
     return 0
 
 

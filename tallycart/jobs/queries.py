@@ -5,11 +5,17 @@ An archive is first restored to a folder of files in the shared scratch space, w
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallycart.jobs import reports, screening, suite
+from tallycart.jobs.cleanup import clean_categories
 from tallycart.jobs.consolidation import consolidate_rankings
+from tallycart.jobs.erasure import erase_inactive_users
 from tallycart.jobs.imports import import_csv
+from tallycart.jobs.republishing import republish_ranking
+from tallycart.jobs.warehouse import build_warehouse
 from tallycart.sinks.reports import ENGAGEMENT_LAYOUT, PEAK_HOUR_LAYOUT
 from tallycart.sources import admission
 from tallycart.sources.lines import restore_files
@@ -84,6 +90,30 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission.reject_counts(screening.judge_lines(*_fact_lines(spark, data_dir)))
 
 
+def shop_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the three exports into fact and dimension tables; return the control totals."""
+    inputs = [_restore(spark, data_dir, name) for name in (ACTIVITY_LINES, TRANSACTION_LINES, CATALOG_LINES)]
+    return build_warehouse(spark, *inputs, scratch_folder(spark, "warehouse")).control_totals()
+
+
+def ranking_republish_job(spark: SparkSession, data_dir: str, first_edition: date = date(2024, 4, 1)) -> DataFrame:
+    """Publish the product ranking as one CSV file and replace it by a later edition; return what changed."""
+    inputs = [_restore(spark, data_dir, name) for name in (TRANSACTION_LINES, CATALOG_LINES)]
+    csv_file = f"{scratch_folder(spark, 'ranking')}/top_products.csv"
+    republish_ranking(spark, *inputs, csv_file, before=first_edition)
+    return republish_ranking(spark, *inputs, csv_file).changes
+
+
+def category_cleanup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the transactions with unified categories; return the rows and revenue behind each correction."""
+    return clean_categories(spark, data_dir, scratch_folder(spark, "clean-categories")).summary()
+
+
+def user_erasure_job(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 3, 1)) -> DataFrame:
+    """Store both fact tables and erase the long-inactive users from them; return the audit."""
+    return erase_inactive_users(spark, data_dir, scratch_folder(spark, "erased"), cutoff).audit
+
+
 def _import(spark: SparkSession, export: str, csv_path: str) -> DataFrame:
     return import_csv(spark, export, csv_path, scratch_folder(spark, export)).rows
 

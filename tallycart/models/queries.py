@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallycart.models import categories, churn, demand, embeddings, propensity, recommendations, segments
+from tallycart.models import categories, churn, demand, embeddings, propensity, recommendations, segments, value
 from tallycart.operators.catalog import latest_products
 from tallycart.sinks.tables import publish_table
 from tallycart.sources.tables import activity, catalog_entries, transactions
@@ -28,6 +28,11 @@ def user_churn_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2024
     return churn.user_churn_risk(activity(spark, data_dir), cutoff)
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 3)) -> DataFrame:
+    """The revenue that each buyer is expected to bring in the next four weeks."""
+    return value.customer_value_forecast(transactions(spark, data_dir), activity(spark, data_dir), cutoff)
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users in five segments by engagement, purchases and spending."""
     return segments.user_segments(activity(spark, data_dir), transactions(spark, data_dir))

@@ -19,6 +19,7 @@ from tallycart.operators import (
     revenue,
     scorecard,
     sessions,
+    trends,
 )
 from tallycart.sources.tables import activity, catalog_entries, transactions
 
@@ -224,3 +225,20 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sets of any size that at least three baskets contain, as candidates for bundles."""
     return bundles.frequent_product_sets(transactions(spark, data_dir))
+
+
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into units, prices, and products that came or went."""
+    return trends.revenue_change_bridge(transactions(spark, data_dir))
+
+
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest, sales and conversion of a product before and after each change of its list price."""
+    return trends.price_change_impact(
+        catalog_entries(spark, data_dir), activity(spark, data_dir), transactions(spark, data_dir)
+    )
+
+
+def sales_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a category sold far more or less than usual for that weekday."""
+    return trends.sales_anomaly_days(transactions(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,19 @@ from pyspark.sql import functions as F
 
 from tallycart.definitions import sql_definition
 from tallycart.functions.clock import midnight
-from tallycart.models import categories, churn, demand, embeddings, propensity, queries, recommendations, segments
+from tallycart.graph.communities import browsing_groups
+from tallycart.models import (
+    categories,
+    churn,
+    demand,
+    embeddings,
+    propensity,
+    queries,
+    recommendations,
+    segments,
+    value,
+)
+from tallycart.operators.navigation import viewed_together
 from tallycart.operators.queries import latest_products
 from tallycart.sources.tables import activity, transactions
 from tests.support import assert_same_rows, frame, in_order, rows_of, run_sql
@@ -60,6 +73,55 @@ class TestRecommendations:
         blind = recommendations.product_recommendations(before_cutoff(rows, "activity_ts"), ODD_CUTOFF, k=3)
         assert rows_of(blind) == recommended
 
+    def test_the_candidates_hold_the_best_of_all_products(self, spark, small_shop):
+        history = before_cutoff(activity(spark, small_shop), "activity_ts")
+        groups = dict(rows_of(browsing_groups(viewed_together(history))))
+        views, seen = rows_of(history.select("user_id", "product_id").dropna()), products_by_user(history)
+        audience = Counter(product for products in seen.values() for product in products)
+        group_audience = Counter(groups.setdefault(product, product) for product in audience.elements())
+        habits, totals = Counter((user, groups[product]) for user, product in views), Counter(user for user, _ in views)
+
+        def score(user, product):
+            loyal = habits[user, groups[product]] / totals[user] / group_audience[groups[product]]
+            by_chance = (1 - recommendations.LOYALTY) / audience.total()
+            return audience[product] * (recommendations.LOYALTY * loyal + by_chance)
+
+        best = {user: sorted((score(user, new) for new in audience.keys() - seen[user]), reverse=True) for user in seen}
+        expected = [(user, *ranked) for user, scores in best.items() for ranked in enumerate(scores[:3], 1)]
+        recommended = recommendations.product_recommendations(history, ODD_CUTOFF, k=3)
+        assert_same_rows(rows_of(recommended.drop("product_id")), expected)
+
+    def test_single_moves_form_groups_that_a_best_seller_does_not_unite(self, spark):
+        triangles = [(low + a, low + b, 1) for low in (10, 20, 30) for a, b in [(0, 1), (1, 2), (0, 2)]]
+        links = triangles + [(0, low + step, 1) for low in (10, 20, 30) for step in range(3)]
+        links += [(b, a, moves) for a, b, moves in links]
+        both_ways = frame(spark, "product_id long, neighbour_id long, moves long", links)
+        groups = dict(rows_of(browsing_groups(both_ways).where("product_id > 0")))
+        assert len(set(groups.values())) == len({(product // 10, group) for product, group in groups.items()}) == 3
+
+
+class TestCustomerValue:
+    def test_it_ranks_buyers_better_than_their_past_revenue(self, spark, medium_shop):
+        buyers = queries.customer_value_forecast(spark, medium_shop).toPandas().astype(float)
+        agreement = buyers.rank().corr().actual
+        assert agreement.forecast > agreement.past_revenue
+        assert 0.5 < buyers.forecast.sum() / buyers.actual.sum() < 2
+
+    def test_later_rows_change_no_forecast(self, spark, odd_shop):
+        sales, rows = transactions(spark, odd_shop), activity(spark, odd_shop)
+        sighted = value.customer_value_forecast(sales, rows, ODD_CUTOFF)
+        past = before_cutoff(sales, "transaction_ts"), before_cutoff(rows, "activity_ts")
+        blind = value.customer_value_forecast(*past, ODD_CUTOFF)
+        assert_same_rows(rows_of(blind.drop("actual")), rows_of(sighted.drop("actual")))
+        assert all(0 <= forecast < float("inf") for *_, forecast in rows_of(sighted))
+
+    def test_the_periods_are_four_weeks_on_either_side_of_the_cutoff(self, spark, empty_shop):
+        edges = [datetime(2024, 4, 1) + timedelta(days=days, seconds=lag) for days in (-28, 0, 28) for lag in (-1, 0)]
+        sales = [(1, Decimal(2**n), time) for n, time in enumerate([*edges, None])] + [(2, Decimal(1), edges[3])]
+        sales = frame(spark, "user_id long, revenue decimal(18,2), transaction_ts timestamp_ntz", sales)
+        buyers = value.customer_value_forecast(sales, activity(spark, empty_shop), ODD_CUTOFF)
+        assert rows_of(buyers.drop("forecast")) == [(1, 1 + 2 + 4, 2 + 4, 8 + 16)]
+
 
 class TestCartPropensity:
     def test_it_separates_bought_from_abandoned_carts(self, spark, medium_shop):
