@@ -1,13 +1,11 @@
 """The list of queries in the documentation stays in step with the code."""
 
 import inspect
-import re
-from pathlib import Path
 
 from tallycart.queries import QUERIES
+from tests.support import documented_queries
 
 
 def test_every_query_is_listed_with_its_summary():
-    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    listed = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", text, re.MULTILINE))
+    listed = {name: summary for name, (summary, _) in documented_queries().items()}
     assert listed == {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}

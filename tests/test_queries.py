@@ -3,10 +3,11 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallycart.definitions import has_sql_definition
 from tallycart.queries import QUERIES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, documented_queries
 
 EXACT_QUERIES = [name for name in QUERIES if has_sql_definition(name)]
 CASES = [
@@ -15,6 +16,12 @@ CASES = [
 ]
 
 
+def assert_documented_types(result, name):
+    fields = from_arrow_schema(result.schema, prefer_timestamp_ntz=True)
+    _, columns = documented_queries()[name]
+    assert ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields) == columns
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The results of the selected cases. Their jobs are tiny, so several run at once."""
@@ -35,9 +42,12 @@ def test_query_matches_its_sql(request, results, case):
     _, shop, name = case
     result = results[case].result()
     assert result.num_rows > 0
+    assert_documented_types(result, name)
     assert_matches_sql(result, name, request.getfixturevalue(shop))
 
 
 @pytest.mark.parametrize("case", [("spark", "empty_shop", name) for name in QUERIES], ids="-".join)
-def test_empty_tables_give_an_empty_result(results, case):
-    assert results[case].result().num_rows == 0
+def test_empty_tables_give_an_empty_result_with_the_documented_types(results, case):
+    result = results[case].result()
+    assert result.num_rows == 0
+    assert_documented_types(result, case[2])
