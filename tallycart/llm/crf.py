@@ -29,7 +29,7 @@ Features = Iterable[tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weights of hashed word features and of transitions, and a lexicon as sorted word hashes with their classes."""
+    """Weights for hashed word features and for transitions, and a lexicon of sorted word hashes with their classes."""
 
     languages: list[str]
     weights: np.ndarray
@@ -64,7 +64,9 @@ class LanguageModel:
             yield np.repeat(every, counts), hasher(slice(None, -size), slice(size, None))[ranges(starts, counts)]
 
 
-def forward_backward(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For chains laid end to end, each word's posterior over the labels, and the expected count of each transition.
 
     The words are rearranged by their place in the chain, longest chain first, so that one step serves all chains.

@@ -53,7 +53,8 @@ def find_benchmark_passages(
     scanned, hits = _search(docs, items, window_words, gram_words)
     item_ids = hits.items().groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     found = scanned.join(_merge_spans(hits.occurrences), ROW_KEY, "left").join(item_ids, ROW_KEY, "left")
-    return found.select("doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")))
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
+    return found.select("doc_id", "n_words", *lists)
 
 
 def drop_contaminated(
@@ -155,11 +156,12 @@ def _marks(
         admitted = wanted.admits(fingerprints)
         fingerprints, starts, ends = fingerprints[admitted], starts[admitted], ends[admitted]
     owners = np.searchsorted(words.first, starts, "right") - 1
+    passages = words.slices(words.offsets[starts], words.offsets[ends] - 1)
     fields = {
         "fingerprint": fingerprints.view(np.int64),
         "first_word": starts - words.first[owners],
         "width": np.full(len(starts), width, np.int32),
-        "passage": pa.array(words.slices(words.offsets[starts], words.offsets[ends] - 1), pa.binary()).view(pa.string()),
+        "passage": pa.array(passages, pa.binary()).view(pa.string()),
     }
     return owners, pa.record_batch(fields).to_struct_array()
 
@@ -178,6 +180,7 @@ def _merge_spans(occurrences: DataFrame) -> DataFrame:
     windows = occurrences.select(*ROW_KEY, "start", (F.col("start") + F.col("width")).alias("end")).distinct()
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = windows.withColumn("opens", F.col("start") > reached).withColumn("span", F.count_if("opens").over(in_order))
+    marked = windows.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("span", F.count_if("opens").over(in_order))
     spans = numbered.groupBy(*ROW_KEY, "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return spans.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

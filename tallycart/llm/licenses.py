@@ -4,7 +4,7 @@ Every word k-gram of a document is hashed and joined to the k-grams of the templ
 the document position less the template position. An intact copy puts all its votes on one diagonal. Each inserted or
 lost word moves the rest to a neighbouring one, so neighbours are merged into a span, which is then verified.
 
-The templates are part of the plan, so they are small and are broadcast. Only hits and one row per document are shuffled.
+The templates have a checked size and are broadcast. Only hits and one row per document are shuffled.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ def scan_licenses(
         F.sort_array(F.collect_list(F.when(verified, match))).alias("matches"),
         F.max(F.when(F.isnull("template"), F.col("votes"))).alias("n_rows"),
     )
-    return per_document.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows"))).select("doc_id", "n_words", "matches")
+    per_row = per_document.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return per_row.select("doc_id", "n_words", "matches")
 
 
 def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
@@ -67,7 +68,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
         F.struct(F.lit(number), F.lit(template.label), F.lit(float(template.min_score)), F.lit(template.text))
         for number, template in enumerate(templates)
     )
-    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF("template", "label", "min_score", "text")
+    columns = F.inline(F.array(*rows)).alias("template", "label", "min_score", "text")
+    listed = spark.range(1, numPartitions=1).select(columns)
     worded = with_computed(listed, words=words_of(lower_ascii(F.col("text")), PLAIN_WORD))
     placed = worded.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") - gram_words)))
     gram = F.slice("words", F.col("place") + 1, gram_words)
@@ -114,7 +116,8 @@ def _merge_neighbours(diagonals: DataFrame, max_drift: int) -> DataFrame:
 
     by_position = Window.partitionBy(*candidates, "band").orderBy("first_word", "diagonal")
     starts_over = F.array_min("places") <= F.lag(F.array_min("places")).over(by_position)
-    numbered = banded.withColumn("starts_over", starts_over).withColumn("span", F.count_if("starts_over").over(by_position))
+    marked = banded.withColumn("starts_over", starts_over)
+    numbered = marked.withColumn("span", F.count_if("starts_over").over(by_position))
     return numbered.groupBy(*_DOCUMENT, *_TEMPLATE, "exact", "band", "span").agg(
         F.sum("votes").alias("votes"),
         F.flatten(F.collect_list("places")).alias("places"),

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import ratio, sum_where
 from tallycart.llm.corpus import ROW_KEY, take_documents, texts_of, with_row_key
 from tallycart.llm.words import SPACED_WORD, let, with_computed, words_of
 from tallycart.plans.ordered import with_position
@@ -24,13 +25,15 @@ from tallycart.storage.scratch import materialize
 
 FAN_IN = 256
 
+Weights = DataFrame | Sequence[float]
+
 # As a struct, a null source joins like any other.
 _SOURCE = "source_key"
 
 
 def plan_mixture(
     docs: DataFrame,
-    weights: DataFrame | Sequence[float],
+    weights: Weights,
     total_share: float = 1.0,
     max_repeats: float = 4.0,
     seed: int = 0,
@@ -52,7 +55,7 @@ def plan_mixture(
 
 def mix_sources(
     docs: DataFrame,
-    weights: DataFrame | Sequence[float],
+    weights: Weights,
     total_share: float = 1.0,
     max_repeats: float = 4.0,
     seed: int = 0,
@@ -62,15 +65,15 @@ def mix_sources(
 
 
 def _plan(
-    docs: DataFrame, weights: DataFrame | Sequence[float], total_share: float, max_repeats: float, seed: int, fan_in: int
+    docs: DataFrame, weights: Weights, total_share: float, max_repeats: float, seed: int, fan_in: int
 ) -> DataFrame:
     if min(total_share, max_repeats) < 0 or fan_in < 2:
         raise ValueError("the share and the repeats must not be negative, and a node needs at least two inputs")
     sized = _sized_rows(docs)
     totals = sized.groupBy(_SOURCE).agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows"))
     sources = _with_targets(materialize(_with_weights(materialize(totals), weights)), total_share, max_repeats)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    sources = sources.withColumns({"rate": F.least(rate, F.lit(max_repeats)), "nodes": F.ceil(F.col("n_rows") / fan_in)})
+    rate = F.least(ratio("target", "source_size"), F.lit(max_repeats))
+    sources = sources.withColumns({"rate": rate, "nodes": F.ceil(F.col("n_rows") / fan_in)})
     rated = sized.join(sources, _SOURCE)
 
     fraction = F.col("rate") - F.floor("rate")
@@ -107,7 +110,7 @@ def _sized_rows(docs: DataFrame) -> DataFrame:
     return materialize(numbered.select("doc_id", _SOURCE, "size", F.struct(*ROW_KEY, "repeat").alias("ticket")))
 
 
-def _with_weights(sources: DataFrame, weights: DataFrame | Sequence[float]) -> DataFrame:
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, DataFrame):
         name = F.struct(F.col("source").cast("string").alias("source")).alias(_SOURCE)
         weighted = sources.join(weights.groupBy(name).agg(F.sum("weight").alias("weight")), _SOURCE, "left")
@@ -124,7 +127,7 @@ def _with_targets(sources: DataFrame, total_share: float, max_repeats: float) ->
     level = 0.0
     while True:
         is_full = limit <= level * weight
-        free_words = total_share * F.sum("source_size") - max_repeats * F.sum(F.when(is_full, F.col("source_size")).otherwise(0))
+        free_words = total_share * F.sum("source_size") - max_repeats * sum_where("source_size", is_full)
         # As decimals, the weights add up to the same value in any order.
         free_weight = F.sum(F.when(~is_full, weight.cast("decimal(38,15)"))).cast("double")
         raised = sources.agg(F.try_divide(free_words, free_weight)).first()[0]
@@ -134,7 +137,7 @@ def _with_targets(sources: DataFrame, total_share: float, max_repeats: float) ->
 
 
 def _round_dependently(entrants: DataFrame, leaf_nodes: int, fan_in: int, seed: int) -> DataFrame:
-    """The tickets whose ``mass`` ends up as their whole ``size``. Each source's last residual goes to the nearer end."""
+    """The tickets whose ``mass`` ends up as their whole ``size``. A source's last residual goes to the nearer end."""
     winners, nodes = [], leaf_nodes
     while True:
         played = materialize(_play_nodes(entrants, F.xxhash64(F.lit(seed), F.lit(len(winners)), "ticket")))

@@ -46,7 +46,8 @@ def near_duplicate_groups(
     """
     prints, groups = _group(docs, shingle_words, max_distance)
     component_id = F.when(~F.col("leader.no_id"), F.col("leader.row_id"))
-    return prints.join(materialize(groups), "fingerprint").select("doc_id", "fingerprint", component_id.alias("component_id"))
+    members = prints.join(materialize(groups), "fingerprint")
+    return members.select("doc_id", "fingerprint", component_id.alias("component_id"))
 
 
 def drop_near_duplicates(

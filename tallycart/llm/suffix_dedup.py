@@ -100,7 +100,8 @@ def _undecided(variants: DataFrame, max_bucket_runs: int) -> DataFrame:
 
 def _with_bytes(runs: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     """Give each run the ``text`` that its suffixes reach within ``depth``."""
-    wanted = runs.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("bucket", "crowded", "start", "suffixes")).alias("runs"))
+    run = F.struct("bucket", "crowded", "start", "suffixes")
+    wanted = runs.groupBy(*ROW_KEY).agg(F.collect_list(run).alias("runs"))
     sources = one_row_per_key(texts.join(wanted, ROW_KEY))
     reach = F.substring("text", F.col("start") + 1, F.col("suffixes") + depth - 1)
     return sources.select(*ROW_KEY, "text", F.inline("runs")).withColumn("text", reach)
@@ -121,7 +122,8 @@ def _sort_in_tasks(runs: DataFrame, depth: int) -> DataFrame:
             found = {"start": starts.astype(np.int32), "suffixes": counts.astype(np.int32)}
             yield pa.record_batch({name: batch[name].take(owners) for name in ROW_KEY} | found)
 
-    dealt = runs.select(*ROW_KEY, "bucket", "start", "text").repartition(shuffle_partitions(runs.sparkSession), "bucket")
+    tasks = shuffle_partitions(runs.sparkSession)
+    dealt = runs.select(*ROW_KEY, "bucket", "start", "text").repartition(tasks, "bucket")
     return dealt.sortWithinPartitions("bucket").mapInArrow(sort_buckets, _RANGE_SCHEMA)
 
 

@@ -88,7 +88,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """A trie of byte strings. Node 0 is the root, and those of depth ``d`` are ``levels[d]`` to ``levels[d + 1] - 1``."""
+    """A trie of byte strings. Node 0 is the root; those of depth ``d`` are ``levels[d]`` to ``levels[d + 1] - 1``."""
 
     parents: np.ndarray
     last_bytes: np.ndarray

@@ -55,7 +55,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_pair_leaves: i
                 ends = {"a": batch["leaf"].take(a), "b": batch["leaf"].take(b)}
                 yield pa.record_batch({"swapped": batch["swapped"].take(a)} | ends)
 
-    pairs = reduce(DataFrame.unionByName, handed_over).repartition(shuffle_partitions(fingerprints.sparkSession), *_PAIR)
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    pairs = reduce(DataFrame.unionByName, handed_over).repartition(tasks, *_PAIR)
     found = pairs.sortWithinPartitions(*_PAIR, "leaf").mapInArrow(walk_pairs, "swapped boolean, a long, b long")
     a, b = _in_trie_order(F.col("a")), _in_trie_order(F.col("b"))
     return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()

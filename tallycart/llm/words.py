@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.text import computed_once
+
 # A run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # A run of ASCII letters and digits and of any characters beyond ASCII.
@@ -29,7 +31,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a plain column's expression into the filters and lambdas that use it, but not a generator's.
     """
     for name, value in columns.items():
-        rows = rows.withColumn(name, F.explode(F.array(value)))
+        rows = rows.withColumn(name, computed_once(value))
     return rows
 
 

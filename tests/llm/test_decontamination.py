@@ -49,7 +49,8 @@ def test_odd_rows_short_items_and_windows_at_the_threshold(spark):
         (10, " ".join(plain_words(ODD_ROWS[-3][1])[-10:])),
         (11, "la " * 11 + prose(70, "repeated row")),
     ]
-    rows = ODD_ROWS + numbered(["x " + ",\n".join(question[7:17]).upper() + " y", " ".join(question[7:16]), question[16]])
+    ten_words, nine_words = ",\n".join(question[7:17]).upper(), " ".join(question[7:16])
+    rows = ODD_ROWS + numbered([f"x {ten_words} y", nine_words, question[16]])
     result = found(spark, rows, items)
     assert result == Counter(by_lookup(rows, items, 10))
     assert {(0, 12, ((1, 11),), (1,)), (1, 9, (), ())} <= result.keys()

@@ -38,7 +38,7 @@ def assert_meets_targets(plan, rows):
 
 def many_documents(count):
     chance = random.Random(count)
-    sources = ["hot"] * 3 + ["B", "a", "～", "\U0001f600", None]
+    sources = ["hot"] * 7 + ["B", "a", "～", "\U0001f600", None]
     return [document(n, "w " * chance.choice([1, 2, 30]), source=chance.choice(sources)) for n in range(count)]
 
 

@@ -37,7 +37,7 @@ def test_the_trie_join_finds_exactly_the_near_pairs(spark, distance, max_pair_le
     prints = [*range(40), 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(10))]
     for _ in range(500):
         prints.append(chance.choice(prints) ^ 1 << chance.randrange(64))
-    near = [sorted(map(signed, pair)) for pair in combinations(set(prints), 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
+    near = [sorted([signed(a), signed(b)]) for a, b in combinations(set(prints), 2) if (a ^ b).bit_count() <= distance]
     leaves = frame(spark, "fingerprint long", [(signed(bits),) for bits in set(prints)])
     assert rows_of(hamming_links(leaves, distance, max_pair_leaves)) == in_order(near)
 
