@@ -36,9 +36,10 @@ def customer_value_forecast(
     blended = F.greatest(F.col("past_revenue") + PRIOR_PURCHASES * usual_spend, F.lit(0.0))
     spend = blended / (F.col("purchases") + PRIOR_PURCHASES)
     pace = horizon_days * F.col("purchases") / (F.col("days_known") + horizon_days)
-    value = fit_probability(examples, "buys_again", _features(pace)) * (1 + pace) * spend
-    (level,) = examples.agg(F.round(F.try_divide(F.sum("actual"), F.sum(value)), 6)).first()
-    forecast = (1.0 if level is None else max(level, 0.0)) * value
+    appetite = fit_probability(examples, "buys_again", _features(pace)) * (1 + pace)
+    # The level is set by purchases, which a few mistyped amounts cannot move.
+    (level,) = examples.agg(F.round(F.try_divide(F.sum("later_purchases"), F.sum(appetite)), 6)).first()
+    forecast = (1.0 if level is None else level) * appetite * spend
     return buyers.select("user_id", "past_revenue", "recent_revenue", "actual", forecast.alias("forecast"))
 
 
@@ -64,8 +65,9 @@ def _standings(transactions: DataFrame, activity: DataFrame, dates: Sequence[dat
             F.count_if(recent).alias("recent_days"),
             F.min(F.when(past, days_ago)).alias("days_away"),
             F.max(days_ago).alias("days_known"),
-            (sum_where("bought", ahead) > 0).alias("buys_again"),
+            sum_where("bought", ahead).alias("later_purchases"),
         )
+        .withColumn("buys_again", F.col("later_purchases") > 0)
         .where("purchases > 0")
     )
 
