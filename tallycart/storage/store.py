@@ -101,7 +101,9 @@ class Change(Snapshot):
         stored = self.folders.setdefault(table.name, {})
         for label, folder in self._write(table, rows).items():
             stored.setdefault(label, []).append(folder)
-        if table.fold and (piled_up := [label for label in stored if len(stored[label]) > MAX_INCREMENTS]):
+        piled_up = [label for label in stored if len(stored[label]) > MAX_INCREMENTS]
+        # A plain table without partitions only grows, so writing it anew would cost ever more.
+        if piled_up and (table.fold or table.partition):
             self.replace(table, self.read(table, piled_up), piled_up)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
