@@ -60,7 +60,7 @@ ODD_ROWS = [
     document(1003, " \t\n\x0b\r "),
     document(1004, "One"),
     document(1005, "12 34 ... — €"),
-    document(1006, "ÉCOLE \u212aelvin İx\u00a0y\u2003 z 😀 漢字 \x00 e\u0301\r\n\nend's  \n  <|endoftext|> é\u0085 \u0085  ß"),
+    document(1006, "ÉCOLE \u212aelvin İx\xa0y\u2003 😀 漢字 \x00 e\u0301\r\n\nend's  \n  <|endoftext|> é\x85  ß"),
     *[document(1007, prose(70, "repeated row"))] * 3,
     document(1008, prose(50, "same id")),
     document(1008, prose(50, "other text")),

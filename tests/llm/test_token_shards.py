@@ -21,6 +21,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, stored_rows
 from tests.support import configured, in_order, rows_of
 
 END = queries.END_ID
+AWKWARD_PARTS = [*" \n\t\r'.,|1asé漢\x1c\x85\xa0\u2003\u3000", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +75,7 @@ def test_the_minimum_is_subtracted_and_outliers_do_not_widen_their_block():
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([*" \n\t\r'.,|1asé漢\x1c\x85\xa0\u2003\u3000", "'s", "<|endoftext|>"])).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join)))
 def test_cutting_texts_into_pieces_changes_no_id(encoder, library_ids, texts):
     assert encoded(encoder, texts) == [library_ids(text) for text in texts]
 
