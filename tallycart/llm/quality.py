@@ -10,12 +10,15 @@ The references come from one aggregation over the corpus. Judging needs no shuff
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import row_count, sums
 from tallycart.llm.corpus import DOCUMENT_COLUMNS, texts_of, whole_text
 from tallycart.llm.words import SPACED_WORD, let, with_computed, words_of
 from tallycart.plans.ranking import top_k_per_group
@@ -23,7 +26,7 @@ from tallycart.storage.scratch import materialize
 
 # The character classes, most frequent first. What none of them takes is a last class, that of symbols.
 CHARACTER_CLASSES = {
-    "small or caseless letters": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
+    "small or caseless letters": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]",
     "white space": r"[\s\p{Z}]",
     "capitals": r"[\p{Lu}\p{Lt}]",
     "sentence punctuation": r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}。、，]""",
@@ -75,13 +78,14 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS, min_d
         F.when(is_class, "").otherwise(F.get("words", place - _N_CLASSES)).alias("word"),
         F.ceil(share * _VOTES).alias("votes"),
     )
-    tallies = materialize(votes.groupBy("lang", "class", "word").agg(F.sum("votes").alias("votes"), F.count("*").alias("n")))
+    tallies = materialize(votes.groupBy("lang", "class", "word").agg(*sums("votes"), row_count("voters")))
 
     classes = tallies.where("class >= 0").withColumn("bin", F.col("class"))
     common = top_k_per_group(tallies.where("class < 0"), ["lang"], "votes", "word", common_words, "bin")
     bins = F.sort_array(F.collect_list(F.struct("bin", "word", "votes")))
-    languages = classes.groupBy("lang").agg(bins.alias("classes"), F.max("n").alias("documents"))
-    languages = languages.where(F.col("documents") >= min_documents).join(common.groupBy("lang").agg(bins.alias("words")), "lang")
+    languages = classes.groupBy("lang").agg(bins.alias("classes"), F.max("voters").alias("documents"))
+    vocabularies = common.groupBy("lang").agg(bins.alias("words"))
+    languages = languages.where(F.col("documents") >= min_documents).join(vocabularies, "lang")
 
     def shares(histogram: str) -> Column:
         return F.transform(f"{histogram}.votes", lambda cast: cast / (F.col("documents") * _VOTES))
@@ -94,7 +98,9 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS, min_d
     )
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES, references: DataFrame | None = None) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = DEFAULT_RULES, references: DataFrame | None = None
+) -> DataFrame:
     """Measure every ``text`` and compare it with the reference of its ``lang``, by default that of the corpus itself.
 
     Each input row gives ``doc_id``; ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``
@@ -176,7 +182,10 @@ def _total(values: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """The characters of each class. Each class is taken out in turn, so later patterns search a much shorter text."""
+    """The characters of each class.
+
+    Each class is taken out in turn, so later patterns search a shorter text. Long runs of a to z and spaces go first.
+    """
 
     def count(rest: Column, patterns: list[str], lengths: list[Column]) -> Column:
         lengths = [*lengths, F.length(rest)]
@@ -184,14 +193,21 @@ def _class_counts(text: Column) -> Column:
             return F.array(*(before - after for before, after in pairwise(lengths)), lengths[-1])
         return let(F.regexp_replace(rest, f"{patterns[0]}+", ""), lambda left: count(left, patterns[1:], lengths))
 
-    return count(text, list(CHARACTER_CLASSES.values()), [])
+    def with_plain(counts: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
+        plain = let(spaces, lambda n: F.array(F.length(text) - _total(counts).cast("int") - n, n))
+        return F.zip_with(counts, plain, lambda rest, more: rest + F.coalesce(more, F.lit(0)))
+
+    patterns = list(CHARACTER_CLASSES.values())
+    return let(let(F.regexp_replace(text, "[a-z ]+", ""), lambda rest: count(rest, patterns, [])), with_plain)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
     """How often each common word occurs, as it is written, and how many words are none of them."""
 
     def tally(hits: Column) -> Column:
-        counts = F.transform(common, lambda _, place: F.size(hits) - F.size(F.array_remove(hits, (place + 1).cast("long"))))
+        bins = F.sequence(F.lit(1), F.size(common).cast("long"))
+        counts = F.transform(bins, lambda place: F.size(hits) - F.size(F.array_remove(hits, place)))
         return F.array_append(counts, F.size(words) - F.size(hits))
 
     places = F.transform(words, lambda word: F.array_position(common, word))
@@ -203,7 +219,14 @@ def _repeated_words(words: Column) -> Column:
     width = REPEAT_WINDOW_WORDS
     n_windows = F.size(words) - width + 1
     starts = F.sequence(F.lit(1), n_windows)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width)))
+
+    def doubled(span: int) -> Callable[[Column], Column]:
+        """From the hashes of ``span`` words to those of twice as many, null where the text ends too soon."""
+        return lambda hashes: F.zip_with(
+            hashes, F.slice(hashes, span + 1, F.size(hashes)), lambda a, b: a.bitwiseXOR(F.shiftleft(b, span))
+        )
+
+    hashes = reduce(let, map(doubled, (1, 2, 4)), F.transform(words, lambda word: F.xxhash64(word)))
 
     def window(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, start, width)).alias("text"), start.alias("start"))
@@ -218,4 +241,4 @@ def _repeated_words(words: Column) -> Column:
         return _total(F.transform(repeated, lambda start, i: F.least(F.get(repeated, i + 1) - start, F.lit(width))))
 
     exact = let(let(F.sort_array(F.transform(starts, window)), with_twin), covered)
-    return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact).cast("long")
+    return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) > n_windows, 0).otherwise(exact).cast("long")
