@@ -38,9 +38,12 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_pair_leaves: i
     leaves = fingerprints.select("fingerprint", tries.alias("swapped")).select(
         "swapped", _in_trie_order(F.col("fingerprint")).alias("leaf"), F.lit(0).cast("long").alias("flips")
     )
-    handed_over = []
+    handed_over, n_leaves = [], fingerprints.count()
     for depth in range(_STRIDE, _BITS + 1, _STRIDE):
         leaves = _descend(leaves, depth, max_distance)
+        if n_leaves >> depth > max_pair_leaves:
+            # Even the average node is crowded, so there is no point in counting.
+            continue
         sizes = leaves.groupBy(*_PAIR).count()
         crowded = materialize(sizes.where(F.col("count") > max(max_pair_leaves, 2)).select(*_PAIR))
         if crowded.isEmpty():

@@ -31,7 +31,7 @@ def plain_groups(rows):
         yield members, min((doc_id for doc_id, _ in members if doc_id is not None), default=None)
 
 
-@pytest.mark.parametrize(("distance", "max_pair_leaves"), [(0, 999), (1, 999), (2, 999), (3, 999), (2, 12)])
+@pytest.mark.parametrize(("distance", "max_pair_leaves"), [(0, 999), (1, 999), (2, 999), (3, 999), (2, 1)])
 def test_the_trie_join_finds_exactly_the_near_pairs(spark, distance, max_pair_leaves):
     chance = random.Random(distance)
     prints = [*range(40), 2**64 - 1, 2**63, *(chance.getrandbits(64) for _ in range(10))]
