@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -17,9 +18,11 @@ TOKENIZER_DIR_VARIABLE = "TOKENIZER_DIR"
 
 # An encoder forgets the pieces it has seen once they and their ids take more than this.
 MEMORY_BYTES = 48 << 20
-_PIECES_PER_CALL = 4096
+_PIECES_PER_STRING = 128
+_STRINGS_PER_CALL = 32
 
 _BLANK = byte_class(r"[ \n]")
+_ASCII_LETTER = byte_class("[A-Za-z]")
 _VISIBLE_ASCII = byte_class(r"[!-~]")
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _NEAR_WIDE_SPACE = byte_class(r"[\x80\x81\x9A\xA0\xC2]")
@@ -36,8 +39,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts at once.
 
-    A byte-level tokenizer never joins a visible character to white space that follows it. Texts are cut at these
-    places, and the library sees each distinct piece once. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer never joins a visible character to white space that follows it, nor a letter to punctuation.
+    Texts are cut at these places, and the library sees each distinct piece once. Any other kind of tokenizer is given
+    whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -47,11 +51,17 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _respects_word_ends(self._tokenizer)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._punctuation = byte_class("|".join(map(re.escape, set(string.punctuation).difference(*added))))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._token_bytes[[vocabulary[token] for token in added]] = [len(token.encode()) for token in added]
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
-        pieces = texts.cut(_word_ends(texts) & self._cuts_words)
+        pieces = texts.cut(self._word_ends(texts))
         distinct, which = pieces.distinct()
         entries = self._entries(distinct)
         starts = self._offsets[entries]
@@ -66,16 +76,36 @@ class Encoder:
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._known) + np.arange(len(unknown))
         new = pieces.take(unknown)
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for start in range(0, len(new), _PIECES_PER_CALL):
-            strings = new.slice(start, _PIECES_PER_CALL).cast(pa.large_string()).to_numpy(zero_copy_only=False)
-            encoded = [one.ids for one in self._tokenizer.encode_batch_fast(strings.tolist(), add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
+        ids, lengths = self._encode_joined(Texts.of(new)) if self._cuts_words else self._encode(new)
         self._known = pa.concat_arrays([self._known, new])
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
+        self._ids = np.concatenate([self._ids, ids])
+        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
         return entries
 
+    def _encode(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for all strings, and how many belong to each."""
+        texts, encoded = strings.cast(pa.large_string()).to_pylist(), []
+        for start in range(0, len(texts), _STRINGS_PER_CALL):
+            some = self._tokenizer.encode_batch_fast(texts[start : start + _STRINGS_PER_CALL], add_special_tokens=False)
+            encoded.extend(np.array(one.ids, np.uint32) for one in some)
+        return np.concatenate([np.zeros(0, np.uint32), *encoded]), np.fromiter(map(len, encoded), np.int64)
+
+    def _encode_joined(self, pieces: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode`` in fewer strings: pieces that meet at a word end go together, and are told apart by length."""
+        borders = pieces.offsets[1:-1]
+        apart = ~self._word_ends(pieces)[borders - 1]
+        apart[::_PIECES_PER_STRING] = True
+        ids, _ = self._encode(Texts(pieces.data, np.r_[0, borders[apart], len(pieces.data)]).to_arrow())
+        return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), pieces.offsets))
+
+    def _word_ends(self, texts: Texts) -> np.ndarray:
+        """Marks the bytes after which a token surely ends, whatever else the text holds."""
+        ends_wide_character = texts.data >= 0x80
+        ends_wide_character[1:] &= ~texts.marks(_NEAR_WIDE_SPACE)[:-1]
+        before_blank = (texts.marks(_VISIBLE_ASCII) | ends_wide_character)[:-1] & texts.marks(_BLANK)[1:]
+        before_punctuation = texts.marks(_ASCII_LETTER)[:-1] & texts.marks(self._punctuation)[1:]
+        return (before_blank | before_punctuation) & self._cuts_words
+
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_binary())
         self._ids = np.zeros(0, np.uint32)
@@ -89,12 +119,9 @@ def _respects_word_ends(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content or "\n" in token.content for token in added)
+        and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
+        and not getattr(tokenizer.model, "continuing_subword_prefix", None)
+        and not getattr(tokenizer.model, "end_of_word_suffix", None)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(re.search(r"\s", token.content) for token in added)
     )
-
-
-def _word_ends(texts: Texts) -> np.ndarray:
-    """Marks the bytes that surely end a visible character and come before a space or a line feed."""
-    ends_wide_character = texts.data >= 0x80
-    ends_wide_character[1:] &= ~texts.marks(_NEAR_WIDE_SPACE)[:-1]
-    return (texts.marks(_VISIBLE_ASCII) | ends_wide_character)[:-1] & texts.marks(_BLANK)[1:]
