@@ -7,11 +7,11 @@ categories are text and compared exactly, so 007 and 7 differ, and the empty tex
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallycart.functions.measures import MONEY_TOTAL, money_total
 from tallycart.jobs.consolidation import consolidate_rankings
@@ -27,7 +27,7 @@ from tallycart.sinks.reports import (
     write_product_parts,
     write_text_report,
 )
-from tallycart.sources.admission import ENGAGEMENT, INTERACTION, PEAK_HOUR, REVENUE, Tally, tally_admitted
+from tallycart.sources.admission import ENGAGEMENT, INTERACTION, PEAK_HOUR, REVENUE, Grouping, Tally, tally_admitted
 from tallycart.sources.csv_files import read_products
 from tallycart.sources.lines import read_lines
 from tallycart.storage.files import publishing
@@ -41,6 +41,27 @@ RUN_STAMP = "%Y%m%d%H%M%S"
 PARTS_FOLDER = "parts"
 MERGED_FOLDER = "merged"
 
+USER_COUNTS = Grouping(ENGAGEMENT, {"user_id": "user_id"}, "interactions")
+PRODUCT_COUNTS = Grouping(INTERACTION, {"product_id": "product_id"}, "interactions")
+PRODUCT_SALES = Grouping(REVENUE, {"product_id": "product_id", "category": "category"}, "purchases")
+HOUR_COUNTS = Grouping(PEAK_HOUR, {"category": "category", "hour_of_day": "hour(transaction_ts)"}, "purchases")
+
+
+class Tallies:
+    """The tallies of one run. The first call for an export also makes all ``expected`` ones of it, in the same pass."""
+
+    def __init__(self, spark: SparkSession, expected: Iterable[Grouping] = ()) -> None:
+        self._spark, self._expected = spark, list(expected)
+        self._made: dict[tuple[str, Grouping], Tally] = {}
+
+    def of(self, path: str, wanted: Grouping) -> Tally:
+        if (path, wanted) not in self._made:
+            alongside = (other for other in self._expected if other.rule.layout is wanted.rule.layout)
+            groupings = list(dict.fromkeys([wanted, *alongside]))
+            made = tally_admitted(read_lines(self._spark, path), groupings)
+            self._made |= {(path, grouping): tally for grouping, tally in zip(groupings, made, strict=True)}
+        return self._made[path, wanted]
+
 
 @dataclass(frozen=True)
 class Report:
@@ -52,28 +73,34 @@ class Report:
 
 
 def engagement_report(
-    spark: SparkSession, activity_path: str, output: str, k: int = TOP_USERS, one_per_count: bool = False
+    spark: SparkSession,
+    activity_path: str,
+    output: str,
+    k: int = TOP_USERS,
+    one_per_count: bool = False,
+    tallies: Tallies | None = None,
 ) -> Report:
     """Write the most engaged users and their interactions, best first.
 
     The lowest id wins a tie. With ``one_per_count``, tied users take only one of the ``k`` places.
     """
     with publishing(spark, output) as folder:
-        counts = tally_admitted(read_lines(spark, activity_path), ENGAGEMENT, ["user_id"], "interactions")
+        counts = (tallies or Tallies(spark)).of(activity_path, USER_COUNTS)
         rank = rank_levels if one_per_count else rank_users
         rows = materialize(rank(counts.rows, k).withColumnRenamed("level_rank", "user_rank"))
         write_text_report(rows, folder, ENGAGEMENT_LAYOUT)
     return _report(output, rows, counts)
 
 
-def conversion_report(spark: SparkSession, activity_path: str, transactions_path: str, output: str) -> Report:
+def conversion_report(
+    spark: SparkSession, activity_path: str, transactions_path: str, output: str, tallies: Tallies | None = None
+) -> Report:
     """Write each category's conversion rate and revenue. A product belongs to the greatest category it sold under."""
     with publishing(spark, output) as folder:
-        activity, transactions = read_lines(spark, activity_path), read_lines(spark, transactions_path)
-        seen = tally_admitted(activity, INTERACTION, ["product_id"], "interactions")
-        sold = tally_admitted(transactions, REVENUE, ["product_id", "category"], "purchases", [money_total()])
-        tallies = categorised(seen.rows.unionByName(sold.rows, allowMissingColumns=True))
-        rows = materialize(conversion_from_funnel(funnel_from_tallies(tallies)))
+        tallies = tallies or Tallies(spark)
+        seen, sold = tallies.of(activity_path, PRODUCT_COUNTS), tallies.of(transactions_path, PRODUCT_SALES)
+        both = categorised(seen.rows.unionByName(sold.rows, allowMissingColumns=True))
+        rows = materialize(conversion_from_funnel(funnel_from_tallies(both)))
         write_text_report(rows, folder, CONVERSION_LAYOUT)
     return _report(output, rows, seen, sold)
 
@@ -86,30 +113,37 @@ def stamped_conversion_report(
     return conversion_report(spark, activity_path, transactions_path, output)
 
 
-def peak_hour_report(spark: SparkSession, transactions_path: str, output: str) -> Report:
+def peak_hour_report(
+    spark: SparkSession, transactions_path: str, output: str, tallies: Tallies | None = None
+) -> Report:
     """Write each category's busiest hour of the day, the lowest if several tie."""
-    keys = ["category", F.hour("transaction_ts").alias("hour_of_day")]
     with publishing(spark, output) as folder:
-        counts = tally_admitted(read_lines(spark, transactions_path), PEAK_HOUR, keys, "purchases")
+        counts = (tallies or Tallies(spark)).of(transactions_path, HOUR_COUNTS)
         rows = materialize(busiest_hour(counts.rows, "category"))
         write_text_report(rows, folder, PEAK_HOUR_LAYOUT)
     return _report(output, rows, counts)
 
 
 def top_products_report(
-    spark: SparkSession, transactions_path: str, catalog_path: str, output: str, k: int = TOP_PRODUCTS
+    spark: SparkSession,
+    transactions_path: str,
+    catalog_path: str,
+    output: str,
+    k: int = TOP_PRODUCTS,
+    tallies: Tallies | None = None,
 ) -> Report:
     """Write each category's top-earning products as ranking files, and those files merged into a CSV.
 
     Name, category and price come from the catalogue, in which a line without a valid price fails the job.
     """
     with publishing(spark, output) as folder:
-        products, transactions = read_products(spark, catalog_path), read_lines(spark, transactions_path)
-        totals = tally_admitted(transactions, REVENUE, ["product_id"], "purchases", [money_total()])
-        rows = materialize(rank_products(totals.rows, products, k))
+        products = read_products(spark, catalog_path)
+        sold = (tallies or Tallies(spark)).of(transactions_path, PRODUCT_SALES)
+        totals = sold.rows.groupBy("product_id").agg(money_total("total_revenue"))
+        rows = materialize(rank_products(totals, products, k))
         write_product_parts(rows, f"{folder}/{PARTS_FOLDER}")
         consolidate_rankings(spark, f"{folder}/{PARTS_FOLDER}", f"{folder}/{MERGED_FOLDER}", MONEY_TOTAL)
-    return _report(output, rows, totals)
+    return _report(output, rows, sold)
 
 
 def _report(folder: str, rows: DataFrame, *inputs: Tally) -> Report:

@@ -9,12 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallycart.functions.clock import midnight
-from tallycart.functions.measures import MONEY, MONEY_TOTAL, money_total
+from tallycart.functions.measures import MONEY, MONEY_TOTAL
 from tallycart.operators.revenue import TOP_PRODUCTS, rank_products
 from tallycart.plans.ordered import SumBefore, scan_whole_groups
 from tallycart.sinks.reports import write_ranking_csv
-from tallycart.sources.admission import REVENUE, tally_admitted
+from tallycart.sources.admission import REVENUE, Grouping, tally_admitted
 from tallycart.sources.csv_files import read_products
 from tallycart.sources.lines import read_lines
 from tallycart.storage.files import Files
@@ -47,9 +46,9 @@ def republish_ranking(
     With ``before``, only purchases with an earlier time count. The file has no ids, so editions are compared by
     category and name, and the first line of a repeated pair counts. A run that fails leaves the old file untouched.
     """
-    in_time = F.lit(True) if before is None else F.col("transaction_ts") < midnight(before)
-    keys = ["product_id", in_time.alias("in_time")]
-    totals = tally_admitted(read_lines(spark, transactions_path), REVENUE, keys, "purchases", [money_total()])
+    in_time = "true" if before is None else f"to_date(transaction_ts) < DATE '{before.isoformat()}'"
+    by_product = Grouping(REVENUE, {"product_id": "product_id", "in_time": in_time}, "purchases")
+    (totals,) = tally_admitted(read_lines(spark, transactions_path), [by_product])
     ranking = rank_products(totals.rows.where("in_time"), read_products(spark, catalog_path), k)
 
     files = Files(spark, csv_file)

@@ -22,7 +22,14 @@ from tallycart.storage.files import Files, is_published
 
 logger = logging.getLogger(__name__)
 
-REPORTS = ("engagement", "conversion", "peak_hour", "top_products")
+# The reports, each with the tallies that it is made from.
+_GROUPINGS = {
+    "engagement": [reports.USER_COUNTS],
+    "conversion": [reports.PRODUCT_COUNTS, reports.PRODUCT_SALES],
+    "peak_hour": [reports.HOUR_COUNTS],
+    "top_products": [reports.PRODUCT_SALES],
+}
+REPORTS = tuple(_GROUPINGS)
 
 # The plain text reports: their layout, and the columns that the summary shows as label and measure.
 _HEADLINES = {
@@ -48,20 +55,21 @@ def run_suite(
     run_folder: str,
     only: Sequence[str] = REPORTS,
 ) -> SuiteRun:
-    """Write those of the four reports that a run folder lacks. Complete reports are left untouched."""
+    """Write those of the four reports that a run folder lacks. Complete reports are left untouched.
+
+    Each export is read once, however many of the missing reports need it.
+    """
     jobs = {
         "engagement": partial(reports.engagement_report, spark, activity_path),
         "conversion": partial(reports.conversion_report, spark, activity_path, transactions_path),
         "peak_hour": partial(reports.peak_hour_report, spark, transactions_path),
         "top_products": partial(reports.top_products_report, spark, transactions_path, catalog_path),
     }
-    written = {}
-    for name in only:
-        folder = report_folder(spark, run_folder, name)
-        if is_published(spark, folder):
-            logger.info("%s is already complete", folder)
-        else:
-            written[name] = jobs[name](folder)
+    folders = {name: report_folder(spark, run_folder, name) for name in only}
+    missing = [name for name in only if not is_published(spark, folders[name])]
+    logger.info("%s lacks the reports %s", run_folder, missing)
+    tallies = reports.Tallies(spark, (grouping for name in missing for grouping in _GROUPINGS[name]))
+    written = {name: jobs[name](folders[name], tallies=tallies) for name in missing}
     return SuiteRun(run_folder, written)
 
 

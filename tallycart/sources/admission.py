@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import row_count
+from tallycart.functions.measures import money_total, row_count
 from tallycart.sources.csv_files import ACTIVITY, TRANSACTIONS, Layout, parse_lines
 from tallycart.storage.scratch import materialize
 
@@ -71,17 +72,38 @@ class Tally:
     rejected: dict[str, int]
 
 
-def tally_admitted(
-    lines: DataFrame, rule: Rule, keys: Sequence[Column | str], count: str, measures: Sequence[Column] = ()
-) -> Tally:
-    """Count the admitted lines per ``keys``, with further ``measures``, and the rejected ones in the same pass.
+@dataclass(frozen=True, eq=False)
+class Grouping:
+    """How the lines that a rule admits are tallied: by ``keys``, each a name with its SQL, into a column ``count``."""
 
-    The outcome is part of the aggregation. Spark's counters would count a split again that is re-read after the loss
-    of an executor, and are discarded when no line is admitted.
+    rule: Rule
+    keys: Mapping[str, str]
+    count: str
+
+
+def tally_admitted(lines: DataFrame, groupings: Sequence[Grouping]) -> list[Tally]:
+    """Tally the lines of one export in several ways, and count the rejected ones, all in one pass.
+
+    If a rule asks for a revenue, the tallies have its sum too. The outcome is part of the aggregation. Spark's counters
+    would count a split again that is re-read after the loss of an executor, and are discarded when no line is admitted.
     """
-    outcome = F.col("outcome")
-    judged = parse_lines(lines, rule.layout).withColumn("outcome", rule.outcome())
-    groups = materialize(judged.groupBy(outcome, *keys).agg(row_count(count), *measures))
-    rejected = groups.where(outcome.isin(*rule.reject_reasons)).groupBy(outcome).agg(F.sum(count)).collect()
-    admitted = groups.where(outcome == ADMITTED).drop("outcome")
-    return Tally(rule, admitted, dict.fromkeys(rule.reject_reasons, 0) | dict(rejected))
+    names = list(dict.fromkeys(name for grouping in groupings for name in grouping.keys))
+    totals = [money_total()] if any("revenue" in grouping.rule.must_parse for grouping in groupings) else []
+
+    def entry(number: int, grouping: Grouping) -> Column:
+        keys = (F.expr(grouping.keys.get(name, "NULL")).alias(name) for name in names)
+        return F.struct(F.lit(number).alias("tally"), grouping.rule.outcome().alias("outcome"), *keys)
+
+    entries = F.explode(F.array(*starmap(entry, enumerate(groupings))))
+    judged = parse_lines(lines, groupings[0].rule.layout).withColumn("entry", entries)
+    key = (F.col("entry")[name].alias(name) for name in ("tally", "outcome", *names))
+    groups = materialize(judged.groupBy(*key).agg(row_count("n_lines"), *totals))
+    outcomes = {(row[0], row[1]): row[2] for row in groups.groupBy("tally", "outcome").sum("n_lines").collect()}
+
+    def tally(number: int, grouping: Grouping) -> Tally:
+        admitted = groups.where((F.col("tally") == number) & (F.col("outcome") == ADMITTED))
+        rows = admitted.drop("tally", "outcome", *(name for name in names if name not in grouping.keys))
+        rejected = {reason: outcomes.get((number, reason), 0) for reason in grouping.rule.reject_reasons}
+        return Tally(grouping.rule, rows.withColumnRenamed("n_lines", grouping.count), rejected)
+
+    return list(starmap(tally, enumerate(groupings)))

@@ -150,6 +150,15 @@ def test_suite_finishes_only_what_a_failed_run_left(spark, files, output):
     assert [line[1:] for line in lines if line[0] == "peak_hour"] == [(1, "Books", 2), (2, "Sports", 1), (3, "Toys", 3)]
 
 
+def test_suite_reads_each_export_once_and_counts_rejects_per_report(spark, files, output, monkeypatch):
+    opened = []
+    monkeypatch.setattr(reports, "read_lines", lambda spark, path: opened.append(path) or read_lines(spark, path))
+    written = suite.run_suite(spark, files.activity, files.transactions, files.catalog, output).written
+    assert opened == [files.activity, files.transactions]
+    assert written["engagement"].rejected == {"engagement": {"field_count": 1}}
+    assert written["peak_hour"].rejected == {"peak_hour": {"field_count": 2, "bad_timestamp": 1}}
+
+
 def test_consolidation_keeps_text_and_reports_bad_lines(spark, tmp_path, output):
     category, name = ' Home, "Garden" ', "two\nlines \U0001f600"
     unsafe = '"X"\t("a", 1+1, 3)'
