@@ -16,33 +16,31 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 from itertools import combinations, pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallycart.functions.measures import row_count, sums
 from tallycart.llm.corpus import ROW_KEY, one_row_per_key, texts_of, with_repeat_number, with_row_key
 from tallycart.llm.groups import group_leaders
-from tallycart.llm.words import with_computed
+from tallycart.llm.words import let, with_computed
 from tallycart.plans.pairs import Side, tiled_join
 from tallycart.session import shuffle_partitions
-from tallycart.storage.scratch import materialize, release
+from tallycart.storage.scratch import distill, materialize, release
 
 # Besides a single space, what separates words: white space, ASCII punctuation and general punctuation.
-_SEPARATOR = r"\x00-\x1F!-/:-@\[-`{-\xA0«» -⁯"
-# Bits are counted two to a 64-bit sum. No string has enough words to overflow a half.
-_LANES = 32
-_BOTH_HALVES = (1 << _LANES) + 1
-_NARROW_BANDS = (12, 48, 512)
+_SEPARATOR = r"\x00-\x1F!-/:-@\[-`{-\xA0«»\x{2000}-\x{206F}"
+# Up to this length, a line has few enough words to count their bits in lanes of 16 bits. Any line fits lanes of 32.
+_NARROW_LANE_CHARS = 30_000
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two normalised lines are linked.
 
-    Their fingerprints agree on at least ``blocks - max_distance`` of the ``blocks``, as all within ``max_distance`` bits
-    do, and differ in at most ``screen_distance`` bits. And their edit distance, over the length of the longer, is at
-    most ``1 - min_similarity``. A higher ``max_distance`` finds more pairs at the price of more and larger buckets.
+    Their fingerprints agree on all but ``max_distance`` of the ``blocks``, as all within that many bits do, and differ
+    in at most ``screen_distance`` bits. And their edit distance, over the length of the longer, is at most
+    ``1 - min_similarity``. A higher ``max_distance`` finds more pairs at the price of more and larger buckets.
     """
 
     blocks: int = 4
@@ -80,16 +78,17 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = DEFAULT_MATC
     rows, and other columns are ignored.
     """
     texts = with_row_key(texts_of(docs))
-    lines = materialize(_fingerprinted_lines(texts))
-    folded = lines.groupBy("digest", "fingerprint", "length").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    lines = _fingerprinted_lines(texts)
+    folded = lines.groupBy("digest", "fingerprint", "length").agg(F.min("place").alias("first"), row_count("copies"))
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
-    leaders = group_leaders(nodes, _similar_nodes(nodes, texts, matching))
+    links = distill(docs.sparkSession, lambda: _similar_nodes(nodes, texts, matching))
+    leaders = group_leaders(nodes, links)
     groups = nodes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "first"))
     repeated = materialize(groups.where("copies > 1 OR leader <> first").select("digest", "fingerprint", "leader"))
     surplus = lines.join(repeated, ["digest", "fingerprint"]).where("place <> leader").select("place.*")
     removals = materialize(surplus.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("line")).alias("removed")))
-    release(lines, nodes, leaders, repeated)
+    release(nodes, links, leaders, repeated)
     return _without_lines(texts.join(removals, ROW_KEY, "left"))
 
 
@@ -103,59 +102,83 @@ def _lines(text: str) -> Column:
 
 
 def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
-    """Every line with a word: its ``place``, the ``digest`` and ``length`` of its normal form, and its SimHash.
-
-    The features are the line's distinct words, so that the commonest words of a language do not decide most bits.
-    """
+    """Every line with a word: its ``place``, the ``digest`` and ``length`` of its normal form, and its SimHash."""
     lines = texts.select(*ROW_KEY, F.isnull("doc_id").alias("no_id"), F.posexplode(_lines("text")).alias("line", "raw"))
-    lines = with_computed(lines, normal=normalized(F.col("raw"))).where(F.col("normal") != "")
+    lines = with_computed(lines, normal=normalized(F.col("raw"))).where(F.col("normal") != "").drop("raw")
     lines = with_computed(lines, digest=F.xxhash64("normal"), length=F.length("normal"))
-    words = lines.withColumn("word", F.explode(F.array_distinct(F.split("normal", " ")))).withColumn("h", F.xxhash64("word"))
-    votes = (F.sum(F.shiftright("h", bit).bitwiseAND(_BOTH_HALVES)) for bit in range(_LANES))
-    place = ["no_id", *ROW_KEY, "line"]
-    tallies = words.groupBy(*place, "digest", "length").agg(F.array(*votes).alias("votes"), F.count("*").alias("voters"))
 
-    # With this added, bit 30 of a half shows whether it holds a majority.
-    bias = ((1 << _LANES - 2) - 1 - F.shiftright("voters", 1)) * _BOTH_HALVES
-    majorities = (F.shiftright(F.col("votes")[bit] + bias, _LANES - 2).bitwiseAND(_BOTH_HALVES) for bit in range(_LANES))
-    fingerprint = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(pair, bit) for bit, pair in enumerate(majorities)))
-    return tallies.select(F.struct(*place).alias("place"), "digest", "length", fingerprint.alias("fingerprint"))
+    # The few very long lines pass through the fast count as text, and get the slower one afterwards.
+    normal, is_long = F.col("normal"), F.col("length") > _NARROW_LANE_CHARS
+    lines = lines.withColumns({"deferred": F.when(is_long, normal), "normal": F.when(is_long, "").otherwise(normal)})
+    counted = materialize(_with_simhash(lines, lane_bits=16))
+    deferred = counted.where(is_long).drop("fingerprint").withColumnRenamed("deferred", "normal")
+    lines = counted.where(~is_long).drop("deferred").unionByName(materialize(_with_simhash(deferred, lane_bits=32)))
+    return lines.select(F.struct("no_id", *ROW_KEY, "line").alias("place"), "digest", "length", "fingerprint")
+
+
+def _with_simhash(lines: DataFrame, lane_bits: int) -> DataFrame:
+    """Replace ``normal`` by the ``fingerprint`` of its distinct words, so that common words do not decide most bits.
+
+    Each 64-bit sum counts several bit positions at once, one in each of its lanes.
+    """
+    ones = sum(1 << low for low in range(0, 64, lane_bits))
+    words = lines.withColumn("word", F.explode(F.array_distinct(F.split("normal", " "))))
+    votes = (F.sum(F.shiftright("word_hash", bit).bitwiseAND(ones)) for bit in range(lane_bits))
+    tallies = (
+        with_computed(words, word_hash=F.xxhash64("word"))
+        .groupBy(*lines.drop("normal").columns)
+        .agg(F.array(*votes).alias("votes"), row_count("voters"))
+    )
+    # With this added, the second highest bit of a lane shows whether it holds a majority.
+    bias = ((1 << lane_bits - 2) - 1 - F.shiftright("voters", 1)) * ones
+    majorities = (F.shiftright(F.col("votes")[bit] + bias, lane_bits - 2).bitwiseAND(ones) for bit in range(lane_bits))
+    fingerprint = reduce(lambda a, b: a.bitwiseOR(b), (F.shiftleft(lanes, bit) for bit, lanes in enumerate(majorities)))
+    return tallies.withColumn("fingerprint", fingerprint).drop("votes", "voters")
 
 
 def _similar_nodes(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Enough links ``a``, ``b`` to connect all nodes that ``matching`` links."""
     keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in matching.masks())
-    keyed = nodes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    sizes = keyed.groupBy("bucket").agg(F.count("*").alias("members"), F.min("node").alias("pivot"))
-    buckets = materialize(sizes.where("members > 1"))
-    members = materialize(keyed.join(buckets, "bucket"))
-    wordings = materialize(_wordings(nodes.join(members, "node", "left_semi"), texts))
+    traits = F.struct("fingerprint", "length").alias("line_b")
+    keyed = nodes.select(F.explode(F.array(*keys)).alias("bucket"), F.col("node").alias("b"), traits)
+    shared = materialize(keyed.groupBy("bucket").count().where("count > 1"))
+    members = materialize(keyed.join(shared, "bucket", "left_semi"))
+    wordings = materialize(_wordings(nodes.join(members, F.col("node") == F.col("b"), "left_semi"), texts))
 
-    others = members.where("node <> pivot").withColumnsRenamed({"pivot": "a", "node": "b"})
+    others = materialize(members.join(materialize(_pivots(members)), "bucket").where("a <> b"))
     to_pivots = materialize(_verified(others, wordings, matching))
-    strays = materialize(others.join(to_pivots, ["a", "b"], "left_anti").select("bucket", "members", "b"))
+    unmatched = others.join(to_pivots, ["a", "b"], "left_anti")
+    strays = materialize(unmatched.selectExpr("bucket", "members", "b AS a", "line_b AS line_a"))
+
+    counts = materialize(strays.groupBy("bucket").agg(row_count("strays")))
+    remaining = tiled_join(
+        Side(strays.join(counts, "bucket"), "a", "strays"),
+        Side(others.drop("a", "line_a").join(counts, "bucket"), "b", "members"),
+        ["bucket"],
+    )
+    remaining = remaining.where("a <> b").withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+    return to_pivots.unionByName(_verified(remaining, wordings, matching))
+
 
-    def side(rows: DataFrame, end: str) -> Side:
-        traits = wordings.select(F.col("node").alias("b"), F.struct("fingerprint", "length").alias(f"line_{end}"))
-        return Side(rows.select("bucket", "members", "b").join(traits, "b").withColumnRenamed("b", end), end, "members")
+def _pivots(members: DataFrame) -> DataFrame:
+    """Each bucket's number of ``members`` and its pivot ``a``.
 
-    neighbours = others.join(strays.select("bucket").distinct(), "bucket", "left_semi")
-    remaining = tiled_join(side(strays, "a"), side(neighbours, "b"), ["bucket"]).where(_plausible(matching))
-    remaining = remaining.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links = materialize(to_pivots.unionByName(_verified(remaining, wordings, matching)))
-    release(buckets, members, wordings, to_pivots, strays)
-    return links
+    The pivot has the bucket's commonest fingerprint, so it lies in the middle of the largest family there.
+    """
+    alike = members.groupBy("bucket", "line_b.fingerprint").agg(
+        row_count("members"), F.min("b").alias("a"), F.min_by("line_b.length", "b").alias("length")
+    )
+    best = (F.max_by(name, F.struct("members", "a")).alias(name) for name in ("a", "fingerprint", "length"))
+    pivots = alike.groupBy("bucket").agg(*sums("members"), *best)
+    return pivots.select("bucket", "members", "a", F.struct("fingerprint", "length").alias("line_a"))
 
 
 def _wordings(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch the ``normal`` form of some nodes from the documents in which they first occur."""
-    wanted = nodes.groupBy(*(F.col(f"first.{name}").alias(name) for name in ROW_KEY)).agg(
-        F.collect_list(F.struct("first.line", "node", "fingerprint", "length")).alias("wanted")
-    )
+    places = nodes.select("first.*", "node")
+    wanted = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("line", "node")).alias("own"))
     sources = with_computed(one_row_per_key(texts.join(wanted, ROW_KEY)), lines=_lines("text"))
-    return sources.select("lines", F.inline("wanted")).select(
-        "node", "fingerprint", "length", normalized(F.get("lines", "line")).alias("normal")
-    )
+    return sources.select("lines", F.inline("own")).select("node", normalized(F.get("lines", "line")).alias("normal"))
 
 
 def _plausible(matching: LineMatching) -> Column:
@@ -166,17 +189,36 @@ def _plausible(matching: LineMatching) -> Column:
 
 
 def _verified(pairs: DataFrame, wordings: DataFrame, matching: LineMatching) -> DataFrame:
-    """The distinct pairs ``a``, ``b`` that are linked. The edit distance is sought in widening bands."""
-    pairs = pairs.select("a", "b").distinct()
-    for end in ("a", "b"):
-        line = F.struct("fingerprint", "length", "normal").alias(f"line_{end}")
-        pairs = pairs.join(wordings.select(F.col("node").alias(end), line), end)
+    """The distinct pairs ``a``, ``b`` that are linked."""
     allowed = matching.max_edits(F.greatest("line_a.length", "line_b.length"))
-    bands = [*(F.least(allowed, F.lit(band)) for band in _NARROW_BANDS), allowed]
-    within = (F.call_function("levenshtein", F.col("line_a.normal"), F.col("line_b.normal"), band) >= 0 for band in bands)
+    pairs = pairs.where(_plausible(matching)).select("a", "b", allowed.alias("allowed")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(wordings.toDF(end, f"normal_{end}"), end)
     # Spark would size these tasks by their input, which says little about their work.
-    dealt = pairs.where(_plausible(matching)).repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
-    return with_computed(dealt, similar=reduce(or_, within)).where("similar").select("a", "b")
+    dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
+    worded = with_computed(dealt, words_a=F.split("normal_a", " "), words_b=F.split("normal_b", " "))
+    similar = _within_edits(F.col("words_a"), F.col("words_b"), F.col("allowed"))
+    return with_computed(worded, similar=similar).where("similar").select("a", "b")
+
+
+def _within_edits(a: Column, b: Column, allowed: Column) -> Column:
+    """Whether two lines, given as words, lie within an edit distance.
+
+    Spark's edit distance takes quadratic time. Most pairs pass on a bound, the cost of rewriting every word that
+    differs from the one in its place. The others are measured without their common ends, which changes no distance.
+    """
+    costs = F.zip_with(a, b, lambda x, y: F.when(x == y, 0).otherwise(F.greatest(F.length(x), F.length(y)) + 1))
+
+    def flip_and_trim(pair: Column) -> Column:
+        first_difference = F.array_position(F.zip_with(pair[0], pair[1], lambda x, y: x.eqNullSafe(y)), False)
+        return F.transform(pair, lambda words: F.reverse(F.slice(words, first_difference.cast("int"), F.size(words))))
+
+    def measure(middles: Column) -> Column:
+        spelt = (F.array_join(F.array_append(middles[side], ""), " ") for side in (0, 1))
+        return F.call_function("levenshtein", *spelt, allowed) >= 0
+
+    bound = F.aggregate(costs, F.lit(0), lambda total, cost: total + cost)
+    return (bound <= allowed) | let(let(flip_and_trim(F.array(a, b)), flip_and_trim), measure)
 
 
 def _without_lines(marked: DataFrame) -> DataFrame:

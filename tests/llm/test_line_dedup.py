@@ -15,7 +15,7 @@ from tallycart.llm.line_dedup import DEFAULT_MATCHING, LineMatching, remove_repe
 from tests.llm.corpora import ODD_ROWS, components, corpus, numbered, prose, stored_rows
 from tests.support import rows_of
 
-SEPARATORS = re.compile(rf"[\x00-\x20{re.escape(string.punctuation)}\x7F-\xA0«» -⁯]+")
+SEPARATORS = re.compile(rf"[\x00-\x20{re.escape(string.punctuation)}\x7F-\xA0«»\u2000-\u206f]+")
 
 
 def normal(line):
@@ -60,7 +60,11 @@ def one_byte_each(*lines):
 
 def test_case_punctuation_and_a_changed_word_do_not_hide_a_line(spark):
     notice = prose(400, "notice")
-    texts = [f"Home | About\n\n{notice}\nfirst", f"second\n---\n  HOME — about!\r\n---\n{notice} extra\n", "first\nfirst"]
+    texts = [
+        f"Home | About\n\n{notice}\nfirst",
+        f"second\n---\n  HOME — about!\r\n---\n{notice} extra\n",
+        "first\nfirst",
+    ]
     assert rows_of(remove_repeated_lines(corpus(spark, numbered(texts)[::-1]))) == [
         (0, 4, [], texts[0]),
         (1, 6, [2, 4], "second\n---\n---\n"),
@@ -96,6 +100,14 @@ def test_a_large_family_of_similar_lines_is_not_expanded_into_pairs(spark, monke
     assert sum(compared) < 20 * len(rows)
 
 
+def test_very_long_lines_on_either_side_of_a_length_where_the_plan_changes(spark):
+    line = " ".join(f"w{number:04d}" for number in range(5_000))
+    longer = prose(40_000, "long")
+    texts = [line, f"new {line}", longer, f"{longer} new"]
+    result = remove_repeated_lines(corpus(spark, numbered(texts))).select("doc_id", "removed_lines")
+    assert rows_of(result) == [(0, []), (1, [0]), (2, []), (3, [0])]
+
+
 def test_odd_rows(spark):
     result = rows_of(remove_repeated_lines(corpus(spark, ODD_ROWS)))
     assert [row for row in result if row[2]] == [(1007, 1, [0], "")] * 2
