@@ -85,7 +85,9 @@ def _plan(
         F.pmod(F.xxhash64(F.lit(seed), "ticket"), "nodes").alias("node"),
     )
     leaf_nodes = sources.agg(F.max("nodes")).first()[0] or 1
-    rounded_up = _round_dependently(entrants.where("mass > 0"), leaf_nodes, fan_in, seed).withColumn("extra", F.lit(1))
+    # Written as rows, the tickets have a measured size. Spark would underrate them as arrays and broadcast too many.
+    winners = materialize(_round_dependently(entrants.where("mass > 0"), leaf_nodes, fan_in, seed))
+    rounded_up = winners.withColumn("extra", F.lit(1))
     copies = F.when(F.col("size") > 0, F.floor("rate") + F.coalesce("extra", F.lit(0))).otherwise(0)
     return rated.join(rounded_up, "ticket", "left").select(
         "doc_id",
