@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -94,12 +94,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if command == "queries":
         print("\n".join(f"{name}: {_summary(query)}" for name, query in QUERIES.items()))
         return 0
+    return execute(command, _COMMANDS[command], options)
 
+
+def execute(command: str, job: Callable[..., Any], options: Mapping[str, Any]) -> int:
+    """Run a job in a session, remove its working tables, print where it wrote, and return the exit code."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallycart").setLevel(logging.INFO)
     try:
         with temporary_results():
-            result = _COMMANDS[command](build_session(f"tallycart {command}"), **options)
+            result = job(build_session(f"tallycart {command}"), **options)
     except (JobError, AnalysisException, ValueError) as error:
         print(f"tallycart {command}: {error}", file=sys.stderr)
         return 1
