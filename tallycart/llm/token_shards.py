@@ -43,6 +43,7 @@ from tallycart.storage.scratch import materialize, temporary_results
 
 SEGMENT_TEXT_BYTES = 4 << 20
 
+_RANGE_KEY_CHARS = 48
 _MAGIC = b"PFOR"
 _HEADER = "<4sIQ"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("no_id", "?")])
@@ -91,7 +92,9 @@ def write_token_shards(
         raise ValueError(f"the percentile must be above 0 and at most 100, not {percentile}")
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # Ranges also part by how a text opens, so that a frequent id, such as null, is spread over several shards.
+    opening = F.substring("text", 1, _RANGE_KEY_CHARS)
+    ordered = texts_of(docs).repartitionByRange("doc_id", opening).sortWithinPartitions("doc_id", "text")
 
     with publishing(spark, folder) as staging, temporary_results():
         target = Files(spark, staging).make_folder(staging)

@@ -17,7 +17,7 @@ from tallycart.llm import pfor, queries, tokenizing
 from tallycart.llm.batches import Texts
 from tallycart.llm.token_shards import Segment, read_token_shards, shard_name, write_token_shards
 from tallycart.llm.tokenizing import Encoder, tokenizer_file
-from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, stored_rows
+from tests.llm.corpora import ODD_ROWS, corpus, document, numbered, prose, stored_rows
 from tests.support import configured, in_order, rows_of
 
 END = queries.END_ID
@@ -105,6 +105,14 @@ def test_odd_rows_come_back_in_order_and_shards_need_no_spark(spark, tmp_path, p
     assert stored == [row[3] for row in expected]
 
 
+def test_documents_without_ids_are_spread_over_the_shards_in_text_order(spark, tmp_path, path, library_ids):
+    folder, rows = tmp_path / "tokens", [document(None, prose(20, seed)) for seed in range(400)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_shards(corpus(spark, rows), str(folder), path, END)
+    assert max(pq.read_table(folder / "index")["n_documents"].to_pylist()) < len(rows) / 4
+    assert rows_of(read_token_shards(spark, str(folder))) == expected_documents(rows, library_ids)
+
+
 def test_no_documents_give_a_complete_empty_folder_that_is_never_replaced(spark, tmp_path, path):
     folder = str(tmp_path / "tokens")
     with pytest.raises(JobError, match="no complete"):
