@@ -20,6 +20,7 @@ from tallycart.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, take_documents, texts_
 from tallycart.llm.groups import group_leaders
 from tallycart.llm.trie_join import hamming_links
 from tallycart.llm.words import SPACED_WORD
+from tallycart.plans.joins import lookup
 from tallycart.storage.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -46,7 +47,7 @@ def near_duplicate_groups(
     """
     prints, groups = _group(docs, shingle_words, max_distance)
     component_id = F.when(~F.col("leader.no_id"), F.col("leader.row_id"))
-    members = prints.join(materialize(groups), "fingerprint")
+    members = lookup(prints, materialize(groups), ["fingerprint"])
     return members.select("doc_id", "fingerprint", component_id.alias("component_id"))
 
 

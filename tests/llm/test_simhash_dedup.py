@@ -1,16 +1,18 @@
 """Fingerprints, the trie join and the groups against plain Python."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallycart.llm import queries
 from tallycart.llm.simhash_dedup import drop_near_duplicates, near_duplicate_groups
 from tallycart.llm.trie_join import hamming_links
 from tests.llm.corpora import ODD_ROWS, components, corpus, lowered, numbered, prose, spaced_words, stored_rows
-from tests.support import frame, in_order, rows_of
+from tests.support import configured, frame, in_order, rows_of
 
 
 def signed(bits):
@@ -55,6 +57,15 @@ def test_odd_rows_and_a_chain_of_small_edits(large_scale_spark):
     assert set(kept) <= set(rows)
 
 
+def test_a_much_copied_document_is_not_gathered_in_one_task(large_scale_spark):
+    rows = numbered(prose(30, "copied" if number % 2 else number) for number in range(600))
+    with configured(large_scale_spark, {"spark.sql.adaptive.enabled": "false"}):
+        groups = near_duplicate_groups(corpus(large_scale_spark, rows).repartition(8, "doc_id"))
+        placed = rows_of(groups.select("component_id", F.spark_partition_id()))
+    copies_per_task = Counter(task for component_id, task in placed if component_id == 1)
+    assert copies_per_task.total() == 300 and max(copies_per_task.values()) < 200
+
+
 def test_no_documents(spark):
     assert rows_of(near_duplicate_groups(corpus(spark, []))) == []
 
