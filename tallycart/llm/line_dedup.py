@@ -41,17 +41,26 @@ class LineMatching:
     Their fingerprints agree on all but ``max_distance`` of the ``blocks``, as all within that many bits do, and differ
     in at most ``screen_distance`` bits. And their edit distance, over the length of the longer, is at most
     ``1 - min_similarity``. A higher ``max_distance`` finds more pairs at the price of more and larger buckets.
+
+    With ``mask_numbers``, every run of ASCII digits is read as 0. Lines that differ only in a date or a counter are
+    then equal, however short they are; so are the rows of a table of figures.
     """
 
     blocks: int = 4
     max_distance: int = 2
     screen_distance: int = 8
     min_similarity: float = 0.8
+    mask_numbers: bool = False
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_distance < self.blocks <= 64 and self.max_distance <= self.screen_distance):
             raise ValueError("max_distance must be below the number of blocks and at most screen_distance")
 
+    def normalized(self, line: Column) -> Column:
+        """The line as it is compared. The pattern leaves single spaces alone, which is most of its speed."""
+        spaced = F.trim(F.regexp_replace(F.lower(line), f"(?:[{_SEPARATOR}]| [ {_SEPARATOR}])[ {_SEPARATOR}]*", " "))
+        return F.regexp_replace(spaced, "[0-9]+", "0") if self.mask_numbers else spaced
+
     def masks(self) -> list[int]:
         """The bits of each join key, as signed 64-bit integers."""
         edges = [1 << (64 * block // self.blocks) for block in range(self.blocks + 1)]
@@ -78,7 +87,7 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = DEFAULT_MATC
     rows, and other columns are ignored.
     """
     texts = with_row_key(texts_of(docs))
-    lines = _fingerprinted_lines(texts)
+    lines = _fingerprinted_lines(texts, matching)
     folded = lines.groupBy("digest", "fingerprint", "length").agg(F.min("place").alias("first"), row_count("copies"))
     nodes = materialize(folded.withColumn("node", F.monotonically_increasing_id()))
 
@@ -89,22 +98,17 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = DEFAULT_MATC
     surplus = lines.join(repeated, ["digest", "fingerprint"]).where("place <> leader").select("place.*")
     removals = materialize(surplus.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("line")).alias("removed")))
     release(nodes, links, leaders, repeated)
-    return _without_lines(texts.join(removals, ROW_KEY, "left"))
-
-
-def normalized(line: Column) -> Column:
-    """The line as it is compared. The pattern leaves single spaces alone, which is most of its speed."""
-    return F.trim(F.regexp_replace(F.lower(line), f"(?:[{_SEPARATOR}]| [ {_SEPARATOR}])[ {_SEPARATOR}]*", " "))
+    return _without_lines(texts.join(removals, ROW_KEY, "left"), matching)
 
 
 def _lines(text: str) -> Column:
     return F.when(F.col(text) != "", F.split(text, "\n")).otherwise(F.array())
 
 
-def _fingerprinted_lines(texts: DataFrame) -> DataFrame:
+def _fingerprinted_lines(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Every line with a word: its ``place``, the ``digest`` and ``length`` of its normal form, and its SimHash."""
     lines = texts.select(*ROW_KEY, F.isnull("doc_id").alias("no_id"), F.posexplode(_lines("text")).alias("line", "raw"))
-    lines = with_computed(lines, normal=normalized(F.col("raw"))).where(F.col("normal") != "").drop("raw")
+    lines = with_computed(lines, normal=matching.normalized(F.col("raw"))).where(F.col("normal") != "").drop("raw")
     lines = with_computed(lines, digest=F.xxhash64("normal"), length=F.length("normal"))
 
     # The few very long lines pass through the fast count as text, and get the slower one afterwards.
@@ -143,7 +147,7 @@ def _similar_nodes(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -
     keyed = nodes.select(F.explode(F.array(*keys)).alias("bucket"), F.col("node").alias("b"), traits)
     shared = materialize(keyed.groupBy("bucket").count().where("count > 1"))
     members = materialize(keyed.join(shared, "bucket", "left_semi"))
-    wordings = materialize(_wordings(nodes.join(members, F.col("node") == F.col("b"), "left_semi"), texts))
+    wordings = materialize(_wordings(nodes.join(members, F.col("node") == F.col("b"), "left_semi"), texts, matching))
 
     others = materialize(members.join(materialize(_pivots(members)), "bucket").where("a <> b"))
     to_pivots = materialize(_verified(others, wordings, matching))
@@ -173,12 +177,13 @@ def _pivots(members: DataFrame) -> DataFrame:
     return pivots.select("bucket", "members", "a", F.struct("fingerprint", "length").alias("line_a"))
 
 
-def _wordings(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+def _wordings(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Fetch the ``normal`` form of some nodes from the documents in which they first occur."""
     places = nodes.select("first.*", "node")
     wanted = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("line", "node")).alias("own"))
     sources = with_computed(one_row_per_key(texts.join(wanted, ROW_KEY)), lines=_lines("text"))
-    return sources.select("lines", F.inline("own")).select("node", normalized(F.get("lines", "line")).alias("normal"))
+    normal = matching.normalized(F.get("lines", "line"))
+    return sources.select("lines", F.inline("own")).select("node", normal.alias("normal"))
 
 
 def _plausible(matching: LineMatching) -> Column:
@@ -221,11 +226,11 @@ def _within_edits(a: Column, b: Column, allowed: Column) -> Column:
     return (bound <= allowed) | let(let(flip_and_trim(F.array(a, b)), flip_and_trim), measure)
 
 
-def _without_lines(marked: DataFrame) -> DataFrame:
+def _without_lines(marked: DataFrame, matching: LineMatching) -> DataFrame:
     """Apply each document's ``removed`` line numbers. A repeated row loses all its lines that have a word."""
     lines = F.col("lines")
     numbers = F.transform(lines, lambda _, number: number)
-    worded = F.filter(numbers, lambda number: normalized(F.get(lines, number)) != "")
+    worded = F.filter(numbers, lambda number: matching.normalized(F.get(lines, number)) != "")
     removed = F.when(F.col("repeat") > 1, worded).otherwise(F.coalesce("removed", F.array()))
     kept = F.transform(F.array_except(numbers, "removed_lines"), lambda number: F.get(lines, number))
     return with_computed(with_repeat_number(marked), lines=_lines("text"), removed_lines=removed).select(

@@ -72,6 +72,12 @@ def test_case_punctuation_and_a_changed_word_do_not_hide_a_line(spark):
     ]
 
 
+def test_masked_numbers_make_short_dated_lines_equal(spark):
+    texts = ["Page 1 of 9\nPosted 2021-03-04", "Posted 1999-12-31\nPage 12 of 340\nPage one of two"]
+    cleaned = remove_repeated_lines(corpus(spark, numbered(texts)), LineMatching(mask_numbers=True))
+    assert rows_of(cleaned) == [(0, 2, [], texts[0]), (1, 3, [0, 1], "Page one of two")]
+
+
 @pytest.mark.parametrize("matching", [DEFAULT_MATCHING, LineMatching(blocks=7, max_distance=6, screen_distance=20)])
 def test_chains_of_edits_and_shuffled_words_give_the_groups_of_all_pairs(large_scale_spark, matching):
     chance = random.Random(1)
