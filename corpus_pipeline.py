@@ -7,15 +7,20 @@ the stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+import sys
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallycart.cli import execute
 from tallycart.llm import corpus
 from tallycart.llm.decontamination import drop_contaminated
 from tallycart.llm.mixing import mix_sources
 from tallycart.llm.quality import drop_low_quality
 from tallycart.llm.queries import MIXTURE, export_tokens
+from tallycart.llm.runs import CorpusRun, stage_report
 from tallycart.llm.simhash_dedup import drop_near_duplicates
 from tallycart.storage.scratch import distill, release, scratch_folder, supersede
 
@@ -66,3 +71,33 @@ def run(spark: SparkSession, sf_dir: str, shard_folder: str | None = None) -> Da
         docs, spent = distill(spark, partial(stage, spark, docs, sf_dir)), docs
         release(spent)
     return supersede(docs, export(spark, docs, sf_dir, shard_folder))
+
+
+def run_resumable(spark: SparkSession, data_dir: str, run_folder: str) -> CorpusRun:
+    """Apply the stages as ``run`` does, but keep each result in ``run_folder`` under the stage's name.
+
+    A stage appears wholly or not at all, and after a stop the same call goes on with the first one that is missing. It
+    refuses to if the input files have changed. The table ``report`` comes last and shows what each stage left of each
+    source.
+    """
+    docs = corpus.documents(spark, data_dir)
+    results = CorpusRun.open(spark, run_folder, {"documents": docs, "benchmark": corpus.benchmark(spark, data_dir)})
+    *preparation, (shards, export) = STAGES
+    kept = {"input": docs}
+    for name, stage in preparation:
+        docs = kept[name] = results.table(name, partial(stage, spark, docs, data_dir))
+    results.step(shards, partial(export, spark, docs, data_dir))
+    results.table("report", partial(stage_report, kept))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run or finish the pipeline from the command line and return the process's exit code."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("run_folder", help="folder of the run, new or to be finished")
+    return execute("corpus pipeline", run_resumable, vars(parser.parse_args(arguments)))
+
+
+if __name__ == "__main__":
+    sys.exit(main())
