@@ -3,8 +3,9 @@
 Lines are normalised and equal ones folded, so a line that a third of all documents hold is one node. Each node has a
 64-bit SimHash of its words, cut into blocks. By the pigeonhole principle, fingerprints within ``max_distance`` bits
 agree on all but that many blocks, so every choice of the remaining blocks is a join key (Manku, Jain and Das Sarma, WWW
-2007). Nodes that share a key are linked if their edit similarity bears it out, and one line of each connected group
-stays.
+2007). One changed word often moves a fingerprint further than that, so a node has two more kinds of keys: bands of
+MinHashes of its character n-grams and, if it is too short for those, what is left of it after deleting characters.
+Nodes that share any key are linked if their edit similarity bears it out, and one line of each connected group stays.
 
 A bucket is not expanded into all its pairs. Its members are first compared with one pivot, and those that match it are
 connected already. Only the others are compared with the rest, in tiles, so the groups are those of all pairs.
@@ -32,15 +33,21 @@ from tallycart.storage.scratch import distill, materialize, release
 _SEPARATOR = r"\x00-\x1F!-/:-@\[-`{-\xA0«»\x{2000}-\x{206F}"
 # Up to this length, a line has few enough words to count their bits in lanes of 16 bits. Any line fits lanes of 32.
 _NARROW_LANE_CHARS = 30_000
+# Up to this length, a similarity of 0.8 allows no more than two edits.
+_SHORT_CHARS, _SHORT_EDITS = 14, 2
+_BANDS, _BAND_HASHES, _BANDS_PER_ROW = 24, 4, 3
+_NARROWEST_GRAM, _WIDEST_GRAM = 4, 8
 
 
 @dataclass(frozen=True)
 class LineMatching:
     """When two normalised lines are linked.
 
-    Their fingerprints agree on all but ``max_distance`` of the ``blocks``, as all within that many bits do, and differ
-    in at most ``screen_distance`` bits. And their edit distance, over the length of the longer, is at most
-    ``1 - min_similarity``. A higher ``max_distance`` finds more pairs at the price of more and larger buckets.
+    Their edit distance, over the length of the longer, is at most ``1 - min_similarity``, and they share a key. That
+    is certain if their fingerprints agree on all but ``max_distance`` of the ``blocks``, or if they have at most 14
+    characters and lie within two edits. Others share one with a chance of about ``1 - (1 - J**4)**24``, where ``J`` is
+    the Jaccard similarity of their n-grams. A ``screen_distance`` below 64 saves comparisons and loses the pairs whose
+    fingerprints differ in more bits.
 
     With ``mask_numbers``, every run of ASCII digits is read as 0. Lines that differ only in a date or a counter are
     then equal, however short they are; so are the rows of a table of figures.
@@ -48,7 +55,7 @@ class LineMatching:
 
     blocks: int = 4
     max_distance: int = 2
-    screen_distance: int = 8
+    screen_distance: int = 64
     min_similarity: float = 0.8
     mask_numbers: bool = False
 
@@ -142,15 +149,13 @@ def _with_simhash(lines: DataFrame, lane_bits: int) -> DataFrame:
 
 def _similar_nodes(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Enough links ``a``, ``b`` to connect all nodes that ``matching`` links."""
-    keys = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in matching.masks())
-    traits = F.struct("fingerprint", "length").alias("line_b")
-    keyed = nodes.select(F.explode(F.array(*keys)).alias("bucket"), F.col("node").alias("b"), traits)
-    shared = materialize(keyed.groupBy("bucket").count().where("count > 1"))
-    members = materialize(keyed.join(shared, "bucket", "left_semi"))
-    wordings = materialize(_wordings(nodes.join(members, F.col("node") == F.col("b"), "left_semi"), texts, matching))
+    members = distill(nodes.sparkSession, lambda: _bucket_members(nodes, texts, matching))
+    candidates = nodes.join(members, F.col("node") == F.col("b"), "left_semi")
+    wordings = materialize(_wordings(candidates, texts, matching).drop(*ROW_KEY))
 
     others = materialize(members.join(materialize(_pivots(members)), "bucket").where("a <> b"))
-    to_pivots = materialize(_verified(others, wordings, matching))
+    # A node meets the same pivot in many of its buckets.
+    to_pivots = materialize(_verified(others.drop("bucket", "members").distinct(), wordings, matching))
     unmatched = others.join(to_pivots, ["a", "b"], "left_anti")
     strays = materialize(unmatched.selectExpr("bucket", "members", "b AS a", "line_b AS line_a"))
 
@@ -164,6 +169,72 @@ def _similar_nodes(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -
     return to_pivots.unionByName(_verified(remaining, wordings, matching))
 
 
+def _bucket_members(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """Every ``bucket`` that several nodes share, once for each such node ``b``, with its traits as ``line_b``."""
+    blocks = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in matching.masks())
+    keys = (
+        nodes.select("node", F.array(*blocks).alias("keys"))
+        .unionByName(materialize(_deletion_keys(nodes, texts, matching)))
+        .unionByName(materialize(_gram_keys(nodes, texts, matching)))
+    )
+    keyed = keys.select(F.explode("keys").alias("bucket"), F.col("node").alias("b"))
+    shared = materialize(keyed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    traits = nodes.select(F.col("node").alias("b"), F.struct("fingerprint", "length").alias("line_b"))
+    return keyed.join(shared, "bucket", "left_semi").join(traits, "b")
+
+
+def _deletion_keys(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``keys`` of each short node. Lines within k edits are equal after at most k deletions from either."""
+
+    def shortened(form: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(form) + 1)
+        return F.transform(places, lambda place: F.overlay(form, F.lit(""), place, F.lit(1)))
+
+    forms = _wordings(nodes.where(F.col("length") <= _SHORT_CHARS), texts, matching)
+    forms = forms.withColumns({"forms": F.array("normal"), "allowed": matching.max_edits(F.length("normal"))})
+    for deleted in range(_SHORT_EDITS):
+        more = F.array_distinct(F.flatten(F.transform("forms", shortened)))
+        forms = with_computed(forms, forms=F.when(F.col("allowed") > deleted, more).otherwise(F.col("forms")))
+    return forms.select("node", F.transform("forms", lambda form: F.xxhash64(form)).alias("keys"))
+
+
+def _gram_keys(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
+    """The ``keys`` of each node that may match a line that is not short: bands of MinHashes of character n-grams.
+
+    Longer lines share more n-grams by chance, so theirs are wider. A node has keys for every width up to that of the
+    longest line that it may match.
+    """
+
+    def width(length: Column) -> Column:
+        return F.greatest(F.least(F.floor(F.log2(length)), F.lit(_WIDEST_GRAM)), F.lit(_NARROWEST_GRAM)).cast("int")
+
+    def longest_match(length: Column) -> Column:
+        return F.ceil(length / max(matching.min_similarity, 2**-_WIDEST_GRAM))
+
+    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), *ROW_KEY)
+    lines = _wordings(nodes.where(longest_match(F.col("length")) > _SHORT_CHARS), dealt, matching)
+    length = F.length("normal")
+    lines = with_computed(lines, normal=F.col("normal"))
+    lines = lines.withColumn("width", F.explode(F.sequence(width(length), width(longest_match(length)))))
+    # Code units of fixed size are reached without a scan from the start of the line.
+    lines = with_computed(lines, units=F.encode(F.concat(F.lit(" "), "normal", F.lit(" ")), "UTF-16BE"))
+    gram_bytes = 2 * F.col("width")
+    starts = F.sequence(F.lit(1), F.greatest(F.length("units") - gram_bytes + 1, F.lit(1)), F.lit(2))
+    grams = lines.withColumn("start", F.explode(starts))
+    grams = with_computed(grams, gram=F.hash(F.col("units").substr(F.col("start"), gram_bytes)))
+
+    def key(band: Column) -> Column:
+        return F.xxhash64(*(F.min(F.hash(band + turn * _BANDS, "gram")) for turn in range(_BAND_HASHES)))
+
+    # A band needs only some 32 n-grams, so those of a longer line are shared out among the bands by their hash.
+    shares = F.expr("shiftleft(1, greatest(width - 5, 0))")
+    first_bands = F.sequence(F.pmod("gram", shares) * _BANDS_PER_ROW, F.lit(_BANDS - 1), shares * _BANDS_PER_ROW)
+    grams = grams.withColumn("band", F.explode(first_bands))
+    keys = F.array(*(key(F.col("band") + offset) for offset in range(_BANDS_PER_ROW)))
+    # The rows are dealt by the row key already, so with it the grouping needs no shuffle.
+    return grams.groupBy(*ROW_KEY, "node", "width", "band").agg(keys.alias("keys")).select("node", "keys")
+
+
 def _pivots(members: DataFrame) -> DataFrame:
     """Each bucket's number of ``members`` and its pivot ``a``.
 
@@ -183,7 +254,7 @@ def _wordings(nodes: DataFrame, texts: DataFrame, matching: LineMatching) -> Dat
     wanted = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("line", "node")).alias("own"))
     sources = with_computed(one_row_per_key(texts.join(wanted, ROW_KEY)), lines=_lines("text"))
     normal = matching.normalized(F.get("lines", "line"))
-    return sources.select("lines", F.inline("own")).select("node", normal.alias("normal"))
+    return sources.select(*ROW_KEY, "lines", F.inline("own")).select(*ROW_KEY, "node", normal.alias("normal"))
 
 
 def _plausible(matching: LineMatching) -> Column:

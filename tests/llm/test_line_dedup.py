@@ -1,12 +1,15 @@
 """Line removal against comparing every pair of lines."""
 
+import math
 import random
 import re
 import string
+from collections import Counter
 from functools import cache
 from itertools import pairwise
 
 import duckdb
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -28,16 +31,79 @@ def fingerprint(line):
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-def by_all_pairs(rows, matching):
+@cache
+def trigrams(line):
+    counts = Counter(line[start : start + 3] for start in range(len(line) - 2))
+    return {f"{gram}{copy}" for gram, count in counts.items() for copy in range(count)}
+
+
+def common_subsequence(a, b):
+    """The length of the longest one, by Hyyrö's bit vectors."""
+    places, every = Counter(), (1 << len(a)) - 1
+    for place, character in enumerate(a):
+        places[character] |= 1 << place
+    row = every
+    for character in b:
+        matches = row & places[character]
+        row = (row + matches | row - matches) & every
+    return len(a) - row.bit_count()
+
+
+def similar(a, b):
+    """Whether the edit similarity is 0.8 or more. An edit costs one common character and three trigrams at most."""
+    longer = max(len(a), len(b))
+    allowed = longer // 5
+    return (
+        abs(len(a) - len(b)) <= allowed
+        and len(trigrams(a) & trigrams(b)) >= longer - 2 - 3 * allowed
+        and common_subsequence(a, b) >= longer - allowed
+        and duckdb.execute("SELECT levenshtein(?, ?)", one_byte_each(a, b)).fetchone()[0] <= allowed
+    )
+
+
+def spark_hash(data, seed):
+    """Spark's Murmur3 of each row of a matrix of bytes."""
+    size, state = data.shape[1], seed
+    for part in (*data[:, : size // 4 * 4].copy().view("<u4").T, *data[:, size // 4 * 4 :].astype("u4").T):
+        part = part * 0xCC9E2D51
+        state = state ^ (part << 15 | part >> 17) * 0x1B873593
+        state = (state << 13 | state >> 19) * 5 + 0xE6546B64
+    state = state ^ size
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor
+    return state
+
+
+@cache
+def bands(line):
+    seeds = spark_hash(np.arange(96, dtype="<u4")[:, None].view("i1"), 42)
+    padded, found = f" {line} ".encode("utf-16be"), set()
+    for width in {min(max(length.bit_length() - 1, 4), 8) for length in (len(line), math.ceil(len(line) / 0.8))}:
+        grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(padded, "i1"), 2 * width)[::2]
+        grams, shares = spark_hash(grams, 42), 2 ** max(width - 5, 0)
+        hashes = spark_hash(grams[:, None].view("i1"), seeds[:, None]).view("i4")
+        for band in range(24):
+            if (own := grams % shares == band // 3 % shares).any():
+                found.add(tuple(hashes[band::24, own].min(axis=1)))
+    return found
+
+
+def are_candidates(a, b, matching):
+    """Whether two similar lines share a key and pass the screen."""
     edges = [64 * block // matching.blocks for block in range(matching.blocks + 1)]
+    differing = fingerprint(a) ^ fingerprint(b)
+    return differing.bit_count() <= matching.screen_distance and (
+        sum(differing % (1 << high) >> low > 0 for low, high in pairwise(edges)) <= matching.max_distance
+        or max(len(a), len(b)) <= 14
+        or not bands(a).isdisjoint(bands(b))
+    )
+
+
+def by_all_pairs(rows, matching=None):
+    """The expected rows. Without ``matching``, edit similarity alone links two lines."""
 
     def linked(a, b):
-        differing = fingerprint(a) ^ fingerprint(b)
-        return (
-            differing.bit_count() <= matching.screen_distance
-            and sum(differing % (1 << high) >> low > 0 for low, high in pairwise(edges)) <= matching.max_distance
-            and 5 * duckdb.execute("SELECT levenshtein(?, ?)", one_byte_each(a, b)).fetchone()[0] <= max(len(a), len(b))
-        )
+        return similar(a, b) and (matching is None or are_candidates(a, b, matching))
 
     texts = {doc_id: text.split("\n") if text else [] for doc_id, text, *_ in sorted(rows)}
     forms = {normal(line) for lines in texts.values() for line in lines} - {""}
@@ -93,6 +159,33 @@ def test_chains_of_edits_and_shuffled_words_give_the_groups_of_all_pairs(large_s
     assert sum(len(removed) for _, _, removed, _ in expected) > 40
 
 
+def test_near_copies_are_found_at_every_length(spark):
+    # The lines and their damaged copies are made up for the test.
+    chance, pairs = random.Random(2), []
+    sizes = (5, 10, 30, 100)
+    for size in sizes:
+        for number in range(60):
+            words = normal(prose(size, f"{size}-{number}")).split()
+            changed = chance.sample(range(size), max(1, size // 10))
+            copy = (prose(1, chance.random()) if place in changed else word for place, word in enumerate(words))
+            pairs.append((" ".join(words), normal(" ".join(copy))))
+    pairs = [(line, copy) for line, copy in pairs if line != copy and similar(line, copy)]
+    cleaned = remove_repeated_lines(corpus(spark, numbered(map("\n".join, pairs))))
+    removed = dict(rows_of(cleaned.select("doc_id", "removed_lines")))
+    for size in sizes:
+        found = [removed[doc_id] == [1] for doc_id, (line, _) in enumerate(pairs) if len(line.split()) == size]
+        assert len(found) >= 20
+        assert sum(found) >= 0.9 * len(found)
+
+
+def test_short_lines_give_the_groups_of_all_pairs(spark):
+    chance = random.Random(3)
+    rows = numbered("".join(chance.choices("aé漢", k=chance.randint(3, 14))) for _ in range(400))
+    expected = list(by_all_pairs(rows))
+    assert rows_of(remove_repeated_lines(corpus(spark, rows))) == expected
+    assert sum(bool(text) for *_, text in expected) < len({row[1] for row in rows}) - 40
+
+
 def test_a_large_family_of_similar_lines_is_not_expanded_into_pairs(spark, monkeypatch):
     compared, verify = [], line_dedup._verified
 
@@ -129,3 +222,12 @@ def test_the_query_matches_all_pairs(spark, small_shop):
     expected = by_all_pairs(stored_rows(small_shop), DEFAULT_MATCHING)
     counted = [(doc_id, n_lines, len(removed), text) for doc_id, n_lines, removed, text in expected]
     assert rows_of(queries.repeated_lines(spark, small_shop)) == counted
+
+    forms = {normal(line) for _, text, *_ in stored_rows(small_shop) for line in (text or "").split("\n")} - {""}
+
+    def removed_forms(cleaned):
+        return forms - {normal(line) for *_, text in cleaned for line in text.split("\n")}
+
+    removable = removed_forms(by_all_pairs(stored_rows(small_shop)))
+    assert removed_forms(counted) <= removable
+    assert len(removed_forms(counted)) >= 0.9 * len(removable) > 0
