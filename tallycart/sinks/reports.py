@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,12 +58,8 @@ def write_product_parts(ranking: DataFrame, folder: str) -> None:
 def write_ranking_csv(ranking: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Write a ranking of any size as one new CSV file with a header and CRLF line ends.
 
-    Tasks sort and format consecutive pieces. Only joining their bytes is serial, as a single file demands.
+    Tasks sort and format consecutive pieces. The file system joins them if it can; if not, they are copied in turn.
     """
     fields = [csv_text(F.col("category")), csv_text(F.col("product_name")), "total_revenue", "price"]
-    files = Files(ranking.sparkSession, path)
-    with files.temporary(posixpath.dirname(path), "_pieces") as folder:
+    with Files(ranking.sparkSession, path).assembling(path, RANKING_CSV_HEADER + CSV_LINE_END) as folder:
         ranking.orderBy(*order_by).select(F.concat_ws(",", *fields)).write.text(folder, "none", CSV_LINE_END)
-        # Part numbers are zero-padded to five digits only, so longer names come later.
-        names = sorted(files.names(folder), key=len)
-        files.concatenate(path, RANKING_CSV_HEADER + CSV_LINE_END, (f"{folder}/{name}" for name in names))

@@ -8,7 +8,9 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tallycart.errors import OutputExistsError
@@ -16,6 +18,7 @@ from tallycart.errors import OutputExistsError
 COMPLETE_MARKER = "_COMPLETE"
 
 _COPY_BUFFER_BYTES = 1 << 20
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
 def unused_path(parent: str, label: str) -> str:
@@ -98,9 +101,22 @@ class Files:
             # Spark does not read a folder with a hidden name, so the content lies one level down.
             content = f"{staging}/content"
             yield content
-            self._refuse_existing(path)
-            if not self._system.rename(self._path(content), self._path(path)):
-                raise OSError(f"could not rename {content} to {path}")
+            self._rename_to_new(content, path)
+
+    @contextmanager
+    def assembling(self, path: str, header: str) -> Iterator[str]:
+        """Yield a hidden folder for part files, which follow ``header`` in the new file ``path`` if the block succeeds.
+
+        A file system that can, such as HDFS, joins the parts itself. On any other their bytes are copied.
+        """
+        with self.temporary(posixpath.dirname(path), "_pieces") as folder:
+            yield folder
+            # Part numbers are zero-padded to five digits only, so longer names come later.
+            pieces = [f"{folder}/{name}" for name in sorted(self.names(folder), key=len)]
+            if joined := self._splice(folder, header, pieces):
+                self._rename_to_new(joined, path)
+            else:
+                self.concatenate(path, header, pieces)
 
     @contextmanager
     def replacing(self, path: str) -> Iterator[str]:
@@ -115,6 +131,31 @@ class Files:
             context = self._hadoop.fs.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
             context.rename(self._path(self.qualified(content)), self._path(self.qualified(path)), overwrite)
 
+    def _splice(self, folder: str, header: str, pieces: list[str]) -> str | None:
+        """Have the file system join the pieces of a temporary folder into a file there. None if it declines."""
+        if not self._system.hasPathCapability(self._path(folder), _CONCAT_CAPABILITY):
+            return None
+        # Some file systems append to the target and others overwrite it, so it starts empty.
+        joined, head = f"{folder}/joined", f"{folder}/header"
+        self.write_text(joined, "")
+        self.write_text(head, header)
+        # HDFS refuses empty sources.
+        filled = [piece for piece in map(self._path, [head, *pieces]) if self._system.getFileStatus(piece).getLen()]
+        sources = SparkContext._gateway.new_array(self._path, len(filled))
+        for place, piece in enumerate(filled):
+            sources[place] = piece
+        try:
+            self._system.concat(self._path(joined), sources)
+        except (Py4JJavaError, PySparkException):
+            # HDFS declares the capability even where it refuses, as in an encryption zone.
+            return None
+        return joined
+
+    def _rename_to_new(self, source: str, path: str) -> None:
+        self._refuse_existing(path)
+        if not self._system.rename(self._path(source), self._path(path)):
+            raise OSError(f"could not rename {source} to {path}")
+
     def _refuse_existing(self, path: str) -> None:
         if self.exists(path):
             raise OutputExistsError(f"{path} already exists")

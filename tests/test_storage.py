@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -17,6 +18,7 @@ from tallycart.loads import history, transactions, uploads
 from tallycart.loads.batches import apply_loads
 from tallycart.operators.revenue import with_average
 from tallycart.sources import tables
+from tallycart.storage.files import Files
 from tallycart.storage.scratch import distill, materialize, release, shared_folder, supersede, temporary_results
 from tallycart.storage.store import Store, Table
 from tests.support import assert_matches_sql, frame, metered, rows_of, write_files
@@ -230,3 +232,22 @@ def test_uploads_are_refused_whole_and_merge_idempotently(spark, tmp_path):
 def test_the_load_command_fills_a_store(spark, small_shop, tmp_path):
     assert cli.main(["load", "catalog-history", small_shop, str(tmp_path), "--batches", "3"]) == 0
     assert_matches_sql(Store(spark, str(tmp_path)).read(history.CATALOG_HISTORY), "catalog_history", small_shop)
+
+
+@pytest.mark.parametrize("concat", ["works", "refused", "missing"])
+def test_parts_are_copied_only_if_the_file_system_does_not_join_them(spark, tmp_path, concat):
+    files = Files(spark, str(tmp_path))
+    raw = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+    raw.initialize(files._system.getUri(), files._system.getConf())
+    files._system = system = Mock(wraps=raw)
+    if concat == "refused":
+        system.concat.side_effect = PySparkException("not in this folder")
+    if concat == "missing":
+        system.hasPathCapability.return_value = False
+
+    with files.assembling(str(tmp_path / "all.csv"), "header\n") as folder:
+        Path(folder).mkdir()
+        for name, text in {"part-100000": "c\n", "part-99999": "b\n", "part-00001": "a\n", "part-00000": ""}.items():
+            Path(folder, name).write_text(text)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"all.csv": "header\na\nb\nc\n"}
+    assert system.open.called == (concat != "works")
