@@ -13,6 +13,7 @@ FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
 SMALL_TASKS = FEW_PARTITIONS | {TASK_ROWS_SETTING: str(TASK_ROWS), MIN_HOT_ROWS_SETTING: "10"}
 SCANNING_QUERIES = [
     "last_touch_attribution",
+    "purchase_path_probability",
 ]
 
 
