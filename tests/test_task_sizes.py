@@ -14,6 +14,7 @@ SMALL_TASKS = FEW_PARTITIONS | {TASK_ROWS_SETTING: str(TASK_ROWS), MIN_HOT_ROWS_
 SCANNING_QUERIES = [
     "last_touch_attribution",
     "purchase_path_probability",
+    "user_peak_rates",
 ]
 
 
