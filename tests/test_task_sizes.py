@@ -15,6 +15,7 @@ SCANNING_QUERIES = [
     "last_touch_attribution",
     "purchase_path_probability",
     "user_peak_rates",
+    "user_sessions",
 ]
 
 
