@@ -16,6 +16,7 @@ SCANNING_QUERIES = [
     "purchase_path_probability",
     "user_peak_rates",
     "user_sessions",
+    "category_step_funnel",
 ]
 
 
