@@ -17,6 +17,7 @@ SCANNING_QUERIES = [
     "user_peak_rates",
     "user_sessions",
     "category_step_funnel",
+    "infer_product_category",
 ]
 
 
