@@ -18,6 +18,7 @@ SCANNING_QUERIES = [
     "user_sessions",
     "category_step_funnel",
     "infer_product_category",
+    "product_embeddings",
 ]
 
 
