@@ -19,6 +19,7 @@ SCANNING_QUERIES = [
     "category_step_funnel",
     "infer_product_category",
     "product_embeddings",
+    "product_pagerank",
 ]
 
 
