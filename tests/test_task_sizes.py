@@ -20,6 +20,7 @@ SCANNING_QUERIES = [
     "infer_product_category",
     "product_embeddings",
     "product_pagerank",
+    "next_viewed_products",
 ]
 
 
