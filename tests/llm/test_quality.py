@@ -2,13 +2,14 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallycart.llm import queries
-from tallycart.llm.quality import jensen_shannon_distance, judge_quality, language_references
+from tallycart.llm.quality import _word_counts, jensen_shannon_distance, judge_quality, language_references
 from tests.llm.corpora import LANGUAGES, ODD_ROWS, corpus, document, numbered, prose, spaced_words, stored_rows
 from tests.support import frame, in_order, rows_of
 
@@ -40,6 +41,29 @@ def test_measures_of_odd_rows_and_at_the_limits(spark):
     assert not any(failed and kept for *_, failed, kept in judged)
 
 
+def test_a_book_with_one_repeated_passage_does_not_take_quadratic_time(spark):
+    words = [f"w{number}" for number in range(200_000)]
+    rows = numbered([" ".join(words + words[5:25])])
+    judged = judge_quality(corpus(spark, rows)).select("n_words", "n_repeat_words")
+    start = time.monotonic()
+    assert rows_of(judged) == [(200_020, 40)]
+    assert time.monotonic() - start < 60
+
+
+def test_common_words_are_counted_as_written_with_or_without_commas(spark):
+    words = ["a", "b", "a,", "a,b", ",", "b", "ab", "é", "A", "a,", "b,"]
+    vocabularies = [["b", "a", "é"], ["a,", "b", ",", "a,b", "é"], ["a,b"], ["c"]]
+    cases = frame(spark, "words array<string>, common array<string>", [(words, common) for common in vocabularies])
+    for common, counts in cases.select("common", _word_counts(F.col("words"), F.col("common"))).collect():
+        assert counts == [*map(words.count, common), sum(word not in common for word in words)]
+
+
+def test_common_words_are_looked_up_in_a_list(spark, capsys):
+    cases = frame(spark, "words array<string>, common array<string>", [(["a"], ["a"])]).repartition(2)
+    cases.select(_word_counts(F.col("words"), F.col("common")).alias("counts")).explain(extended=True)
+    assert "find_in_set" in capsys.readouterr().out
+
+
 def test_the_distance_is_that_of_jensen_and_shannon_less_chance(spark):
     cases = [([500, 500], [0.5, 0.5]), ([1000, 0], [0.0, 1.0]), ([1000, 0], [0.5, 0.5]), ([0, 0], [1, 0]), ([1], None)]
     histograms = frame(spark, "counts array<int>, shares array<double>", cases)
