stream_activity_dedup: scan and shuffle each batch less often

Symptom: Each batch was scanned up to four times and made distinct twice before its new records were stored.
Evidence: On 5.2 million log rows the query read 31,524,817 rows in 24 stages and shuffled 406 MB. A batch's weeks and its id range each took a scan, the weeks even with an empty store, and subtract repeated the distinct.
Fix: Look a batch up with less repeated work: one aggregation gives its weeks and id range, none runs for an empty store, and the distinct records are compared with the stored matches without a second distinct. partitions_of and distinct_labels now return a mapping from partition to any aggregates asked for.
Effect: at 1 GB of input CPU 675 -> 798 s, shuffle 4.34 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.42 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3542 -> 2691 s, shuffle 26.44 -> 18.73 GB, spill 0.78 -> 0.78 GB, read 25.59 -> 20.60 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 711 -> 705 s, shuffle 4.25 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 4.14 -> 3.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import cache, partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from tallycart.plans.skew import HotKeys, find_hot_keys
 from tallycart.storage.scratch import materialize
 
 KnownHotKeys = Callable[[], HotKeys | None]
+# The lowest and the highest value of a column, both None if it has no value.
+KeyRange = tuple[Any, Any]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -55,12 +58,21 @@ def lookup(
     return ordinary.unionByName(hot.only(rows).join(F.broadcast(hot.only(table)), key, how))
 
 
-def having_key(rows: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def having_key(rows: DataFrame, batch: DataFrame, key: Sequence[str], key_range: KeyRange | None = None) -> DataFrame:
     """The ``rows`` of a large table whose ``key`` occurs in a much smaller ``batch``. Null equals null.
 
-    The batch's range in the first column of the key lets Parquet skip the files outside it.
+    The batch's range in the first column of the key lets Parquet skip the files outside it. A caller that knows this
+    ``key_range`` saves a scan of the batch.
     """
-    lowest, highest = batch.agg(F.min(key[0]), F.max(key[0])).first()
+    lowest, highest = key_range or batch.agg(F.min(key[0]), F.max(key[0])).first()
     nearby = rows.where(F.col(key[0]).between(lowest, highest) | F.isnull(key[0]))
     wanted = batch.select(*(F.col(name).alias(f"_wanted_{name}") for name in key)).distinct()
     return nearby.join(wanted, [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in key], "left_semi")
+
+
+def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` that equal none of the ``others``: ``subtract`` without its shuffle to make them distinct."""
+    marked = others.select(F.lit(True).alias("_found"), *(F.col(name).alias(f"_other_{name}") for name in rows.columns))
+    equal = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in rows.columns]
+    # Spark would move an anti join ahead of a ``distinct``, into the tasks that already need the most memory.
+    return rows.join(marked, equal, "left").where(F.isnull("_found")).select(*rows.columns)

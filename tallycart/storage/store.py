@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallycart.plans.joins import having_key
+from tallycart.plans.joins import KeyRange, having_key
 from tallycart.session import shuffle_partitions
 from tallycart.storage.files import Files, unused_path
 from tallycart.storage.scratch import temporary_results
@@ -44,14 +44,15 @@ class Table:
     summary: bool = False
     fold: Callable[[DataFrame], DataFrame] | None = None
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into."""
-        return distinct_labels(rows, self.partition())
+    def partitions_of(self, rows: DataFrame, *measures: Column) -> dict[str, list[Any]]:
+        """The partitions that ``rows`` fall into, each with the aggregates of its rows that ``measures`` asks for."""
+        return distinct_labels(rows, self.partition(), *measures)
 
 
-def distinct_labels(rows: DataFrame, partition: Column) -> list[str]:
-    """The partition names among the values of an expression. Their number is bounded by the calendar."""
-    return [label for (label,) in rows.select(partition.alias("part")).distinct().select(_label("part")).collect()]
+def distinct_labels(rows: DataFrame, partition: Column, *measures: Column) -> dict[str, list[Any]]:
+    """The partition names among an expression's values, with their ``measures``. The calendar bounds their number."""
+    parts = rows.withColumn("part", partition).fillna(DEFAULT_PARTITION, "part").groupBy("part")
+    return {label: values for label, *values in parts.agg(_label("part"), *measures).drop("part").collect()}
 
 
 def _label(partition: str) -> Column:
@@ -77,11 +78,25 @@ class Snapshot:
         """The rows of the given partitions, or of the whole table."""
         return self._read(table, partitions, lambda rows: rows)
 
+    def search_area(self, table: Table, batch: DataFrame, column: str) -> tuple[list[str], KeyRange]:
+        """Where ``read_matching`` has to look: the partitions of ``batch`` and its range in ``column``, from one scan.
+
+        In an empty store there is nowhere to look, and the batch is not read.
+        """
+        ranges = table.partitions_of(batch, F.min(column), F.max(column)) if any(self.folders.values()) else {}
+        ends = [end for pair in ranges.values() for end in pair if end is not None]
+        return list(ranges), (min(ends, default=None), max(ends, default=None))
+
     def read_matching(
-        self, table: Table, batch: DataFrame, key: Sequence[str], partitions: Iterable[str] | None = None
+        self,
+        table: Table,
+        batch: DataFrame,
+        key: Sequence[str],
+        partitions: Iterable[str] | None = None,
+        key_range: KeyRange | None = None,
     ) -> DataFrame:
         """``read`` for just the rows whose ``key`` occurs in ``batch``. The others are neither folded nor passed on."""
-        return self._read(table, partitions, lambda rows: having_key(rows, batch, key))
+        return self._read(table, partitions, lambda rows: having_key(rows, batch, key, key_range))
 
     def _read(
         self, table: Table, partitions: Iterable[str] | None, narrow: Callable[[DataFrame], DataFrame]

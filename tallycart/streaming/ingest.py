@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallycart.functions.clock import week_start
 from tallycart.functions.measures import money_total
+from tallycart.plans.joins import not_among, stored
 from tallycart.sources.admission import ADMITTED, REVENUE
 from tallycart.sources.csv_files import TRANSACTIONS, parse_lines
 from tallycart.storage.scratch import materialize
@@ -66,7 +67,9 @@ def activity_dedup(activity: DataFrame) -> StreamJob:
     """
 
     def append_new(change: Change, batch: DataFrame) -> None:
-        stored = change.read_matching(ACTIVITY_RECORDS, batch, ["log_id"], ACTIVITY_RECORDS.partitions_of(batch))
-        change.append(ACTIVITY_RECORDS, batch.distinct().subtract(stored))
+        weeks, id_range = change.search_area(ACTIVITY_RECORDS, batch, "log_id")
+        # Once written, the matches have a known size. If they are few, the batch is not shuffled to meet them.
+        before = stored(change.read_matching(ACTIVITY_RECORDS, batch, ["log_id"], weeks, id_range))
+        change.append(ACTIVITY_RECORDS, not_among(batch.distinct(), before))
 
     return StreamJob(activity.select(*_RECORD), "append", append_new)

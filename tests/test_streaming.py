@@ -14,7 +14,7 @@ from tallycart.operators import carts, conversion, revenue
 from tallycart.sources import tables
 from tallycart.storage.store import Store
 from tallycart.streaming import ingest, journeys, reports, trending
-from tests.support import frame, metered, rows_of, write_files
+from tests.support import frame, in_order, metered, rows_of, write_files
 
 SUNDAY_NIGHT = datetime(2024, 1, 7, 23, 30)
 LOADED = date(2024, 3, 1)
@@ -51,6 +51,11 @@ class LiveShop:
         self.catch_up(job, table)
         return rows_of(self.spark.read.parquet(*set(self.store.snapshot().paths(table)).difference(known)))
 
+    def merge(self, job, batch):
+        """Commit one batch of a job without a stream."""
+        with self.store.change() as change:
+            job.merge(change, batch)
+
     def crowd(self, kind):
         """Twenty users, each with a product of their own."""
         rows = [(user, user, kind, user, minutes(0), LOADED) for user in range(1, 21)]
@@ -281,6 +286,34 @@ def test_an_ingested_batch_is_read_once(spark, shop):
     assert lines_read.value == 1
 
 
+class TestActivityRecords:
+    @pytest.fixture(params=["spark", "large_scale_spark"])
+    def shop(self, request, tmp_path):
+        return LiveShop(request.getfixturevalue(request.param), tmp_path)
+
+    @staticmethod
+    def deliver(shop, records):
+        """Merge the records as one batch and return how many rows were read from it."""
+        batch, rows_read = metered(frame(shop.spark, ingest.ACTIVITY_RECORDS.schema, records))
+        shop.merge(ingest.activity_dedup(batch), batch)
+        return rows_read.value
+
+    def test_a_batch_is_read_for_its_extent_its_ids_and_its_records_and_the_first_only_once(self, shop):
+        assert self.deliver(shop, [(1, 1, "Browse", 10, minutes(0))]) == 1
+        assert self.deliver(shop, [(1, 2, "Browse", 10, minutes(0))]) <= 3
+
+    def test_nulls_repeated_ids_and_empty_batches(self, shop):
+        whole = (5, 1, "Browse", 10, minutes(0))
+        with_gaps = [(*whole[:place], None, *whole[place + 1 :]) for place in range(5)]
+        without_id = [with_gaps[0], (None,) * 5]
+        far_apart = [(-(2**63), 1, "Browse", 10, minutes(60)), (2**63 - 1, 1, "Browse", 10, None)]
+        first = [whole, whole, *with_gaps, *without_id, *far_apart]
+        alike = [(0, *whole[1:]), (5, 0, *whole[2:]), (5, 1, "", *whole[3:]), (5, 1, "browse", *whole[3:])]
+        for records in ([], first, [], without_id, first + alike + alike):
+            self.deliver(shop, records)
+        assert rows_of(shop.store.read(ingest.ACTIVITY_RECORDS)) == in_order({*first, *alike})
+
+
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_every_live_table_is_wired_to_its_streams(spark, small_shop, name):
     job, sources = LIVE_TABLES[name]
