stream_cart_outcomes: read a batch's files only once

Symptom: Each batch read its activity and transaction files up to ten times, sifting the whole log for cart additions every time.
Evidence: On 5.9 million input rows the query read 59,320,289 rows in 50 stages and wrote 146 MB of shuffle. The two lookups each worked out the same user range and the same distinct pairs, and outcomes that were already distinct were made distinct again.
Fix: Compute each intermediate result once: the batch's carts and purchases go to a narrow table that is removed at the commit, both lookups share one range and one set of pairs, and the outcomes skip the second distinct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 801 -> 772 s, shuffle 1.57 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 2.53 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 277 -> 151 MB; at 6 GB of input CPU 2839 -> 2400 s, shuffle 10.70 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 46.73 -> 15.34 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 411 -> 403 MB; with hot keys, at 1 GB of input CPU 978 -> 809 s, shuffle 1.60 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 2.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 193 -> 151 MB.

@@ -17,7 +17,8 @@ from tallycart.functions.measures import row_count, sums
 from tallycart.operators import carts
 from tallycart.operators.facts import USER_PRODUCT, known
 from tallycart.operators.sessions import SESSION_GAP
-from tallycart.plans.joins import stored
+from tallycart.plans.joins import not_among, stored
+from tallycart.storage.scratch import materialize
 from tallycart.storage.store import Change, Table, distinct_labels
 from tallycart.streaming.job import StreamJob
 
@@ -77,12 +78,18 @@ def cart_outcomes(activity: DataFrame, transactions: DataFrame, lifetime: timede
     paid = carts.settling_purchases(transactions).withColumn("cart_week", weeks_in_reach)
 
     def revise(change: Change, batch: DataFrame) -> None:
-        weeks = SETTLEMENTS.partitions_of(batch)
-        before = stored(change.read_matching(CART_OUTCOMES, batch, USER_PRODUCT, weeks))
-        earlier = stored(change.read_matching(SETTLEMENTS, batch, USER_PRODUCT, weeks))
-        affected = before.select(*_CART).union(batch.where(known("cart_ts")).select(*_CART))
-        purchases = carts.settling_purchases(earlier).union(carts.settling_purchases(batch))
-        change.append(CART_OUTCOMES, carts.cart_outcomes(affected, purchases, lifetime).subtract(before))
+        # Otherwise every use of the batch would sift its whole activity log for the cart additions again. Parquet can
+        # skip the other side's files by a flag, but not by a zoneless time.
+        batch = materialize(batch.withColumn("is_cart", known("cart_ts")))
+        weeks, user_range = change.search_area(SETTLEMENTS, batch, "user_id")
+        outcomes = change.read_matching(CART_OUTCOMES, batch, USER_PRODUCT, weeks, user_range)
+        settlements = change.read_matching(SETTLEMENTS, batch, USER_PRODUCT, weeks, user_range)
+        # Within one query, both lookups share the batch's distinct pairs of user and product.
+        earlier = stored(outcomes.unionByName(settlements, allowMissingColumns=True))
+        before = earlier.where(known("cart_ts"))
+        affected = before.select(*_CART).union(batch.where("is_cart").select(*_CART))
+        purchases = carts.settling_purchases(earlier).union(carts.settling_purchases(batch.where("NOT is_cart")))
+        change.append(CART_OUTCOMES, not_among(carts.cart_outcomes(affected, purchases, lifetime), before))
         change.append(SETTLEMENTS, batch.where(known("transaction_id")))
 
     return StreamJob(added.unionByName(paid, allowMissingColumns=True), "append", revise)

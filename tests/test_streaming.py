@@ -314,6 +314,38 @@ class TestActivityRecords:
         assert rows_of(shop.store.read(ingest.ACTIVITY_RECORDS)) == in_order({*first, *alike})
 
 
+class TestCartOutcomes:
+    @pytest.fixture(params=["spark", "large_scale_spark"])
+    def shop(self, request, tmp_path):
+        return LiveShop(request.getfixturevalue(request.param), tmp_path)
+
+    @staticmethod
+    def deliver(shop, additions, sales):
+        """Merge cart additions and sales as one batch and return how many rows were read from each."""
+        log = frame(shop.spark, "user_id long, product_id long, activity_ts timestamp_ntz", additions)
+        activity, additions_read = metered(log.selectExpr("*", "'AddToCart' AS activity_type"))
+        sale_columns = "user_id long, product_id long, transaction_id long, transaction_ts timestamp_ntz"
+        transactions, sales_read = metered(frame(shop.spark, sale_columns, sales))
+        job = journeys.cart_outcomes(activity, transactions)
+        shop.merge(job, job.stream)
+        return additions_read.value, sales_read.value
+
+    def test_both_inputs_of_a_batch_are_read_once(self, shop):
+        for number in range(2):
+            assert self.deliver(shop, [(1, 10, minutes(number))], [(1, 10, number, minutes(5))]) == (1, 1)
+
+    def test_nulls_repeated_ids_and_empty_batches(self, shop):
+        cart, unbought = (1, 10, minutes(0)), (2, 10, minutes(0))
+        additions = [cart, cart, unbought, (None, 10, minutes(0)), (1, None, minutes(0)), (1, 10, None)]
+        sales = [*[(1, 10, 7, minutes(50))] * 2, (None, 10, 1, minutes(1)), (1, None, 2, minutes(1)), (2, 10, 3, None)]
+        for batch in (([], []), (additions, sales), ([], []), (additions, [*sales, (1, 10, 7, minutes(40))])):
+            self.deliver(shop, *batch)
+        current = [(*cart, 7, minutes(40)), (*unbought, None, None)]
+        assert rows_of(shop.store.read(journeys.CART_OUTCOMES)) == current
+        written = shop.spark.read.parquet(*shop.store.snapshot().paths(journeys.CART_OUTCOMES))
+        assert rows_of(written) == in_order([*current, (*cart, 7, minutes(50))])
+
+
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_every_live_table_is_wired_to_its_streams(spark, small_shop, name):
     job, sources = LIVE_TABLES[name]
