document_quality: shuffle only the words that could be common

Symptom: The language references shuffled the corpus's whole vocabulary to pick 24 words per language.
Evidence: On 0.51 GB of documents, 15,569,630 partial word counts made 367 MB of shuffle, written and read (0.72 times the input). Most words are rare, so summing within a task removes little.
Fix: Sum the votes per hash bucket first, which bounds every word in it, and tally word by word only the buckets that can reach the top. The references stay exact, and the bucket list is used only if it fits a broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 866 -> 836 s, shuffle 0.29 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.81 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 6817 -> 6032 s, shuffle 1.99 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.31 -> 18.10 GB, longest task 106 -> 90 s, peak JVM execution memory of a task 235 -> 101 MB; with hot keys, at 0.6 GB of input CPU 516 -> 471 s, shuffle 0.13 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.53 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 84 -> 68 MB.

@@ -4,7 +4,8 @@ Two histograms describe a document: its characters by class, and its words as ea
 or another. Prose lies close to the language's reference in both. Symbol noise, shouting, tables, keyword lists and
 stuttering do not. The measure is the Jensen-Shannon distance in bits, from 0 for equal histograms to 1.
 
-The references come from one aggregation over the corpus. Judging needs no shuffle beyond looking up the reference.
+The references are exact, but only words that could be among the most common are shuffled for them. Judging needs no
+shuffle beyond looking up the reference.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallycart.functions.measures import row_count, sums
+from tallycart.functions.measures import row_count, sum_where, sums
 from tallycart.llm.corpus import DOCUMENT_COLUMNS, texts_of, whole_text
 from tallycart.llm.words import SPACED_WORD, let, with_computed, words_of
+from tallycart.plans.joins import fits_broadcast
 from tallycart.plans.ranking import top_k_per_group
 from tallycart.storage.scratch import materialize
 
@@ -40,6 +42,10 @@ MIN_PROSE_SHARE = 0.8
 # Every document casts this many votes over a histogram. Whole numbers add up to the same value in any order.
 _VOTES = 1_000_000
 _N_CLASSES = len(CHARACTER_CLASSES) + 1
+# A language's words are hashed into this many buckets, and a common word is expected to have this share of its bucket's
+# votes at least. Both affect only the cost of a reference.
+_WORD_BUCKETS = 8192
+_LIKELY_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -63,23 +69,7 @@ def language_references(docs: DataFrame, common_words: int = COMMON_WORDS, min_d
     Every document that looks like prose counts, and each equally, so long junk cannot pull a reference towards itself.
     A language with fewer than ``min_documents`` of them gets no reference, nor does the null language.
     """
-    texts = texts_of(docs, "lang").where(F.isnotnull("lang"))
-    counted = with_computed(texts, classes=_class_counts(F.col("text")), length=F.length("text"))
-    prose = counted.where(F.col("classes")[0] + F.col("classes")[1] >= MIN_PROSE_SHARE * F.col("length"))
-    prose = with_computed(prose, words=words_of(F.col("text"), SPACED_WORD)).where(F.size("words") > 0)
-
-    # The first places of a document vote for the character classes and the others for its words.
-    place = F.col("place")
-    is_class = place < _N_CLASSES
-    share = F.when(is_class, F.get("classes", place) / F.col("length")).otherwise(1 / F.size("words"))
-    votes = prose.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") + _N_CLASSES - 1))).select(
-        "lang",
-        F.when(is_class, place).otherwise(-1).alias("class"),
-        F.when(is_class, "").otherwise(F.get("words", place - _N_CLASSES)).alias("word"),
-        F.ceil(share * _VOTES).alias("votes"),
-    )
-    tallies = materialize(votes.groupBy("lang", "class", "word").agg(*sums("votes"), row_count("voters")))
-
+    tallies = _tally_contenders(texts_of(docs, "lang").where(F.isnotnull("lang")), common_words)
     classes = tallies.where("class >= 0").withColumn("bin", F.col("class"))
     common = top_k_per_group(tallies.where("class < 0"), ["lang"], "votes", "word", common_words, "bin")
     bins = F.sort_array(F.collect_list(F.struct("bin", "word", "votes")))
@@ -150,6 +140,84 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return let(_total(counts), distance)
 
 
+def _tally_contenders(texts: DataFrame, k: int) -> DataFrame:
+    """The tallies of the character classes, and of some words that include the ``k`` most common of every language.
+
+    No word has more votes than its bucket, so the fullest buckets are tallied word by word, and any other only if it
+    reaches the k-th word found in them. If the list of buckets is too long to broadcast, all words are tallied.
+    """
+    buckets = materialize(_bucket_votes(texts))
+
+    def reaching(floors: DataFrame, share: float = 1) -> DataFrame:
+        return buckets.join(floors, "lang").where(F.col("votes") >= share * F.col("floor")).select("lang", "bucket")
+
+    likely = materialize(reaching(_kth_votes(buckets, "bucket", k), _LIKELY_SHARE))
+    if not fits_broadcast(likely):
+        return _tally(texts)
+    tallies = _tally(texts, likely)
+
+    # The classes stay in with no votes, so that a language has a floor even if none of its words was found.
+    found = tallies.withColumn("votes", F.when(F.col("class") < 0, F.col("votes")).otherwise(0))
+    missed = materialize(reaching(_kth_votes(found, "word", k)).where(~_is_among(likely)))
+    if missed.isEmpty():
+        return tallies
+    if not fits_broadcast(missed):
+        return _tally(texts)
+    unsettled = texts.join(F.broadcast(missed), "lang", "left_semi")
+    return tallies.unionByName(_tally(unsettled, missed).where("class < 0"))
+
+
+def _bucket_votes(texts: DataFrame) -> DataFrame:
+    """The votes for words per ``lang`` and ``bucket``. They are upper bounds, so the costly prose test is left out."""
+    weighted = _with_words(texts).withColumn("votes", _votes_for(1 / F.size("words")))
+    votes = weighted.select("lang", "votes", F.explode("words").alias("word"))
+    return _with_bucket(votes).groupBy("lang", "bucket").agg(*sums("votes"))
+
+
+def _tally(texts: DataFrame, buckets: DataFrame | None = None) -> DataFrame:
+    """The votes and voters in prose for every character class, and for every word or just those in ``buckets``."""
+    counted = with_computed(texts, classes=_class_counts(F.col("text")), length=F.length("text"))
+    prose = _with_words(counted.where(F.col("classes")[0] + F.col("classes")[1] >= MIN_PROSE_SHARE * F.col("length")))
+
+    # The first places of a document vote for the character classes and the others for its words.
+    place = F.col("place")
+    is_class = place < _N_CLASSES
+    share = F.when(is_class, F.get("classes", place) / F.col("length")).otherwise(1 / F.size("words"))
+    votes = prose.withColumn("place", F.explode(F.sequence(F.lit(0), F.size("words") + _N_CLASSES - 1))).select(
+        "lang",
+        F.when(is_class, place).otherwise(-1).alias("class"),
+        F.when(is_class, "").otherwise(F.get("words", place - _N_CLASSES)).alias("word"),
+        _votes_for(share).alias("votes"),
+    )
+    if buckets is not None:
+        votes = _with_bucket(votes).where((F.col("class") >= 0) | _is_among(buckets))
+    return materialize(votes.groupBy("lang", "class", "word").agg(*sums("votes"), row_count("voters")))
+
+
+def _kth_votes(tallies: DataFrame, candidate: str, k: int) -> DataFrame:
+    """Per ``lang``, the votes of the candidate in k-th place as ``floor``; 0 if there are fewer candidates."""
+    leaders = top_k_per_group(tallies, ["lang"], "votes", candidate, k, "place")
+    return leaders.groupBy("lang").agg(sum_where("votes", F.col("place") == k).alias("floor"))
+
+
+def _with_words(texts: DataFrame) -> DataFrame:
+    return with_computed(texts, words=words_of(F.col("text"), SPACED_WORD)).where(F.size("words") > 0)
+
+
+def _with_bucket(votes: DataFrame) -> DataFrame:
+    return votes.withColumn("bucket", F.pmod(F.hash("word"), _WORD_BUCKETS))
+
+
+def _is_among(buckets: DataFrame) -> Column:
+    """Whether a row's bucket is listed. A single number makes a small join table, and a clash only adds words."""
+    key = F.xxhash64("lang", "bucket")
+    return key.isin(buckets.select(key))
+
+
+def _votes_for(share: Column) -> Column:
+    return F.ceil(share * _VOTES)
+
+
 def _judged(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> DataFrame:
     """Add ``words`` and everything that the verdict rests on."""
     references = materialize(language_references(docs) if references is None else references)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallycart.llm import queries
 from tallycart.llm.quality import _word_counts, jensen_shannon_distance, judge_quality, language_references
+from tallycart.plans.ranking import top_k_per_group
 from tests.llm.corpora import LANGUAGES, ODD_ROWS, corpus, document, numbered, prose, spaced_words, stored_rows
 from tests.support import frame, in_order, rows_of
 
@@ -96,6 +97,46 @@ def test_references_ignore_junk_however_often_it_is_copied(spark):
     assert references.count() == len(LANGUAGES)
 
 
+def test_rare_words_are_not_tallied_one_by_one(spark, monkeypatch):
+    common, tallied = LANGUAGES["en"][0], set()
+    rows = numbered(prose(2000, seed) for seed in range(10))
+
+    def ranking(tallies, *arguments):
+        if "word" in tallies.columns:
+            tallied.update(rows_of(tallies.select("word")))
+        return top_k_per_group(tallies, *arguments)
+
+    monkeypatch.setattr("tallycart.llm.quality.top_k_per_group", ranking)
+    assert set(language_references(corpus(spark, rows), len(common)).first()["common_words"]) == set(common)
+    assert 0 < len(tallied) < len({word for _, text, *_ in rows for word in spaced_words(text)}) / 20
+
+
+@pytest.mark.parametrize(("session", "buckets"), [("spark", 8192), ("spark", 16), ("large_scale_spark", 8192)])
+def test_common_words_are_exact_despite_ties_odd_rows_and_dominant_junk(request, monkeypatch, session, buckets):
+    # The texts and the junk are made up for the test.
+    voting = {
+        "plain": [prose(150, seed) for seed in (1, 1, 2, 3)],
+        "outvoted": [prose(150, seed) for seed in range(3)],
+        "half outvoted": ["one two three " + "four five " * 9],
+        "tied": [" ".join(first + second for first in "zyxwvu" for second in "abcdef")],
+        "few words": ["la\tla\nlo"],
+    }
+    junk = {"outvoted": "BUY NOW 4 $$$", "half outvoted": "one two three " + "#" * 30, "junk": "1 2 3", None: "a b"}
+    rows = [document(7, text, lang) for lang, texts in voting.items() for text in texts]
+    rows += [document(None, text, lang) for lang, text in junk.items()] * 50
+    rows += [document(None, text, "plain") for text in (None, "", " \n")]
+    monkeypatch.setattr("tallycart.llm.quality._WORD_BUCKETS", buckets)
+    references = rows_of(language_references(corpus(request.getfixturevalue(session), rows), 3, min_documents=1))
+    assert [lang for lang, *_ in references] == sorted(voting)
+    for lang, class_shares, common_words, word_shares in references:
+        votes = Counter()
+        for words in map(spaced_words, voting[lang]):
+            votes.update({word: n * math.ceil(1 / len(words) * 1e6) for word, n in Counter(words).items()})
+        assert common_words == sorted(votes, key=lambda word: (-votes[word], word))[:3]
+        assert word_shares[:-1] == [votes[word] / (len(voting[lang]) * 1e6) for word in common_words]
+        assert sum(class_shares) == pytest.approx(1, abs=1e-4)
+
+
 def test_no_documents(spark):
     assert rows_of(judge_quality(corpus(spark, []))) == []
 
